@@ -1,0 +1,90 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Writing a result out cuts its lineage, survives the loss of any executor and gives the planner its
+true size. Scratch folders are the only thing that this library ever removes.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+from uuid import uuid4
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from fieldtrail.sources.folders import Folder
+
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
+
+class ScratchFolder(Folder):
+    """A new folder under a random name, removed when its scope or else the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str = "rows") -> None:
+        super().__init__(spark, f"{shared_root(spark)}/fieldtrail-{purpose}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._hadoop_path)
+        if (scope := _scope.get()) is not None:
+            scope.append(self)
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldtrail-"))
+    return context.getCheckpointDir()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block at its end, as a long-running job must."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a scan of a scratch table."""
+    folder = ScratchFolder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder.path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folders[saved] = folder
+    return saved
+
+
+def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Materialize ``rows`` and compute a SQL aggregate over them in the same pass."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
+    return saved, observation.get["measure"]
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count those that meet a condition."""
+    return materialize_measuring(rows, f"count_if({condition})")
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the scratch table behind a result of `materialize`; other DataFrames are left alone."""
+    if (folder := _folders.pop(rows, None)) is not None:
+        folder.remove()
