@@ -32,12 +32,14 @@ def map_sizes(current: DataFrame) -> DataFrame:
 
 def assign_families(sizes: DataFrame, families: int = FAMILIES, restarts: int = RESTARTS) -> DataFrame:
     """Add ``cluster`` to stored map sizes, from the best of several k-means runs."""
-    if sizes.isEmpty():
+    centres = [row.point for row in sizes.select("point").distinct().limit(families + 1).collect()]
+    if not centres:
         return derive(sizes, cluster="0")
-    with cached(sizes.select(array_to_vector("point").alias("features"))) as points:
-        runs = [KMeans(k=families, seed=seed, maxIter=100).fit(points) for seed in range(restarts)]
-    best = min(runs, key=lambda model: model.summary.trainingCost)
-    distances = f"array({', '.join(_distance_to(_array(c)) for c in best.clusterCenters())})"
+    if len(centres) > families:
+        with cached(sizes.select(array_to_vector("point").alias("features"))) as points:
+            runs = [KMeans(k=families, seed=n, maxIter=100).fit(points) for n in range(restarts)]
+        centres = min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()
+    distances = f"array({', '.join(_distance_to(_array(centre)) for centre in centres)})"
     measured = derive(sizes, distances=distances)
     nearest = "int(array_position(distances, array_min(distances))) - 1"
     return derive(measured, cluster=nearest).drop("distances")

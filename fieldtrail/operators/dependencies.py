@@ -12,6 +12,7 @@ from fieldtrail.operators import traversal, wiring
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.relational import derive, summarize
 from fieldtrail.operators.skew import balanced_join, salted_lookup
+from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.operators.wiring import ENDS, both_ends
 from fieldtrail.sources.scratch import materialize
 
@@ -90,9 +91,9 @@ def map_load_order(current: DataFrame) -> DataFrame:
     groups = summarize(maps, ["map_group"], group_id="min(map.id)", group_size="count(*)")
     waves = traversal.propagate(
         groups.selectExpr("map_group AS vertex", "0 AS value"),
-        materialize(between.distinct()),
+        Walker(between.distinct(), ["delay"]),
+        Move({"value": "value + edge.delay"}),
         combine="max(value)",
-        carry="value + delay",
     )
     groups = groups.join(waves.selectExpr("vertex AS map_group", "value AS wave"), "map_group")
     return salted_lookup(maps, groups, ["map_group"], ["map"]).selectExpr(

@@ -1,39 +1,17 @@
-"""The names that formulas and custom SQL mention, which whole-text lineage hides."""
+"""The names that formulas mention, which whole-text lineage hides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fieldtrail.functions.identity import guid, join_key, physical_key
 from fieldtrail.functions.lists import group_entries
 from fieldtrail.functions.syntax import quote, struct_of
 from fieldtrail.operators import wiring
-from fieldtrail.operators.relational import derive, derive_once
-from fieldtrail.operators.wiring import named_fields
 
 _LITERAL = r"'[^']*+'?"
 _TOKEN_CHARACTER = r"[\p{L}\p{M}0-9_$]"
 _TOKEN_AND_BRACKET = rf"(?<!{_TOKEN_CHARACTER})(?![0-9]){_TOKEN_CHARACTER}++\(?"
 
-_QUOTED_NAME = r'"[^"]*+"|\[[^\]]*+\]|`[^`]*+`'
-_NAME = rf"(?:{_QUOTED_NAME}|{_TOKEN_CHARACTER}++)"
-_DOTTED_NAME = rf"{_NAME}(?:\.{_NAME})*+"
-_SQL_NOISE = rf"(?s)({_QUOTED_NAME})|{_LITERAL}|--[^\n]*+|/\*.*?\*/"
-_SUBQUERY = r"(?i)\(\s*+SELECT\b(?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
-_SELECT = (
-    r"(?is)\A\s*+SELECT\s++(?:(?:DISTINCT|ALL|TOP\s++\d++)\s++)*(.*?)\sFROM\s(.*?)"
-    r"(?:\s(?:WHERE|GROUP|HAVING|ORDER|LIMIT)\s|;|\z)"
-)
-_SET_OPERATION = r"(?i)\b(?:UNION|INTERSECT|EXCEPT)\b(?:\s++ALL)?[\s(]++SELECT\b"
-_TOP_LEVEL_ITEM = rf"(?:{_QUOTED_NAME}|\((?:[^()]++|\([^()]*+\))*+\)|[^,])++"
-_JOIN_WORDS = "INNER|LEFT|RIGHT|FULL|OUTER|CROSS|NATURAL|JOIN|ON|USING|WITH"
-_TABLE = (
-    rf"(?i)(?:\A|,|\bJOIN\b)\s*+({_DOTTED_NAME}|\(\))"
-    rf"(?:\s++(?:AS\s++)?(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
-)
-_COLUMN_ITEM = rf"(?is)\A\s*+(?:({_NAME})\.)*(?![0-9$])({_NAME}|\*)(?:\s++(?:AS\s++)?{_NAME})?\s*+\z"
-_LAST_NAME = rf"({_NAME}|\*)\s*+\z"
-
 
 def expression_references(current: DataFrame) -> DataFrame:
     """Each distinct token of each expression formula, with its uses and what it refers to."""
@@ -67,83 +45,3 @@ def expression_references(current: DataFrame) -> DataFrame:
     )
     tokens = f"transform(formulas, port -> transform({group_entries(occurrences)}, same -> {token}))"
     return expressions.selectExpr("map_id", "transformation_id", f"inline(flatten({tokens}))")
-
-
-def custom_sql_lineage(current: DataFrame) -> DataFrame:
-    """For each field of a source defined by SQL, the real table and column behind it.
-
-    This matches patterns and does not parse SQL. It follows plain and renamed columns and ``*``
-    through one SELECT over joined tables, and says so where it cannot. ``status`` is
-
-    * ``traced``: ``source_table``, ``source_column`` and ``source_guid`` are known;
-    * ``ambiguous``: the column is known, but it could come from several tables or a subquery;
-    * ``computed``: the field is the result of a formula, which is in ``select_item``;
-    * ``unresolved``: no item gives the field, or the statement is not a single SELECT.
-    """
-    queries = wiring.steps(current).where("trim(sql) <> ''")
-    cleaned = derive(queries, code=f"regexp_replace(sql, {quote(_SQL_NOISE)}, '$1')")
-    outer = derive(cleaned, statement=f"regexp_replace(code, {quote(_SUBQUERY)}, '()')")
-    clause = f"IF(statement RLIKE {quote(_SET_OPERATION)}, '', regexp_extract(statement, {quote(_SELECT)}, {{}}))"
-    parts = derive_once(
-        outer,
-        items=_select_items(clause.replace("{}", "1")),
-        tables=_from_tables(clause.replace("{}", "2")),
-    )
-    fields = derive(parts.drop("sql", "code", "statement"), field=f"explode({named_fields('fields')})")
-    gives_field = "lower(field.nativeName) IN (lower(item.name), lower(item.text))"
-    matched = derive(
-        fields,
-        named_item=f"get(filter(items, item -> {gives_field}), 0)",
-        stars="filter(items, item -> item.column = '*')",
-        item="coalesce(named_item, get(stars, 0))",
-        source_column="""CASE WHEN item.column = '*' OR lower(item.text) = lower(field.nativeName)
-                              THEN field.nativeName ELSE item.column END""",
-        owners="""filter(tables, source -> item.qualifier IS NULL
-            OR (named_item IS NULL AND array_size(stars) > 1)
-            OR lower(item.qualifier) = lower(coalesce(source.alias, source.name)))""",
-        source="IF(source_column IS NOT NULL AND array_size(owners) = 1, get(owners, 0), NULL)",
-    )
-    address = ["server", *(f"coalesce(source.{part}, {part})" for part in ("database", "schema"))]
-    source_guid = guid(join_key([*address, "source.name", "source_column"]))
-    return matched.selectExpr(
-        "map_id",
-        "id AS transformation_id",
-        "field.ID AS field_id",
-        "field.nativeName AS column_name",
-        f"{guid(physical_key('field.nativeName'))} AS guid",
-        """CASE WHEN item IS NULL THEN 'unresolved' WHEN source_column IS NULL THEN 'computed'
-                WHEN source.name IS NULL THEN 'ambiguous' ELSE 'traced' END AS status""",
-        "item.text AS select_item",
-        "source.name AS source_table",
-        "source_column",
-        f"IF(source.name IS NULL, NULL, {source_guid}) AS source_guid",
-    )
-
-
-def _select_items(clause: str) -> str:
-    """The items of a select list: text, output name and, for a plain column, where it is from."""
-    item = struct_of(
-        {
-            "text": r"trim(BOTH ' \t\r\n' FROM text)",
-            "name": _unquoted(f"regexp_extract(text, {quote(_LAST_NAME)}, 1)"),
-            "qualifier": _unquoted(f"regexp_extract(text, {quote(_COLUMN_ITEM)}, 1)"),
-            "column": _unquoted(f"regexp_extract(text, {quote(_COLUMN_ITEM)}, 2)"),
-        }
-    )
-    return f"transform(regexp_extract_all({clause}, {quote(_TOP_LEVEL_ITEM)}, 0), text -> {item})"
-
-
-def _from_tables(clause: str) -> str:
-    """The tables of a FROM clause with their aliases. A subquery has an alias but no name."""
-    without_arguments = f"regexp_replace({clause}, {quote(r'[(][^()]*+[)]')}, '()')"
-    names, aliases = (f"regexp_extract_all({without_arguments}, {quote(_TABLE)}, {n})" for n in (1, 2))
-    parts = f"reverse(regexp_extract_all(dotted, {quote(_NAME)}, 0))"
-    table = {
-        name: _unquoted(f"get({parts}, {index})")
-        for index, name in enumerate(("name", "schema", "database"))
-    }
-    return f"zip_with({names}, {aliases}, (dotted, alias) -> {struct_of({**table, 'alias': _unquoted('alias')})})"
-
-
-def _unquoted(name: str) -> str:
-    return f"""nullif(trim(BOTH '"[]`' FROM {name}), '')"""

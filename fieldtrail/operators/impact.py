@@ -11,6 +11,7 @@ from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.paths import MAX_HOPS
 from fieldtrail.operators.relational import summarize
 from fieldtrail.operators.traversal import propagate, shortest_hops
+from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.sources.scratch import materialize
 
 _COLUMN = ("guid", "table_name", "column_name")
@@ -21,10 +22,10 @@ def column_origins(graph: Graph) -> DataFrame:
 
     An origin is a vertex that nothing else feeds: a source column, or a formula.
     """
-    edges = materialize(graph.sound_edges().where("src <> dst"))
-    fed = edges.selectExpr("dst AS guid").distinct()
+    walker = _downstream(graph)
+    fed = walker.edges.selectExpr("dst AS guid").distinct()
     origins = graph.vertices.join(fed, "guid", "left_anti").selectExpr("guid AS origin")
-    reached = shortest_hops(origins, edges).selectExpr(
+    reached = shortest_hops(origins, walker).selectExpr(
         "vertex AS guid", "origin AS origin_guid", "hops"
     )
     described = graph.vertices.selectExpr(
@@ -40,8 +41,8 @@ def column_origins(graph: Graph) -> DataFrame:
 def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """For every physical column, how many columns, tables and maps lie downstream of it."""
     columns = graph.physical_vertices().select(*_COLUMN)
-    edges = materialize(graph.sound_edges())
-    reached = shortest_hops(columns.selectExpr("guid AS origin"), edges, max_hops).where("hops > 0")
+    origins = columns.selectExpr("guid AS origin")
+    reached = shortest_hops(origins, _downstream(graph), max_hops).where("hops > 0")
     # A port belongs to a map and a column to a table, so one grouping counts the owners of both.
     owners = graph.vertices.selectExpr(
         "guid AS vertex",
@@ -72,7 +73,7 @@ def type_change_impact(merged: Graph, changes: DataFrame, max_hops: int = MAX_HO
     """
     retyped = changes.where("NOT is_map AND NOT old_type <=> new_type")
     retyped = materialize(retyped.selectExpr("guid AS origin", "old_type", "new_type"))
-    reached = shortest_hops(retyped, materialize(merged.sound_edges()), max_hops).where("hops > 0")
+    reached = shortest_hops(retyped, _downstream(merged), max_hops).where("hops > 0")
     rows = reached.withColumnRenamed("vertex", "guid").join(retyped, "origin")
     return rows.join(merged.physical_vertices(), "guid").selectExpr(
         "origin AS changed_guid",
@@ -100,12 +101,8 @@ def nearest_marked_columns(graph: Graph, marked: DataFrame) -> DataFrame:
     Each vertex keeps only its nearest mark, so the work is linear however many columns are marked.
     """
     seeds = marked.selectExpr("guid AS vertex", "struct(0 AS hops, guid AS marked_guid) AS value")
-    nearest = propagate(
-        seeds,
-        materialize(graph.sound_edges()),
-        carry="struct(value.hops + 1 AS hops, value.marked_guid)",
-    )
-    reached = nearest.selectExpr("vertex AS guid", "value.*")
+    further = Move({"value": "struct(value.hops + 1 AS hops, value.marked_guid)"})
+    reached = propagate(seeds, _downstream(graph), further).selectExpr("vertex AS guid", "value.*")
     return reached.join(graph.physical_vertices().select(*_COLUMN), "guid")
 
 
@@ -118,7 +115,11 @@ def approx_downstream_reach(graph: Graph, sketch_bits: int = 11) -> DataFrame:
     """
     vertices = graph.vertices.selectExpr("guid AS vertex")
     seeds = summarize(vertices, ["vertex"], value=f"theta_sketch_agg(vertex, {sketch_bits:d})")
-    upstream = materialize(graph.sound_edges().selectExpr("dst AS src", "src AS dst"))
+    upstream = Walker(graph.sound_edges().where("src <> dst").toDF("dst", "src"))
     sketches = propagate(seeds, upstream, combine=f"theta_union_agg(value, {sketch_bits:d})")
     reach = sketches.selectExpr("vertex AS guid", "theta_sketch_estimate(value) AS reach")
     return graph.vertices.select("guid", "is_map").join(reach, "guid")
+
+
+def _downstream(graph: Graph) -> Walker:
+    return Walker(graph.sound_edges().where("src <> dst"))

@@ -16,24 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.clock import MINUTE, period_number
+from fieldtrail.functions.syntax import identifier
 from fieldtrail.operators.relational import derive, join_null_safe, summarize, union_all
+from fieldtrail.settings import PAIRS_PER_TASK, SHUFFLE_PARTITIONS
 from fieldtrail.sources.scratch import materialize
 
-PAIRS_PER_TASK = 4_000_000
-"""How many rows of join output one task should produce at most."""
-
 MAX_HOT_KEYS = 100_000
 """Only this many of the hottest keys are sliced, which bounds the table that is broadcast.
 
 Other keys are joined whole, so the limit affects balance and never the result.
 """
 
-MAX_TASKS = 100_000
-
+MAX_WAVES = 16
+"""A join with a huge output gets up to this many times the session's shuffle partitions."""
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_CELLS_PER_TASK = 4
 
 
 def salted_lookup(
@@ -44,7 +41,7 @@ def salted_lookup(
     A lookup row is copied only for the salts that occur with its key, so small groups cost nothing
     extra. Null keys match each other.
     """
-    salt = f"pmod(xxhash64({', '.join(spread_by)}), {shuffle_partitions(rows)})"
+    salt = f"pmod(xxhash64({', '.join(spread_by)}), {SHUFFLE_PARTITIONS.get(rows.sparkSession)})"
     salted = derive(rows, _salt=salt)
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], "left").drop("_salt")
@@ -64,46 +61,39 @@ class Slicing:
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The inner join of both sides on the key."""
-        return self.cut(left, "left").join(self.cut(right, "right"), self.cell).drop(*self.cell[1:])
-
-    @property
-    def cell(self) -> list[str]:
-        """The columns on which the cut sides are joined."""
-        return [self.key] if self.hot_keys is None else [self.key, "_left_slice", "_right_slice"]
-
-    def cut(self, rows: DataFrame, side: Literal["left", "right"]) -> DataFrame:
-        """Put one side's rows into their cells."""
+        cell = [self.key]
         if self.hot_keys is not None:
-            other = "right" if side == "left" else "left"
-            columns = [f"`{name}`" for name in rows.columns]
-            rows = rows.join(F.broadcast(self.hot_keys), self.key, "left").selectExpr(
-                *columns,
-                f"pmod(hash({', '.join(columns)}), coalesce({side}_slices, 1)) AS _{side}_slice",
-                f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS _{other}_slice",
-            )
-        # A fixed number of tasks keeps Spark from merging cells whose input merely looks small.
-        return rows if self.tasks is None else rows.repartition(self.tasks, *self.cell)
-
-
-def plan_join(
-    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
-) -> tuple[Slicing, int]:
-    """Count the rows that a join would give, and slice the keys that would overload a task."""
-    sides = union_all(
-        [left.selectExpr(key, "true AS is_left"), right.selectExpr(key, "false AS is_left")]
-    )
-    sizes = summarize(sides, [key], lefts="count_if(is_left)", rights="count_if(NOT is_left)")
+            left, right = self._cut(left, "left", "right"), self._cut(right, "right", "left")
+            cell += ["_left_slice", "_right_slice"]
+        if self.tasks is not None:
+            # A fixed number of tasks keeps Spark from merging cells whose input merely looks small.
+            left, right = (side.repartition(self.tasks, *cell) for side in (left, right))
+        return left.join(right, cell).drop(*cell[1:])
+
+    def _cut(self, rows: DataFrame, side: str, other: str) -> DataFrame:
+        columns = [identifier(name) for name in rows.columns]
+        return rows.join(F.broadcast(self.hot_keys), self.key, "left").selectExpr(
+            *columns,
+            f"pmod(hash({', '.join(columns)}), coalesce({side}_slices, 1)) AS _{side}_slice",
+            f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS _{other}_slice",
+        )
+
+
+def plan_join(sizes: DataFrame, key: str) -> tuple[Slicing, int]:
+    """How to cut up a join, and its number of rows, from each key's ``lefts`` and ``rights``."""
+    per_task = PAIRS_PER_TASK.get(sizes.sparkSession)
     sizes = derive(sizes, pairs="double(lefts) * rights")
     total, largest = sizes.selectExpr("coalesce(sum(pairs), 0)", "max(pairs)").first()
-    if total <= pairs_per_task:
+    if total <= per_task:
         return Slicing(key), int(total)
-    tasks = min(MAX_TASKS, max(shuffle_partitions(left), math.ceil(total / pairs_per_task)))
-    if largest <= pairs_per_task:
+    least_tasks = SHUFFLE_PARTITIONS.get(sizes.sparkSession)
+    tasks = max(least_tasks, min(math.ceil(total / per_task), MAX_WAVES * least_tasks))
+    if largest <= per_task:
         return Slicing(key, tasks=tasks), int(total)
     # Cells are as near to square as the two sides allow, which copies the fewest rows.
     hot = derive(
-        sizes.where(f"pairs > {pairs_per_task}").orderBy(F.desc("pairs")).limit(MAX_HOT_KEYS),
-        cells=f"least(ceil(pairs / {pairs_per_task}), {tasks})",
+        sizes.where(f"pairs > {per_task}").orderBy(F.desc("pairs")).limit(MAX_HOT_KEYS),
+        cells=f"ceil({_CELLS_PER_TASK * tasks} * pairs / {total!r}D)",
         left_slices="int(least(ceil(sqrt(cells * lefts / rights)), cells))",
         right_slices="int(ceil(cells / left_slices))",
     )
@@ -111,11 +101,13 @@ def plan_join(
     return Slicing(key, hot_keys, tasks), int(total)
 
 
-def balanced_join(
-    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK
-) -> DataFrame:
+def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many inner join whose output is spread evenly. Both sides are read twice."""
-    slicing, _ = plan_join(left, right, key, pairs_per_task)
+    sides = union_all(
+        [left.selectExpr(key, "true AS is_left"), right.selectExpr(key, "false AS is_left")]
+    )
+    sizes = summarize(sides, [key], lefts="count_if(is_left)", rights="count_if(NOT is_left)")
+    slicing, _ = plan_join(sizes, key)
     return slicing.join(left, right)
 
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtrail.operators import traversal
 from fieldtrail.operators.graph import Graph
 from fieldtrail.operators.relational import derive, summarize, union_all
 from fieldtrail.operators.skew import salted_lookup
-from fieldtrail.sources.scratch import materialize, materialize_measuring
+from fieldtrail.operators.walking import Move, Walker
+from fieldtrail.sources.scratch import materialize, materialize_counting
+
+_HOPS_PER_PASS = 6
+_BRANCHING = 512
 
 
 def lineage_components(graph: Graph) -> DataFrame:
@@ -62,26 +67,33 @@ def column_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Da
     after 1, 2, ... hops. Only echoes are computed, and each is held just by the vertices with that
     deep a downstream, so the later iterations touch a small part of the graph.
     """
-    edges = materialize(graph.sound_edges())
-    shares = summarize(edges, ["dst"], share=f"{float(damping)}D / count(*)")
-    edges = materialize(salted_lookup(edges, shares, ["dst"], ["src"]))
+    echoes = _echoes(graph, iterations, damping)
+    sums = dict(summarize(echoes, ["hops"], total="sum(echo)").collect())
+    echo_sums = [sums.get(hops, 0.0) for hops in range(1, iterations + 1)]
+    weights = _base_scores(graph.vertices.count(), echo_sums, iterations)
+    own = graph.vertices.selectExpr("guid AS vertex", "0 AS hops", "1D AS echo")
+    parts = union_all([own, echoes]).withColumn("weights", F.lit(weights))
+    scores = summarize(parts, ["vertex"], score="sum(echo * weights[hops])").toDF("guid", "score")
+    return graph.vertices.select("guid", "is_map", "table_name", "column_name").join(scores, "guid")
 
-    echoes, echo_sums = [], []
-    crossings = derive(edges, echo="1D")
-    while len(echoes) < iterations and all(echo_sums):
-        echo = summarize(crossings, ["src"], echo="sum(echo * share)").toDF("dst", "echo")
-        echo, total = materialize_measuring(echo, "coalesce(sum(echo), 0D)")
-        echoes.append(echo)
-        echo_sums.append(total)
-        crossings = edges.join(echo, "dst")
 
-    base, *weights = _base_scores(graph.vertices.count(), echo_sums, iterations)
-    parts = [graph.vertices.selectExpr("guid", f"{base!r}D AS part")] + [
-        echo.selectExpr("dst AS guid", f"echo * {weight!r}D AS part")
-        for echo, weight in zip(echoes, weights)
-    ]
-    scores = summarize(union_all(parts), ["guid"], score="sum(part)")
-    return graph.vertices.select("guid", "is_map", "table_name", "column_name").join(scores, "guid")
+def _echoes(graph: Graph, max_hops: int, damping: float) -> DataFrame:
+    """Parts of the ``echo`` that reaches each ``vertex`` after 1 to ``max_hops`` ``hops``."""
+    upstream = materialize(graph.sound_edges().toDF("dst", "src"))
+    shares = summarize(upstream, ["src"], share=f"{float(damping)}D / count(*)")
+    walker = Walker(salted_lookup(upstream, shares, ["src"], ["dst"]), ["share"])
+    move = Move({"echo": "echo * edge.share", "hops": "hops + 1"}, goes_on=f"hops < {max_hops:d}")
+    walks = walker.edges.selectExpr("dst AS vertex", "1 AS hops", "share AS echo")
+    walks, found = derive(walks, is_open=move.goes_on), []
+    while True:
+        walks = walker.run_on(walks, move, _HOPS_PER_PASS, _BRANCHING)
+        echoes, count = materialize_counting(
+            summarize(walks, ["vertex", "hops", "is_open"], echo="sum(echo)"), "is_open"
+        )
+        found.append(echoes)
+        if count == 0:
+            return union_all(found).drop("is_open")
+        walks = walker.hop(echoes.where("is_open"), count, move)
 
 
 def _base_scores(vertex_count: int, echo_sums: list[float], iterations: int) -> list[float]:

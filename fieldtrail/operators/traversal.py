@@ -1,7 +1,7 @@
 """Distances, components and loops in a directed graph given as ``(src, dst)`` rows.
 
 These functions run Spark jobs until nothing changes, and save their state to scratch tables as they
-go. They scan ``edges`` repeatedly, so pass a stored or materialized table.
+go. No function limits the depth unless it is asked to.
 """
 
 from __future__ import annotations
@@ -11,79 +11,67 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldtrail.operators.relational import derive, summarize, union_all
-from fieldtrail.operators.skew import MAX_HOT_KEYS, Slicing, shuffle_partitions
+from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.sources.scratch import discard, materialize, materialize_counting
 
-HOPS_PER_PASS = 8
-"""Changed values travel this far before they are merged into the full state and saved."""
+HOPS_PER_MERGE = 6
+"""On a large graph, changed values travel this far before the full state is rewritten."""
 
-EDGES_PER_SLICE = 50_000
-"""A vertex with more outgoing edges than this is a hub, and its edges are spread over tasks."""
-
-_WORTHWHILE_TRIM = 0.8
+_BRANCHING = 128
+_WORTHWHILE_TRIM = 0.7
 
 
 def propagate(
     seeds: DataFrame,
-    edges: DataFrame,
+    walker: Walker,
+    move: Move = Move({}),
     combine: str = "min(value)",
-    carry: str = "value",
     per: Sequence[str] = (),
-    max_hops: float = math.inf,
-    edges_per_slice: int = EDGES_PER_SLICE,
+    likely_depth: int = 16,
 ) -> DataFrame:
     """Send values along edges until they settle, and return ``per``, ``vertex`` and ``value``.
 
     Args:
-        seeds: ``per``, ``vertex`` and ``value``, with one row per ``per`` and vertex.
-        edges: ``src``, ``dst`` and whatever ``carry`` needs.
+        seeds: ``per``, ``vertex`` and ``value``.
+        walker: The edges.
+        move: What ``value`` becomes by crossing an edge, and when it stops.
         combine: The SQL aggregate that merges the values at a vertex. Merging a value twice must
             change nothing, as with a minimum or a set union.
-        carry: The SQL expression for what ``value`` becomes by crossing an edge.
         per: Columns that keep separate walks apart.
-        max_hops: How far values travel at most.
-        edges_per_slice: The out-degree above which a vertex's edges are split.
+        likely_depth: How many hops to plan at a time on a small graph. It only affects speed.
     """
     keys = [*per, "vertex"]
-    exits = edges.withColumnRenamed("src", "vertex")
-    slicing = _slice_hubs(exits, edges_per_slice)
-    exits = slicing.cut(exits, "right").withColumnsRenamed({c: f"exit_{c}" for c in slicing.cell})
-    is_exit = F.expr(" AND ".join(["is_news", *(f"{c} = exit_{c}" for c in slicing.cell)]))
-    stay_and_move = f"""inline(array(
-        struct(vertex, value, true AS is_old),
-        struct(dst AS vertex, {carry} AS value, false AS is_old)))"""
-    has_changed = f"NOT {combine} <=> {combine} FILTER (WHERE is_old)"
-
-    def hop(wave: DataFrame) -> DataFrame:
-        crossings = slicing.cut(wave, "left").join(exits, is_exit, "left")
-        values = crossings.selectExpr(*per, stay_and_move).where("vertex IS NOT NULL")
-        return summarize(values, keys, value=combine, is_news=has_changed)
-
-    state, wave = None, seeds.selectExpr(*keys, "value", "true AS is_news")
-    while True:
-        hops = min(HOPS_PER_PASS, max_hops)
-        for _ in range(hops):
-            wave = hop(wave)
-        if state is not None:
-            both = union_all([derive(state, is_old="true"), derive(wave, is_old="false")])
-            is_unsent = "bool_or(is_news AND NOT is_old)"
-            wave = summarize(both, keys, value=combine, is_news=f"{has_changed} AND {is_unsent}")
-        previous, (state, news) = state, materialize_counting(wave, "is_news")
-        if previous is not None:
-            discard(previous)
-        max_hops -= hops
-        if news == 0 or max_hops == 0:
-            return state.drop("is_news")
-        wave = state.where("is_news")
-
-
-def shortest_hops(origins: DataFrame, edges: DataFrame, max_hops: float = math.inf) -> DataFrame:
+    is_unsent = f"NOT {combine} <=> {combine} FILTER (WHERE NOT is_open)"
+
+    def settle(*walks: DataFrame) -> tuple[DataFrame, int]:
+        merged = summarize(union_all(walks), keys, value=combine, is_open=is_unsent)
+        return materialize_counting(merged, "is_open")
+
+    starts = derive(seeds.select(*keys, "value"), is_open=move.goes_on)
+    state, count = settle(walker.run_on(starts, move, likely_depth, _BRANCHING))
+    while count:
+        tables = [state]
+        while count and len(tables) < HOPS_PER_MERGE and not walker.is_small:
+            wave, count = settle(walker.hop(tables[-1].where("is_open"), count, move))
+            tables.append(wave)
+        last = walker.hop(tables[-1].where("is_open"), count, move)
+        sent = [table.selectExpr(*keys, "value", "false AS is_open") for table in tables]
+        state, count = settle(*sent, walker.run_on(last, move, likely_depth, _BRANCHING))
+        discard(*tables)
+    return state.drop("is_open")
+
+
+def count_hops(max_hops: float = math.inf) -> Move:
+    """The move that adds 1 to ``value`` per edge, until it reaches ``max_hops``."""
+    return Move({"value": "value + 1"}, goes_on=f"value < double('{max_hops}')")
+
+
+def shortest_hops(origins: DataFrame, walker: Walker, max_hops: float = math.inf) -> DataFrame:
     """``origin``, ``vertex`` and ``hops`` for each origin and every vertex it reaches, itself too."""
     seeds = origins.selectExpr("origin", "origin AS vertex", "0 AS value")
-    reached = propagate(seeds, edges, carry="value + 1", per=["origin"], max_hops=max_hops)
+    reached = propagate(seeds, walker, count_hops(max_hops), per=["origin"])
     return reached.withColumnRenamed("value", "hops")
 
 
@@ -101,8 +89,8 @@ def shortest_bridges(edges: DataFrame) -> DataFrame:
     inner = edges.where("NOT from_anchor").selectExpr(
         "struct(src AS id, false AS is_anchor) AS src", f"{arrival} AS dst"
     )
-    reached = propagate(seeds, inner, carry="value + 1", per=["origin"]).where("vertex.is_anchor")
-    return reached.selectExpr("origin AS src", "vertex.id AS dst", "value AS hops")
+    reached = propagate(seeds, Walker(inner), count_hops(), per=["origin"], likely_depth=8)
+    return reached.where("vertex.is_anchor").selectExpr("origin AS src", "vertex.id AS dst", "value AS hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -187,7 +175,7 @@ def _least_relatives(links: DataFrame, seed: int) -> DataFrame:
     )
     vertices = both_ways.selectExpr("explode(array(src, dst)) AS vertex").distinct()
     seeds = derive(vertices, value=f"struct(xxhash64(vertex.id, {seed}) AS rank, vertex.id AS id)")
-    least = propagate(seeds, both_ways).selectExpr(
+    least = propagate(seeds, Walker(both_ways)).selectExpr(
         "vertex.id AS vertex", "vertex.is_forward", "value.id AS relative"
     )
     colour = """struct(min(relative) FILTER (WHERE is_forward) AS ancestor,
@@ -200,16 +188,3 @@ def _with_ends(links: DataFrame, vertices: DataFrame, attribute: str) -> DataFra
         ends = vertices.selectExpr(f"vertex AS {end}", f"{attribute} AS {end}_{attribute}")
         links = links.join(ends, end)
     return links
-
-
-def _slice_hubs(exits: DataFrame, edges_per_slice: int) -> Slicing:
-    tasks = shuffle_partitions(exits)
-    hubs = exits.groupBy("vertex").count().where(f"count > {edges_per_slice}")
-    if hubs.isEmpty():
-        return Slicing("vertex")
-    slices = hubs.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(
-        "vertex",
-        "1 AS left_slices",
-        f"int(least(ceil(count / {edges_per_slice}), {tasks})) AS right_slices",
-    )
-    return Slicing("vertex", materialize(slices), tasks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrail.operators import dependencies, formulas, lineage
+from fieldtrail.operators import custom_sql, dependencies, formulas, lineage
 from fieldtrail.plans.lineage import export_lineage, write_lineage
 from fieldtrail.queries.data_folder import DataFolder, workspace
 
@@ -77,7 +77,7 @@ def expression_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_sql_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real table and column behind each field of a source that is defined by SQL."""
-    return formulas.custom_sql_lineage(DataFolder(spark, data_dir).current_documents())
+    return custom_sql.custom_sql_lineage(DataFolder(spark, data_dir).current_documents())
 
 
 def _flows_of_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:

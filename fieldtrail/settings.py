@@ -1,0 +1,30 @@
+"""Tuning knobs, read from the Spark session. None of them changes a result."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Setting:
+    """A whole number that a session may set under ``key``."""
+
+    key: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+PAIRS_PER_TASK = Setting("spark.fieldtrail.join.pairsPerTask", 4_000_000)
+"""How many rows of a many-to-many join one task should produce at most."""
+
+BROADCAST_GRAPH_BYTES = Setting("spark.fieldtrail.graph.broadcastBytes", 64 * 2**20)
+"""Edges up to this uncompressed size are broadcast, so that walks take many hops per stage."""
+
+PATHS_PER_EDGE = Setting("spark.fieldtrail.graph.pathsPerEdge", 20)
+"""Beyond this many paths of one length per edge, the type check counts paths without listing them."""

@@ -46,6 +46,9 @@ class GraphStore:
             spark.createDataFrame([], schemas.EDGES).limit(0),
         )
 
+    def exists(self) -> bool:
+        return bool(self._generations())
+
     def read(self) -> Graph:
         """The graph as it is now, with each edge once."""
         generations = self._generations()

@@ -84,7 +84,8 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return materialize_measuring(rows, f"count_if({condition})")
 
 
-def discard(rows: DataFrame) -> None:
-    """Free the scratch table behind a result of `materialize`; other DataFrames are left alone."""
-    if (folder := _folders.pop(rows, None)) is not None:
-        folder.remove()
+def discard(*tables: DataFrame) -> None:
+    """Free the scratch tables behind results of `materialize`; other DataFrames are left alone."""
+    for table in tables:
+        if (folder := _folders.pop(table, None)) is not None:
+            folder.remove()

@@ -46,7 +46,13 @@ def start_upserts(
     aggregate: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
-    return start_batches(aggregate, table.upsert, checkpoint, interval, output_mode="update")
+
+    def handle(changed: DataFrame, _: str) -> None:
+        # A repeated batch must not be skipped, since Spark saves its state only while it is read.
+        # Its rows are totals, so writing them again changes nothing.
+        table.upsert(changed)
+
+    return start_batches(aggregate, handle, checkpoint, interval, output_mode="update")
 
 
 def finish(*queries: StreamingQuery) -> None:
