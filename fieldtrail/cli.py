@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.functions.identity import KeyStyle
 from fieldtrail.operators.graph import Graph
-from fieldtrail.plans import end_to_end, extraction, graph, lineage, training
+from fieldtrail.plans import end_to_end, extraction, graph, lineage, reports, training
 from fieldtrail.queries.catalog import all_queries
 from fieldtrail.session import build_session
 from fieldtrail.sources.graph_store import GraphStore, read_graph
@@ -43,6 +43,11 @@ JOBS: dict[str, Callable] = {
     "recover-edges": graph.recover_edges,
     "dangling-edges": graph.report_dangling_edges,
     "alerts": graph.raise_alerts,
+    "version-history": reports.write_version_history,
+    "column-catalog": reports.write_column_catalog,
+    "findings": reports.write_findings,
+    "column-sketches": reports.write_column_sketches,
+    "crosswalk": reports.write_crosswalk,
     "train-assignments": training.train_assignment_model,
     "train-types": training.train_type_model,
     "cluster-maps": training.cluster_mappings,

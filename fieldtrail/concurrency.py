@@ -1,0 +1,23 @@
+"""Running independent Spark actions side by side, so that small jobs do not wait for each other."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of all actions. If one fails, the others finish before its error is raised.
+
+    Each action keeps the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtrail.concurrency import side_by_side
 from fieldtrail.operators import wiring
 from fieldtrail.operators.relational import cached, derive, summarize
 
 FAMILIES = 8
-RESTARTS = 3
+RESTARTS = 4
 
 _SIZES = {
     "transformations": "array_size(steps)",
@@ -37,7 +39,8 @@ def assign_families(sizes: DataFrame, families: int = FAMILIES, restarts: int =
         return derive(sizes, cluster="0")
     if len(centres) > families:
         with cached(sizes.select(array_to_vector("point").alias("features"))) as points:
-            runs = [KMeans(k=families, seed=n, maxIter=100).fit(points) for n in range(restarts)]
+            starts = [KMeans(k=families, seed=seed, maxIter=100) for seed in range(restarts)]
+            runs = side_by_side(sizes.sparkSession, *(partial(run.fit, points) for run in starts))
         centres = min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()
     distances = f"array({', '.join(_distance_to(_array(centre)) for centre in centres)})"
     measured = derive(sizes, distances=distances)

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from fieldtrail.functions import identity
 from fieldtrail.functions.syntax import aliased, quote, struct_of
@@ -27,6 +27,7 @@ from fieldtrail.operators.relational import (
     unseen,
 )
 from fieldtrail.operators.wiring import ENDS
+from fieldtrail.schemas import VERTICES
 
 EDGE_KEY = ENDS
 TYPE_COLUMNS = ("data_type", "data_precision", "data_scale")
@@ -85,75 +86,51 @@ class LoadStamp:
     load_time: datetime | None = None
     tool_name: str = identity.DEFAULT_TOOL_NAME
 
+    def properties(self) -> dict[str, str]:
+        """The vertex properties that are the same throughout a load, as SQL."""
+        load_time = self.load_time or datetime.now(UTC).replace(microsecond=0)
+        texts = {
+            "container_type": identity.CONTAINER_TYPE,
+            "tool_type": identity.TOOL_TYPE,
+            **dict.fromkeys(("container_tool", "tool_name", "connection_label"), self.tool_name),
+            **dict.fromkeys(("connection_ref", "display_connection"), identity.TOOL_CONNECTION),
+        }
+        stamp = f"TIMESTAMP '{load_time.astimezone(UTC).isoformat()}'"
+        return {**{name: quote(text) for name, text in texts.items()}, "updated_at": stamp}
 
-def endpoints(lineage: DataFrame) -> DataFrame:
-    """Both ends of every lineage row, under names that do not tell source from target."""
 
-    def one_end(side: int, end: str) -> str:
-        attributes = {**_END_PROPERTIES, **{n: n for n in ("is_physical", "port_key", "data_key")}}
-        return struct_of({"side": str(side), **{n: f"{end}_{a}" for n, a in attributes.items()}})
-
-    ends = ", ".join(one_end(side, end) for side, end in enumerate(ENDS))
-    context = [name for name in lineage.columns if not name.startswith(("src_", "dst_"))]
-    return lineage.selectExpr(*context, f"inline(array({ends}))")
+def distinct_endpoints(lineage: DataFrame) -> DataFrame:
+    """The distinct source and target ends of each map's lineage, with their two GUIDs."""
+    described = ("map_id", "object_type", "layer_name", "table_name", "column_name", *TYPE_COLUMNS)
+    guids = {"port_guid": identity.guid("port_key"), "data_guid": identity.guid("data_key")}
+    return _ends(lineage).selectExpr(*described, *aliased(guids)).distinct()
 
 
-def build_vertices(lineage: DataFrame, stamp: LoadStamp | None = None) -> DataFrame:
-    """One row per vertex that the lineage gives, with all stored properties.
+def build_vertices(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> DataFrame:
+    """One row per vertex that the lineage gives, with all stored properties and `PROVENANCE`.
 
     The properties come from the vertex's first end: the earliest document, source ends before
     target ends, then the lowest rule. ``latest`` holds the type columns and ``message_id`` from the
-    first end of the *last* document. Both are found in one partially aggregated shuffle.
+    first end of the *last* document.
     """
-    stamp = stamp or LoadStamp()
     has_text_ids = isinstance(lineage.schema["message_id"].dataType, StringType)
-    newest_message = descending_text("message_id") if has_text_ids else "~message_id"
-    rule_numbers = " ".join(f"WHEN '{rule}' THEN {n}" for n, rule in enumerate(RULES, start=1))
-    ranked = derive(
-        lineage,
-        rule_number=f"CASE rule {rule_numbers} END",
-        newest_first=f"struct(~unix_micros(update_time), {descending_text('map_id')}, {newest_message})",
-    )
-    candidates = derive(
-        endpoints(ranked), is_map="explode(IF(is_physical, array(true, false), array(true)))"
-    )
-    candidates = derive(candidates, object_key="IF(is_map, port_key, data_key)")
-    document = "update_time, map_id, message_id"
-    properties = ", ".join([*_END_PROPERTIES, *_MAP_PROPERTIES, "object_key", "is_map"])
-    chosen = summarize(
-        derive(candidates, guid=identity.guid("object_key")),
-        ["guid"],
-        first=f"min(struct({document}, side, rule_number, {properties}, is_physical))",
-        latest=f"""min(struct(newest_first, side, rule_number, layer_name,
-                              {", ".join(TYPE_COLUMNS)}, {document}))""",
-    )
 
     def document_order(end: str) -> str:
         message = f"{end}.message_id" if has_text_ids else sortable_number(f"{end}.message_id")
         return f"struct({end}.update_time, {end}.map_id, {message} AS message)"
 
-    tool = quote(stamp.tool_name)
-    load_time = stamp.load_time or datetime.now(UTC).replace(microsecond=0)
-    return chosen.withColumn("updated_at", F.lit(load_time)).selectExpr(
-        "guid",
-        *(f"first.{name}" for name in ("object_key", "column_name", "object_type", "is_map")),
-        "first.is_physical AS is_visible",
-        "NOT first.is_map AS is_object_data",
-        *(f"first.{part}_name" for part in ("server", "database", "schema", "table")),
-        *(f"first.{name}" for name in ("provider", "layer_name", *TYPE_COLUMNS, *_MAP_PROPERTIES)),
-        "first.map_name AS flow_path",
-        f"'{identity.CONTAINER_TYPE}' AS container_type",
-        f"{tool} AS container_tool",
-        f"'{identity.TOOL_TYPE}' AS tool_type",
-        f"{tool} AS tool_name",
-        f"'{identity.TOOL_CONNECTION}' AS connection_ref",
-        f"'{identity.TOOL_CONNECTION}' AS display_connection",
-        f"{tool} AS connection_label",
-        "updated_at",
-        f"{document_order('first')} AS first_document",
-        f"{document_order('latest')} AS last_document",
-        f"struct({', '.join(f'latest.{n}' for n in (*TYPE_COLUMNS, 'message_id'))}) AS latest",
-    )
+    columns = {
+        **{name: f"first.{name}" for name in StructType.fromDDL(VERTICES).names},
+        "guid": "guid",
+        "is_visible": "first.is_physical",
+        "is_object_data": "NOT first.is_map",
+        "flow_path": "first.map_name",
+        **stamp.properties(),
+        "first_document": document_order("first"),
+        "last_document": document_order("latest"),
+        "latest": struct_of({name: f"latest.{name}" for name in (*TYPE_COLUMNS, "message_id")}),
+    }
+    return _first_and_latest_ends(lineage, has_text_ids).selectExpr(*aliased(columns))
 
 
 def edge_rows(lineage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -179,7 +156,7 @@ def build_edges(lineage: DataFrame) -> DataFrame:
     )
 
 
-def build_graph(lineage: DataFrame, stamp: LoadStamp | None = None) -> Graph:
+def build_graph(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> Graph:
     """The graph of some documents' lineage, ready to be merged into a stored one."""
     return Graph(build_vertices(lineage, stamp), build_edges(lineage).select(*EDGE_KEY))
 
@@ -265,6 +242,42 @@ def apply_type_changes(vertices: DataFrame, changes: DataFrame) -> DataFrame:
     return vertices.join(new_types, "guid", "left").withColumns(replaced).select(*vertices.columns)
 
 
+def _ends(lineage: DataFrame) -> DataFrame:
+    """Both ends of every lineage row under the same names; ``side`` is 0 for the source."""
+    attributes = {**_END_PROPERTIES, **{n: n for n in ("is_physical", "port_key", "data_key")}}
+    ends = [
+        struct_of({"side": str(side), **{name: f"{end}_{own}" for name, own in attributes.items()}})
+        for side, end in enumerate(ENDS)
+    ]
+    context = [name for name in lineage.columns if not name.startswith(("src_", "dst_"))]
+    return lineage.selectExpr(*context, f"inline(array({', '.join(ends)}))")
+
+
+def _first_and_latest_ends(lineage: DataFrame, has_text_ids: bool) -> DataFrame:
+    """Each vertex's two deciding ends, found in one shuffle that is aggregated on the map side."""
+    newest_message = descending_text("message_id") if has_text_ids else "~message_id"
+    newest_first = ["~unix_micros(update_time)", descending_text("map_id"), newest_message]
+    ranked = derive(
+        lineage,
+        rule_number=f"array_position(array({', '.join(map(quote, RULES))}), rule)",
+        newest_first=f"struct({', '.join(newest_first)})",
+    )
+    kinds = derive(_ends(ranked), is_map="explode(IF(is_physical, array(true, false), array(true)))")
+    candidates = derive(
+        kinds, object_key="IF(is_map, port_key, data_key)", guid=identity.guid("object_key")
+    )
+    document, within = ["update_time", "map_id", "message_id"], ["side", "rule_number"]
+    properties = [*_END_PROPERTIES, *_MAP_PROPERTIES, "object_key", "is_map", "is_physical"]
+    first = [*document, *within, *properties]
+    latest = ["newest_first", *within, "layer_name", *TYPE_COLUMNS, *document]
+    return summarize(
+        candidates,
+        ["guid"],
+        first=f"min(struct({', '.join(first)}))",
+        latest=f"min(struct({', '.join(latest)}))",
+    )
+
+
 def _merge_vertices(stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
     stored = ensure_columns(stored, PROVENANCE)
     properties = [name for name in stored.columns if name != "guid"]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from fieldtrail.functions.syntax import quote
 from fieldtrail.functions.text import ascii_lower
-from fieldtrail.operators.graph import Graph
+from fieldtrail.operators.documents import current_documents
+from fieldtrail.operators.graph import Graph, build_graph, merge_graph, type_changes
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.paths import MAX_HOPS
 from fieldtrail.operators.relational import summarize
@@ -66,11 +67,11 @@ def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     return columns.join(impact, "guid", "left").fillna(0, list(totals))
 
 
-def type_change_impact(merged: Graph, changes: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """The columns downstream of each retyped column, and whether they have its new type.
-
-    ``changes`` is a result of `graph.type_changes`, and ``merged`` the graph that holds them.
-    """
+def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """For each column that the documents retype, those downstream and whether they still agree."""
+    incoming = build_graph(column_lineage(documents))
+    incoming = Graph(materialize(incoming.vertices), incoming.edges)
+    merged, changes = _merged(stored, incoming), type_changes(stored.vertices, incoming.vertices)
     retyped = changes.where("NOT is_map AND NOT old_type <=> new_type")
     retyped = materialize(retyped.selectExpr("guid AS origin", "old_type", "new_type"))
     reached = shortest_hops(retyped, _downstream(merged), max_hops).where("hops > 0")
@@ -88,11 +89,12 @@ def type_change_impact(merged: Graph, changes: DataFrame, max_hops: int = MAX_HO
     )
 
 
-def tagged_source_columns(documents: DataFrame, tag: str) -> DataFrame:
-    """The ``guid`` of each physical column that a document with the tag reads, in any ASCII case."""
+def sensitive_column_spread(stored: Graph, documents: DataFrame, tag: str) -> DataFrame:
+    """The columns that maps with the tag, in any ASCII case, read now, and all downstream of them."""
     has_tag = f"exists(tags, tag -> {ascii_lower('tag')} = {ascii_lower(quote(tag))})"
-    lineage = column_lineage(documents.where(has_tag)).where("src_is_physical")
-    return lineage.selectExpr("src_data_guid AS guid").distinct()
+    read = column_lineage(current_documents(documents).where(has_tag)).where("src_is_physical")
+    merged = _merged(stored, build_graph(column_lineage(documents)))
+    return nearest_marked_columns(merged, read.selectExpr("src_data_guid AS guid").distinct())
 
 
 def nearest_marked_columns(graph: Graph, marked: DataFrame) -> DataFrame:
@@ -121,5 +123,10 @@ def approx_downstream_reach(graph: Graph, sketch_bits: int = 11) -> DataFrame:
     return graph.vertices.select("guid", "is_map").join(reach, "guid")
 
 
+def _merged(stored: Graph, incoming: Graph) -> Graph:
+    merged = merge_graph(stored, incoming)
+    return Graph(materialize(merged.vertices.select(*_COLUMN, "is_map", "data_type")), merged.edges)
+
+
 def _downstream(graph: Graph) -> Walker:
     return Walker(graph.sound_edges().where("src <> dst"))

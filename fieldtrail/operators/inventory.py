@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.clock import seconds_between, utc_date
 from fieldtrail.operators import wiring
-from fieldtrail.operators.relational import derive, summarize
-
-_TYPE = ["data_type", "data_precision", "data_scale"]
+from fieldtrail.operators.graph import TYPE_COLUMNS
+from fieldtrail.operators.relational import summarize, union_all
 
 SKETCH_BITS = 14
 """A sketch has ``2 ** SKETCH_BITS`` buckets, for a standard error of 0.8%."""
 
+_SKETCH_TOTALS = {
+    "documents": "coalesce(sum(documents), 0)",
+    "distinct_columns": "hll_sketch_estimate(hll_union_agg(sketch))",
+}
+
 
 def column_catalog(current: DataFrame) -> DataFrame:
     """Every physical column that current documents mention, and whether they agree on its type."""
@@ -24,7 +28,7 @@ def column_catalog(current: DataFrame) -> DataFrame:
         *(f"`{part}` AS {part}_name" for part in ("server", "database", "schema", "table")),
         "column_name",
         "map_id",
-        f"struct({', '.join(_TYPE)}) AS variant",
+        f"struct({', '.join(TYPE_COLUMNS)}) AS variant",
         "struct(~unix_micros(update_time), ~message_id, id, field_id) AS newest_first",
     )
     catalog = summarize(
@@ -59,7 +63,7 @@ def type_variants(documents: DataFrame) -> DataFrame:
     sightings = wiring.with_declared_columns(documents).selectExpr("update_time", "inline(declared)")
     return summarize(
         sightings,
-        ["guid", *_TYPE, "table_name", "column_name"],
+        ["guid", *TYPE_COLUMNS, "table_name", "column_name"],
         first_seen="min(update_time)",
         last_seen="max(update_time)",
         messages="count(*)",
@@ -83,15 +87,17 @@ def daily_column_sketches(documents: DataFrame) -> DataFrame:
 
 def distinct_column_rollup(sketches: DataFrame) -> DataFrame:
     """Estimated distinct columns per project and day, per project and in all."""
-    grain = "CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'project' ELSE 'all' END AS grain"
-    totals = sketches.rollup("project_name", "update_date").agg(F.expr(grain), *_sketch_totals())
-    return totals.selectExpr("grain", "* EXCEPT (grain)")
+    grains = {"day": ["project_name", "update_date"], "project": ["project_name"], "all": []}
+    return union_all(
+        summarize(sketches, keys, **_SKETCH_TOTALS).selectExpr(f"'{grain}' AS grain", "*")
+        for grain, keys in grains.items()
+    )
 
 
 def distinct_columns_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Estimated distinct columns per project over a range of days, both ends included."""
     in_range = sketches.where(F.col("update_date").between(first_day, last_day))
-    return in_range.groupBy("project_name").agg(*_sketch_totals())
+    return summarize(in_range, ["project_name"], **_SKETCH_TOTALS)
 
 
 def lag_quantiles(documents: DataFrame) -> DataFrame:
@@ -110,10 +116,3 @@ def lag_quantiles(documents: DataFrame) -> DataFrame:
     return days.selectExpr(
         "ingest_date", "documents", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_lag"
     )
-
-
-def _sketch_totals() -> list[Column]:
-    return [
-        F.expr("sum(documents) AS documents"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_columns"),
-    ]

@@ -49,19 +49,8 @@ def line_messages(file_lines: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``log_text``, which is null unless the payload is a JSON string."""
-    return derive_once(messages, log_text=decode_json_string("payload"))
-
-
-def undecodable(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that hold no line, with their raw payload."""
-    rejects = decoded.where("log_text IS NULL").drop("log_text")
-    return derive(rejects, reason="'the payload is not a JSON string'")
-
-
-def index_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that hold a line, with `INDEX_COLUMNS`."""
-    lines = decoded.where("log_text IS NOT NULL")
+    """Each message with `INDEX_COLUMNS`. One that is no JSON string keeps its ``payload`` instead."""
+    lines = derive_once(messages, log_text=decode_json_string("payload"))
     return derive(
         derive_once(lines, record=parse_json("log_text", _RECORD)),
         log_date=utc_date("received_at"),
@@ -69,7 +58,19 @@ def index_rows(decoded: DataFrame) -> DataFrame:
         process_start="record.date",
         source_name="record.source",
         data_text="record.data",
-    ).select("message_id", *INDEX_COLUMNS)
+    ).selectExpr("message_id", *INDEX_COLUMNS, "IF(log_text IS NULL, payload, NULL) AS payload")
+
+
+def index_rows(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that hold a line."""
+    return decoded.where("log_text IS NOT NULL").drop("payload")
+
+
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that hold no line, with their raw payload."""
+    reason = "'the payload is not a JSON string' AS reason"
+    rejects = decoded.where("log_text IS NULL")
+    return rejects.selectExpr("message_id", "host_name", "received_at", reason, "payload")
 
 
 def log_index(messages: DataFrame, columns: Sequence[str] = INDEX_COLUMNS) -> DataFrame:

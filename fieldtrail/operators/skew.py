@@ -21,12 +21,6 @@ from fieldtrail.operators.relational import derive, join_null_safe, summarize, u
 from fieldtrail.settings import PAIRS_PER_TASK, SHUFFLE_PARTITIONS
 from fieldtrail.sources.scratch import materialize
 
-MAX_HOT_KEYS = 100_000
-"""Only this many of the hottest keys are sliced, which bounds the table that is broadcast.
-
-Other keys are joined whole, so the limit affects balance and never the result.
-"""
-
 MAX_WAVES = 16
 """A join with a huge output gets up to this many times the session's shuffle partitions."""
 
@@ -88,12 +82,14 @@ def plan_join(sizes: DataFrame, key: str) -> tuple[Slicing, int]:
         return Slicing(key), int(total)
     least_tasks = SHUFFLE_PARTITIONS.get(sizes.sparkSession)
     tasks = max(least_tasks, min(math.ceil(total / per_task), MAX_WAVES * least_tasks))
-    if largest <= per_task:
+    # Fewer than total / per_cell keys can be hot, so the table that is broadcast has a fixed bound.
+    per_cell = total / (_CELLS_PER_TASK * tasks)
+    if largest <= per_cell:
         return Slicing(key, tasks=tasks), int(total)
-    # Cells are as near to square as the two sides allow, which copies the fewest rows.
     hot = derive(
-        sizes.where(f"pairs > {per_task}").orderBy(F.desc("pairs")).limit(MAX_HOT_KEYS),
-        cells=f"ceil({_CELLS_PER_TASK * tasks} * pairs / {total!r}D)",
+        sizes.where(f"pairs > {per_cell!r}D"),
+        cells=f"ceil(pairs / {per_cell!r}D)",
+        # Cells are as near to square as the two sides allow, which copies the fewest rows.
         left_slices="int(least(ceil(sqrt(cells * lefts / rights)), cells))",
         right_slices="int(ceil(cells / left_slices))",
     )

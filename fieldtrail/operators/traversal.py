@@ -75,6 +75,22 @@ def shortest_hops(origins: DataFrame, walker: Walker, max_hops: float = math.inf
     return reached.withColumnRenamed("value", "hops")
 
 
+def edges_within(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
+    """The edges that leave any vertex at most ``max_hops`` from a start ``vertex``.
+
+    It is meant for a few starts in a huge stored graph, which is then scanned but never shuffled.
+    """
+    frontiers, found = [materialize(starts.selectExpr("vertex AS src"))], []
+    for _ in range(max_hops + 1):
+        found.append(materialize(edges.join(frontiers[-1], "src", "left_semi")))
+        entered = found[-1].selectExpr("dst AS src").distinct()
+        frontier, count = materialize_counting(entered.join(union_all(frontiers), "src", "anti"))
+        if count == 0:
+            break
+        frontiers.append(frontier)
+    return union_all(found)
+
+
 def shortest_bridges(edges: DataFrame) -> DataFrame:
     """The shortest routes that lead from one anchor to the next through other vertices only.
 

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.models import assignments, column_types, log_templates, log_volume, map_families
-from fieldtrail.operators.documents import current_documents, valid_documents
+from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import Graph
 from fieldtrail.operators.lineage import FLOW_COLUMNS, RULES, column_lineage
 from fieldtrail.operators.logs import log_index
-from fieldtrail.sources.inputs import read_log_messages, read_mapping_messages
+from fieldtrail.sources.inputs import read_documents, read_log_messages
 from fieldtrail.sources.scratch import materialize
 from fieldtrail.sources.tables import publish
 
@@ -19,8 +19,8 @@ from fieldtrail.sources.tables import publish
 def train_assignment_model(spark: SparkSession, messages_path: str, output_path: str) -> DataFrame:
     """Learn from hand-made assignments; write ``model``, held-out ``suggestions`` and ``accuracy``."""
     rules = [rule for rule in RULES if rule != "name_match"]
-    lineage = column_lineage(_current_documents(spark, messages_path), rules)
-    lineage = materialize(lineage.select("rule", *FLOW_COLUMNS))
+    current = current_documents(read_documents(spark, messages_path))
+    lineage = materialize(column_lineage(current, rules).select("rule", *FLOW_COLUMNS))
     targets = assignments.assigned_targets(lineage)
     pairs = materialize(assignments.candidate_pairs(targets, lineage))
 
@@ -44,8 +44,8 @@ def train_type_model(stored_graph: Graph, output_path: str) -> DataFrame:
 
 def cluster_mappings(spark: SparkSession, messages_path: str, output_path: str) -> DataFrame:
     """Group the current documents into families, and write the families' means and sizes."""
-    sizes = materialize(map_families.map_sizes(_current_documents(spark, messages_path)))
-    assigned = map_families.assign_families(sizes)
+    current = current_documents(read_documents(spark, messages_path))
+    assigned = map_families.assign_families(materialize(map_families.map_sizes(current)))
     means = publish(map_families.family_means(assigned), output_path)
     return map_families.distances_to_means(assigned, means)
 
@@ -67,7 +67,3 @@ def learn_log_templates(spark: SparkSession, messages_path: str, output_path: st
     shapes = materialize(log_templates.line_shapes(lines))
     templates = publish(log_templates.learn_templates(shapes), output_path)
     return log_templates.assign_templates(shapes, templates)
-
-
-def _current_documents(spark: SparkSession, messages_path: str) -> DataFrame:
-    return current_documents(valid_documents(read_mapping_messages(spark, messages_path)))

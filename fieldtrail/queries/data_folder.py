@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrail.operators.documents import current_documents, valid_documents
+from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import Graph
 from fieldtrail.schemas import INPUT_TABLES
 from fieldtrail.sources import inputs, topics
@@ -35,8 +35,7 @@ class DataFolder:
         return topics.replay(self.spark, self.path(table), INPUT_TABLES[table], batches)
 
     def documents(self, keep_text: bool = False) -> DataFrame:
-        messages = inputs.read_mapping_messages(self.spark, self.messages_path)
-        return valid_documents(messages, keep_text)
+        return inputs.read_documents(self.spark, self.messages_path, keep_text)
 
     def current_documents(self) -> DataFrame:
         return current_documents(self.documents())

@@ -74,6 +74,11 @@ def ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.ports(DataFolder(spark, data_dir).documents())
 
 
+def port_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup from each port's id to its name and the id of its physical field."""
+    return entities.port_index(DataFolder(spark, data_dir).documents())
+
+
 def manual_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-made field assignments, resolved to the port and physical column that each feeds."""
     return entities.manual_mappings(DataFolder(spark, data_dir).documents())

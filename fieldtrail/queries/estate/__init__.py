@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.operators import dependencies, inventory, quality, similarity
+from fieldtrail.plans import reports
 from fieldtrail.queries.data_folder import DataFolder, workspace
 from fieldtrail.sources.scratch import materialize
-from fieldtrail.sources.tables import publish
 
 
 def map_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def similar_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All physical columns that maps mention, flagged where the maps disagree on the type."""
-    catalog = inventory.column_catalog(DataFolder(spark, data_dir).current_documents())
-    return publish(catalog, workspace(spark))
+    messages_path = DataFolder(spark, data_dir).messages_path
+    return reports.write_column_catalog(spark, messages_path, workspace(spark))
 
 
 def connection_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def connection_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct columns that documents touch, per project and day and in total."""
-    sketches = inventory.daily_column_sketches(DataFolder(spark, data_dir).documents())
-    return inventory.distinct_column_rollup(publish(sketches, workspace(spark)))
+    messages_path = DataFolder(spark, data_dir).messages_path
+    sketches = reports.write_column_sketches(spark, messages_path, workspace(spark))
+    return inventory.distinct_column_rollup(sketches)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults inside each document that silently cost lineage."""
-    findings = quality.document_findings(DataFolder(spark, data_dir).documents())
-    return publish(findings, workspace(spark))
+    messages_path = DataFolder(spark, data_dir).messages_path
+    return reports.write_findings(spark, messages_path, workspace(spark))
 
 
 def lineage_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtrail.operators import graph, graph_audit
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.plans import graph as jobs
+from fieldtrail.plans import reports
 from fieldtrail.queries.data_folder import DataFolder, workspace
 from fieldtrail.sources.scratch import materialize
-from fieldtrail.sources.tables import publish
 
 _VERTEX_COLUMNS = (
     "guid",
@@ -25,6 +25,11 @@ _VERTEX_COLUMNS = (
 )
 
 
+def endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct column ends of each map's lineage: every way in which a vertex is described."""
+    return graph.distinct_endpoints(column_lineage(DataFolder(spark, data_dir).documents()))
+
+
 def vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that the documents give: one per port and one per physical column."""
     lineage = column_lineage(DataFolder(spark, data_dir).documents())
@@ -76,5 +81,4 @@ def column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plain_guid_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's GUID in the older, concatenated style, and where those collide or vanish."""
-    stored = DataFolder(spark, data_dir).table("stored_vertices")
-    return publish(graph_audit.plain_guid_crosswalk(stored), workspace(spark))
+    return reports.write_crosswalk(DataFolder(spark, data_dir).graph(), workspace(spark))

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.operators import history
 from fieldtrail.plans import graph as jobs
+from fieldtrail.plans import reports
 from fieldtrail.queries.data_folder import DataFolder, workspace
 from fieldtrail.sources.archive import Archive
 from fieldtrail.sources.inputs import read_mapping_messages
 from fieldtrail.sources.scratch import materialize
-from fieldtrail.sources.tables import publish
 
 PAST_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)
 
 
 def mapping_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every map with its period of validity, despite replays and late arrivals."""
-    versions = history.version_history(DataFolder(spark, data_dir).documents())
-    return publish(versions, workspace(spark))
+    messages_path = DataFolder(spark, data_dir).messages_path
+    return reports.write_version_history(spark, messages_path, workspace(spark))
 
 
 def lineage_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.operators import flows, impact, structure
-from fieldtrail.operators.documents import current_documents
-from fieldtrail.operators.graph import Graph, build_graph, merge_graph, type_changes
-from fieldtrail.operators.lineage import column_lineage
-from fieldtrail.operators.relational import cached
 from fieldtrail.queries.data_folder import DataFolder
 from fieldtrail.sources.scratch import materialize
 
-_COLUMN_PROPERTIES = ("guid", "is_map", "table_name", "column_name", "data_type")
-
 
 def physical_column_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct flows from one physical column to another, with the ports collapsed."""
@@ -43,21 +37,13 @@ def column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns downstream of those that the documents retype, and whether they still agree."""
     data = DataFolder(spark, data_dir)
-    stored = data.graph()
-    with cached(data.documents()) as documents:
-        incoming = build_graph(column_lineage(documents))
-        incoming = Graph(materialize(incoming.vertices), incoming.edges)
-        changes = type_changes(stored.vertices, incoming.vertices)
-        return impact.type_change_impact(_merged(stored, incoming), changes)
+    return impact.type_change_impact(data.graph(), materialize(data.documents()))
 
 
 def sensitive_column_spread(spark: SparkSession, data_dir: str, tag: str = "pii") -> DataFrame:
     """The columns that tagged mappings read and all columns downstream of them."""
     data = DataFolder(spark, data_dir)
-    with cached(data.documents()) as documents:
-        merged = _merged(data.graph(), build_graph(column_lineage(documents)))
-        marked = materialize(impact.tagged_source_columns(current_documents(documents), tag))
-        return impact.nearest_marked_columns(merged, marked)
+    return impact.sensitive_column_spread(data.graph(), materialize(data.documents()), tag)
 
 
 def approx_downstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +64,3 @@ def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's score by how much depends on it, to decide what to guard and test first."""
     return structure.column_rank(DataFolder(spark, data_dir).graph())
-
-
-def _merged(stored: Graph, incoming: Graph) -> Graph:
-    merged = merge_graph(stored, incoming)
-    return Graph(materialize(merged.vertices.select(*_COLUMN_PROPERTIES)), merged.edges)

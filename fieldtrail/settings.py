@@ -20,11 +20,14 @@ class Setting:
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
-PAIRS_PER_TASK = Setting("spark.fieldtrail.join.pairsPerTask", 4_000_000)
-"""How many rows of a many-to-many join one task should produce at most."""
+PAIRS_PER_TASK = Setting("spark.fieldtrail.join.pairsPerTask", 100_000)
+"""A many-to-many join that gives more rows than this is cut into even shares."""
 
 BROADCAST_GRAPH_BYTES = Setting("spark.fieldtrail.graph.broadcastBytes", 64 * 2**20)
 """Edges up to this uncompressed size are broadcast, so that walks take many hops per stage."""
 
 PATHS_PER_EDGE = Setting("spark.fieldtrail.graph.pathsPerEdge", 20)
 """Beyond this many paths of one length per edge, the type check counts paths without listing them."""
+
+NARROW_ABOVE_VERTICES = Setting("spark.fieldtrail.graph.narrowAboveVertices", 2_000_000)
+"""In a larger graph, a type check of a few maps first cuts out the part that they can reach."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
+from fieldtrail.concurrency import side_by_side
 from fieldtrail.operators.graph import (
     EDGE_KEY,
     PROVENANCE,
@@ -59,7 +61,7 @@ class GraphStore:
         edges = edge_table.read()
         return Graph(vertex_table.read(), edges)
 
-    def merge(self, lineage: DataFrame, stamp: LoadStamp | None = None) -> None:
+    def merge(self, lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> None:
         """Take in column lineage. Only changed rows are written, and repeating it changes nothing."""
         incoming = build_graph(lineage, stamp)
         generations = self._generations()
@@ -68,8 +70,8 @@ class GraphStore:
             return
         vertex_table, edge_table = self._tables(generations[-1])
         with scratch_scope():
-            sized = Graph(materialize(incoming.vertices), materialize(incoming.edges))
-            changes = graph_changes(self.read(), sized)
+            parts = (partial(materialize, rows) for rows in (incoming.vertices, incoming.edges))
+            changes = graph_changes(self.read(), Graph(*side_by_side(self._spark, *parts)))
             vertex_table.upsert(changes.vertices)
             edge_table.upsert(changes.edges)
 
@@ -79,8 +81,11 @@ class GraphStore:
         number = int(generations[-1].removeprefix("generation-")) + 1 if generations else 1
         staging = f"_staging-{uuid4().hex}"
         vertex_table, edge_table = self._tables(staging)
-        vertex_table.replace(ensure_columns(graph.vertices, PROVENANCE))
-        edge_table.replace(graph.edges)
+        side_by_side(
+            self._spark,
+            lambda: vertex_table.replace(ensure_columns(graph.vertices, PROVENANCE)),
+            lambda: edge_table.replace(graph.edges),
+        )
         (self._folder / staging).rename_to(self._folder / f"generation-{number:06d}")
 
     def _generations(self) -> list[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
+from fieldtrail.operators.documents import valid_documents
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -27,6 +28,11 @@ def read_mapping_messages(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_table(spark, path, schemas.MAPPING_MESSAGES))
 
 
+def read_documents(spark: SparkSession, path: str, keep_text: bool = False) -> DataFrame:
+    """The valid documents in a saved copy of the document topic."""
+    return valid_documents(read_mapping_messages(spark, path), keep_text)
+
+
 def read_log_messages(spark: SparkSession, path: str) -> DataFrame:
     """A saved copy of the log topic."""
     return spread(read_table(spark, path, schemas.LOG_MESSAGES))

@@ -36,9 +36,10 @@ class LogIndex:
         A redelivery has the same arrival time, so only the dates of this batch are searched for it.
         """
         decoded = logs.decode_messages(spread(messages)).distinct()
-        lines, dates = materialize_measuring(logs.index_rows(decoded), "collect_set(log_date)")
-        self.lines.append_unseen(lines, _MESSAGE_KEY, batch, F.col("log_date").isin(list(dates)))
-        self.quarantine.append_unseen(materialize(logs.undecodable(decoded)), _MESSAGE_KEY, batch)
+        decoded, dates = materialize_measuring(decoded, "collect_set(log_date)")
+        on_those_dates = F.col("log_date").isin(list(dates))
+        self.lines.append_unseen(logs.index_rows(decoded), _MESSAGE_KEY, batch, on_those_dates)
+        self.quarantine.append_unseen(logs.undecodable(decoded), _MESSAGE_KEY, batch)
 
 
 def log_windows_table(spark: SparkSession, path: str) -> SnapshotTable:

@@ -47,7 +47,7 @@ def start_current_mappings(
     table = current_mappings_table(spark, output_path)
     document = ", ".join(name for name in DOCUMENT_COLUMNS if name != "map_id")
 
-    def handle(documents: DataFrame, batch: str) -> None:
+    def upsert(documents: DataFrame, batch: str) -> None:
         rivals = [derive(documents, messages="1L")]
         if table.exists():
             rivals.append(matching(table.read(), documents.select("map_id").distinct(), ["map_id"]))
@@ -60,7 +60,7 @@ def start_current_mappings(
         table.upsert(winners.select("map_id", "document.*", "messages"), batch)
 
     quarantine = BatchTable(spark, f"{output_path}/quarantine")
-    return start_documents(spark, source, handle, quarantine, checkpoint, interval)
+    return start_documents(spark, source, [upsert], quarantine, checkpoint, interval)
 
 
 def start_type_drift(

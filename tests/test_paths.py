@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from fieldtrail.operators import mismatches, paths
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.plans.graph import raise_alerts
-from fieldtrail.settings import PAIRS_PER_TASK, PATHS_PER_EDGE
+from fieldtrail.settings import NARROW_ABOVE_VERTICES, PAIRS_PER_TASK, PATHS_PER_EDGE
 from tests import brute_force
 from tests.brute_force import chain, random_edges, vertices_of
 from tests.builders import documents, graph, staging_example
@@ -76,9 +77,12 @@ def test_counting_paths_gives_what_listing_them_gives_in_a_graph_with_loops(
 ):
     monkeypatch.setattr(paths, "_BRANCHING", 0)
     configure(PATHS_PER_EDGE.key, 0)
+    counting = Mock(wraps=mismatches._counted_mismatches)
+    monkeypatch.setattr(mismatches, "_counted_mismatches", counting)
     vertices = typed_vertices(TANGLE)
     found = mismatches.longest_mismatches(graph(spark, vertices, TANGLE + DANGLING), max_hops=7)
     assert tuples(found) == longest_by_search(vertices, TANGLE, 7)
+    assert counting.called
 
 
 def test_paths_too_many_to_list_are_counted(spark):
@@ -110,7 +114,8 @@ def test_the_alert_spells_out_the_path_across_both_maps(spark):
     ]
 
 
-def test_checking_a_few_maps_gives_their_alerts_of_the_whole_graph(spark, tmp_path):
+def test_checking_a_few_maps_gives_their_alerts_of_the_whole_graph(spark, configure, tmp_path):
+    configure(NARROW_ABOVE_VERTICES.key, 100)
     line = chain(18)
     vertices = {guid: {"data_type": "int", "map_name": "rest"} for guid in vertices_of(line)}
     vertices |= {f"idle{n}": {"map_name": "idle"} for n in range(200)}
