@@ -21,7 +21,9 @@ from fieldtrail.streaming import consumers, logs, monitors, publishers
 from fieldtrail.streaming.runner import finish
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Run a ready-made query on a data folder and, if asked, publish its result as a table."""
     rows = all_queries()[name](spark, data_dir)
     return rows if output_path is None else publish(rows, output_path)
@@ -103,7 +105,10 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in inspect.signature(job).parameters.items():
             if name == "spark":
                 continue
-            option = {"required": parameter.default is parameter.empty, **_OPTIONS[_kind(parameter)]}
+            option = {
+                "required": parameter.default is parameter.empty,
+                **_OPTIONS[_kind(parameter)],
+            }
             if job is query and name == "name":
                 option.update(choices=sorted(all_queries()), metavar="NAME")
             command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **option)

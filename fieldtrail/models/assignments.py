@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail.functions.text import abbreviation, name_words
 from fieldtrail.operators.relational import derive, summarize
-from fieldtrail.sources.scratch import materialize, materialize_measuring
+from fieldtrail.runtime.scratch import materialize, materialize_measuring
 from fieldtrail.sources.tables import SnapshotTable, publish
 
 TARGET_KEY = ("map_id", "src_id", "dst_id", "dst_field_id")
@@ -136,7 +136,7 @@ def train(pairs: DataFrame) -> AssignmentModel:
 
 
 def suggest(pairs: DataFrame, model: AssignmentModel) -> DataFrame:
-    """The best candidate of each target, with its share of all candidates' odds as ``confidence``."""
+    """The best candidate of each target, with its share of all the odds as ``confidence``."""
     rated = pairs.join(model.renames, _RENAME_KEY, "left")
     score = " + ".join(f"{w!r}D * double({_FEATURES[name]})" for name, w in model.weights.items())
     scored = rated.selectExpr(*TARGET_KEY, "dst_column", "candidate", f"exp({score}) AS odds")

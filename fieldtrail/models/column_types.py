@@ -23,7 +23,7 @@ _CLUES = (
 
 
 def split_columns(vertices: DataFrame) -> DataFrame:
-    """The physical columns with their ``split``: ``missing`` a type, held out to ``test``, or ``train``."""
+    """The physical columns with their ``split``: ``missing`` a type, ``test`` or ``train``."""
     return vertices.where("NOT is_map").selectExpr(
         "guid",
         "IF(data_type IS NULL, 'missing', IF(guid RLIKE '^[012]', 'test', 'train')) AS split",

@@ -1,8 +1,9 @@
 """The templates behind free-text log lines, learned by counting words per position.
 
-A line's *shape* is its words, with every word that holds a digit masked. Shapes with the same source,
-first word and length form a family. Where a family has many different words at one position, those
-that are not common there are values, and they are masked too. What is left is the template.
+A line's *shape* is its words, with every word that holds a digit masked. Shapes with the same
+source, first word and length form a family. Where a family has many different words at one
+position, those that are not common there are values, and they are masked too. What is left is the
+template.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from fieldtrail.functions.identity import guid, join_key
 from fieldtrail.operators.relational import derive, summarize
 from fieldtrail.operators.skew import salted_lookup
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 WILDCARD = "<*>"
 

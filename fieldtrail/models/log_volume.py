@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail.functions.clock import DAY, HOUR, utc_date, utc_hour
 from fieldtrail.operators.relational import derive, summarize
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 ANOMALY_SCORE = 3
 
@@ -41,7 +41,7 @@ def learn_profile(counts: DataFrame, until: date) -> DataFrame:
 
 
 def score_hours(counts: DataFrame, profile: DataFrame, since: date) -> DataFrame:
-    """How many spreads each hour from ``since`` on lies from its profile; a spread is at least 1."""
+    """How many spreads, of at least 1, each hour from ``since`` on lies from its profile."""
     hours = counts.where(F.col("day") >= since).join(profile, ["source_name", "hour"], "left")
     return hours.selectExpr(
         "source_name",

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtrail.concurrency import side_by_side
 from fieldtrail.operators import wiring
 from fieldtrail.operators.relational import cached, derive, summarize
+from fieldtrail.runtime.concurrency import side_by_side
 
 FAMILIES = 8
 RESTARTS = 4
@@ -32,7 +32,9 @@ def map_sizes(current: DataFrame) -> DataFrame:
     return derive(sizes, point=f"array({', '.join(f'log1p({name})' for name in _SIZES)})")
 
 
-def assign_families(sizes: DataFrame, families: int = FAMILIES, restarts: int = RESTARTS) -> DataFrame:
+def assign_families(
+    sizes: DataFrame, families: int = FAMILIES, restarts: int = RESTARTS
+) -> DataFrame:
     """Add ``cluster`` to stored map sizes, from the best of several k-means runs."""
     centres = [row.point for row in sizes.select("point").distinct().limit(families + 1).collect()]
     if not centres:

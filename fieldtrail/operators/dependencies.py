@@ -14,7 +14,7 @@ from fieldtrail.operators.relational import derive, summarize
 from fieldtrail.operators.skew import balanced_join, salted_lookup
 from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.operators.wiring import ENDS, both_ends
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 _ADDRESS = ("server", "database", "schema", "table")
 
@@ -73,7 +73,7 @@ def map_dependencies(current: DataFrame) -> DataFrame:
 
 
 def map_load_order(current: DataFrame) -> DataFrame:
-    """The wave in which each map can be loaded. Maps that feed each other share a group and wave."""
+    """The wave in which each map can be loaded. Maps that feed each other form one group."""
     edges = materialize(_dependency_graph(materialize(column_uses(current))))
     loops = materialize(traversal.strong_components(edges))
 

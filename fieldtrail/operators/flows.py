@@ -9,7 +9,7 @@ from fieldtrail.operators.relational import derive, summarize
 from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.operators.traversal import shortest_bridges
 from fieldtrail.operators.wiring import ENDS, both_ends
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 _END_ATTRIBUTES = {
     "guid": "guid",

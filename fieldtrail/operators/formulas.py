@@ -24,9 +24,9 @@ def expression_references(current: DataFrame) -> DataFrame:
             "column_names": f"flatten(transform({feeders}, w -> steps[w.src].fields.nativeName))",
         }
     )
+    each_step = f"transform(steps, (step, i) -> IF(step.is_expression, {step}, NULL))"
     expressions = wiring.wire_up(current).selectExpr(
-        "map_id",
-        f"inline(array_compact(transform(steps, (step, i) -> IF(step.is_expression, {step}, NULL))))",
+        "map_id", f"inline(array_compact({each_step}))"
     )
     code = f"regexp_replace(port.expression, {quote(_LITERAL)}, ' ')"
     occurrences = f"""transform(regexp_extract_all({code}, {quote(_TOKEN_AND_BRACKET)}, 0),
@@ -43,5 +43,6 @@ def expression_references(current: DataFrame) -> DataFrame:
                             ELSE 'unknown' END""",
         }
     )
-    tokens = f"transform(formulas, port -> transform({group_entries(occurrences)}, same -> {token}))"
+    of_port = f"transform({group_entries(occurrences)}, same -> {token})"
+    tokens = f"transform(formulas, port -> {of_port})"
     return expressions.selectExpr("map_id", "transformation_id", f"inline(flatten({tokens}))")

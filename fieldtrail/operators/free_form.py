@@ -25,10 +25,15 @@ from fieldtrail.operators.relational import derive, summarize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_INFERRED_COLUMNS = 2_000
+MAX_INFERRED_DEPTH = 24
 
+# Kinds of scalar, as bits so that the kinds seen at a path can be combined.
 _BOOLEAN, _INTEGER, _NUMBER, _STRING = 1, 2, 4, 8
-_INFERRED_TYPE = f"""CASE WHEN kinds = {_BOOLEAN} THEN 'boolean' WHEN kinds = {_INTEGER} THEN 'bigint'
-    WHEN kinds & {_BOOLEAN | _STRING} = 0 THEN 'double' ELSE 'string' END"""
+_INFERRED_TYPE = f"""CASE
+    WHEN kinds = {_BOOLEAN} THEN 'boolean'
+    WHEN kinds = {_INTEGER} THEN 'bigint'
+    WHEN kinds & {_BOOLEAN | _STRING} = 0 THEN 'double'
+    ELSE 'string' END"""
 _SPARK_TYPES = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
@@ -77,17 +82,20 @@ def profile_leaves(documents: DataFrame) -> DataFrame:
 def infer_schema(leaves: DataFrame, max_columns: int = MAX_INFERRED_COLUMNS) -> T.DataType:
     """The Spark type that holds every document, from a stored result of `profile_leaves`.
 
-    A value whose shape varies is kept as JSON text. So is everything below the depth at which the
-    schema would grow beyond ``max_columns``, as happens when data is used for keys.
+    A value whose shape varies is kept as JSON text. So is everything below `MAX_INFERRED_DEPTH`, or
+    below the depth at which the schema would outgrow ``max_columns``, as when data is used for
+    keys.
     """
-    paths = leaves.select("path", "inferred_type")
-    while len(rows := paths.limit(max_columns + 1).collect()) > max_columns:
-        (depth,) = paths.selectExpr("max(array_size(path)) - 1").first()
+    paths, depth = leaves, MAX_INFERRED_DEPTH
+    while True:
         paths = paths.selectExpr(
             f"slice(path, 1, {depth}) AS path",
             f"IF(array_size(path) > {depth}, 'string', inferred_type) AS inferred_type",
         ).distinct()
-    return _type_of([tuple(row) for row in rows])
+        rows = paths.limit(max_columns + 1).collect()
+        if len(rows) <= max_columns:
+            return _type_of([tuple(row) for row in rows])
+        (depth,) = paths.selectExpr("max(array_size(path)) - 1").first()
 
 
 def parse_with_schema(documents: DataFrame, schema: T.DataType) -> DataFrame:
@@ -129,12 +137,14 @@ def _list_attributes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _dotted_items(members: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
-    for key, value in members.items():
+def _dotted_items(document: dict) -> Iterator[tuple[str, object]]:
+    pending = list(document.items())
+    while pending:
+        name, value = pending.pop()
         if isinstance(value, dict):
-            yield from _dotted_items(value, f"{prefix}{key}.")
+            pending += [(f"{name}.{key}", member) for key, member in value.items()]
         else:
-            yield _encodable(prefix + key), value
+            yield _encodable(name), value
 
 
 def _describe(value: object) -> dict[str, object]:

@@ -192,7 +192,7 @@ def graph_changes(stored: Graph, incoming: Graph) -> Graph:
 
 
 def merge_report(stored: Graph, merged: Graph) -> DataFrame:
-    """Each merged vertex with what the merge did to it and its numbers of edges, dangling or not."""
+    """Each merged vertex with what the merge did to it and its edge counts, dangling or not."""
     types = f"struct({', '.join(TYPE_COLUMNS)})"
     before = stored.vertices.selectExpr("guid", f"{types} AS old_types")
     rows = merged.vertices.join(before, "guid", "left").join(degrees(merged.edges), "guid", "left")
@@ -262,7 +262,9 @@ def _first_and_latest_ends(lineage: DataFrame, has_text_ids: bool) -> DataFrame:
         rule_number=f"array_position(array({', '.join(map(quote, RULES))}), rule)",
         newest_first=f"struct({', '.join(newest_first)})",
     )
-    kinds = derive(_ends(ranked), is_map="explode(IF(is_physical, array(true, false), array(true)))")
+    kinds = derive(
+        _ends(ranked), is_map="explode(IF(is_physical, array(true, false), array(true)))"
+    )
     candidates = derive(
         kinds, object_key="IF(is_map, port_key, data_key)", guid=identity.guid("object_key")
     )

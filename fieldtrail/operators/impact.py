@@ -13,7 +13,7 @@ from fieldtrail.operators.paths import MAX_HOPS
 from fieldtrail.operators.relational import summarize
 from fieldtrail.operators.traversal import propagate, shortest_hops
 from fieldtrail.operators.walking import Move, Walker
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 _COLUMN = ("guid", "table_name", "column_name")
 
@@ -90,7 +90,7 @@ def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_
 
 
 def sensitive_column_spread(stored: Graph, documents: DataFrame, tag: str) -> DataFrame:
-    """The columns that maps with the tag, in any ASCII case, read now, and all downstream of them."""
+    """The columns that maps with the tag, in any ASCII case, now read, and all downstream."""
     has_tag = f"exists(tags, tag -> {ascii_lower('tag')} = {ascii_lower(quote(tag))})"
     read = column_lineage(current_documents(documents).where(has_tag)).where("src_is_physical")
     merged = _merged(stored, build_graph(column_lineage(documents)))

@@ -60,7 +60,9 @@ def type_variants(documents: DataFrame) -> DataFrame:
 
     It is a plain aggregate, so ``documents`` may be a stream.
     """
-    sightings = wiring.with_declared_columns(documents).selectExpr("update_time", "inline(declared)")
+    sightings = wiring.with_declared_columns(documents).selectExpr(
+        "update_time", "inline(declared)"
+    )
     return summarize(
         sightings,
         ["guid", *TYPE_COLUMNS, "table_name", "column_name"],
@@ -101,7 +103,7 @@ def distinct_columns_between(sketches: DataFrame, first_day: date, last_day: dat
 
 
 def lag_quantiles(documents: DataFrame) -> DataFrame:
-    """Per UTC arrival date, estimated quantiles of the seconds from saving a map to receiving it."""
+    """Per UTC arrival date, estimated quantiles of the seconds from saving to receiving a map."""
     lags = documents.selectExpr(
         f"{utc_date('received_at')} AS ingest_date",
         f"{seconds_between('update_time', 'received_at')} AS lag",

@@ -99,7 +99,8 @@ def _manual() -> str:
     field_id = f"{find_entry('dst_ports', 'entry.toField.ID')}.adapterField.ID"
     resolved = f"""array_distinct(transform(dst_assignments, entry ->
         struct(entry.fromFieldName AS name, {find_entry("dst_fields", field_id)} AS field)))"""
-    usable = f"filter({resolved}, entry -> entry.name IS NOT NULL AND entry.field.nativeName IS NOT NULL)"
+    is_usable = "entry.name IS NOT NULL AND entry.field.nativeName IS NOT NULL"
+    usable = f"filter({resolved}, entry -> {is_usable})"
     target = _field("entry.field")
     flow = _flow("manual", {**target, "column": "entry.name"}, target)
     return f"IF(is_linked AND src_is_expression, transform({usable}, entry -> {flow}), array())"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldtrail.functions.clock import DAY, MINUTE
 from fieldtrail.operators.relational import latest_per_key, summarize, union_all
 from fieldtrail.operators.skew import Running, running_totals
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 MAPPING_TYPE = "DTEMPLATE"
 FIRST_CURSOR = datetime(1900, 3, 1, 12, tzinfo=UTC)
@@ -62,7 +62,9 @@ def cursor_history(listings: DataFrame) -> DataFrame:
 
     A version is missed if it is first listed when the cursor has already passed it.
     """
-    polls = summarize(listings, ["listed_at"], newest=f"max(IF({IS_MAPPING_VERSION}, update_time, NULL))")
+    polls = summarize(
+        listings, ["listed_at"], newest=f"max(IF({IS_MAPPING_VERSION}, update_time, NULL))"
+    )
     earlier = {"earlier": Running("max", "newest", "earlier")}
     polls = running_totals(materialize(polls), [], "listed_at", earlier, periods=(MINUTE, DAY))
     cursors = materialize(

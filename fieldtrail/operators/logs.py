@@ -17,7 +17,7 @@ from fieldtrail.functions.json_text import decode_json_string, encode_json_strin
 from fieldtrail.functions.syntax import struct_of
 from fieldtrail.operators.relational import derive, derive_once, summarize
 from fieldtrail.operators.skew import salted_lookup
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 SESSION_GAP_SECONDS = 300
 SESSION_OWNER = ("host_name", "source_name")
@@ -33,6 +33,7 @@ INDEX_COLUMNS = (
     "data_text",
 )
 
+_WORD = re.compile("[A-Za-z0-9]+")
 _RECORD = "STRUCT<date: STRING, source: STRING, data: STRING>"
 _FAILURES = r"count_if(data_text RLIKE '\\A[45][0-9][0-9]\\z')"
 
@@ -49,7 +50,7 @@ def line_messages(file_lines: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Each message with `INDEX_COLUMNS`. One that is no JSON string keeps its ``payload`` instead."""
+    """Each message with `INDEX_COLUMNS`. One that is no JSON string keeps its ``payload``."""
     lines = derive_once(messages, log_text=decode_json_string("payload"))
     return derive(
         derive_once(lines, record=parse_json("log_text", _RECORD)),
@@ -79,10 +80,11 @@ def log_index(messages: DataFrame, columns: Sequence[str] = INDEX_COLUMNS) -> Da
 
 
 def search(lines: DataFrame, words: Sequence[str]) -> DataFrame:
-    """The lines that hold all of the words, whole and in any ASCII case, with the number of hits."""
-    if isinstance(words, str) or not words or not all(re.fullmatch("[A-Za-z0-9]+", w) for w in words):
+    """The lines that hold all the words, whole and in any ASCII case, and their ``hits``."""
+    if isinstance(words, str) or not words or not all(map(_WORD.fullmatch, words)):
         raise ValueError(f"Give a list of words made of ASCII letters and digits, not {words!r}")
-    patterns = [f"'(?i)(?<![a-z0-9]){word}(?![a-z0-9])'" for word in sorted({w.lower() for w in words})]
+    distinct = sorted({word.lower() for word in words})
+    patterns = [f"'(?i)(?<![a-z0-9]){word}(?![a-z0-9])'" for word in distinct]
     texts = derive(lines, matched_text="IF(is_record, data_text, log_text)")
     found = texts.where(" AND ".join(f"matched_text RLIKE {pattern}" for pattern in patterns))
     hits = " + ".join(f"regexp_count(matched_text, {pattern})" for pattern in patterns)
@@ -101,7 +103,9 @@ def frequent_patterns(lines: DataFrame, min_percent: int = 2) -> DataFrame:
     return patterns.where(f"100 * line_count >= {min_percent:d} * source_lines")
 
 
-def window_counts(lines: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
+def window_counts(
+    lines: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
+) -> DataFrame:
     """Volume and failed requests per source in sliding windows. ``lines`` may be a stream."""
     windows = lines.withColumn("window", F.window("received_at", length, slide))
     return summarize(
@@ -134,7 +138,8 @@ def activity_spans(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 def merge_spans(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Join the spans or sessions of a host and source that lie at most the gap apart."""
     in_order = f"PARTITION BY {', '.join(SESSION_OWNER)} ORDER BY started_at"
-    earlier_end = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_rows = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_end = f"max(ended_at) OVER ({earlier_rows})"
     pauses = derive(spans, pause=f"unix_micros(started_at) - unix_micros({earlier_end})")
     numbered = derive(pauses, session=f"count_if(pause > {gap_seconds * 10**6}L) OVER ({in_order})")
     return summarize(

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fieldtrail.functions.syntax import identifier
+from fieldtrail.functions.syntax import aliased, identifier
 
 
 def flatten_structs(rows: DataFrame, separator: str = ".") -> DataFrame:
@@ -29,7 +29,8 @@ def flatten_structs(rows: DataFrame, separator: str = ".") -> DataFrame:
 def flatten_outer(rows: DataFrame) -> DataFrame:
     """Flatten until nothing is nested; a null or empty list keeps one row of nulls.
 
-    A struct becomes ``parent_child`` columns and a list one row per entry, so sibling lists multiply.
+    A struct becomes ``parent_child`` columns and a list one row per entry, so sibling lists
+    multiply.
     """
     return _flatten(rows, "explode_outer")
 
@@ -54,9 +55,8 @@ def _flatten(rows: DataFrame, explode: str) -> DataFrame:
         first = next((c.name for c in rows.schema if isinstance(c.dataType, ArrayType)), None)
         if first is None:
             return rows
-        columns = [identifier(name) for name in rows.columns]
-        columns[rows.columns.index(first)] = f"{explode}({identifier(first)}) AS {identifier(first)}"
-        rows = rows.selectExpr(*columns)
+        columns = {name: identifier(name) for name in rows.columns}
+        rows = rows.selectExpr(*aliased({**columns, first: f"{explode}({identifier(first)})"}))
 
 
 def _leaves(path: str, name: str, data_type: DataType, separator: str) -> Iterator[tuple[str, str]]:

@@ -28,6 +28,7 @@ from fieldtrail.functions.json_text import (
 from fieldtrail.functions.lists import length_of
 from fieldtrail.functions.syntax import aliased, quote, struct_of
 from fieldtrail.operators.relational import derive, derive_once, union_all
+from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.schemas import CONNECTION
 
 # The unzip function travels with its tasks, so executors need not have this package installed.
@@ -58,12 +59,13 @@ def name_packages(packages: DataFrame) -> DataFrame:
 def scan_packages(packages: DataFrame, changed: DataFrame) -> DataFrame:
     """Every file of the download folder, marked as ``wanted``, ``unwanted`` or ``bad_name``."""
     files = name_packages(packages.selectExpr("file_name", "bigint(length(content)) AS size_bytes"))
-    wanted = changed.selectExpr("asset_id", "'wanted' AS status")
-    # Misnamed files skip the join, where they would all meet in one task.
-    misnamed = derive(files.where("asset_id IS NULL"), status="'bad_name'")
-    well_named = files.where("asset_id IS NOT NULL").join(wanted, "asset_id", "left")
-    marked = union_all([misnamed, well_named.fillna({"status": "unwanted"})])
-    return marked.select("file_name", *_NAME_PARTS, "status", "size_bytes")
+    wanted = changed.selectExpr("asset_id", "true AS is_wanted")
+    return salted_lookup(files, wanted, ["asset_id"], ["file_name"]).selectExpr(
+        "file_name",
+        *_NAME_PARTS,
+        "IF(asset_id IS NULL, 'bad_name', IF(is_wanted, 'wanted', 'unwanted')) AS status",
+        "size_bytes",
+    )
 
 
 def unzip_packages(packages: DataFrame) -> DataFrame:
@@ -175,7 +177,9 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     """Published messages with a few facts read back from their payloads, valid documents or not."""
     envelope = "STRUCT<mapName: STRING, ProjectName: STRING, updateTime: STRING, map: STRING>"
     content = "STRUCT<content: STRUCT<transformations: ARRAY<STRING>>>"
-    decoded = derive(messages, document=parse_json(strip_sigils(decode_payload("payload")), envelope))
+    decoded = derive(
+        messages, document=parse_json(strip_sigils(decode_payload("payload")), envelope)
+    )
     transformations = f"{parse_json('document.map', content)}.content.transformations"
     return decoded.selectExpr(
         "file_name",

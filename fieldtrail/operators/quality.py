@@ -10,57 +10,65 @@ from fieldtrail.operators import wiring
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.relational import derive, summarize, union_all
 from fieldtrail.operators.wiring import ENDS, both_ends, named_fields
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
+
+# Finding -> the items of a step to look at, what makes one faulty, and the id to report.
+_STEP_CHECKS = {
+    "unlinked_transformation": ("array(step)", "NOT array_contains(linked, i)", "item.id"),
+    "unknown_connection": (
+        "array(step)",
+        "item.connection_id IS NOT NULL AND NOT item.has_connection",
+        "item.connection_id",
+    ),
+    "unnamed_field": ("step.fields", "item.nativeName IS NULL", "item.ID"),
+    "untyped_field": ("step.fields", "item.nativeType IS NULL", "item.ID"),
+    "dangling_manual": (
+        "step.assignments",
+        "NOT coalesce(array_contains(step.ports.ID, item.toField.ID), false)",
+        "item.ID",
+    ),
+}
 
 
 def document_findings(documents: DataFrame) -> DataFrame:
     """One row per fault in a document's internal pointers. Nothing is shuffled."""
-
-    def findings(name: str, entries: str, is_faulty: str, item_id: str, owner: str = "step.id") -> str:
-        finding = f"struct('{name}' AS finding, {owner} AS transformation_id, {item_id} AS item_id)"
-        return f"transform(filter({entries}, item -> {is_faulty}), item -> {finding})"
-
-    is_resolved = "item.src IS NOT NULL AND item.dst IS NOT NULL"
-    lacks_connection = "item.connection_id IS NOT NULL AND NOT item.has_connection"
-    lacks_port = "NOT coalesce(array_contains(step.ports.ID, item.toField.ID), false)"
-    of_step = [
-        findings("unlinked_transformation", "array(step)", "NOT array_contains(linked, i)", "item.id"),
-        findings("unknown_connection", "array(step)", lacks_connection, "item.connection_id"),
-        findings("unnamed_field", "step.fields", "item.nativeName IS NULL", "item.ID"),
-        findings("untyped_field", "step.fields", "item.nativeType IS NULL", "item.ID"),
-        findings("dangling_manual", "step.assignments", lacks_port, "item.ID"),
-    ]
+    of_step = ", ".join(_findings(name, "step.id", *check) for name, check in _STEP_CHECKS.items())
     of_steps = let(
         "linked",
-        f"flatten(transform(filter(wires, item -> {is_resolved}), item -> array(item.src, item.dst)))",
-        f"flatten(transform(steps, (step, i) -> concat({', '.join(of_step)})))",
+        f"flatten(transform({wiring.RESOLVED_WIRES}, wire -> array(wire.src, wire.dst)))",
+        f"flatten(transform(steps, (step, i) -> concat({of_step})))",
     )
-    of_links = findings("dangling_link", "wires", f"NOT ({is_resolved})", "item.link_id", "NULL")
+    dangles = "item.src IS NULL OR item.dst IS NULL"
+    of_links = _findings("dangling_link", "NULL", "wires", dangles, "item.link_id")
     return wiring.wire_up(documents).selectExpr(
         "message_id", "map_id", f"inline(concat({of_steps}, {of_links}))"
     )
 
 
 def lineage_breaks(current: DataFrame) -> DataFrame:
-    """The linked pairs of steps across which no column flows, with the cause."""
-    key = ["map_id", "src_id", "dst_id"]
-    is_opaque = {
-        f"{end}_is_opaque": f"NOT {end}_is_expression AND array_size({named_fields(f'{end}_fields')}) = 0"
+    """The linked pairs of steps across which no column flows, with the cause.
+
+    A step is *opaque* if it is no expression and has no named physical field, like a filter.
+    """
+    src_is_opaque, dst_is_opaque = (
+        f"NOT {end}_is_expression AND array_size({named_fields(f'{end}_fields')}) = 0"
         for end in ENDS
-    }
-    pairs = derive(wiring.step_pairs(current).where("is_linked"), **is_opaque).selectExpr(
+    )
+    linked = wiring.step_pairs(current).where("is_linked")
+    pairs = linked.selectExpr(
         "map_id",
         *both_ends("id", "layer", "class"),
-        """CASE WHEN src_is_opaque AND dst_is_opaque THEN 'opaque_both'
-                WHEN src_is_opaque THEN 'opaque_source'
-                WHEN dst_is_opaque THEN 'opaque_target' ELSE 'no_common_name' END AS cause""",
+        f"""CASE WHEN {src_is_opaque} AND {dst_is_opaque} THEN 'opaque_both'
+                 WHEN {src_is_opaque} THEN 'opaque_source'
+                 WHEN {dst_is_opaque} THEN 'opaque_target' ELSE 'no_common_name' END AS cause""",
     )
+    key = ["map_id", "src_id", "dst_id"]
     crossed = column_lineage(current).select(*key).distinct()
     return pairs.join(crossed, key, "left_anti").select(*pairs.columns)
 
 
 def unfed_target_columns(current: DataFrame) -> DataFrame:
-    """Target fields that no source or formula really feeds, each with a name that differs by case."""
+    """Target fields that nothing really feeds, each with any name that differs only by case."""
     mentions = derive(wiring.column_mentions(current), folded=ascii_lower("column_name"))
     unfed = _target_fields(mentions, _stored_flows(current)).where("NOT is_fed")
     spellings = summarize(
@@ -98,6 +106,11 @@ def lineage_coverage(current: DataFrame) -> DataFrame:
     return derive(projects, coverage="try_divide(target_fields - unfed_fields, target_fields)")
 
 
+def _findings(name: str, owner_id: str, items: str, is_faulty: str, item_id: str) -> str:
+    finding = f"struct('{name}' AS finding, {owner_id} AS transformation_id, {item_id} AS item_id)"
+    return f"transform(filter({items}, item -> {is_faulty}), item -> {finding})"
+
+
 def _expression_columns(lineage: DataFrame) -> DataFrame:
     """The columns (``src_column``) that really exist in each expression (``src_id``)."""
     entering = lineage.where("rule IN ('into_expression', 'inside_expression')")

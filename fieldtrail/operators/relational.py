@@ -6,12 +6,17 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.syntax import aliased, identifier, struct_of
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add new columns, given as SQL expressions."""
     return rows.selectExpr("*", *aliased(expressions))
@@ -49,7 +54,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on same-named keys in which null equals null."""
+    """An inner or left join on same-named keys in which null equals null.
+
+    Spark shuffles both sides afresh for it, so it can split a hot key even against an aggregate.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
@@ -81,6 +89,16 @@ def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return derive(rows, **{name: f"CAST(NULL AS {kind})" for name, kind in absent.items()})
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is about to be parsed.
+
+    JSON compresses so well that minutes of parsing fit in one file split. A scan with enough splits
+    is returned as it is, so large inputs are never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Lost blocks are computed again."""

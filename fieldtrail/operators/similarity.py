@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fieldtrail.operators import wiring
 from fieldtrail.operators.relational import derive, summarize, union_all
 from fieldtrail.operators.skew import balanced_join, salted_lookup
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 _SLACK = "1e-9"
 
@@ -24,9 +24,14 @@ def similar_mappings(current: DataFrame, threshold: float = 0.8) -> DataFrame:
         "map_id", "array_distinct(declared.guid) AS columns"
     )
     maps = materialize(
-        derive(footprints.where("array_size(columns) > 0"), footprint="sha2(concat_ws('', columns), 256)")
+        derive(
+            footprints.where("array_size(columns) > 0"),
+            footprint="sha2(concat_ws('', columns), 256)",
+        )
+    )
+    distinct = materialize(
+        summarize(maps, ["footprint"], columns="first(columns)", maps="count(*)")
     )
-    distinct = materialize(summarize(maps, ["footprint"], columns="first(columns)", maps="count(*)"))
     equal = distinct.where("maps > 1").selectExpr(
         "footprint AS a", "footprint AS b", "array_size(columns) AS shared", "1D AS similarity"
     )
@@ -42,10 +47,12 @@ def similar_mappings(current: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _similar_footprints(footprints: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs among distinct footprints, as ``a``, ``b``, ``shared`` and ``similarity``."""
+    """The similar pairs of footprints, as ``a``, ``b``, ``shared`` and ``similarity``."""
     pairs = _candidates(footprints, threshold)
     for side in "ab":
-        pairs = pairs.join(footprints.selectExpr(f"footprint AS {side}", f"columns AS of_{side}"), side)
+        pairs = pairs.join(
+            footprints.selectExpr(f"footprint AS {side}", f"columns AS of_{side}"), side
+        )
     scored = derive(
         pairs,
         shared="array_size(array_intersect(of_a, of_b))",

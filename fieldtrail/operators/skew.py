@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from fieldtrail.functions.clock import MINUTE, period_number
 from fieldtrail.functions.syntax import identifier
 from fieldtrail.operators.relational import derive, join_null_safe, summarize, union_all
-from fieldtrail.settings import PAIRS_PER_TASK, SHUFFLE_PARTITIONS
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
+from fieldtrail.runtime.settings import PAIRS_PER_TASK, SHUFFLE_PARTITIONS
 
-MAX_WAVES = 16
+MAX_TASKS_PER_PARTITION = 16
 """A join with a huge output gets up to this many times the session's shuffle partitions."""
 
 _CELLS_PER_TASK = 4
@@ -81,7 +81,8 @@ def plan_join(sizes: DataFrame, key: str) -> tuple[Slicing, int]:
     if total <= per_task:
         return Slicing(key), int(total)
     least_tasks = SHUFFLE_PARTITIONS.get(sizes.sparkSession)
-    tasks = max(least_tasks, min(math.ceil(total / per_task), MAX_WAVES * least_tasks))
+    most_tasks = MAX_TASKS_PER_PARTITION * least_tasks
+    tasks = max(least_tasks, min(math.ceil(total / per_task), most_tasks))
     # Fewer than total / per_cell keys can be hot, so the table that is broadcast has a fixed bound.
     per_cell = total / (_CELLS_PER_TASK * tasks)
     if largest <= per_cell:
@@ -116,11 +117,12 @@ class Running:
     over: Literal["earlier", "later"]
 
 
-_FRAMES = {
-    "earlier": "ORDER BY {} ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
-    "later": "ORDER BY {} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+_DIRECTIONS = {"earlier": "ASC", "later": "DESC"}
+_MERGES = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
 }
-_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
 def running_totals(
@@ -157,8 +159,10 @@ def running_totals(
 
 
 def _windows(keys: Sequence[str], time: str, totals: Mapping[str, Running]) -> dict[str, str]:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     return {
-        name: f"{total.function}({total.value}) OVER ({partition}{_FRAMES[total.over].format(time)})"
+        name: f"""{total.function}({total.value}) OVER (
+            {partition} ORDER BY {time} {_DIRECTIONS[total.over]}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
         for name, total in totals.items()
     }

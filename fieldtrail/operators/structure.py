@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fieldtrail.operators import traversal
 from fieldtrail.operators.graph import Graph
-from fieldtrail.operators.relational import derive, summarize, union_all
+from fieldtrail.operators.relational import summarize, union_all
 from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.operators.walking import Move, Walker
-from fieldtrail.sources.scratch import materialize, materialize_counting
+from fieldtrail.runtime.scratch import materialize, materialize_counting
 
-_HOPS_PER_PASS = 6
+_EXTRA_HOPS = 6
 _BRANCHING = 512
 
 
@@ -81,19 +81,19 @@ def _echoes(graph: Graph, max_hops: int, damping: float) -> DataFrame:
     """Parts of the ``echo`` that reaches each ``vertex`` after 1 to ``max_hops`` ``hops``."""
     upstream = materialize(graph.sound_edges().toDF("dst", "src"))
     shares = summarize(upstream, ["src"], share=f"{float(damping)}D / count(*)")
-    walker = Walker(salted_lookup(upstream, shares, ["src"], ["dst"]), ["share"])
+    edges = salted_lookup(upstream, shares, ["src"], ["dst"])
+    walker = Walker(edges, ["share"], extra_hops=_EXTRA_HOPS, branching=_BRANCHING)
     move = Move({"echo": "echo * edge.share", "hops": "hops + 1"}, goes_on=f"hops < {max_hops:d}")
-    walks = walker.edges.selectExpr("dst AS vertex", "1 AS hops", "share AS echo")
-    walks, found = derive(walks, is_open=move.goes_on), []
+    first_hops = walker.edges.selectExpr("dst AS vertex", "1 AS hops", "share AS echo")
+    walks, found = walker.start(first_hops, move), []
     while True:
-        walks = walker.run_on(walks, move, _HOPS_PER_PASS, _BRANCHING)
         echoes, count = materialize_counting(
             summarize(walks, ["vertex", "hops", "is_open"], echo="sum(echo)"), "is_open"
         )
         found.append(echoes)
         if count == 0:
             return union_all(found).drop("is_open")
-        walks = walker.hop(echoes.where("is_open"), count, move)
+        walks = walker.advance(echoes.where("is_open"), count, move)
 
 
 def _base_scores(vertex_count: int, echo_sums: list[float], iterations: int) -> list[float]:

@@ -12,14 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldtrail.operators.relational import derive, summarize, union_all
+from fieldtrail.operators.relational import derive, matching, summarize, union_all
 from fieldtrail.operators.walking import Move, Walker
-from fieldtrail.sources.scratch import discard, materialize, materialize_counting
+from fieldtrail.runtime.scratch import discard, materialize, materialize_counting
 
 HOPS_PER_MERGE = 6
 """On a large graph, changed values travel this far before the full state is rewritten."""
 
-_BRANCHING = 128
 _WORTHWHILE_TRIM = 0.7
 
 
@@ -29,7 +28,6 @@ def propagate(
     move: Move = Move({}),
     combine: str = "min(value)",
     per: Sequence[str] = (),
-    likely_depth: int = 16,
 ) -> DataFrame:
     """Send values along edges until they settle, and return ``per``, ``vertex`` and ``value``.
 
@@ -40,7 +38,6 @@ def propagate(
         combine: The SQL aggregate that merges the values at a vertex. Merging a value twice must
             change nothing, as with a minimum or a set union.
         per: Columns that keep separate walks apart.
-        likely_depth: How many hops to plan at a time on a small graph. It only affects speed.
     """
     keys = [*per, "vertex"]
     is_unsent = f"NOT {combine} <=> {combine} FILTER (WHERE NOT is_open)"
@@ -49,16 +46,16 @@ def propagate(
         merged = summarize(union_all(walks), keys, value=combine, is_open=is_unsent)
         return materialize_counting(merged, "is_open")
 
-    starts = derive(seeds.select(*keys, "value"), is_open=move.goes_on)
-    state, count = settle(walker.run_on(starts, move, likely_depth, _BRANCHING))
+    state, count = settle(walker.start(seeds.select(*keys, "value"), move))
     while count:
         tables = [state]
+        moved = walker.advance(state.where("is_open"), count, move)
         while count and len(tables) < HOPS_PER_MERGE and not walker.is_small:
-            wave, count = settle(walker.hop(tables[-1].where("is_open"), count, move))
+            wave, count = settle(moved)
             tables.append(wave)
-        last = walker.hop(tables[-1].where("is_open"), count, move)
+            moved = walker.advance(wave.where("is_open"), count, move)
         sent = [table.selectExpr(*keys, "value", "false AS is_open") for table in tables]
-        state, count = settle(*sent, walker.run_on(last, move, likely_depth, _BRANCHING))
+        state, count = settle(*sent, moved)
         discard(*tables)
     return state.drop("is_open")
 
@@ -69,7 +66,7 @@ def count_hops(max_hops: float = math.inf) -> Move:
 
 
 def shortest_hops(origins: DataFrame, walker: Walker, max_hops: float = math.inf) -> DataFrame:
-    """``origin``, ``vertex`` and ``hops`` for each origin and every vertex it reaches, itself too."""
+    """The least ``hops`` from each ``origin`` to every ``vertex`` it reaches, itself included."""
     seeds = origins.selectExpr("origin", "origin AS vertex", "0 AS value")
     reached = propagate(seeds, walker, count_hops(max_hops), per=["origin"])
     return reached.withColumnRenamed("value", "hops")
@@ -94,8 +91,8 @@ def edges_within(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
 def shortest_bridges(edges: DataFrame) -> DataFrame:
     """The shortest routes that lead from one anchor to the next through other vertices only.
 
-    ``edges`` holds distinct pairs with the flags ``from_anchor`` and ``to_anchor``. The result holds
-    ``src``, ``dst`` and ``hops``; a route may return to the anchor that it left.
+    ``edges`` holds distinct pairs with the flags ``from_anchor`` and ``to_anchor``. The result
+    holds ``src``, ``dst`` and ``hops``; a route may return to the anchor that it left.
     """
     # An anchor is entered under one name and left under another, so no route runs through it.
     arrival = "struct(dst AS id, to_anchor AS is_anchor)"
@@ -105,8 +102,9 @@ def shortest_bridges(edges: DataFrame) -> DataFrame:
     inner = edges.where("NOT from_anchor").selectExpr(
         "struct(src AS id, false AS is_anchor) AS src", f"{arrival} AS dst"
     )
-    reached = propagate(seeds, Walker(inner), count_hops(), per=["origin"], likely_depth=8)
-    return reached.where("vertex.is_anchor").selectExpr("origin AS src", "vertex.id AS dst", "value AS hops")
+    reached = propagate(seeds, Walker(inner, extra_hops=8), count_hops(), per=["origin"])
+    arrived = reached.where("vertex.is_anchor")
+    return arrived.selectExpr("origin AS src", "vertex.id AS dst", "value AS hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -173,8 +171,8 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that leave an origin or enter a dead end, for as long as that drops many."""
     before = math.inf
     while True:
-        inner = links.join(links.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        inner = inner.join(links.selectExpr("src AS dst").distinct(), "dst", "left_semi")
+        inner = matching(links, links.selectExpr("dst AS src").distinct(), ["src"])
+        inner = matching(inner, links.selectExpr("src AS dst").distinct(), ["dst"])
         previous, (links, remaining) = links, materialize_counting(inner)
         discard(previous)
         if remaining == 0 or remaining > _WORTHWHILE_TRIM * before:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fieldtrail.functions.syntax import aliased
 from fieldtrail.operators.relational import derive, summarize
 from fieldtrail.operators.skew import Slicing, plan_join
-from fieldtrail.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
-from fieldtrail.sources.scratch import materialize_measuring
+from fieldtrail.runtime.scratch import materialize_measuring
+from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 
 
 class TooManyWalks(Exception):
@@ -39,12 +39,27 @@ class Move:
 class Walker:
     """Stores ``(src, dst)`` edges and moves walks along them.
 
-    On a graph of any size, `hop` is a join that is cut up around hubs. If the edges measure small
-    enough to broadcast, `run_on` also follows them for many hops within one stage.
+    On a graph of any size, a hop is a join that is cut up around hubs. If the edges measure small
+    enough to broadcast, walks then run on for more hops within the same stage.
+
+    Args:
+        edges: The graph.
+        attributes: The columns of ``edges``, besides ``dst``, that moves can use.
+        extra_hops: How far walks run on within a stage.
+        branching: Into how many walks one may split while it runs on, since nothing merges or
+            spreads rows within a stage. A walk that would exceed it stays open.
     """
 
-    def __init__(self, edges: DataFrame, attributes: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        edges: DataFrame,
+        attributes: Sequence[str] = (),
+        extra_hops: int = 16,
+        branching: int = 128,
+    ) -> None:
         self._edge = f"struct({', '.join(['dst', *attributes])})"
+        self._extra_hops = extra_hops
+        self._branching = branching
         size = f"coalesce(sum(octet_length(string(struct(src, {self._edge})))), 0)"
         self.edges, (self.edge_count, size_bytes) = materialize_measuring(
             edges, f"struct(count(*), {size})"
@@ -54,35 +69,40 @@ class Walker:
     @property
     def out_degrees(self) -> DataFrame:
         """``vertex`` and ``degree`` for every vertex that an edge leaves."""
-        return self._count_exits() if self.is_small else self._stored_degrees[0]
+        return F.broadcast(self._count_exits()) if self.is_small else self._stored_degrees[0]
+
+    def start(self, walks: DataFrame, move: Move) -> DataFrame:
+        """New walks with ``is_open`` and, on a small graph, where they get within one stage."""
+        return self._run_on(derive(walks, is_open=move.goes_on), move, self._branching)
 
-    def hop(self, walks: DataFrame, count: int, move: Move, limit: float = math.inf) -> DataFrame:
-        """Send ``count`` stored walks over one edge each way that they can go.
+    def advance(
+        self, walks: DataFrame, count: int, move: Move, limit: float = math.inf
+    ) -> DataFrame:
+        """Where ``count`` stored walks get in one hop, or in several on a small graph.
 
         Raises:
-            TooManyWalks: If that would give more than ``limit`` rows; it is not run then.
+            TooManyWalks: If one hop would give more than ``limit`` rows; it is not run then.
         """
         degrees, max_degree = self._stored_degrees
-        slicing = Slicing("vertex")
-        if count * max_degree > min(limit, PAIRS_PER_TASK.get(walks.sparkSession)):
+        slicing, most_rows = Slicing("vertex"), count * max_degree
+        if most_rows > min(limit, PAIRS_PER_TASK.get(walks.sparkSession)):
             waiting = summarize(walks, ["vertex"], lefts="count(*)")
             sizes = waiting.join(degrees.withColumnRenamed("degree", "rights"), "vertex")
-            slicing, pairs = plan_join(sizes, "vertex")
-            if pairs > limit:
-                raise TooManyWalks(f"The next hop would give {pairs} rows")
+            slicing, most_rows = plan_join(sizes, "vertex")
+        if most_rows > limit:
+            raise TooManyWalks(f"The next hop would give {most_rows} rows")
+
         exits = self.edges.selectExpr("src AS vertex", f"{self._edge} AS edge")
         crossings = slicing.join(walks, exits).where(move.may_cross)
         columns = {name: name for name in walks.columns if name != "is_open"}
         moved = crossings.selectExpr(*aliased({**columns, **move.updates, "vertex": "edge.dst"}))
-        return derive(moved, is_open=move.goes_on)
+        # The more walks there are per edge, the less each may branch before they are merged again.
+        branching = self._branching * min(1, self.edge_count / max(most_rows, 1))
+        return self._run_on(derive(moved, is_open=move.goes_on), move, branching)
 
-    def run_on(self, walks: DataFrame, move: Move, hops: int, branching: float) -> DataFrame:
-        """On a small graph, add where the open walks get within ``hops``, and close those sent on.
-
-        Nothing merges or spreads rows in between, so one walk may split into ``branching`` walks at
-        most. A walk that would exceed that stays open for the next `hop`.
-        """
-        if not self.is_small or hops < 1 or branching < 1:
+    def _run_on(self, walks: DataFrame, move: Move, branching: float) -> DataFrame:
+        """Add where the open walks get by broadcast joins, and close those that were sent on."""
+        if not self.is_small or self._extra_hops < 1 or branching < 1:
             return walks
         # The null entry stands for the walk as it is, beside its continuations.
         exits = summarize(
@@ -100,7 +120,7 @@ class Walker:
         each_edge = "explode_outer(IF(degree <= budget, exits, NULL))"
 
         walks = derive(walks, budget=f"{float(branching)}D")
-        for _ in range(hops):
+        for _ in range(self._extra_hops):
             walks = derive(walks.join(exits, is_exit, "left"), edge=each_edge)
             walks = walks.where(f"edge IS NULL OR ({move.may_cross})").selectExpr(*aliased(columns))
         return walks.drop("budget").withColumn("is_open", F.expr(f"is_open AND ({move.goes_on})"))

@@ -45,7 +45,7 @@ _STEP = {
 
 STEP_ATTRIBUTES = (*_STEP, "is_expression")
 
-_RESOLVED_WIRES = "filter(wires, wire -> wire.src IS NOT NULL AND wire.dst IS NOT NULL)"
+RESOLVED_WIRES = "filter(wires, wire -> wire.src IS NOT NULL AND wire.dst IS NOT NULL)"
 
 
 def both_ends(*attributes: str) -> list[str]:
@@ -89,13 +89,15 @@ def steps(documents: DataFrame) -> DataFrame:
     attributes = {name: f"step.`{name}`" for name in STEP_ATTRIBUTES}
     attributes["starts_link"] = "exists(resolved, wire -> wire.src = i)"
     attributes["ends_link"] = "exists(resolved, wire -> wire.dst = i)"
-    rows = let("resolved", _RESOLVED_WIRES, f"transform(steps, (step, i) -> {struct_of(attributes)})")
+    rows = let(
+        "resolved", RESOLVED_WIRES, f"transform(steps, (step, i) -> {struct_of(attributes)})"
+    )
     return _unfold(wire_up(documents), rows)
 
 
 def resolved_links(documents: DataFrame) -> DataFrame:
     """One row per distinct resolved link, with ``link_id`` and both steps as src_* and dst_*."""
-    return _unfold(wire_up(documents), _with_steps(_RESOLVED_WIRES, {"link_id": "pair.link_id"}))
+    return _unfold(wire_up(documents), _with_steps(RESOLVED_WIRES, {"link_id": "pair.link_id"}))
 
 
 def step_pairs(documents: DataFrame, is_expression: str = NAMED_EXPRESSION) -> DataFrame:
@@ -104,10 +106,10 @@ def step_pairs(documents: DataFrame, is_expression: str = NAMED_EXPRESSION) -> D
     These are the distinct pairs that a resolved link joins (``is_linked``), and each expression
     paired with itself.
     """
-    linked = f"""array_distinct(transform({_RESOLVED_WIRES},
+    linked = f"""array_distinct(transform({RESOLVED_WIRES},
         wire -> struct(wire.src AS src, wire.dst AS dst, true AS is_linked)))"""
-    inside = """array_compact(transform(steps,
-        (step, i) -> IF(step.is_expression, struct(i AS src, i AS dst, false AS is_linked), NULL)))"""
+    inside = """array_compact(transform(steps, (step, i) ->
+        IF(step.is_expression, struct(i AS src, i AS dst, false AS is_linked), NULL)))"""
     pairs = _with_steps(f"concat({linked}, {inside})", {"is_linked": "pair.is_linked"})
     return _unfold(wire_up(documents, is_expression), pairs)
 
@@ -138,7 +140,8 @@ def with_declared_columns(documents: DataFrame) -> DataFrame:
             "column_name": "field.nativeName",
         }
     )
-    columns = f"transform(steps, step -> transform({named_fields('step.fields')}, field -> {column}))"
+    of_step = f"transform({named_fields('step.fields')}, field -> {column})"
+    columns = f"transform(steps, step -> {of_step})"
     declared = derive_once(wire_up(documents), declared=sorted_distinct(f"flatten({columns})"))
     return declared.drop("steps", "wires")
 

@@ -11,10 +11,11 @@ from fieldtrail.operators.graph import EDGE_KEY, Graph, edge_rows
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.packages import document_messages
 from fieldtrail.operators.relational import matching, summarize
+from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.plans.extraction import documents_folder, land_documents
+from fieldtrail.runtime.scratch import materialize
 from fieldtrail.sources.cursor import load_cursor, save_cursor
 from fieldtrail.sources.graph_store import GraphStore
-from fieldtrail.sources.scratch import materialize
 from fieldtrail.sources.topics import FolderTopic
 from fieldtrail.streaming.consumers import LineageOutput, start_archiver, start_lineage_consumer
 from fieldtrail.streaming.publishers import start_document_publisher
@@ -34,16 +35,20 @@ def extract_to_alerts(
 ) -> DataFrame:
     """Extract, publish and archive changed mappings, export their lineage, merge it and alert.
 
-    Each stage remembers what it has done, and the cursor is saved last, so a rerun after a stop picks
-    up where the chain broke. Returns one row per valid document of the changed mappings.
+    Each stage remembers what it has done, and the cursor is saved last, so a rerun after a stop
+    picks up where the chain broke. Returns one row per valid document of the changed mappings.
     """
     cursor = load_cursor(spark, cursor_path)
-    extraction = land_documents(spark, listings_path, packages_path, output_path, cursor, package_files)
+    extraction = land_documents(
+        spark, listings_path, packages_path, output_path, cursor, package_files
+    )
     graph_before = GraphStore(spark, graph_path, initial_graph).read()
 
     topic = FolderTopic(f"{output_path}/topic", schemas.PUBLISHED_DOCUMENTS)
     progress = f"{output_path}/checkpoints"
-    finish(start_document_publisher(spark, documents_folder(output_path), topic, f"{progress}/topic"))
+    finish(
+        start_document_publisher(spark, documents_folder(output_path), topic, f"{progress}/topic")
+    )
     finish(
         start_archiver(spark, topic, f"{output_path}/archive", f"{progress}/archive"),
         start_lineage_consumer(
@@ -64,7 +69,7 @@ def _summarize_documents(messages: DataFrame, before: Graph, output: LineageOutp
     edges = materialize(summarize(edges, ["message_id", *EDGE_KEY], flows="count_if(kind = 'map')"))
     known = before.edges.selectExpr(*EDGE_KEY, "true AS is_known").distinct()
     counts = summarize(
-        edges.join(known, list(EDGE_KEY), "left"),
+        salted_lookup(edges, known, EDGE_KEY, ["message_id"]),
         ["message_id"],
         lineage_rows="sum(flows)",
         new_edges="count_if(is_known IS NULL)",

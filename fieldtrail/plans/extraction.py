@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fieldtrail import schemas
 from fieldtrail.operators import listings, packages
+from fieldtrail.runtime.scratch import materialize
 from fieldtrail.sources.cursor import load_cursor, save_cursor
 from fieldtrail.sources.inputs import read_packages, read_table
-from fieldtrail.sources.scratch import materialize
 from fieldtrail.sources.tables import BatchTable, publish
 
 
@@ -68,9 +68,11 @@ def extract_changed_mappings(
     cursor_path: str,
     package_files: bool = False,
 ) -> DataFrame:
-    """Land the documents of the mappings changed since the saved cursor, then advance the cursor."""
+    """Land the documents of the mappings changed since the saved cursor, then advance it."""
     cursor = load_cursor(spark, cursor_path)
-    extraction = land_documents(spark, listings_path, packages_path, output_path, cursor, package_files)
+    extraction = land_documents(
+        spark, listings_path, packages_path, output_path, cursor, package_files
+    )
     save_cursor(spark, cursor_path, extraction.next_cursor)
     return extraction.results
 

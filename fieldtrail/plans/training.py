@@ -11,13 +11,13 @@ from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import Graph
 from fieldtrail.operators.lineage import FLOW_COLUMNS, RULES, column_lineage
 from fieldtrail.operators.logs import log_index
+from fieldtrail.runtime.scratch import materialize
 from fieldtrail.sources.inputs import read_documents, read_log_messages
-from fieldtrail.sources.scratch import materialize
 from fieldtrail.sources.tables import publish
 
 
 def train_assignment_model(spark: SparkSession, messages_path: str, output_path: str) -> DataFrame:
-    """Learn from hand-made assignments; write ``model``, held-out ``suggestions`` and ``accuracy``."""
+    """Learn from hand-made assignments; write ``model``, ``suggestions`` and ``accuracy``."""
     rules = [rule for rule in RULES if rule != "name_match"]
     current = current_documents(read_documents(spark, messages_path))
     lineage = materialize(column_lineage(current, rules).select("rule", *FLOW_COLUMNS))
@@ -33,7 +33,7 @@ def train_assignment_model(spark: SparkSession, messages_path: str, output_path:
 
 
 def train_type_model(stored_graph: Graph, output_path: str) -> DataFrame:
-    """Learn column types; write ``model``, ``predictions`` for the other columns and ``accuracy``."""
+    """Learn the usual column types; write ``model``, ``predictions`` and ``accuracy``."""
     columns = column_types.split_columns(stored_graph.vertices)
     model = publish(column_types.train(columns.where("split = 'train'")), f"{output_path}/model")
     predictions = column_types.predict(columns.where("split <> 'train'"), model)

@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder.
 
 A query is a function ``(spark, data_dir) -> DataFrame``. The folder holds the input tables as
-``<table>.parquet``. Queries that run a job write its output to scratch space, which lasts as long as
-the Spark application; call the job in `fieldtrail.plans` or `fieldtrail.streaming` to keep it.
+``<table>.parquet``. Queries that run a job write its output to scratch space, which lasts as long
+as the Spark application; call the job in `fieldtrail.plans` or `fieldtrail.streaming` to keep it.
 
 Most queries have a ``.sql`` file beside them that states the same result for DuckDB.
 """

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import Graph
+from fieldtrail.runtime.scratch import ScratchFolder
 from fieldtrail.schemas import INPUT_TABLES
 from fieldtrail.sources import inputs, topics
 from fieldtrail.sources.graph_store import read_graph
-from fieldtrail.sources.scratch import ScratchFolder
 
 
 @dataclass(frozen=True)

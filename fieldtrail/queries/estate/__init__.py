@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtrail.operators import dependencies, inventory, quality, similarity
 from fieldtrail.plans import reports
 from fieldtrail.queries.data_folder import DataFolder, workspace
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 
 def map_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

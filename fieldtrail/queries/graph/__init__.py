@@ -9,7 +9,7 @@ from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.plans import graph as jobs
 from fieldtrail.plans import reports
 from fieldtrail.queries.data_folder import DataFolder, workspace
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 _VERTEX_COLUMNS = (
     "guid",

@@ -10,9 +10,9 @@ from fieldtrail.operators import history
 from fieldtrail.plans import graph as jobs
 from fieldtrail.plans import reports
 from fieldtrail.queries.data_folder import DataFolder, workspace
-from fieldtrail.sources.archive import Archive
-from fieldtrail.sources.inputs import read_mapping_messages
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
+from fieldtrail.streaming.consumers import start_archiver
+from fieldtrail.streaming.runner import finish
 
 PAST_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)
 
@@ -29,14 +29,13 @@ def lineage_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges kept, added and pruned when republished maps are reduced to their current version."""
+    """The edges kept, added and pruned when republished maps keep only their current version."""
     data = DataFolder(spark, data_dir)
     return jobs.rebuild_graph(spark, data.messages_path, workspace(spark), data.graph())
 
 
 def graph_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
     """The edges as they were known at a past moment, recovered from the raw archive."""
-    output = workspace(spark)
-    messages = read_mapping_messages(spark, DataFolder(spark, data_dir).messages_path)
-    Archive(spark, f"{output}/archive").add(messages)
+    source, output = DataFolder(spark, data_dir).topic("mapping_messages"), workspace(spark)
+    finish(start_archiver(spark, source, f"{output}/archive", f"{output}/checkpoint"))
     return jobs.recover_edges(spark, f"{output}/archive", moment, f"{output}/edges")

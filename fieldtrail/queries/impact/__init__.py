@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.operators import flows, impact, structure
 from fieldtrail.queries.data_folder import DataFolder
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 
 
 def physical_column_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def lineage_manual(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flows_of_rule(spark, data_dir, "manual")
 
 
-def lineage_by_expression_class(spark: SparkSession, data_dir: str, class_id: str = "11") -> DataFrame:
+def lineage_by_expression_class(
+    spark: SparkSession, data_dir: str, class_id: str = "11"
+) -> DataFrame:
     """Current lineage with expressions known by class, so that renaming one does not break it."""
     current = DataFolder(spark, data_dir).current_documents()
     return lineage.lineage_by_expression_class(current, class_id)

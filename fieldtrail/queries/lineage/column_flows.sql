@@ -1,7 +1,8 @@
 -- The flows of all five rules, once with expressions known by name and once by class.
 -- uses: steps, linked_pairs, physical_fields, ports, manual_mappings
 WITH marked AS (
-    SELECT *, 'name' AS known_by, layer IS NOT DISTINCT FROM 'Expression' AS is_expression FROM steps
+    SELECT *, 'name' AS known_by, layer IS NOT DISTINCT FROM 'Expression' AS is_expression
+    FROM steps
     UNION ALL
     SELECT *, 'class', class IS NOT DISTINCT FROM '11' FROM steps),
 fields AS (

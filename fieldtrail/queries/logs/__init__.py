@@ -38,7 +38,9 @@ def index_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.LogIndex(spark, _build_index(spark, data_dir)).lines.read()
 
 
-def log_search(spark: SparkSession, data_dir: str, words: Sequence[str] = SEARCH_WORDS) -> DataFrame:
+def log_search(
+    spark: SparkSession, data_dir: str, words: Sequence[str] = SEARCH_WORDS
+) -> DataFrame:
     """The log lines that hold all of the given words."""
     return logs.search(logs.log_index(DataFolder(spark, data_dir).log_messages()), words)
 

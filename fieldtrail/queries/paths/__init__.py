@@ -15,7 +15,7 @@ def downstream_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checked paths with the map, layer, column and type of every step, expressions included."""
+    """The checked paths with the map, layer, column and type of every step, visible or not."""
     return paths.path_attributes(DataFolder(spark, data_dir).graph())
 
 

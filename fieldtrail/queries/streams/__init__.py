@@ -32,7 +32,7 @@ def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per map name, what the main consumer took in and exported, and its alert on the final graph."""
+    """Per map name, what the main consumer took in and exported, and its final alert."""
     data, output = DataFolder(spark, data_dir), workspace(spark)
     source, stored = data.topic("mapping_messages", REPLAY_BATCHES), data.graph()
     graph_path, checkpoint = f"{output}/graph", f"{output}/checkpoint"
@@ -49,7 +49,7 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge of the stored graph after it has followed the topic, with its ends' type and map."""
+    """Every edge after the stored graph has followed the topic, with its ends' type and map."""
     data, output = DataFolder(spark, data_dir), workspace(spark)
     source, stored = data.topic("mapping_messages", REPLAY_BATCHES), data.graph()
     paths = (f"{output}/graph", f"{output}/quarantine", f"{output}/checkpoint")

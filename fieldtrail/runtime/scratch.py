@@ -17,7 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtrail.sources.folders import Folder
+from fieldtrail.runtime.folders import Folder
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()

@@ -27,7 +27,7 @@ BROADCAST_GRAPH_BYTES = Setting("spark.fieldtrail.graph.broadcastBytes", 64 * 2*
 """Edges up to this uncompressed size are broadcast, so that walks take many hops per stage."""
 
 PATHS_PER_EDGE = Setting("spark.fieldtrail.graph.pathsPerEdge", 20)
-"""Beyond this many paths of one length per edge, the type check counts paths without listing them."""
+"""If one hop gives more paths per edge than this, the type check counts instead of listing."""
 
 NARROW_ABOVE_VERTICES = Setting("spark.fieldtrail.graph.narrowAboveVertices", 2_000_000)
 """In a larger graph, a type check of a few maps first cuts out the part that they can reach."""

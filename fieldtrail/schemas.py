@@ -1,4 +1,4 @@
-"""Schemas of the mapping document and of the input tables, as Spark DDL."""
+"""Schemas of the mapping document, the topics and the tables, as Spark DDL."""
 
 _POINTER = "STRUCT<ID: STRING, class: STRING>"
 
@@ -73,6 +73,14 @@ PUBLISHED_DOCUMENTS = """
 
 SHIPPED_LINES = f"{LOG_MESSAGES}, line_id BIGINT, log_file STRING, line_no INT"
 
+LOG_WINDOWS = """
+    window_start TIMESTAMP, source_name STRING, line_count BIGINT, unparsed BIGINT,
+    failures BIGINT, last_seen TIMESTAMP"""
+
+LOG_SESSIONS = """
+    host_name STRING, source_name STRING, started_at TIMESTAMP, ended_at TIMESTAMP,
+    line_count BIGINT, failures BIGINT, is_merged BOOLEAN"""
+
 INPUT_TABLES = {
     "mapping_messages": MAPPING_MESSAGES,
     "asset_listings": ASSET_LISTINGS,

@@ -1 +1 @@
-"""Readers and writers: input tables, topics, output tables and scratch space."""
+"""Readers and writers: input tables, topics, output tables, the archive and the stored graph."""

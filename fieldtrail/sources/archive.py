@@ -13,7 +13,7 @@ from fieldtrail.functions.syntax import let
 from fieldtrail.operators.relational import cached, derive, derive_once
 from fieldtrail.sources.tables import BatchTable, Layout
 
-# A folder per map would give millions of tiny files. Sorting by name lets a reader skip just as much.
+# A folder per map would give millions of tiny files. Sorting by name lets readers skip as much.
 _LAYOUT = Layout(partition_by=("ingest_date",), sort_by=("map_name",))
 
 
@@ -28,9 +28,14 @@ class Archive:
         """Archive raw messages. A named batch is stored only once."""
         name = f"{parse_json(strip_sigils('document'), 'STRUCT<mapName: VARIANT>')}.mapName"
         text_name = let("name", name, "IF(schema_of_variant(name) = 'STRING', string(name), NULL)")
-        named = derive_once(derive(messages, document=decode_payload("payload")), map_name=text_name)
+        named = derive_once(
+            derive(messages, document=decode_payload("payload")), map_name=text_name
+        )
         sorted_out = named.selectExpr(
-            "message_id", "received_at", "map_name", "IF(map_name IS NULL, payload, document) AS text"
+            "message_id",
+            "received_at",
+            "map_name",
+            "IF(map_name IS NULL, payload, document) AS text",
         )
         with cached(sorted_out):
             self.documents.append(_archive_rows(sorted_out.where("map_name IS NOT NULL")), batch)

@@ -1,4 +1,4 @@
-"""The extraction's high-water mark: a Parquet table of ``last_run`` values, the greatest in force."""
+"""The extraction's high-water mark: the greatest ``last_run`` in a small Parquet table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail import schemas
 from fieldtrail.operators.listings import FIRST_CURSOR, cursor_in_force
-from fieldtrail.sources.folders import Folder
+from fieldtrail.runtime.folders import Folder
 from fieldtrail.sources.inputs import read_table
 
 

@@ -1,4 +1,4 @@
-"""The stored lineage graph: a vertex table and an edge table that stay consistent with each other."""
+"""The stored lineage graph: a vertex table and an edge table that stay consistent."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
-from fieldtrail.concurrency import side_by_side
 from fieldtrail.operators.graph import (
     EDGE_KEY,
     PROVENANCE,
@@ -18,10 +17,11 @@ from fieldtrail.operators.graph import (
     graph_changes,
     merge_graph,
 )
-from fieldtrail.operators.relational import ensure_columns
-from fieldtrail.sources.folders import Folder
+from fieldtrail.operators.relational import ensure_columns, no_rows
+from fieldtrail.runtime.concurrency import side_by_side
+from fieldtrail.runtime.folders import Folder
+from fieldtrail.runtime.scratch import materialize, scratch_scope
 from fieldtrail.sources.inputs import read_table
-from fieldtrail.sources.scratch import materialize, scratch_scope
 from fieldtrail.sources.tables import SnapshotTable
 
 
@@ -36,16 +36,15 @@ def read_graph(spark: SparkSession, vertices_path: str, edges_path: str) -> Grap
 class GraphStore:
     """A graph under one folder, which starts as a copy of ``initial`` or else empty.
 
-    Merges add to the tables of the newest *generation*, vertices first. Replacing the graph writes a
-    new generation and publishes both of its tables at once.
+    Merges add to the tables of the newest *generation*, vertices first. Replacing the graph writes
+    a new generation and publishes both of its tables at once.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: Graph | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._initial = initial or Graph(
-            spark.createDataFrame([], schemas.VERTICES).limit(0),
-            spark.createDataFrame([], schemas.EDGES).limit(0),
+            no_rows(spark, schemas.VERTICES), no_rows(spark, schemas.EDGES)
         )
 
     def exists(self) -> bool:
@@ -62,7 +61,7 @@ class GraphStore:
         return Graph(vertex_table.read(), edges)
 
     def merge(self, lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> None:
-        """Take in column lineage. Only changed rows are written, and repeating it changes nothing."""
+        """Take in column lineage by writing the rows that it changes. It is safe to repeat."""
         incoming = build_graph(lineage, stamp)
         generations = self._generations()
         if not generations:
@@ -76,7 +75,7 @@ class GraphStore:
             edge_table.upsert(changes.edges)
 
     def replace(self, graph: Graph) -> None:
-        """Make ``graph``, whose edges are distinct, the stored one. Until then the old one is read."""
+        """Store ``graph``, whose edges are distinct. Until that is done, the old one is read."""
         generations = self._generations()
         number = int(generations[-1].removeprefix("generation-")) + 1 if generations else 1
         staging = f"_staging-{uuid4().hex}"

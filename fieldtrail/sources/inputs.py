@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
 from fieldtrail.operators.documents import valid_documents
+from fieldtrail.operators.relational import spread
+from fieldtrail.sources.tables import SnapshotTable
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -13,23 +15,18 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed.
-
-    JSON compresses so well that minutes of parsing fit in one file split. A scan with enough splits
-    is returned as it is, so large inputs are never shuffled for this.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def read_mapping_messages(spark: SparkSession, path: str) -> DataFrame:
     """A saved copy of the document topic."""
     return spread(read_table(spark, path, schemas.MAPPING_MESSAGES))
 
 
 def read_documents(spark: SparkSession, path: str, keep_text: bool = False) -> DataFrame:
-    """The valid documents in a saved copy of the document topic."""
+    """The valid documents in a saved copy of the topic, or in a typed table written from one.
+
+    Parsing is most of the cost of most jobs, so several jobs should share the typed table.
+    """
+    if not keep_text and (typed := SnapshotTable(spark, path)).exists():
+        return typed.read()
     return valid_documents(read_mapping_messages(spark, path), keep_text)
 
 

@@ -14,13 +14,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldtrail.operators.relational import cached, overlay, unseen
-from fieldtrail.sources.folders import Folder
+from fieldtrail.operators.relational import cached, no_rows, overlay, unseen
+from fieldtrail.runtime.folders import Folder
 
 # Kept beside the data so that an empty or partitioned folder reads back with its exact types.
 _SCHEMA_FILE = "_schema.json"
+_BATCH = StructField("batch", StringType())
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,10 @@ class BatchTable:
     def _load(
         self, reader: DataFrameReader | DataStreamReader, schema: StructType, folder: Folder
     ) -> DataFrame:
-        reader = reader.schema(StructType(list(schema)).add("batch", "string"))
+        # Folder columns come last and in their order, as a stream expects even before it sees one.
+        in_files = [column for column in schema if column.name not in self._layout.partition_by]
+        in_folders = [_BATCH, *(schema[name] for name in self._layout.partition_by)]
+        reader = reader.schema(StructType(in_files + in_folders))
         reader = reader.options(basePath=self._folder.path, **self._layout.read_options)
         return reader.format(self._layout.file_format).load(folder.path)
 
@@ -107,10 +111,14 @@ class SnapshotTable:
     folders at most. Earlier versions stay readable until whoever runs the jobs expires them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+    ) -> None:
+        """With a ``schema``, a table that has not been written yet reads as empty."""
         self._spark = spark
         self._folder = Folder(spark, path)
         self._key = list(key)
+        self._schema = schema
 
     def exists(self) -> bool:
         return self._folder.first_name("*-snapshot*") is not None
@@ -141,6 +149,8 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The rows of the newest version."""
         snapshot, changes = self._current_versions()
+        if snapshot is None and self._schema is not None:
+            return no_rows(self._spark, self._schema)
         if snapshot is None:
             raise FileNotFoundError(f"No snapshot has been written to {self._folder.path}")
         if not changes:

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fieldtrail.functions.syntax import quote
 from fieldtrail.operators.relational import derive
+from fieldtrail.runtime.scratch import ScratchFolder
 from fieldtrail.sources.inputs import read_table
-from fieldtrail.sources.scratch import ScratchFolder
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
+_MAX_FILES_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,10 @@ class RotatedLogs:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         files = spark.readStream.text(self.path, wholetext=True, recursiveFileLookup=True)
+        texts = r"split(regexp_replace(value, '\\n\\z', ''), '\n')"
         lines = files.selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-            r"posexplode(split(regexp_replace(value, '\\n\\z', ''), '\n')) AS (position, line_text)",
+            f"posexplode({texts}) AS (position, line_text)",
         )
         return lines.selectExpr(
             "xxhash64(file_path, position) AS line_id",
@@ -106,13 +108,13 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 1) -> Fol
     """
     rows = read_table(spark, path, schema)
     files = len(rows.inputFiles())
-    wanted_files = batches * spark.sparkContext.defaultParallelism
-    if files == 1 or files < wanted_files:
+    cores = spark.sparkContext.defaultParallelism
+    if files == 1 or files < batches * cores:
         path = ScratchFolder(spark, "topic").path
-        parts = max(wanted_files, rows.rdd.getNumPartitions())
+        parts = max(batches * cores, rows.rdd.getNumPartitions())
         rows.repartition(parts).write.mode("append").parquet(path)
         files = len(read_table(spark, path, schema).inputFiles())
-    return FolderTopic(path, schema, max(1, files // batches))
+    return FolderTopic(path, schema, max(1, min(files // batches, _MAX_FILES_PER_CORE * cores)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -133,5 +135,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     headers = [f"struct({quote(name)} AS key, binary(string({name})) AS value)" for name in others]
     key = "message_key" if "message_key" in messages.columns else "string(NULL)"
     return messages.selectExpr(
-        f"binary({key}) AS key", "binary(payload) AS value", f"array({', '.join(headers)}) AS headers"
+        f"binary({key}) AS key",
+        "binary(payload) AS value",
+        f"array({', '.join(headers)}) AS headers",
     )

@@ -1,7 +1,7 @@
 """Streams over the system's own logs.
 
-The indexer drops redeliveries once, and the window and session streams follow its table. None of them
-keeps state per line, and none drops a line for being late.
+The indexer drops redeliveries once, and the window and session streams follow its table. None of
+them keeps state per line, and none drops a line for being late.
 """
 
 from __future__ import annotations
@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtrail import schemas
 from fieldtrail.operators import logs
 from fieldtrail.operators.logs import SESSION_GAP_SECONDS, SESSION_OWNER
-from fieldtrail.operators.relational import derive, join_null_safe, overlay, summarize, union_all
-from fieldtrail.sources.inputs import spread
-from fieldtrail.sources.scratch import materialize, materialize_measuring
+from fieldtrail.operators.relational import (
+    derive,
+    join_null_safe,
+    overlay,
+    spread,
+    summarize,
+    union_all,
+)
+from fieldtrail.runtime.scratch import materialize, materialize_measuring
 from fieldtrail.sources.tables import BatchTable, Layout, SnapshotTable
 from fieldtrail.sources.topics import Topic
 from fieldtrail.streaming.runner import start_batches, start_upserts
@@ -44,16 +51,21 @@ class LogIndex:
 
 def log_windows_table(spark: SparkSession, path: str) -> SnapshotTable:
     """Lines, unparsed lines and failed requests per source and sliding window."""
-    return SnapshotTable(spark, path, ["window_start", "source_name"])
+    return SnapshotTable(spark, path, ["window_start", "source_name"], schemas.LOG_WINDOWS)
 
 
 def read_log_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The sessions that stand now, without those that a late line has merged into another."""
-    return SnapshotTable(spark, path, _SESSION_KEY).read().where("NOT is_merged").drop("is_merged")
+    table = SnapshotTable(spark, path, _SESSION_KEY, schemas.LOG_SESSIONS)
+    return table.read().where("NOT is_merged").drop("is_merged")
 
 
 def start_log_indexer(
-    spark: SparkSession, source: Topic, index_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: Topic,
+    index_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Store each line of the log topic once, with its arrival time and its record's fields."""
     index = LogIndex(spark, index_path)
@@ -61,9 +73,13 @@ def start_log_indexer(
 
 
 def start_log_windows(
-    spark: SparkSession, index_path: str, output_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    index_path: str,
+    output_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Follow the log index and keep the table of hour-long windows, one per quarter hour, current."""
+    """Follow the log index and maintain the table of hour-long windows, one per quarter hour."""
     windows = logs.window_counts(LogIndex(spark, index_path).lines.read_stream())
     return start_upserts(windows, log_windows_table(spark, output_path), checkpoint, interval)
 
@@ -78,8 +94,8 @@ def start_log_sessions(
 ) -> StreamingQuery:
     """Follow the log index and keep the table of sessions per host and source current.
 
-    Spark's own session windows emit a session only once a watermark has closed it to late lines. Here
-    each batch is merged with the stored sessions that it could touch.
+    Spark's own session windows emit a session only once a watermark has closed it to late lines.
+    Here each batch is merged with the stored sessions that it could touch.
     """
     table = SnapshotTable(spark, output_path, _SESSION_KEY)
 
@@ -97,4 +113,6 @@ def start_log_sessions(
         retired = derive(reopened, is_merged="true")
         table.upsert(overlay(retired, derive(merged, is_merged="false"), _SESSION_KEY), batch)
 
-    return start_batches(LogIndex(spark, index_path).lines.read_stream(), handle, checkpoint, interval)
+    return start_batches(
+        LogIndex(spark, index_path).lines.read_stream(), handle, checkpoint, interval
+    )

@@ -1,7 +1,7 @@
 """Tables that follow the document topic: current mappings, type drift and publishing lag.
 
-A document counts however late it comes, so nothing here uses a watermark. State grows with the number
-of maps, columns and versions, not with the number of messages.
+A document counts however late it comes, so nothing here uses a watermark. State grows with the
+number of maps, columns and versions, not with the number of messages.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from fieldtrail.operators.inventory import type_variants
 from fieldtrail.operators.listings import IS_MAPPING_VERSION
 from fieldtrail.operators.relational import derive, matching, summarize, union_all
 from fieldtrail.operators.skew import salted_lookup
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
 from fieldtrail.sources.tables import BatchTable, SnapshotTable
 from fieldtrail.sources.topics import FolderTopic, Topic
 from fieldtrail.streaming.consumers import start_documents
@@ -41,7 +41,11 @@ def publish_lag_table(spark: SparkSession, output_path: str) -> SnapshotTable:
 
 
 def start_current_mappings(
-    spark: SparkSession, source: Topic, output_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: Topic,
+    output_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch into the table of current documents. A late old version never wins."""
     table = current_mappings_table(spark, output_path)
@@ -64,9 +68,13 @@ def start_current_mappings(
 
 
 def start_type_drift(
-    spark: SparkSession, source: Topic, output_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: Topic,
+    output_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Track every declared type of every physical column, and list the columns that have several."""
+    """Track the declared types of every physical column, and list the columns with several."""
     variants = SnapshotTable(spark, f"{output_path}/variants", _VARIANT_KEY)
     drift = type_drift_table(spark, output_path)
 

@@ -18,7 +18,11 @@ _REPLAY_LANES = 64
 
 
 def start_document_publisher(
-    spark: SparkSession, documents_path: str, sink: Topic, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    documents_path: str,
+    sink: Topic,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Publish each document that extraction lands, keyed by its asset."""
     documents = BatchTable(spark, documents_path).read_stream()

@@ -1,7 +1,7 @@
 """Starting and awaiting streams.
 
-Every ``start_*`` function in this package takes an ``interval`` such as ``"1 minute"`` and then runs
-until it is stopped. Without one, it takes in what has arrived so far and ends.
+Every ``start_*`` function in this package takes an ``interval`` such as ``"1 minute"`` and then
+runs until it is stopped. Without one, it takes in what has arrived so far and ends.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fieldtrail.sources.scratch import scratch_scope
+from fieldtrail.runtime.scratch import scratch_scope
 from fieldtrail.sources.tables import SnapshotTable
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -45,7 +45,7 @@ def start_batches(
 def start_upserts(
     aggregate: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
+    """Keep a table equal to a streaming aggregate by upserting each batch's changed groups."""
 
     def handle(changed: DataFrame, _: str) -> None:
         # A repeated batch must not be skipped, since Spark saves its state only while it is read.

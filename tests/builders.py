@@ -55,7 +55,13 @@ def land(folder: Path, schema: str, rows: Iterable[Mapping]) -> str:
 
 def connection(connection_id: str = "c1", **overrides: object) -> dict:
     place = {"host": f"{connection_id}.example", "database": "DB", "schema": "dbo"}
-    return {"federatedId": connection_id, "name": connection_id, "type": "sql", **place, **overrides}
+    return {
+        "federatedId": connection_id,
+        "name": connection_id,
+        "type": "sql",
+        **place,
+        **overrides,
+    }
 
 
 def table_step(
@@ -206,7 +212,9 @@ def zipped(entries: Mapping[str, bytes | str]) -> bytes:
 
 def package_row(mapping: dict, **more_entries: bytes) -> dict:
     """The export package that holds a document's definition and connections."""
-    entries = {"Explore/Sales/map.zip": zipped({"bin/@3.bin": json.dumps(mapping["map"]) + "\nrest"})}
+    entries = {
+        "Explore/Sales/map.zip": zipped({"bin/@3.bin": json.dumps(mapping["map"]) + "\nrest"})
+    }
     for entry in mapping["connections"]:
         name = f"SYS/{entry['name']}.Connection.zip"
         entries[name] = zipped({"connection.json": json.dumps(entry)})

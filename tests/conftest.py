@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES
 from fieldtrail.session import build_session
-from fieldtrail.settings import BROADCAST_GRAPH_BYTES
 from tests.comparison import Tables
 
 

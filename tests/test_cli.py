@@ -29,6 +29,12 @@ def test_a_query_publishes_its_result(spark, run, tmp_path):
     assert SnapshotTable(spark, str(tmp_path / "links")).read().count() == 3
 
 
+def test_jobs_can_start_from_the_typed_documents_table(spark, run, tmp_path):
+    run("parse --messages-path @/mapping_messages.parquet --output-path @/parsed")
+    run("column-catalog --messages-path @/parsed/documents --output-path @/catalog")
+    assert SnapshotTable(spark, str(tmp_path / "catalog")).read().count() == 6
+
+
 def test_one_job_reads_the_graph_that_another_wrote(spark, run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("alerts --stored-graph @/graph --output-path @/alerts")

@@ -23,7 +23,10 @@ PAYLOADS = [
     (f" \n{json.dumps(TEXT)}\n", "valid"),
     ({**VALID, "unknown": [1, {"a": None}], "connections": None}, "valid"),
     ({**VALID, "map": {"content": {}}}, "valid"),
-    ({"$$id": "m", "##mapName": "m", "updateTime": "2025-03-09T10:00Z", "map": VALID["map"]}, "valid"),
+    (
+        {"$$id": "m", "##mapName": "m", "updateTime": "2025-03-09T10:00Z", "map": VALID["map"]},
+        "valid",
+    ),
     (None, "not_json"),
     ("", "not_json"),
     ("null", "not_json"),
@@ -49,7 +52,7 @@ PAYLOADS = [
     ({**VALID, "updateTime": 1741478400}, "invalid"),
 ]
 
-AWKWARD_TEXTS = ["", " ", "[a]", "]", "it's", 'a"b\\', "\n\r\t\x00\x1f", "é😀 ", "${x} $1 %s"]
+AWKWARD_TEXTS = ["", " ", "[a]", "]", "it's", 'a"b\\', "\n\r\t\x00\x1f", "é😀\u2028", "${x} $1 %s"]
 
 
 def test_each_payload_gets_its_status_and_rejects_keep_their_text(spark):
@@ -66,7 +69,9 @@ def test_sigils_are_dropped_from_keys_but_never_from_values(spark):
     formulas = {"a": "$$Rate * x", "b": "##", "c": '{"$$ID": 1, "##k": 2}', "d": '\\", "$$x": \\'}
     parsed = documents(spark, document("m", [expression_step(1, **formulas)], tags=["$$a", "##b"]))
     (row,) = records(parsed)
-    assert {port["name"]: port["expression"] for port in row["transformations"][0]["fields"]} == formulas
+    assert {
+        port["name"]: port["expression"] for port in row["transformations"][0]["fields"]
+    } == formulas
     assert (row["transformations"][0]["ID"], row["tags"]) == ("1", ["$$a", "##b"])
 
 
@@ -93,7 +98,9 @@ def tree(spark):
         (2, {"x": 2, "ys": []}, [{"k": "p"}]),
         (3, None, None),
     ]
-    return frame(spark, "id INT, a STRUCT<x: INT, ys: ARRAY<INT>>, bs ARRAY<STRUCT<k: STRING>>", rows)
+    return frame(
+        spark, "id INT, a STRUCT<x: INT, ys: ARRAY<INT>>, bs ARRAY<STRUCT<k: STRING>>", rows
+    )
 
 
 def test_outer_flattening_multiplies_sibling_lists_and_keeps_empty_ones(tree):
@@ -127,11 +134,11 @@ def test_flattening_refuses_colliding_names(spark, other):
 @pytest.fixture
 def texts(spark):
     rows = [
-        '{"$$n": 1, "f": 1, "s": "1", "mix": true, "o": {"l": [[1], [2, null]], "e": {}}, "z": null}',
-        '{"n": -9223372036854775808, "f": 1.0, "big": 9223372036854775808, "mix": 1, "s": {"t": false}}',
-        '{"twins": {"key": 1, "KEY": 2}}',
+        {"$$n": 1, "f": 1, "s": "1", "mix": True, "o": {"l": [[1], [2, None]], "e": {}}, "z": None},
+        {"n": -(2**63), "f": 1.0, "big": 2**63, "mix": 1, "s": {"t": False}},
+        {"twins": {"key": 1, "KEY": 2}},
     ]
-    return frame(spark, "message_id BIGINT, document_text STRING", enumerate(rows))
+    return frame(spark, "message_id BIGINT, document_text STRING", enumerate(map(json.dumps, rows)))
 
 
 def test_leaves_are_typed_by_how_their_scalars_are_written(texts):

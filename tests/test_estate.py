@@ -7,10 +7,18 @@ import random
 
 import pytest
 
-from fieldtrail.operators import custom_sql, dependencies, formulas, history, quality, similarity
-from fieldtrail.settings import PAIRS_PER_TASK
-from fieldtrail.sources.scratch import materialize
-from tests.builders import copy_document, document, documents, expression_step, md5, table_step
+from fieldtrail.operators import (
+    custom_sql,
+    dependencies,
+    formulas,
+    history,
+    inventory,
+    quality,
+    similarity,
+)
+from fieldtrail.runtime.scratch import materialize
+from fieldtrail.runtime.settings import PAIRS_PER_TASK
+from tests.builders import at, copy_document, document, documents, expression_step, md5, table_step
 from tests.comparison import records, tuples
 
 
@@ -72,9 +80,13 @@ def test_a_target_is_unfed_unless_the_expression_really_has_its_column(spark):
     steps = [
         table_step(1, "Source", "S", typed("kept", "NAME", "Name", "É")),
         expression_step(2, made="1"),
-        table_step(3, "Target", "T", typed("kept", "made", "set", "name", "é"), assigned=[("x", 2)]),
+        table_step(
+            3, "Target", "T", typed("kept", "made", "set", "name", "é"), assigned=[("x", 2)]
+        ),
     ]
-    current = materialize(documents(spark, document("m", steps), document("idle", [], ProjectName=None)))
+    current = materialize(
+        documents(spark, document("m", steps), document("idle", [], ProjectName=None))
+    )
     unfed = quality.unfed_target_columns(current)
     assert tuples(unfed, "column_name", "near_name") == [("name", "NAME"), ("é", None)]
     assert tuples(quality.lineage_coverage(current)) == [
@@ -103,8 +115,16 @@ def test_versions_are_compared_with_the_one_before_even_if_it_has_no_lineage(spa
     assert [kind for _, kind in changes] == ["retyped", "removed", "added"]
 
 
+def test_daily_sketches_answer_for_any_range_of_days(spark):
+    days = [("A", "B"), ("B", "C"), ("C", "D")]
+    maps = [copy_document("m", *tables, hour=24 * day) for day, tables in enumerate(days)]
+    sketches = inventory.daily_column_sketches(documents(spark, *maps, document("bare", [])))
+    first_two = inventory.distinct_columns_between(sketches, at(days=0).date(), at(days=1).date())
+    assert tuples(first_two) == [("Sales", 3, 3)]
+
+
 def test_formula_tokens_skip_literals_and_numbers(spark):
-    formula = "IIF(Größe > 1st, 'Größe' || own, IIF (é, $$Rate(Größe))) + $x'open (quote"
+    formula = "IIF(Größe > 1st, 'Größe' || own, IIF (e\u0301, $$Rate(Größe))) + $x'open (quote"
     steps = [table_step(1, "Source", "S", typed("Größe")), expression_step(2, own=formula, idle="")]
     found = formulas.expression_references(documents(spark, document("m", steps)))
     assert tuples(found, "token", "uses", "kind") == [
@@ -112,7 +132,7 @@ def test_formula_tokens_skip_literals_and_numbers(spark):
         ("$x", 1, "unknown"),
         ("Größe", 2, "column"),
         ("IIF", 2, "function"),
-        ("é", 1, "unknown"),
+        ("e\u0301", 1, "unknown"),
         ("own", 1, "port"),
     ]
 

@@ -27,17 +27,20 @@ CONNECTION_KEYS = ("federatedId", "name", "host", "database", "schema", "type")
 @pytest.fixture(scope="module")
 def unpacked(tables):
     """Each well-named sample package's inner files by plain Python; None if it is no zip."""
-    named = {row["file_name"]: row["asset_id"] for row in tables.result("scan_packages").to_pylist()}
+    named = {
+        row["file_name"]: row["asset_id"] for row in tables.result("scan_packages").to_pylist()
+    }
+    files = tables.sql("FROM export_packages").to_pydict()
     return {
         name: list(inner_files(content)) if zipfile.is_zipfile(io.BytesIO(content)) else None
-        for name, _, content in (row.values() for row in tables.sql("FROM export_packages").to_pylist())
+        for name, content in zip(files["file_name"], files["content"])
         if named[name] is not None
     }
 
 
 @pytest.fixture(scope="module")
 def assembled(tables, unpacked):
-    """The sample's documents by plain Python, keyed by asset and file; None without a definition."""
+    """The sample's documents by plain Python, per asset and file; None without a definition."""
     changed = set(tables.result("changed_assets")["listing_id"].to_pylist())
     documents = {}
     for listing in tables.sql("SELECT DISTINCT * FROM asset_listings").to_pylist():
@@ -73,7 +76,9 @@ def test_sample_definitions_equal_plain_unzipping(spark, data_dir, unpacked):
     expected = []
     for file, entries in unpacked.items():
         rows = [(file, *entry[1:]) for entry in entries or [] if entry[0] == "definition"]
-        expected += rows or [(file, None, "bad_package" if entries is None else "no_definition", None)]
+        expected += rows or [
+            (file, None, "bad_package" if entries is None else "no_definition", None)
+        ]
     found = queries.unpack_definitions(spark, data_dir).drop("project_name")
     assert tuples(found) == sorted(expected)
 
@@ -111,7 +116,10 @@ def test_published_payloads_decode_to_the_documents(spark, data_dir, assembled):
         document = waiting.pop((row["message_key"], row["file_name"]))
         assert json.loads(json.loads(row["payload"])) == document
         assert row["transformation_count"] == len(document["map"]["content"]["transformations"])
-        assert (row["map_name"], row["project_name"]) == (document["mapName"], document["ProjectName"])
+        assert (row["map_name"], row["project_name"]) == (
+            document["mapName"],
+            document["ProjectName"],
+        )
     assert not waiting
 
 
@@ -127,7 +135,12 @@ def test_each_broken_entry_gets_its_status_and_spares_the_others(spark):
         "Explore/P/too/deep.zip": b"",
         "explore/P/case.zip": b"",
     }
-    files = {"a^a^T.zip": zipped(entries), "b^b^T.zip": b"", "c^^.zip": zipped({}), "d^d^T.ZIP": b""}
+    files = {
+        "a^a^T.zip": zipped(entries),
+        "b^b^T.zip": b"",
+        "c^^.zip": zipped({}),
+        "d^d^T.ZIP": b"",
+    }
     rows = [{"file_name": name, "content": content} for name, content in files.items()]
     unzipped = packages.unzip_well_named(frame(spark, schemas.EXPORT_PACKAGES, rows))
     assert tuples(packages.definition_rows(unzipped), "entry_name", "status", "definition") == [
@@ -135,7 +148,7 @@ def test_each_broken_entry_gets_its_status_and_spares_the_others(spark):
         (None, "no_definition", None),
         ("Explore/P/cut.zip", "bad_zip", None),
         ("Explore/P/empty.zip", "no_entry", None),
-        ("Explore/P/good.zip", "ok", ' {"a": " "} '),
+        ("Explore/P/good.zip", "ok", ' {"a": "\u2028"} '),
         ("Explore/P/junk.zip", "bad_json", None),
         ("Explore/P/latin.zip", "bad_json", None),
         ("Explore/P/list.zip", "bad_json", None),
@@ -174,7 +187,9 @@ def test_the_cursor_is_inclusive_and_late_versions_are_missed(spark):
 
 
 def test_a_rerun_after_a_stop_adds_only_what_landed_in_between(spark, tmp_path):
-    listed, files, output, cursor = (tmp_path / name for name in ("listed", "files", "out", "cursor"))
+    listed, files, output, cursor = (
+        tmp_path / name for name in ("listed", "files", "out", "cursor")
+    )
     first = package_row(copy_document("a", "S", "T"), **{"SYS/cut.Connection.zip": b"PK"})
     land(listed, schemas.ASSET_LISTINGS, [listing_row(1, "a", 1, source_control="{cut")])
     land(listed, schemas.ASSET_LISTINGS, [listing_row(2, "b", 2)])
@@ -215,7 +230,9 @@ def test_the_chain_saves_its_cursor_last_and_a_rerun_repeats_nothing(spark, tmp_
     def stop(*_):
         raise OSError("stopped before the alerts")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the alerts"):
+    with monkeypatch.context() as patch, pytest.raises(
+        Exception, match="stopped before the alerts"
+    ):
         patch.setattr(consumers, "mismatch_alerts", stop)
         end_to_end.extract_to_alerts(spark, *paths)
     assert load_cursor(spark, cursor) == listings.FIRST_CURSOR

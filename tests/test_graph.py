@@ -76,11 +76,16 @@ def test_a_merge_that_stops_before_its_edges_leaves_none_dangling(spark, tmp_pat
 
     store.merge(lineage, LoadStamp(at(days=2)))
     assert tuples(graph_audit.resolve_endpoints(store.read()), "status") == [("sound",)] * 6
-    assert tuples(store.read().vertices.groupBy("updated_at").count()) == [(START, 4), (at(days=1), 3)]
+    assert tuples(store.read().vertices.groupBy("updated_at").count()) == [
+        (START, 4),
+        (at(days=1), 3),
+    ]
 
 
 def test_rebuilding_prunes_old_versions_once_and_keeps_the_old_graph_readable(spark, tmp_path):
-    versions = documents(spark, copy_document("m", "Old", "T"), copy_document("m", "New", "T", hour=1))
+    versions = documents(
+        spark, copy_document("m", "Old", "T"), copy_document("m", "New", "T", hour=1)
+    )
     store = GraphStore(spark, str(tmp_path))
     store.merge(column_lineage(versions), STAMP)
     cumulative = store.read()
@@ -112,7 +117,7 @@ def test_plain_guids_collide_without_a_separator_and_vanish_with_a_null(spark):
 
 
 def test_sort_keys_order_texts_downwards_and_numbers_upwards(spark):
-    texts = ["😀", "￿", "é", "b", "ab", "a\x00", "a", ""]
+    texts = ["😀", "\uffff", "é", "b", "ab", "a\x00", "a", ""]
     rows = frame(spark, "text STRING", zip(texts)).selectExpr(descending_text("text"), "text")
     assert [text for _, text in tuples(rows)] == texts
     numbers = [-(2**63), -10, -9, 0, 9, 10, 2**63 - 1]

@@ -49,7 +49,9 @@ def test_renames_are_learned_from_training_maps_only(spark, tmp_path):
     ids = [f"m{n}" for n in range(200)]
     trained = [renaming_map(i, "Notes") for i in ids[:24] if not is_held_out(i)]
     held_out = [renaming_map(i, "Marks") for i in ids if is_held_out(i)]
-    path = land(tmp_path / "in", schemas.MAPPING_MESSAGES, builders.message_rows(trained + held_out))
+    path = land(
+        tmp_path / "in", schemas.MAPPING_MESSAGES, builders.message_rows(trained + held_out)
+    )
     suggestions = training.train_assignment_model(spark, path, str(tmp_path))
     assert tuples(suggestions, "suggestion") == [("Notes",)] * len(held_out)
     assert tuples(SnapshotTable(spark, str(tmp_path / "accuracy")).read()) == [(len(held_out), 0.0)]
@@ -95,7 +97,11 @@ def test_types_carry_over_to_other_spellings_and_never_come_from_test_rows(spark
         rows = training.train_type_model(stored, str(tmp_path))
         return tuples(rows, "guid", "split", "predicted_type")
 
-    assert predict(vertices) == [("0", "test", "date"), ("1", "test", "date"), ("d", "missing", "int")]
+    assert predict(vertices) == [
+        ("0", "test", "date"),
+        ("1", "test", "date"),
+        ("d", "missing", "int"),
+    ]
     assert predict("0") == [("0", "test", None)]
 
 
@@ -151,10 +157,17 @@ def test_volume_is_scored_against_training_days_and_silent_hours_count(spark, tm
 
 def test_templates_are_recovered_from_generated_lines(spark, tmp_path):
     generator = random.Random(6)
-    templates = ["saved {} in {}", "saved nothing at all", "user {} took {}", "user root was refused"]
+    templates = [
+        "saved {} in {}",
+        "saved nothing at all",
+        "user {} took {}",
+        "user root was refused",
+    ]
 
     def value():
-        return generator.choice(["".join(generator.sample("abcdefgh", 5)), f"{generator.random()}s"])
+        return generator.choice(
+            ["".join(generator.sample("abcdefgh", 5)), f"{generator.random()}s"]
+        )
 
     chosen = [generator.choice(templates) for _ in range(1_200)]
     rows = [log_row(n, n, text.format(value(), value())) for n, text in enumerate(chosen)]
@@ -174,12 +187,3 @@ def test_templates_are_recovered_from_generated_lines(spark, tmp_path):
         (1, False),
         (2, True),
     ]
-
-
-def test_search_takes_whole_words_in_any_ascii_case(spark):
-    texts = ["Export TIMEOUT, export_2", "éexport-timeout", "export timeouts", "ſxport timeout", None]
-    rows = [log_row(number, 0, text) for number, text in enumerate(texts)]
-    lines = logs.log_index(frame(spark, schemas.LOG_MESSAGES, rows + rows))
-    assert tuples(logs.search(lines, ["timeout", "EXPORT"]), "message_id", "hits") == [(0, 3), (1, 2)]
-    with pytest.raises(ValueError, match="words"):
-        logs.search(lines, ["time out"])

@@ -13,7 +13,7 @@ from fieldtrail.operators import mismatches, paths
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.plans.graph import raise_alerts
-from fieldtrail.settings import NARROW_ABOVE_VERTICES, PAIRS_PER_TASK, PATHS_PER_EDGE
+from fieldtrail.runtime.settings import NARROW_ABOVE_VERTICES, PAIRS_PER_TASK, PATHS_PER_EDGE
 from tests import brute_force
 from tests.brute_force import chain, random_edges, vertices_of
 from tests.builders import documents, graph, staging_example
@@ -35,7 +35,8 @@ def longest_by_search(vertices, edges, max_hops, end_out_degree=1):
     per_map = defaultdict(list)
     for path in brute_force.simple_paths(edges, max_hops):
         types = [vertices[guid]["data_type"] for guid in path]
-        if len({dst for src, dst in edges if src == path[-1]}) == end_out_degree and len(set(types)) > 1:
+        exits = {dst for src, dst in edges if src == path[-1]}
+        if len(exits) == end_out_degree and len(set(types)) > 1:
             found = (1 - len(path), ">".join(path), ">".join(map(str, types)))
             per_map[vertices[path[0]]["map_name"]].append(found)
     best = {name: min(found) for name, found in per_map.items()}
@@ -60,7 +61,9 @@ def test_paths_through_a_hub_are_all_listed_when_its_join_is_sliced(spark, confi
     edges = [(f"in{n}", "hub") for n in range(3)] + [("hub", f"out{n}") for n in range(1_100)]
     edges += [("out0", "end"), ("out1", "in0")]
     found = paths.downstream_paths(graph(spark, typed_vertices(edges), edges), max_hops=4)
-    assert tuples(found, "path") == sorted((">".join(p),) for p in brute_force.simple_paths(edges, 4))
+    assert tuples(found, "path") == sorted(
+        (">".join(p),) for p in brute_force.simple_paths(edges, 4)
+    )
 
 
 @pytest.mark.parametrize("end_out_degree", [0, 1])

@@ -20,7 +20,9 @@ def test_query_equals_its_sql(spark, data_dir, tables, name):
 
 
 def test_reach_estimates_are_close(spark, data_dir, tables):
-    exact = {row["guid"]: row["reach"] for row in tables.result("exact_downstream_reach").to_pylist()}
+    exact = {
+        row["guid"]: row["reach"] for row in tables.result("exact_downstream_reach").to_pylist()
+    }
     rows = records(QUERIES["approx_downstream_reach"](spark, data_dir))
     assert {row["guid"]: row["reach"] for row in rows} == pytest.approx(exact, rel=0.1)
 
@@ -48,7 +50,9 @@ def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, data_dir, tables)
 
 
 def test_one_message_of_each_distinct_text_is_forwarded(spark, data_dir, tables):
-    texts = {row["document_md5"]: row for row in tables.result("distinct_document_texts").to_pylist()}
+    texts = {
+        row["document_md5"]: row for row in tables.result("distinct_document_texts").to_pylist()
+    }
     for row in records(QUERIES["stream_drop_replays"](spark, data_dir)):
         text = texts.pop(row["document_md5"])
         assert row["message_id"] in text["message_ids"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fieldtrail.functions.clock import DAY, MINUTE
 from fieldtrail.operators.graph import Graph
 from fieldtrail.operators.skew import Running, balanced_join, running_totals, salted_lookup
-from fieldtrail.settings import PAIRS_PER_TASK
-from fieldtrail.sources.scratch import materialize
+from fieldtrail.runtime.scratch import materialize
+from fieldtrail.runtime.settings import PAIRS_PER_TASK
 from tests.builders import at, frame
 from tests.comparison import assert_same_table, physical_plan, tuples
 
@@ -52,7 +52,9 @@ def test_the_edges_of_a_hub_are_split_when_their_ends_are_looked_up(spark, confi
     shuffle_everything(configure)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    edges = keyed(spark, 8_000, "id").selectExpr("md5(string(key)) AS src", "md5(string(id)) AS dst")
+    edges = keyed(spark, 8_000, "id").selectExpr(
+        "md5(string(key)) AS src", "md5(string(id)) AS dst"
+    )
     sound = Graph(materialize(edges.selectExpr("dst AS guid")), materialize(edges)).sound_edges()
     assert len(sound.collect()) == 8_000
     assert "skew=true" in physical_plan(sound)
@@ -61,7 +63,9 @@ def test_the_edges_of_a_hub_are_split_when_their_ends_are_looked_up(spark, confi
 def test_running_totals_by_periods_equal_one_long_window(spark):
     generator = random.Random(2)
     seconds = {generator.randrange(span) for span in (200, 5_000, 400_000) for _ in range(60)}
-    rows = [(key, at(seconds=s), generator.choice([None, *range(50)])) for s in seconds for key in "ab"]
+    rows = [
+        (key, at(seconds=s), generator.choice([None, *range(50)])) for s in seconds for key in "ab"
+    ]
     rows = frame(spark, "key STRING, time TIMESTAMP, n BIGINT", rows)
     totals = {
         f"{function}_{side}": Running(function, "n", side)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fieldtrail import schemas
-from fieldtrail.sources import scratch, topics
+from fieldtrail.runtime import scratch
+from fieldtrail.sources import topics
 from fieldtrail.sources.tables import BatchTable, Layout, SnapshotTable
+from fieldtrail.streaming.runner import finish, start_batches
 from tests.builders import START, frame, land, message_rows
 from tests.comparison import tuples
 
@@ -27,6 +29,15 @@ def test_a_named_batch_is_appended_once(spark, tmp_path):
     assert tuples(table.read(with_batch=True)) == [("007", 1, "one"), ("007", 1, "two")]
 
 
+def test_a_stream_started_on_an_empty_table_reads_later_partitions(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"), Layout(partition_by=("key",)))
+    table.append(frame(spark, ROWS, []))
+    stream, seen = table.read_stream(), []
+    table.append(frame(spark, ROWS, [("007", 1)]))
+    finish(start_batches(stream, lambda rows, _: seen.extend(tuples(rows)), str(tmp_path / "done")))
+    assert seen == [("007", 1)]
+
+
 def test_only_unseen_keys_are_appended_and_null_is_a_key(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append_unseen(frame(spark, ROWS, [(None, 1), ("a", 1)]), ["key"])
@@ -78,16 +89,20 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     path = land(tmp_path / "table", schemas.MAPPING_MESSAGES, message_rows(["x"] * 20))
     stream = topics.replay(spark, path, schemas.MAPPING_MESSAGES, batches=3).read_stream(spark)
     sizes = []
-    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
-    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    finish(
+        start_batches(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path / "done"))
+    )
     assert len(sizes) >= 3 and sum(sizes) == 20
 
 
 def test_messages_survive_the_trip_through_kafka_records(spark):
-    sent = frame(spark, "host_name STRING, message_key STRING, payload STRING", [("h", None, '"é"')])
+    sent = frame(
+        spark, "host_name STRING, message_key STRING, payload STRING", [("h", None, '"é"')]
+    )
     on_broker = topics.to_kafka_records(sent).selectExpr(
         "*", "5L AS offset", "2 AS partition", f"timestamp'{START.isoformat()}' AS timestamp"
     )
-    assert tuples(topics.from_kafka_records(on_broker)) == [(5 * 2**16 + 2, None, "h", START, '"é"')]
+    assert tuples(topics.from_kafka_records(on_broker)) == [
+        (5 * 2**16 + 2, None, "h", START, '"é"')
+    ]
     assert topics.open_topic("kafka://a:1,b:2/maps") == topics.KafkaTopic("a:1,b:2", "maps")

@@ -95,7 +95,9 @@ def test_the_graph_ignores_repeated_batches_and_the_types_of_late_versions(spark
 
     graph = GraphStore(spark, stage.output).read()
     assert (tuples(graph.vertices, "data_type"), graph.edges.count()) == ([("bigint",)] * 4, 3)
-    assert tuples(BatchTable(spark, quarantine).read(), "status", "payload") == [("not_json", "junk")]
+    assert tuples(BatchTable(spark, quarantine).read(), "status", "payload") == [
+        ("not_json", "junk")
+    ]
 
 
 def test_a_late_old_version_never_becomes_current(spark, stage):
@@ -168,7 +170,9 @@ def test_log_files_reach_the_index_line_by_line(spark, tmp_path):
         *(("b.log", n) for n in (1, 2, 3, 4)),
     ]
 
-    finish(logs.start_log_indexer(spark, topic, str(tmp_path / "index"), str(tmp_path / "indexing")))
+    finish(
+        logs.start_log_indexer(spark, topic, str(tmp_path / "index"), str(tmp_path / "indexing"))
+    )
     indexed = logs.LogIndex(spark, str(tmp_path / "index")).lines.read()
     assert tuples(indexed, "host_name", "log_text") == sorted(("web 1", f"{x}\n") for x in lines)
     assert tuples(indexed.where("is_record"), "source_name", "data_text") == [("loader", "503")]

@@ -56,7 +56,11 @@ def test_flows_run_through_ports_only(spark, any_graph_size):
     edges = [("a", "p"), ("p", "q"), ("q", "p"), ("q", "b"), ("p", "b"), ("q", "a"), ("b", "c")]
     vertices = {guid: {"is_map": guid in "pq"} for guid in vertices_of(edges)}
     found = flows.physical_column_flows(graph(spark, vertices, edges))
-    assert tuples(found, "src_guid", "dst_guid", "hops") == [("a", "a", 3), ("a", "b", 2), ("b", "c", 1)]
+    assert tuples(found, "src_guid", "dst_guid", "hops") == [
+        ("a", "a", 3),
+        ("a", "b", 2),
+        ("b", "c", 1),
+    ]
 
 
 def test_components_ignore_direction_and_cope_with_stars_and_long_chains(spark):
@@ -98,7 +102,12 @@ def test_reach_is_estimated_beyond_the_size_of_a_sketch(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [structure.lineage_components, structure.lineage_cycles, structure.column_rank, impact.column_origins],
+    [
+        structure.lineage_components,
+        structure.lineage_cycles,
+        structure.column_rank,
+        impact.column_origins,
+    ],
 )
 def test_an_empty_graph_gives_no_rows(spark, operator):
     assert operator(graph(spark, {}, [])).count() == 0
