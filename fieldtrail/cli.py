@@ -71,7 +71,8 @@ JOBS: dict[str, Callable] = {
 }
 
 
-def _instant(text: str) -> datetime:
+def instant(text: str) -> datetime:
+    """An ISO 8601 date and time, taken as UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
@@ -84,7 +85,7 @@ _OPTIONS = {
     "int": {"type": int},
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat},
-    "datetime": {"type": _instant, "help": "ISO 8601; UTC unless it has an offset"},
+    "datetime": {"type": instant, "help": "ISO 8601; UTC unless it has an offset"},
     "Sequence[str]": {"nargs": "+"},
     "KeyStyle": {"type": KeyStyle, "help": "separated or plain"},
     "Graph": {"help": _GRAPH_HELP},

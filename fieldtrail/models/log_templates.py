@@ -1,16 +1,20 @@
 """The templates behind free-text log lines, learned by counting words per position.
 
-A line's *shape* is its words, with every word that holds a digit masked. Shapes with the same
-source, first word and length form a family. Where a family has many different words at one
-position, those that are not common there are values, and they are masked too. What is left is the
-template.
+1. A line's *shape* is its words, with every word that holds a digit masked.
+2. Shapes with the same source, first word and length form a family. Where a family has many
+   different words at one position, or mostly masked ones, the uncommon words there are masked too.
+3. A template that only has a longer value in the one gap of a common template becomes that one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtrail.functions.identity import guid, join_key
+from fieldtrail.functions.syntax import quote
 from fieldtrail.operators.relational import derive, summarize
 from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.runtime.scratch import materialize
@@ -51,12 +55,9 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
             last_seen="max(received_at)",
         )
     )
-    assigned = materialize(
-        derive(
-            distinct.join(_mask_values(distinct), "shape_id").drop("shape"),
-            template_id=guid(join_key(["source_name", "template"])),
-        )
-    )
+    masked = materialize(distinct.join(_mask_values(distinct), "shape_id").drop("shape"))
+    template_id = guid(join_key(["source_name", "template"]))
+    assigned = materialize(derive(_absorb_long_values(masked), template_id=template_id))
     templates = summarize(
         assigned, ["template_id"], template_lines="sum(lines)", first_seen="min(first_seen)"
     )
@@ -84,12 +85,31 @@ def _mask_values(shapes: DataFrame) -> DataFrame:
         "posexplode(words) AS (position, word)",
     )
     counts = materialize(summarize(words, [*_SLOT, "word"], word_lines="sum(lines)"))
-    slots = summarize(counts, _SLOT, choices="count(*)", slot_lines="sum(word_lines)")
+    has_values = f"""count(*) > {MAX_CHOICES}
+        OR 2 * sum(IF(word = '{WILDCARD}', word_lines, 0)) > sum(word_lines)"""
+    slots = summarize(counts, _SLOT, has_values=has_values, slot_lines="sum(word_lines)")
     verdicts = salted_lookup(counts, slots, _SLOT, ["word"]).selectExpr(
-        *_SLOT,
-        "word",
-        f"choices > {MAX_CHOICES} AND {MAX_CHOICES} * word_lines < slot_lines AS is_value",
+        *_SLOT, "word", f"has_values AND {MAX_CHOICES} * word_lines < slot_lines AS is_value"
     )
     judged = words.join(materialize(verdicts.where("is_value")), [*_SLOT, "word"], "left")
     pieces = f"collect_list(struct(position, IF(is_value, '{WILDCARD}', word) AS word))"
     return summarize(judged, ["shape_id"], template=f"array_join(sort_array({pieces}).word, ' ')")
+
+
+def _absorb_long_values(shapes: DataFrame) -> DataFrame:
+    opening = ["source_name", "first_word"]
+    shapes = derive(shapes, first_word="substring_index(template, ' ', 1)")
+    counts = summarize(shapes, [*opening, "template"], lines="sum(lines)")
+    commonest = summarize(
+        counts.where(f"first_word <> '{WILDCARD}'"),
+        opening,
+        common="max_by(template, struct(lines, template))",
+    )
+    fits = f"""array_size(parts) = 2 AND contains(template, '{WILDCARD}')
+        AND startswith(template, get(parts, 0)) AND endswith(template, get(parts, 1))"""
+    candidates = derive(
+        salted_lookup(shapes, commonest, opening, ["shape_id"]),
+        parts=f"split(common, {quote(re.escape(WILDCARD))})",
+    )
+    absorbed = candidates.withColumn("template", F.expr(f"IF({fits}, common, template)"))
+    return absorbed.drop("first_word", "common", "parts")

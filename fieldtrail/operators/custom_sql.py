@@ -48,15 +48,18 @@ def custom_sql_lineage(current: DataFrame) -> DataFrame:
     fields = _with_clauses(wiring.steps(current).where("trim(sql) <> ''")).selectExpr(
         "*", f"explode({wiring.named_fields('fields')}) AS field"
     )
-    # Some tools leave names with spaces unquoted, so the whole item may be the field's name too.
-    gives_field = "lower(field.nativeName) IN (lower(item.name), lower(item.text))"
+    # Some tools write names with spaces, dots or commas into the list without quoting them.
+    bare_name = "array_join(transform(split(field.nativeName, ','), part -> trim(part)), ',')"
+    is_listed_bare = f"""NOT field.nativeName RLIKE '[+*/|(]'
+        AND contains(',' || array_join(items.text, ',') || ',', ',' || {bare_name} || ',')"""
     matched = derive(
         fields,
-        named_item=f"get(filter(items, item -> {gives_field}), 0)",
+        named_item="get(filter(items, item -> lower(item.name) = lower(field.nativeName)), 0)",
         stars="filter(items, item -> item.column = '*')",
         item="coalesce(named_item, get(stars, 0))",
-        source_column="""CASE WHEN lower(item.name) = lower(field.nativeName) THEN item.column
-                              WHEN item IS NOT NULL THEN field.nativeName END""",
+        source_column=f"""CASE
+            WHEN named_item IS NOT NULL THEN named_item.column
+            WHEN item IS NOT NULL OR {is_listed_bare} THEN field.nativeName END""",
         owners="""filter(tables, source -> item.qualifier IS NULL
             OR (named_item IS NULL AND array_size(stars) > 1)
             OR lower(item.qualifier) = lower(coalesce(source.alias, source.name)))""",
@@ -70,7 +73,7 @@ def custom_sql_lineage(current: DataFrame) -> DataFrame:
         "field.ID AS field_id",
         "field.nativeName AS column_name",
         f"{guid(physical_key('field.nativeName'))} AS guid",
-        """CASE WHEN item IS NULL THEN 'unresolved' WHEN source_column IS NULL THEN 'computed'
+        """CASE WHEN source_column IS NULL THEN IF(item IS NULL, 'unresolved', 'computed')
                 WHEN source.name IS NULL THEN 'ambiguous' ELSE 'traced' END AS status""",
         "source.name AS source_table",
         "source_column",

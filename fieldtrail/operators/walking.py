@@ -20,6 +20,8 @@ from fieldtrail.operators.skew import Slicing, plan_join
 from fieldtrail.runtime.scratch import materialize_measuring
 from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 
+_CROWDED_WALKS_PER_EDGE = 2
+
 
 class TooManyWalks(Exception):
     """A hop would give more rows than the caller allowed."""
@@ -73,7 +75,7 @@ class Walker:
 
     def start(self, walks: DataFrame, move: Move) -> DataFrame:
         """New walks with ``is_open`` and, on a small graph, where they get within one stage."""
-        return self._run_on(derive(walks, is_open=move.goes_on), move, self._branching)
+        return self._run_on(derive(walks, is_open=move.goes_on), move)
 
     def advance(
         self, walks: DataFrame, count: int, move: Move, limit: float = math.inf
@@ -85,7 +87,8 @@ class Walker:
         """
         degrees, max_degree = self._stored_degrees
         slicing, most_rows = Slicing("vertex"), count * max_degree
-        if most_rows > min(limit, PAIRS_PER_TASK.get(walks.sparkSession)):
+        crowded = _CROWDED_WALKS_PER_EDGE * self.edge_count
+        if most_rows > min(limit, crowded, PAIRS_PER_TASK.get(walks.sparkSession)):
             waiting = summarize(walks, ["vertex"], lefts="count(*)")
             sizes = waiting.join(degrees.withColumnRenamed("degree", "rights"), "vertex")
             slicing, most_rows = plan_join(sizes, "vertex")
@@ -96,13 +99,13 @@ class Walker:
         crossings = slicing.join(walks, exits).where(move.may_cross)
         columns = {name: name for name in walks.columns if name != "is_open"}
         moved = crossings.selectExpr(*aliased({**columns, **move.updates, "vertex": "edge.dst"}))
-        # The more walks there are per edge, the less each may branch before they are merged again.
-        branching = self._branching * min(1, self.edge_count / max(most_rows, 1))
-        return self._run_on(derive(moved, is_open=move.goes_on), move, branching)
+        moved = derive(moved, is_open=move.goes_on)
+        # Walks that outnumber the edges are multiplying, so each further hop is measured first.
+        return moved if most_rows > crowded else self._run_on(moved, move)
 
-    def _run_on(self, walks: DataFrame, move: Move, branching: float) -> DataFrame:
+    def _run_on(self, walks: DataFrame, move: Move) -> DataFrame:
         """Add where the open walks get by broadcast joins, and close those that were sent on."""
-        if not self.is_small or self._extra_hops < 1 or branching < 1:
+        if not self.is_small or self._extra_hops == 0:
             return walks
         # The null entry stands for the walk as it is, beside its continuations.
         exits = summarize(
@@ -119,7 +122,7 @@ class Walker:
         is_exit = F.expr(f"vertex = exit_vertex AND is_open AND ({move.goes_on})")
         each_edge = "explode_outer(IF(degree <= budget, exits, NULL))"
 
-        walks = derive(walks, budget=f"{float(branching)}D")
+        walks = derive(walks, budget=f"{float(self._branching)}D")
         for _ in range(self._extra_hops):
             walks = derive(walks.join(exits, is_exit, "left"), edge=each_edge)
             walks = walks.where(f"edge IS NULL OR ({move.may_cross})").selectExpr(*aliased(columns))

@@ -20,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         matches = self._files.globStatus(self._to_hadoop(f"{self.path}/{pattern}")) or []

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fieldtrail.functions.syntax import quote
 from fieldtrail.operators.relational import derive
+from fieldtrail.runtime.folders import Folder
 from fieldtrail.runtime.scratch import ScratchFolder
 from fieldtrail.sources.inputs import read_table
 
@@ -36,6 +37,10 @@ class FolderTopic:
         reader = spark.readStream.schema(self.schema or self.read(spark).schema)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if Folder(spark, self.path).is_file():
+            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+            parent, slash, name = self.path.rpartition("/")
+            return reader.parquet(f"{parent}{slash}{{{name}}}")
         return reader.parquet(self.path)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -109,7 +114,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 1) -> Fol
     rows = read_table(spark, path, schema)
     files = len(rows.inputFiles())
     cores = spark.sparkContext.defaultParallelism
-    if files == 1 or files < batches * cores:
+    if files < batches * cores:
         path = ScratchFolder(spark, "topic").path
         parts = max(batches * cores, rows.rdd.getNumPartitions())
         rows.repartition(parts).write.mode("append").parquet(path)

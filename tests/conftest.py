@@ -22,6 +22,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",

@@ -44,8 +44,10 @@ def test_one_job_reads_the_graph_that_another_wrote(spark, run, tmp_path):
     assert tuples(alerts, "map_name", "hops") == [("load_stage", 6)]
 
 
-def test_a_stream_without_an_interval_ends_by_itself(spark, run, tmp_path):
-    run("archive --source @/mapping_messages.parquet --archive-path @/archive --checkpoint @/done")
+@pytest.mark.parametrize("file", ["", "/part-000.parquet"])
+def test_a_stream_without_an_interval_ends_by_itself(spark, run, tmp_path, file):
+    source = f"@/mapping_messages.parquet{file}"
+    run(f"archive --source {source} --archive-path @/archive --checkpoint @/done")
     assert Archive(spark, str(tmp_path / "archive")).documents.read().count() == 2
 
 

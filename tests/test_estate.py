@@ -148,6 +148,8 @@ STATEMENTS = [
     ("SELECT EXTRACT(YEAR FROM day) y, k FROM Real", "k", "traced", "Real", "k"),
     (f"SELECT k FROM Real WHERE k IN ({', '.join('1' * 50_000)})", "k", "traced", "Real", "k"),
     ("SELECT Unit Price, k FROM Real", "Unit Price", "traced", "Real", "Unit Price"),
+    ("SELECT k, Rate, % FROM Real", "Rate, %", "traced", "Real", "Rate, %"),
+    ("SELECT a + b FROM Real", "a + b", "unresolved", None, None),
     (f"SELECT k {JOINED}", "k", "ambiguous", None, "k"),
     ("SELECT s.k FROM (SELECT x AS k FROM Real) s", "k", "ambiguous", None, "k"),
     ("SELECT coalesce(a, nvl(b, 0)) AS k FROM Real", "k", "computed", None, None),

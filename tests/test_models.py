@@ -187,3 +187,12 @@ def test_templates_are_recovered_from_generated_lines(spark, tmp_path):
         (1, False),
         (2, True),
     ]
+
+
+def test_odd_and_long_values_join_their_template_but_new_text_does_not(spark):
+    texts = [f"stored {n} safely" for n in range(20)]
+    texts += ["stored abcdef safely", "stored copy of 7 safely", "stored nothing at all safely"]
+    rows = [log_row(number, 0, text) for number, text in enumerate(texts)]
+    shapes = log_templates.line_shapes(logs.log_index(frame(spark, schemas.LOG_MESSAGES, rows)))
+    learned = log_templates.learn_templates(shapes).select("template", "template_lines").distinct()
+    assert tuples(learned) == [("stored <*> safely", 22), ("stored nothing at all safely", 1)]
