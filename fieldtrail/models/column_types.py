@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from fieldtrail.functions.identity import join_key
 from fieldtrail.functions.text import abbreviation, name_words
 from fieldtrail.operators.relational import derive, summarize
+from fieldtrail.operators.skew import salted_lookup
 
 _CLUES = (
     ("provider", "column_name"),
@@ -46,7 +47,7 @@ def train(columns: DataFrame) -> DataFrame:
 
 def predict(columns: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_type`` and ``confidence`` to distinct rows, using a stored model."""
-    matches = _with_clues(columns).join(model, ["level", "clue"], "left")
+    matches = salted_lookup(_with_clues(columns), model, ["level", "clue"], columns.columns)
     best = "min(struct(level, predicted_type, confidence)) FILTER (WHERE confidence IS NOT NULL)"
     chosen = summarize(matches, columns.columns, best=best)
     return chosen.select(*columns.columns, "best.predicted_type", "best.confidence")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ from fieldtrail.operators.relational import (
     union_all,
     unseen,
 )
+from fieldtrail.operators.skew import plan_lookup
 from fieldtrail.operators.wiring import ENDS
+from fieldtrail.runtime.concurrency import side_by_side
+from fieldtrail.runtime.scratch import materialize
 from fieldtrail.schemas import VERTICES
 
 EDGE_KEY = ENDS
@@ -62,6 +66,11 @@ class Graph:
     vertices: DataFrame
     edges: DataFrame
 
+    def materialized(self) -> Graph:
+        """The same graph in scratch tables, for a computed graph that is read more than once."""
+        parts = (partial(materialize, rows) for rows in (self.vertices, self.edges))
+        return Graph(*side_by_side(self.edges.sparkSession, *parts))
+
     def physical_vertices(self) -> DataFrame:
         return self.vertices.where("NOT is_map")
 
@@ -72,10 +81,15 @@ class Graph:
     def with_ends(
         self, edges: DataFrame, attributes: Mapping[str, str], how: str = "inner"
     ) -> DataFrame:
-        """Add ``src_<name>`` and ``dst_<name>`` for each SQL expression over a vertex."""
+        """Add ``src_<name>`` and ``dst_<name>`` for each SQL expression over a vertex.
+
+        The edges of a hub are spread over several tasks for this.
+        """
+        hubs = plan_lookup(self.edges, *ENDS)
         for end in ENDS:
             columns = aliased({f"{end}_{name}": value for name, value in attributes.items()})
-            edges = edges.join(self.vertices.selectExpr(f"guid AS {end}", *columns), end, how)
+            vertices = self.vertices.selectExpr(f"guid AS {end}", *columns)
+            edges = hubs.on(end).join(edges, vertices, how)
         return edges.selectExpr(*EDGE_KEY, "* EXCEPT (src, dst)")
 
 

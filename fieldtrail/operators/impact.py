@@ -69,8 +69,7 @@ def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
 
 def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """For each column that the documents retype, those downstream and whether they still agree."""
-    incoming = build_graph(column_lineage(documents))
-    incoming = Graph(materialize(incoming.vertices), incoming.edges)
+    incoming = build_graph(column_lineage(documents)).materialized()
     merged, changes = _merged(stored, incoming), type_changes(stored.vertices, incoming.vertices)
     retyped = changes.where("NOT is_map AND NOT old_type <=> new_type")
     retyped = materialize(retyped.selectExpr("guid AS origin", "old_type", "new_type"))
@@ -125,7 +124,8 @@ def approx_downstream_reach(graph: Graph, sketch_bits: int = 11) -> DataFrame:
 
 def _merged(stored: Graph, incoming: Graph) -> Graph:
     merged = merge_graph(stored, incoming)
-    return Graph(materialize(merged.vertices.select(*_COLUMN, "is_map", "data_type")), merged.edges)
+    vertices = merged.vertices.select(*_COLUMN, "is_map", "data_type")
+    return Graph(vertices, merged.edges).materialized()
 
 
 def _downstream(graph: Graph) -> Walker:

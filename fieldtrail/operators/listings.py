@@ -7,7 +7,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtrail.functions.clock import DAY, MINUTE
 from fieldtrail.operators.relational import latest_per_key, summarize, union_all
 from fieldtrail.operators.skew import Running, running_totals
 from fieldtrail.runtime.scratch import materialize
@@ -66,7 +65,7 @@ def cursor_history(listings: DataFrame) -> DataFrame:
         listings, ["listed_at"], newest=f"max(IF({IS_MAPPING_VERSION}, update_time, NULL))"
     )
     earlier = {"earlier": Running("max", "newest", "earlier")}
-    polls = running_totals(materialize(polls), [], "listed_at", earlier, periods=(MINUTE, DAY))
+    polls = running_totals(materialize(polls), [], "listed_at", earlier)
     cursors = materialize(
         polls.withColumn("first_cursor", F.lit(FIRST_CURSOR)).selectExpr(
             "listed_at",

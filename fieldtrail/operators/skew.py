@@ -1,8 +1,8 @@
 """Joins and ordered scans that hold up when one key has a large share of the rows.
 
-Spark's adaptive execution splits a skewed join between two stored tables by itself. It does not
-help in three cases, which this module covers: a join to a fresh aggregate, a join whose inputs are
-modest but whose output is huge, and a window over one long partition.
+Spark's adaptive execution splits a skewed join only if both inputs are plain shuffles and the hot
+partition is large in bytes. This module also covers a join to a fresh aggregate, a hot key that
+compresses well, a join of modest inputs with a huge output, and a window over one long partition.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtrail.functions.clock import MINUTE, period_number
+from fieldtrail.functions.clock import DAY, MINUTE, period_number
 from fieldtrail.functions.syntax import identifier
 from fieldtrail.operators.relational import derive, join_null_safe, summarize, union_all
 from fieldtrail.runtime.scratch import materialize
@@ -43,7 +43,7 @@ def salted_lookup(
 
 @dataclass(frozen=True)
 class Slicing:
-    """How a many-to-many join is cut up.
+    """How a join is cut up.
 
     ``hot_keys`` holds the key, ``left_slices`` and ``right_slices``. Every row of a hot key goes to
     one slice of its own side and meets each slice of the other side in a separate cell.
@@ -53,8 +53,13 @@ class Slicing:
     hot_keys: DataFrame | None = None
     tasks: int | None = None
 
-    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The inner join of both sides on the key."""
+    def on(self, key: str) -> Slicing:
+        """The same slicing for a key column of another name."""
+        hot_keys = self.hot_keys and self.hot_keys.withColumnRenamed(self.key, key)
+        return Slicing(key, hot_keys, self.tasks)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join both sides on the key. Only a slicing from `plan_lookup` allows a left join."""
         cell = [self.key]
         if self.hot_keys is not None:
             left, right = self._cut(left, "left", "right"), self._cut(right, "right", "left")
@@ -62,7 +67,7 @@ class Slicing:
         if self.tasks is not None:
             # A fixed number of tasks keeps Spark from merging cells whose input merely looks small.
             left, right = (side.repartition(self.tasks, *cell) for side in (left, right))
-        return left.join(right, cell).drop(*cell[1:])
+        return left.join(right, cell, how).drop(*cell[1:])
 
     def _cut(self, rows: DataFrame, side: str, other: str) -> DataFrame:
         columns = [identifier(name) for name in rows.columns]
@@ -98,6 +103,15 @@ def plan_join(sizes: DataFrame, key: str) -> tuple[Slicing, int]:
     return Slicing(key, hot_keys, tasks), int(total)
 
 
+def plan_lookup(rows: DataFrame, *keys: str) -> Slicing:
+    """How to cut up joins from any of these key columns to a table with one row per key."""
+    values = rows.selectExpr(f"explode(array({', '.join(keys)})) AS {keys[0]}")
+    sizes = summarize(values, [keys[0]], lefts="count(*)", rights="1")
+    slicing, _ = plan_join(sizes, keys[0])
+    # Without a fixed number of tasks, Spark stays free to broadcast a small table.
+    return Slicing(slicing.key, slicing.hot_keys)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many inner join whose output is spread evenly. Both sides are read twice."""
     sides = union_all(
@@ -130,7 +144,7 @@ def running_totals(
     keys: Sequence[str],
     time: str,
     totals: Mapping[str, Running],
-    periods: Sequence[int] = (MINUTE,),
+    periods: Sequence[int] = (MINUTE, DAY),
 ) -> DataFrame:
     """Add running aggregates in order of ``time``, which is unique per key; null over no rows.
 

@@ -12,9 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldtrail.operators.relational import derive, matching, summarize, union_all
+from fieldtrail.operators.relational import derive, summarize, union_all
+from fieldtrail.operators.skew import Slicing, plan_lookup
 from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.runtime.scratch import discard, materialize, materialize_counting
+from fieldtrail.runtime.settings import PAIRS_PER_TASK
 
 HOPS_PER_MERGE = 6
 """On a large graph, changed values travel this far before the full state is rewritten."""
@@ -115,7 +117,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    links = edges.where("src <> dst").select("src", "dst")
+    links, remaining = edges.where("src <> dst").select("src", "dst"), math.inf
     for seed in itertools.count():
         around = links.selectExpr(
             "explode(array(src, dst)) AS vertex",
@@ -124,8 +126,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(
             summarize(around, ["vertex"], label=f"min_by(label, xxhash64(label, {seed}))")
         )
-        merges.append(merge)
-        merged = _with_ends(links, merge, "label").where("src_label <> dst_label")
+        merges.append((merge, _plan_lookup(merge, remaining, "label")))
+        merged = _with_ends(links, remaining, merge, "label").where("src_label <> dst_label")
         merged = merged.selectExpr(
             "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
         )
@@ -133,10 +135,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         discard(previous)
         if remaining == 0:
             break
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels, _ = merges.pop()
+    for merge, slicing in reversed(merges):
         later = labels.selectExpr("vertex AS label", "label AS later_label")
-        labels = merge.join(later, "label", "left").selectExpr(
+        labels = slicing.join(merge, later, "left").selectExpr(
             "vertex", "coalesce(later_label, label) AS label"
         )
     return labels
@@ -155,7 +157,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         links, remaining = _trim(links)
         if remaining == 0:
             return union_all(found)
-        colours = _with_ends(links, _least_relatives(links, seed), "colour")
+        colours = _with_ends(links, remaining, _least_relatives(links, seed), "colour")
         kept, undecided = materialize_counting(
             colours.where("src_colour = dst_colour").select("src", "dst", "src_colour.*"),
             "ancestor <> descendant",
@@ -171,8 +173,10 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that leave an origin or enter a dead end, for as long as that drops many."""
     before = math.inf
     while True:
-        inner = matching(links, links.selectExpr("dst AS src").distinct(), ["src"])
-        inner = matching(inner, links.selectExpr("src AS dst").distinct(), ["dst"])
+        hubs, inner = _plan_lookup(links, before, "src", "dst"), links
+        for end, other in (("src", "dst"), ("dst", "src")):
+            continued = links.selectExpr(f"{other} AS {end}").distinct()
+            inner = hubs.on(end).join(inner, continued, "left_semi")
         previous, (links, remaining) = links, materialize_counting(inner)
         discard(previous)
         if remaining == 0 or remaining > _WORTHWHILE_TRIM * before:
@@ -197,8 +201,15 @@ def _least_relatives(links: DataFrame, seed: int) -> DataFrame:
     return materialize(summarize(least, ["vertex"], colour=colour))
 
 
-def _with_ends(links: DataFrame, vertices: DataFrame, attribute: str) -> DataFrame:
+def _with_ends(links: DataFrame, count: float, vertices: DataFrame, attribute: str) -> DataFrame:
+    hubs = _plan_lookup(links, count, "src", "dst")
     for end in ("src", "dst"):
         ends = vertices.selectExpr(f"vertex AS {end}", f"{attribute} AS {end}_{attribute}")
-        links = links.join(ends, end)
+        links = hubs.on(end).join(links, ends)
     return links
+
+
+def _plan_lookup(rows: DataFrame, edge_count: float, *keys: str) -> Slicing:
+    """Look for hot keys only while the shrinking graph is large enough to have any."""
+    is_large = edge_count > PAIRS_PER_TASK.get(rows.sparkSession)
+    return plan_lookup(rows, *keys) if is_large else Slicing(keys[0])

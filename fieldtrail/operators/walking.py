@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.syntax import aliased
-from fieldtrail.operators.relational import derive, summarize
+from fieldtrail.operators.relational import derive, summarize, union_all
 from fieldtrail.operators.skew import Slicing, plan_join
 from fieldtrail.runtime.scratch import materialize_measuring
 from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 
 _CROWDED_WALKS_PER_EDGE = 2
 
+# The vertex ids of up to this many walks are broadcast, so that only their edges are shuffled.
+_FEW_WALKS = 200_000
+
 
 class TooManyWalks(Exception):
     """A hop would give more rows than the caller allowed."""
@@ -86,16 +89,23 @@ class Walker:
             TooManyWalks: If one hop would give more than ``limit`` rows; it is not run then.
         """
         degrees, max_degree = self._stored_degrees
-        slicing, most_rows = Slicing("vertex"), count * max_degree
+        exits = self.edges.selectExpr("src AS vertex", f"{self._edge} AS edge")
+        if count <= _FEW_WALKS and not self.is_small:
+            visited = F.broadcast(walks.select("vertex"))
+            degrees, exits = (rows.join(visited, "vertex", "semi") for rows in (degrees, exits))
+
+        per_task = PAIRS_PER_TASK.get(walks.sparkSession)
         crowded = _CROWDED_WALKS_PER_EDGE * self.edge_count
-        if most_rows > min(limit, crowded, PAIRS_PER_TASK.get(walks.sparkSession)):
-            waiting = summarize(walks, ["vertex"], lefts="count(*)")
-            sizes = waiting.join(degrees.withColumnRenamed("degree", "rights"), "vertex")
-            slicing, most_rows = plan_join(sizes, "vertex")
+        slicing, most_rows = Slicing("vertex"), count * max_degree
+        if most_rows > min(limit, crowded, per_task):
+            # A hub counts as visited even if it is not, because its edges are shuffled anyway.
+            hubs = degrees.where(f"degree > {per_task}")
+            visits = union_all([walks.select("vertex"), hubs.select("vertex")])
+            sizes = summarize(visits, ["vertex"], lefts="count(*)").join(degrees, "vertex")
+            slicing, most_rows = plan_join(sizes.withColumnRenamed("degree", "rights"), "vertex")
         if most_rows > limit:
             raise TooManyWalks(f"The next hop would give {most_rows} rows")
 
-        exits = self.edges.selectExpr("src AS vertex", f"{self._edge} AS edge")
         crossings = slicing.join(walks, exits).where(move.may_cross)
         columns = {name: name for name in walks.columns if name != "is_open"}
         moved = crossings.selectExpr(*aliased({**columns, **move.updates, "vertex": "edge.dst"}))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from fieldtrail.operators.graph import (
 from fieldtrail.operators.relational import ensure_columns, no_rows
 from fieldtrail.runtime.concurrency import side_by_side
 from fieldtrail.runtime.folders import Folder
-from fieldtrail.runtime.scratch import materialize, scratch_scope
+from fieldtrail.runtime.scratch import scratch_scope
 from fieldtrail.sources.inputs import read_table
 from fieldtrail.sources.tables import SnapshotTable
 
@@ -69,8 +68,7 @@ class GraphStore:
             return
         vertex_table, edge_table = self._tables(generations[-1])
         with scratch_scope():
-            parts = (partial(materialize, rows) for rows in (incoming.vertices, incoming.edges))
-            changes = graph_changes(self.read(), Graph(*side_by_side(self._spark, *parts)))
+            changes = graph_changes(self.read(), incoming.materialized())
             vertex_table.upsert(changes.vertices)
             edge_table.upsert(changes.edges)
 

@@ -48,7 +48,17 @@ def test_a_salted_lookup_spreads_a_hot_key_and_matches_nulls(spark, configure):
     assert largest_task_share(joined.where("size IS NULL OR size > 0")) < 0.25
 
 
-def test_the_edges_of_a_hub_are_split_when_their_ends_are_looked_up(spark, configure):
+def test_hubs_and_dangling_ends_are_sliced_when_edges_look_up_their_vertices(spark, configure):
+    shuffle_everything(configure)
+    configure(PAIRS_PER_TASK.key, 1_000)
+    edges = keyed(spark, 6_000, "id").selectExpr("IF(id % 3 = 0, -1, id) AS src", "key AS dst")
+    graph = Graph(spark.range(6_000).toDF("guid"), edges)
+    joined = graph.with_ends(edges, {"found": "guid"}, "left")
+    assert tuples(joined) == tuples(edges.selectExpr("*", "nullif(src, -1)", "dst AS found"))
+    assert largest_task_share(joined) < 0.25
+
+
+def test_spark_can_split_the_lookup_of_a_hub_too_small_to_be_sliced(spark, configure):
     shuffle_everything(configure)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
