@@ -49,7 +49,7 @@ def export_manifest(changed: DataFrame, packages: DataFrame, run_time: datetime)
         f"concat(asset_id, '^', asset_name, '^{MAPPING_TYPE}.zip') AS package_name",
         f"concat(asset_id, '_', asset_name, '_{MAPPING_TYPE}_{started}') AS job_name",
     )
-    landed = packages.selectExpr("file_name AS package_name", "length(content) > 0 AS is_landed")
+    landed = packages.selectExpr("file_name AS package_name", "size_bytes > 0 AS is_landed")
     # Assets without a path skip the join, where they would all meet in one task.
     looked_up = named.where("package_name IS NOT NULL").join(landed, "package_name", "left")
     manifest = union_all([named.where("package_name IS NULL"), looked_up])

@@ -58,7 +58,7 @@ def name_packages(packages: DataFrame) -> DataFrame:
 
 def scan_packages(packages: DataFrame, changed: DataFrame) -> DataFrame:
     """Every file of the download folder, marked as ``wanted``, ``unwanted`` or ``bad_name``."""
-    files = name_packages(packages.selectExpr("file_name", "bigint(length(content)) AS size_bytes"))
+    files = name_packages(packages.select("file_name", "size_bytes"))
     wanted = changed.selectExpr("asset_id", "true AS is_wanted")
     return salted_lookup(files, wanted, ["asset_id"], ["file_name"]).selectExpr(
         "file_name",

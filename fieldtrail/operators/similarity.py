@@ -23,12 +23,9 @@ def similar_mappings(current: DataFrame, threshold: float = 0.8) -> DataFrame:
     footprints = wiring.with_declared_columns(current).selectExpr(
         "map_id", "array_distinct(declared.guid) AS columns"
     )
-    maps = materialize(
-        derive(
-            footprints.where("array_size(columns) > 0"),
-            footprint="sha2(concat_ws('', columns), 256)",
-        )
-    )
+    # Declared columns are sorted by GUID, so equal sets have equal digests.
+    digests = derive(footprints, footprint="sha2(concat_ws('', columns), 256)")
+    maps = materialize(digests.where("array_size(columns) > 0"))
     distinct = materialize(
         summarize(maps, ["footprint"], columns="first(columns)", maps="count(*)")
     )

@@ -129,7 +129,7 @@ def column_mentions(documents: DataFrame) -> DataFrame:
 
 
 def with_declared_columns(documents: DataFrame) -> DataFrame:
-    """Replace each document's lists by ``declared``: its distinct typed physical columns."""
+    """Replace each document's lists by ``declared``: its distinct typed columns, by GUID."""
     column = struct_of(
         {
             "guid": guid(physical_key("field.nativeName", "step.")),

@@ -11,6 +11,7 @@ from fieldtrail.operators import listings, packages
 from fieldtrail.plans import end_to_end, extraction
 from fieldtrail.queries.data_folder import DataFolder, workspace
 from fieldtrail.sources.cursor import load_cursor, save_cursor
+from fieldtrail.sources.inputs import read_packages
 from fieldtrail.sources.topics import FolderTopic
 from fieldtrail.streaming.publishers import start_document_publisher
 from fieldtrail.streaming.runner import finish
@@ -42,18 +43,18 @@ def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded file with the parts of its name and whether this run needs it."""
     data = DataFolder(spark, data_dir)
-    return packages.scan_packages(data.table("export_packages"), _changed(data))
+    return packages.scan_packages(_packages(data), _changed(data))
 
 
 def unpack_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping definitions inside every package, and what is wrong with broken packages."""
-    files = DataFolder(spark, data_dir).table("export_packages")
+    files = _packages(DataFolder(spark, data_dir))
     return packages.definition_rows(packages.unzip_well_named(files))
 
 
 def unpack_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections inside every package, and what is wrong with unreadable ones."""
-    files = DataFolder(spark, data_dir).table("export_packages")
+    files = _packages(DataFolder(spark, data_dir))
     return packages.connection_rows(packages.unzip_well_named(files))
 
 
@@ -86,6 +87,10 @@ def _changed(data: DataFolder) -> DataFrame:
     return listings.changed_assets(data.table("asset_listings"), cursor)
 
 
+def _packages(data: DataFolder) -> DataFrame:
+    return read_packages(data.spark, data.path("export_packages"))
+
+
 def _extract(data: DataFolder, output: str) -> DataFrame:
     cursor_path = _copy_cursor(data, output)
     return extraction.extract_changed_mappings(data.spark, *_input_paths(data), output, cursor_path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
 from fieldtrail.operators.documents import valid_documents
-from fieldtrail.operators.relational import spread
+from fieldtrail.operators.relational import derive, spread
 from fieldtrail.sources.tables import SnapshotTable
 
 
@@ -36,13 +36,17 @@ def read_log_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_packages(spark: SparkSession, path: str, from_files: bool = False) -> DataFrame:
-    """Export packages, from a table with one row per file or from the download folder itself.
+    """Export packages with ``size_bytes``, from a table of files or from the download folder.
 
     Spark's file reader skips files of no bytes, so in a folder they look not yet downloaded.
     """
     if not from_files:
-        return read_table(spark, path, schemas.EXPORT_PACKAGES)
+        table = read_table(spark, path, schemas.EXPORT_PACKAGES)
+        return derive(table, size_bytes="bigint(length(content))")
     files = spark.read.format("binaryFile").load(path)
     return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content"
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS modified_at",
+        "content",
+        "length AS size_bytes",
     )

@@ -43,10 +43,13 @@ class LogIndex:
         A redelivery has the same arrival time, so only the dates of this batch are searched for it.
         """
         decoded = logs.decode_messages(spread(messages)).distinct()
-        decoded, dates = materialize_measuring(decoded, "collect_set(log_date)")
-        on_those_dates = F.col("log_date").isin(list(dates))
+        decoded, (dates, earliest) = materialize_measuring(
+            decoded, "struct(collect_set(log_date), unix_micros(min(received_at)))"
+        )
+        is_recent = F.col("received_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        on_those_dates = is_recent & F.col("log_date").isin(list(dates))
         self.lines.append_unseen(logs.index_rows(decoded), _MESSAGE_KEY, batch, on_those_dates)
-        self.quarantine.append_unseen(logs.undecodable(decoded), _MESSAGE_KEY, batch)
+        self.quarantine.append_unseen(logs.undecodable(decoded), _MESSAGE_KEY, batch, is_recent)
 
 
 def log_windows_table(spark: SparkSession, path: str) -> SnapshotTable:

@@ -21,8 +21,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark() -> SparkSession:
     settings = {
         "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
