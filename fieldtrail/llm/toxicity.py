@@ -84,9 +84,9 @@ class ToxicityModel:
 
 def fit_toxicity(
     sample: Sample,
-    prior: float = 10.0,
-    confidence: float = 2.0,
-    drift: float = 0.1,
+    prior: float = 2.0,
+    confidence: float = 1.0,
+    drift: float = 0.7,
     max_expected: float = 0.05,
     max_words: int = 500_000,
 ) -> ToxicityModel:
