@@ -33,7 +33,7 @@ def bits_of(words: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All ``i < j < ends[i]`` that differ in at most ``radius`` bits, in batches of bounded size."""
+    """All ``i < j < ends[i]`` that differ in at most ``radius`` bits, in bounded batches."""
     planes = to_planes(fingerprints)
     queries = np.flatnonzero(np.arange(1, len(ends) + 1) < ends)
     first_blocks = (queries + 1) // LANES

@@ -46,8 +46,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus, a partition per shard, in order of the random ``place``.
 
-        A row is a document's columns plus ``epoch``, ``words``, ``is_cut``, ``shard`` and ``place``.
-        If ``is_cut``, the text ends after ``words`` words.
+        A row is a document's columns plus ``epoch``, ``words``, ``is_cut``, ``shard`` and
+        ``place``. If ``is_cut``, the text ends after ``words`` words.
         """
         rest = f"element_at(split(text, {_WORD}, int(words) + 1), -1)"
         cut = f"IF(is_cut, left(text, length(text) - length({rest})), text)"
@@ -55,7 +55,7 @@ class Mix:
         return mixed.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "place")
 
     def ledger(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
+        """Each input row's ``size`` and words ``taken``, with its source's size and target."""
         taken = summarize(self.draws, ["row_key", "copy"], taken="sum(words)")
         rows = join_null_safe(self.sizes, self.sources, ["source"])
         return rows.join(taken, ["row_key", "copy"], "left").selectExpr(
@@ -169,7 +169,7 @@ def _targets(
 
 
 def _uses(sized: DataFrame, seed: int) -> DataFrame:
-    """Every document once per epoch that its source begins, with its ``block`` and random ``turn``."""
+    """Every document once per epoch that its source begins, with a random turn and block."""
     epochs = derive(
         sized.where("size > 0 AND quota > 0"),
         epoch="explode(sequence(0, int((quota - 1) DIV source_size)))",

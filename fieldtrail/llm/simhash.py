@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash (Charikar, 2002), with an exact search for close fingerprints.
+"""Near duplicates by SimHash (Charikar, 2002), with an exact search for close fingerprints.
 
 Equal fingerprints are merged first, so copies cost nothing. If the bits are cut into ``radius + 1``
 parts, two close fingerprints agree on a whole part, so only those that share one are compared. A

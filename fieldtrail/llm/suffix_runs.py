@@ -2,8 +2,8 @@
 
 A *record* is the suffix at an anchor, cut where its segment ends, with the bytes before the anchor
 as its context. Two windows that start ``d`` bytes before their anchors are equal exactly if the
-suffixes share ``window - d`` bytes and the contexts ``d``. A *repeat* is a range of bytes covered by
-windows that also start earlier.
+suffixes share ``window - d`` bytes and the contexts ``d``. A *repeat* is a range of bytes covered
+by windows that also start earlier.
 """
 
 from __future__ import annotations
@@ -139,7 +139,8 @@ class SuffixSort:
         crowded = records[is_crowded]
         counts = crowded["lead"] + crowded["size"] - window + 1
         for _, part in groups_of(offsets_of(counts)[:-1] // self._run_size):
-            windows, repeats = self._sort_and_collapse(self._per_window(crowded[part], counts[part]))
+            windows = self._per_window(crowded[part], counts[part])
+            windows, repeats = self._sort_and_collapse(windows)
             every = np.arange(len(windows))
             lengths = np.full(len(windows), window)
             hashes = hash_spans(windows["suffix"].ravel(), every * window, lengths)

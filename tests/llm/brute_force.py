@@ -12,8 +12,9 @@ from tests.llm.corpora import Row
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_SECRET_NAME = "password|passwd|secret|token|api_?key"
 _SECRETS = [
-    ("assign", r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    ("assign", rf"""(?ia)(?:{_SECRET_NAME})["']? *[:=] *["']?([\w+/.=-]+)""", 8),
     ("access", r"(AKIA[A-Z0-9]+)", 16),
     ("hex", r"([0-9a-f]+)", 32),
 ]

@@ -17,7 +17,8 @@ def check(spark, rows, items, **options) -> list[tuple]:
     docs = with_clashes(documents(spark, rows), "n_words", "item_ids", "contaminated", "shingle")
     benchmark = with_clashes(table(spark, items, item_id=pa.int64(), text=pa.string()), "width")
     found = find_contamination(docs, benchmark, **options)
-    return in_order(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect())
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    return in_order(found.select(*columns).collect())
 
 
 def test_planted_passages_and_awkward_rows(spark):

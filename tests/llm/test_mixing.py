@@ -55,7 +55,8 @@ def test_every_source_gives_exactly_its_target(mix):
     expected = [(doc_id, len(WORD.findall(text or ""))) for doc_id, text, _ in ROWS]
     assert in_order((row.doc_id, row.size) for row in ledger) == in_order(expected)
     for row in ledger:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         assert abs(taken[row.source] - row.target) <= 0.5
 
@@ -71,7 +72,7 @@ def test_the_shards_hold_what_the_ledger_says(mix):
         taken[row.doc_id] += row.taken
     assert words == taken
     assert max(Counter(row.source for row in rows if row.is_cut).values()) == 1
-    assert [(row.shard, row.place) for row in rows] == sorted((row.shard, row.place) for row in rows)
+    assert rows == sorted(rows, key=lambda row: (row.shard, row.place))
     assert mix.shards == len({row.shard for row in rows if row.source == "hot"}) == 8
     assert "Python" not in physical_plan(mixed)
 

@@ -37,7 +37,8 @@ def test_secret_report(spark, data_dir, rows):
     expected = []
     for doc_id, text in rows:
         found = brute_force.pattern_secrets(text)
-        kinds, listing = Counter(kind for kind, *_ in found), ",".join("%s:%d:%d" % s for s in found)
+        kinds = Counter(kind for kind, *_ in found)
+        listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = kinds["assign"], kinds["access"], kinds["hex"]
         expected.append((doc_id, *counts, digest(listing), listing, 0))
     assert in_order(queries.secret_report(spark, data_dir).collect()) == in_order(expected)
@@ -138,7 +139,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, items):
 
 
 @pytest.mark.parametrize(
-    "given, survivors", [([], set()), (awkward_rows(), {905, 906, None, 2**40})], ids=["empty", "odd"]
+    "given, survivors", [([], set()), (awkward_rows(), {905, 906, None, 2**40})]
 )
 def test_the_pipeline_takes_awkward_tables(spark, tmp_path, given, survivors):
     nulls = "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"

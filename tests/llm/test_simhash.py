@@ -43,7 +43,8 @@ def near_copies() -> list[tuple]:
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
 def test_bit_slicing_finds_exactly_the_close_pairs(radius):
-    values, ends = clustered_fingerprints(400), np.repeat([1, 64, 65, 300, 400], [1, 63, 1, 235, 100])
+    values = clustered_fingerprints(400)
+    ends = np.repeat([1, 64, 65, 300, 400], [1, 63, 1, 235, 100])
     batches = close_pairs(np.array(values, np.uint64), ends, radius)
     assert sorted(pair for batch in batches for pair in zip(*batch)) == [
         (i, j)
