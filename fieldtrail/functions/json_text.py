@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
 from fieldtrail.functions.syntax import let, quote
 
 STRICT_JSON_OPTIONS = {
@@ -10,26 +12,48 @@ STRICT_JSON_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_BRACKET_IN_STRING = r'"(?:[{\[]|\\u00[57][bB])'
 # An opening quote and a sigil, provided that the string which they begin is followed by a colon.
-_KEY_SIGIL = r'"(?:\$\$|##)(?<!\\...)(?=[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:)'
+_KEY_SIGIL = rf'"(?:\$\$|##)(?<!\\...)(?={_CONTENT}"\s*+:)'
+
+
+def from_json(text: str, schema: str, **more_options: str) -> str:
+    """Spark's own function, without its leniency about quotes and numbers."""
+    options = {**STRICT_JSON_OPTIONS, **more_options}
+    option_list = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, {quote(schema)}, map({option_list}))"
 
 
 def parse_json(text: str, data_type: str) -> str:
     """``text`` as ``data_type``; null unless it is exactly one JSON value that fits the type.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns partial results.
-    Parsing the text as the only entry of a list with a marker behind it exposes both cases.
+    Parsing the text as the first of exactly two members of an object exposes both cases. Their keys
+    hold the text's hash, so the text cannot close that object and open a look-alike.
     """
-    options = {**STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": "misfit"}
-    option_list = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    framed = f"""concat('{{"found":[', {text}, '],"is_whole":true}}')"""
-    schema = quote(f"found ARRAY<{data_type}>, is_whole BOOLEAN, misfit STRING")
-    return let(
+    first, last = (f"concat('{side}', xxhash64(json_text))" for side in "<>")
+    framed = f"""concat('{{"members":{{"', {first}, '":', json_text, ',"', {last}, '":null}}}}')"""
+    schema = f"members MAP<STRING, {data_type}>, misfit STRING"
+    value = let(
         "frame",
-        f"from_json({framed}, {schema}, map({option_list}))",
-        """IF(frame.is_whole AND frame.misfit IS NULL AND array_size(frame.found) = 1,
-              frame.found[0], NULL)""",
+        from_json(framed, schema, columnNameOfCorruptRecord="misfit"),
+        f"""IF(frame.misfit IS NULL AND map_keys(frame.members) = array({first}, {last}),
+               map_values(frame.members)[0], NULL)""",
     )
+    return let("json_text", text, value)
+
+
+def has_structure_for_text(text: str, parsed: str, fields: StructType) -> str:
+    """Whether ``text``, which was ``parsed``, has an object or a list where a field wants text.
+
+    Spark keeps such a value as JSON text, which looks like a string that opens with a bracket. The
+    few texts that have either are parsed again with those strings altered, which tells them apart.
+    """
+    altered = f"""regexp_replace({text}, {quote(_BRACKET_IN_STRING)}, '"_')"""
+    again = let("again", from_json(altered, fields.toDDL()), _opens_with_bracket("again", fields))
+    return f"IF({_opens_with_bracket(parsed, fields)}, {again}, false)"
 
 
 def is_json_object(text: str) -> str:
@@ -61,3 +85,32 @@ def decode_payload(payload: str) -> str:
 def strip_sigils(text: str) -> str:
     """JSON text without the ``$$`` or ``##`` that begins some keys. Values stay as they are."""
     return f"""regexp_replace({text}, {quote(_KEY_SIGIL)}, '"')"""
+
+
+def mark_scalars(text: str) -> str:
+    """JSON text in which every string, key or value, opens with ``'`` and numbers are quoted.
+
+    Parsed into plain strings, each value then shows its kind by its first character, and numbers
+    keep their spelling.
+    """
+    marked = f"""regexp_replace({text}, {quote(f'"({_CONTENT}")')}, '"\\'$1')"""
+    return f"""regexp_replace({marked}, {quote(f'"({_CONTENT})"|({_NUMBER})')}, '"$1$2"')"""
+
+
+def unmark_scalars(text: str) -> str:
+    """The inverse of `mark_scalars`."""
+    string_or_number = f"""(")'({_CONTENT}")|"({_NUMBER})\""""
+    return f"regexp_replace({text}, {quote(string_or_number)}, '$1$2$3')"
+
+
+def _opens_with_bracket(value: str, data_type: DataType) -> str:
+    """Whether any string within ``value`` does."""
+    if isinstance(data_type, StringType):
+        return f"startswith({value}, '{{') OR startswith({value}, '[')"
+    if isinstance(data_type, ArrayType):
+        return f"exists({value}, entry -> {_opens_with_bracket('entry', data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        return " OR ".join(
+            _opens_with_bracket(f"{value}.`{field.name}`", field.dataType) for field in data_type
+        )
+    return "false"

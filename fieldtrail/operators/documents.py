@@ -7,13 +7,20 @@ the input of nearly every other operator. Parsing is row by row, so it serves ba
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from fieldtrail.functions.clock import parse_instant
-from fieldtrail.functions.json_text import decode_payload, is_json_object, parse_json, strip_sigils
+from fieldtrail.functions.json_text import (
+    decode_payload,
+    has_structure_for_text,
+    is_json_object,
+    parse_json,
+    strip_sigils,
+)
 from fieldtrail.functions.lists import length_of
 from fieldtrail.functions.syntax import aliased
 from fieldtrail.operators.relational import derive, derive_once, latest_per_key
-from fieldtrail.schemas import DOCUMENT
+from fieldtrail.schemas import DOCUMENT, FREE_FORM_KEYS
 
 _FIELDS = {
     "map_id": "document.id",
@@ -35,14 +42,7 @@ DOCUMENT_COLUMNS = ("message_id", "received_at", *_FIELDS)
 REJECT_COLUMNS = ("message_id", "received_at", "status", "reason", "payload")
 
 _NOT_JSON = "the payload does not decode to a JSON object"
-_REASON = f"""CASE
-    WHEN document IS NULL THEN IF({is_json_object("document_text")},
-        'a value does not fit the document schema', '{_NOT_JSON}')
-    WHEN document.id IS NULL THEN 'id is missing'
-    WHEN document.mapName IS NULL THEN 'mapName is missing'
-    WHEN document.updateTime IS NULL THEN 'updateTime is missing'
-    WHEN update_time IS NULL THEN 'updateTime is not an ISO 8601 instant'
-    WHEN document.map.content IS NULL THEN 'map.content is missing' END"""
+_MISFIT = "a value does not fit the document schema"
 _STATUS = f"IF(reason IS NULL, 'valid', IF(reason = '{_NOT_JSON}', 'not_json', 'invalid'))"
 
 
@@ -53,10 +53,12 @@ def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     columns; any other keeps its raw ``payload`` and gets a ``reason``. With ``keep_text``, the
     result also holds ``document_text``: the payload without its outer string encoding.
     """
-    decoded = derive(messages, document_text=decode_payload("payload"))
+    # A generator keeps Spark from parsing in-memory messages while it plans, where two threads that
+    # plan on the same DataFrame would share the variables of its lambdas.
+    decoded = derive_once(messages, document_text=decode_payload("payload"))
     parsed = derive(decoded, document=parse_json(strip_sigils("document_text"), DOCUMENT))
     timed = derive(parsed, update_time=parse_instant("document.updateTime"))
-    return derive_once(timed, reason=_REASON).selectExpr(
+    return derive_once(timed, reason=_reason()).selectExpr(
         "message_id",
         "received_at",
         f"{_STATUS} AS status",
@@ -102,3 +104,17 @@ def document_summaries(documents: DataFrame) -> DataFrame:
         f"{length_of('transformations')} AS transformation_count",
         f"{length_of('connections')} AS connection_count",
     )
+
+
+def _reason() -> str:
+    """SQL for why a message is not valid; null if it is."""
+    typed = [field for field in StructType.fromDDL(DOCUMENT) if field.name not in FREE_FORM_KEYS]
+    text = strip_sigils("document_text")
+    return f"""CASE
+        WHEN document IS NULL THEN IF({is_json_object("document_text")}, '{_MISFIT}', '{_NOT_JSON}')
+        WHEN {has_structure_for_text(text, "document", StructType(typed))} THEN '{_MISFIT}'
+        WHEN document.id IS NULL THEN 'id is missing'
+        WHEN document.mapName IS NULL THEN 'mapName is missing'
+        WHEN document.updateTime IS NULL THEN 'updateTime is missing'
+        WHEN update_time IS NULL THEN 'updateTime is not an ISO 8601 instant'
+        WHEN document.map.content IS NULL THEN 'map.content is missing' END"""

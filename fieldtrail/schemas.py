@@ -31,7 +31,9 @@ TRANSFORMATION = f"""STRUCT<
     fields: ARRAY<{PORT}>,
     manualMappings: STRUCT<ID: STRING, class: STRING, mappingList: ARRAY<{ASSIGNMENT}>>>"""
 
-# sourceControl and customAttributes hold any JSON, which a STRING field keeps as JSON text.
+FREE_FORM_KEYS = ("sourceControl", "customAttributes")
+"""These hold any JSON, which a STRING field keeps as JSON text."""
+
 DOCUMENT = f"""STRUCT<
     id: STRING, mapName: STRING, ProjectName: STRING, path: STRING, description: STRING,
     updatedBy: STRING, updateTime: STRING, tags: ARRAY<STRING>,
