@@ -20,6 +20,18 @@ def find_entry(entries: str, value: str, key: str = "ID") -> str:
     return f"get({entries}, {index_of(f'{entries}.{key}', value)})"
 
 
+def find_entries(entries: str, values: str, key: str = "ID") -> str:
+    """`find_entry` for each of many ``values``, in order, by one sort instead of many scans."""
+    tagged = f"""concat(
+        transform(coalesce({entries}.{key}, array()),
+                  (id, i) -> struct(array(id) AS key, false AS is_sought, i)),
+        transform({values}, (id, i) -> struct(array(id) AS key, true AS is_sought, i)))"""
+    found = "IF(same[0].is_sought OR same[0].key[0] IS NULL, -1, same[0].i)"
+    answers = f"""flatten(transform({group_entries(tagged)}, same ->
+        transform(filter(same, one -> one.is_sought), one -> struct(one.i, {found} AS found))))"""
+    return f"transform(sort_array({answers}), answer -> get({entries}, answer.found))"
+
+
 def sorted_distinct(entries: str) -> str:
     """The distinct entries in order. Unlike ``array_distinct``, it compares no structs pairwise."""
     unlike_previous = "filter(sorted, (entry, i) -> NOT entry <=> get(sorted, i - 1))"

@@ -112,6 +112,11 @@ def plan_lookup(rows: DataFrame, *keys: str) -> Slicing:
     return Slicing(slicing.key, slicing.hot_keys)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per key, spreading the rows of hot keys. ``rows`` is read twice."""
+    return plan_lookup(rows, key).join(rows, table, how)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many inner join whose output is spread evenly. Both sides are read twice."""
     sides = union_all(
