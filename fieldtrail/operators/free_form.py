@@ -1,58 +1,67 @@
 """Documents as plain JSON, with whatever keys they happen to have.
 
-These operators descend to any depth, which no fixed Spark expression can do, so each walks the
-parsed text in a small Arrow function. They take ``message_id`` and ``document_text``, where the
-text is a well-formed JSON object.
+These operators take ``message_id`` and ``document_text``, where the text is a well-formed JSON
+object. They open it level by level inside its row, to any depth. A *path* is a list of keys, with
+null for the step into a list.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldtrail.functions.json_text import STRICT_JSON_OPTIONS, strip_sigils
+from fieldtrail.functions.json_text import (
+    STRICT_JSON_OPTIONS,
+    from_json,
+    mark_scalars,
+    strip_sigils,
+    unmark_scalars,
+)
+from fieldtrail.functions.lists import group_entries
+from fieldtrail.functions.syntax import let, quote
 from fieldtrail.operators.relational import derive, summarize
+from fieldtrail.operators.skew import look_up
+from fieldtrail.schemas import FREE_FORM_KEYS
 
-# The walkers travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MAX_FIELDS = 500
+"""An object with more distinct keys in the corpus uses data as keys, and is typed as a map."""
 
-MAX_INFERRED_COLUMNS = 2_000
-MAX_INFERRED_DEPTH = 24
-
-# Kinds of scalar, as bits so that the kinds seen at a path can be combined.
-_BOOLEAN, _INTEGER, _NUMBER, _STRING = 1, 2, 4, 8
-_INFERRED_TYPE = f"""CASE
-    WHEN kinds = {_BOOLEAN} THEN 'boolean'
-    WHEN kinds = {_INTEGER} THEN 'bigint'
-    WHEN kinds & {_BOOLEAN | _STRING} = 0 THEN 'double'
-    ELSE 'string' END"""
+_KIND = """CASE WHEN value IS NULL THEN 'null'
+                WHEN startswith(value, "'") THEN 'string'
+                WHEN startswith(value, '[') THEN 'list'
+                WHEN value IN ('true', 'false') THEN 'boolean' ELSE 'number' END"""
+_IS_INTEGER = "value RLIKE '^-?[0-9]+$' AND try_cast(value AS BIGINT) IS NOT NULL"
 _SPARK_TYPES = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "string": T.StringType(),
+    "map": T.MapType(T.StringType(), T.StringType()),
 }
 
-# A path is a sequence of keys, with null for the step into a list.
-_Path = Sequence[str | None]
-
 
 def attributes(documents: DataFrame) -> DataFrame:
-    """One row per document and dotted key whose value is no object. Lists stay whole, as JSON."""
-    texts = documents.selectExpr("message_id", f"{strip_sigils('document_text')} AS text")
-    id_type = texts.schema["message_id"].dataType.simpleString()
-    return texts.mapInArrow(
-        _list_attributes,
-        f"""message_id {id_type}, attribute STRING, kind STRING, text_value STRING,
-            number_value DOUBLE, list_length INT, list_json STRING""",
+    """One row per document and dotted key whose value is no object. Lists stay whole, as JSON.
+
+    Numbers in a list keep every digit. Where a dotted key occurs twice, the last value counts.
+    """
+    named = f"""transform({_leaves(opens_lists=False)}, (leaf, place) ->
+        struct(array_join(leaf.path, '.') AS key, place, leaf.value))"""
+    last_of_each = f"transform({group_entries(named)}, same -> element_at(same, -1))"
+    leaves = documents.selectExpr("message_id", f"inline({last_of_each})")
+    return leaves.selectExpr(
+        "message_id",
+        "key AS attribute",
+        f"{_KIND} AS kind",
+        """CASE kind WHEN 'string' THEN substring(value, 2) WHEN 'boolean' THEN value END
+           AS text_value""",
+        "IF(kind = 'number', double(value), NULL) AS number_value",
+        "IF(kind = 'list', json_array_length(value), NULL) AS list_length",
+        f"IF(kind = 'list', {unmark_scalars('value')}, NULL) AS list_json",
     )
 
 
@@ -61,41 +70,51 @@ def profile_leaves(documents: DataFrame) -> DataFrame:
 
     ``leaf_path`` reads like ``map.content.links[].ID``, and ``path`` holds the same as a list.
     """
-    texts = documents.selectExpr(f"{strip_sigils('document_text')} AS text")
-    counts = texts.mapInArrow(
-        _count_leaves,
-        "leaf_path STRING, path ARRAY<STRING>, kinds INT, documents BIGINT, value_count BIGINT",
+    leaves = documents.selectExpr("message_id", f"inline({_leaves(opens_lists=True)})")
+    per_document = summarize(
+        derive(leaves.where("value IS NOT NULL"), kind=_KIND),
+        ["message_id", "path"],
+        value_count="count(*)",
+        are_booleans="every(kind = 'boolean')",
+        are_numbers="every(kind = 'number')",
+        are_integers=f"every(kind = 'number' AND {_IS_INTEGER})",
     )
-    leaves = summarize(
-        counts,
+    steps = "transform(path, key -> coalesce('.' || key, '[]'))"
+    return summarize(
+        derive(per_document, leaf_path=f"substring(array_join({steps}, ''), 2)"),
         ["leaf_path"],
-        path="min(path)",
-        kinds="bit_or(kinds)",
-        documents="sum(documents)",
+        inferred_type="""CASE WHEN every(are_booleans) THEN 'boolean'
+                              WHEN every(are_integers) THEN 'bigint'
+                              WHEN every(are_numbers) THEN 'double' ELSE 'string' END""",
+        documents="count(DISTINCT message_id)",
         value_count="sum(value_count)",
-    )
-    return leaves.selectExpr(
-        "leaf_path", f"{_INFERRED_TYPE} AS inferred_type", "documents", "value_count", "path"
+        path="min(path)",
     )
 
 
-def infer_schema(leaves: DataFrame, max_columns: int = MAX_INFERRED_COLUMNS) -> T.DataType:
+def infer_schema(
+    leaves: DataFrame, free_form: Sequence[str] = FREE_FORM_KEYS, max_fields: int = MAX_FIELDS
+) -> T.DataType:
     """The Spark type that holds every document, from a stored result of `profile_leaves`.
 
-    A value whose shape varies is kept as JSON text. So is everything below `MAX_INFERRED_DEPTH`, or
-    below the depth at which the schema would outgrow ``max_columns``, as when data is used for
-    keys.
+    Each subtree is typed on its own. Objects are structs, except those whose keys are data: the
+    top-level ``free_form`` ones, and any with more than ``max_fields`` keys. These are maps to JSON
+    text, and their keys are never collected. A value whose shape varies is JSON text too.
     """
-    paths, depth = leaves, MAX_INFERRED_DEPTH
-    while True:
-        paths = paths.selectExpr(
-            f"slice(path, 1, {depth}) AS path",
-            f"IF(array_size(path) > {depth}, 'string', inferred_type) AS inferred_type",
-        ).distinct()
-        rows = paths.limit(max_columns + 1).collect()
-        if len(rows) <= max_columns:
-            return _type_of([tuple(row) for row in rows])
-        (depth,) = paths.selectExpr("max(array_size(path)) - 1").first()
+    steps = leaves.selectExpr("path", "inferred_type", "posexplode(path) AS (depth, key)")
+    steps = derive(steps, parent="slice(path, 1, depth)")
+    declared = f"CAST(array({', '.join(map(quote, free_form))}) AS ARRAY<STRING>)"
+    is_declared = f"size(parent) = 1 AND arrays_overlap(parent, {declared})"
+    parents = summarize(
+        steps, ["parent"], is_open=f"count(DISTINCT key) > {max_fields:d} OR ({is_declared})"
+    )
+    cut = "struct(parent AS path, IF(key IS NULL, 'string', 'map') AS inferred_type)"
+    columns = summarize(
+        look_up(steps, parents, "parent"),
+        ["path", "inferred_type"],
+        column=f"coalesce(min({cut}) FILTER (WHERE is_open), struct(path, inferred_type))",
+    )
+    return _type_of([tuple(row) for row in columns.select("column.*").distinct().collect()])
 
 
 def parse_with_schema(documents: DataFrame, schema: T.DataType) -> DataFrame:
@@ -106,113 +125,45 @@ def parse_with_schema(documents: DataFrame, schema: T.DataType) -> DataFrame:
     return texts.select("message_id", "document")
 
 
-def _type_of(leaves: Sequence[tuple[_Path, str]]) -> T.DataType:
-    scalar_types = {name for path, name in leaves if not path}
+def _leaves(opens_lists: bool) -> str:
+    """SQL for the ``path`` and the marked ``value`` of all that is left when nothing can open."""
+    is_object = "startswith(node.value, '{')"
+    is_list = "startswith(node.value, '[')" if opens_lists else "false"
+    members = f"map_entries({from_json('node.value', 'MAP<STRING, STRING>')})"
+    children = f"""CASE
+        WHEN {is_object} THEN transform({members}, member ->
+            struct(array_append(node.path, substring(member.key, 2)) AS path, member.value))
+        WHEN {is_list} THEN transform({from_json("node.value", "ARRAY<STRING>")}, value ->
+            struct(array_append(node.path, string(NULL)) AS path, value))
+        ELSE array(node) END"""
+    deeper = let(
+        "nodes",
+        f"flatten(transform(level.nodes, node -> {children}))",
+        f"struct(exists(nodes, node -> {is_object} OR {is_list}) AS is_open, nodes)",
+    )
+    root = f"""struct(CAST(array() AS ARRAY<STRING>) AS path,
+                      {mark_scalars(strip_sigils("document_text"))} AS value)"""
+    level_type = "STRUCT<is_open BOOLEAN, nodes ARRAY<STRUCT<path ARRAY<STRING>, value STRING>>>"
+    # No text is nested deeper than it has opening brackets.
+    brackets = """octet_length(document_text)
+        - octet_length(replace(replace(document_text, '{'), '['))"""
+    return f"""aggregate(sequence(1, {brackets}), CAST(struct(true, array({root})) AS {level_type}),
+        (level, depth) -> IF(level.is_open, {deeper}, level), level -> level.nodes)"""
+
+
+def _type_of(leaves: Sequence[tuple[Sequence[str | None], str]]) -> T.DataType:
+    leaf_types = {name for path, name in leaves if not path}
     children = defaultdict(list)
     for path, name in leaves:
         if path:
             children[path[0]].append((path[1:], name))
-    if not children and len(scalar_types) == 1:
-        return _SPARK_TYPES[scalar_types.pop()]
-    if scalar_types or not children or (None in children and len(children) > 1):
+    if not children and len(leaf_types) == 1:
+        return _SPARK_TYPES[leaf_types.pop()]
+    if leaf_types or not children or (None in children and len(children) > 1):
         return T.StringType()
     if None in children:
         return T.ArrayType(_type_of(children[None]))
     if len({key.lower() for key in children if key}) < len(children):
         # Parquet takes neither empty field names nor names that differ only in case.
-        return T.MapType(T.StringType(), T.StringType())
+        return _SPARK_TYPES["map"]
     return T.StructType([T.StructField(key, _type_of(children[key])) for key in sorted(children)])
-
-
-def _list_attributes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    value_types = [pa.string()] * 3 + [pa.float64(), pa.int32(), pa.string()]
-    names = ["attribute", "kind", "text_value", "number_value", "list_length", "list_json"]
-    for batch in batches:
-        schema = pa.schema([batch.schema.field("message_id"), *zip(names, value_types)])
-        rows = [
-            {"message_id": document["message_id"], "attribute": name, **_describe(value)}
-            for document in batch.to_pylist()
-            for name, value in dict(_dotted_items(json.loads(document["text"]))).items()
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _dotted_items(document: dict) -> Iterator[tuple[str, object]]:
-    pending = list(document.items())
-    while pending:
-        name, value = pending.pop()
-        if isinstance(value, dict):
-            pending += [(f"{name}.{key}", member) for key, member in value.items()]
-        else:
-            yield _encodable(name), value
-
-
-def _describe(value: object) -> dict[str, object]:
-    if value is None:
-        return {"kind": "null"}
-    if isinstance(value, bool):
-        return {"kind": "boolean", "text_value": json.dumps(value)}
-    if isinstance(value, str):
-        return {"kind": "string", "text_value": _encodable(value)}
-    if isinstance(value, list):
-        return {"kind": "list", "list_length": len(value), "list_json": json.dumps(value)}
-    # By way of text, an integer beyond the range of doubles becomes infinite and does not raise.
-    return {"kind": "number", "number_value": float(str(value))}
-
-
-def _count_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {
-            "leaf_path": pa.string(),
-            "path": pa.list_(pa.string()),
-            "kinds": pa.int32(),
-            "documents": pa.int64(),
-            "value_count": pa.int64(),
-        }
-    )
-    for batch in batches:
-        values, documents, names = Counter(), Counter(), {}
-        for text in batch.column("text").to_pylist():
-            found = Counter(_scalars(json.loads(text)))
-            values.update(found)
-            names.update((path, _leaf_path(path)) for path, _ in found if path not in names)
-            documents.update({names[path] for path, _ in found})
-        rows = [
-            {
-                "leaf_path": names[path],
-                "path": [key and _encodable(key) for key in path],
-                "kinds": kind,
-                "documents": documents.pop(names[path], 0),
-                "value_count": count,
-            }
-            for (path, kind), count in values.items()
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _scalars(document: dict) -> Iterator[tuple[_Path, int]]:
-    """The path and kind of every scalar that is not null."""
-    pending = [((), document)]
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, str):
-            yield path, _STRING
-        elif isinstance(value, bool):
-            yield path, _BOOLEAN
-        elif isinstance(value, int) and -(2**63) <= value < 2**63:
-            yield path, _INTEGER
-        elif isinstance(value, dict):
-            pending += [((*path, key), member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [((*path, None), entry) for entry in value]
-        elif value is not None:
-            yield path, _NUMBER
-
-
-def _leaf_path(path: _Path) -> str:
-    return _encodable("".join("[]" if key is None else f".{key}" for key in path)[1:])
-
-
-def _encodable(text: str) -> str:
-    """JSON can escape half of a surrogate pair. Like Spark, write it as a question mark."""
-    return text.encode(errors="replace").decode()

@@ -10,8 +10,9 @@ from fieldtrail.functions.json_text import decode_json_string, encode_json_strin
 from fieldtrail.functions.syntax import quote
 from fieldtrail.operators import free_form, nested
 from fieldtrail.operators.documents import current_documents, parse_messages
+from fieldtrail.runtime.scratch import materialize
 from tests.builders import at, document, documents, expression_step, frame, messages
-from tests.comparison import records, tuples
+from tests.comparison import physical_plan, records, tuples
 
 VALID = document("m", [])
 TEXT = json.dumps(VALID)
@@ -41,6 +42,15 @@ PAYLOADS = [
     (json.dumps(json.dumps(TEXT)), "not_json"),
     (TEXT.replace('"', "'"), "not_json"),
     (json.dumps({**VALID, "tags": "daily"})[:-1], "not_json"),
+    (TEXT + '],"x":[1', "not_json"),
+    (TEXT + ',"x":null', "not_json"),
+    (TEXT + '},"members":{"x":' + TEXT, "not_json"),
+    ({**VALID, "mapName": "[x]", "tags": ['{"a":1}'], "customAttributes": {"id": [1]}}, "valid"),
+    (TEXT.replace('"Sales"', r'"\u007B}"'), "valid"),
+    ({**VALID, "mapName": {"a": 1}}, "invalid"),
+    ({**VALID, "id": [1, 2]}, "invalid"),
+    ({**VALID, "mapName": "[x]", "tags": [{"a": 1}]}, "invalid"),
+    (document("m", [{"$$ID": 1, "$$class": 1, "fields": [{"ID": 1, "name": []}]}]), "invalid"),
     ("{}", "invalid"),
     ({**VALID, "id": None}, "invalid"),
     ({**VALID, "map": {"content": None}}, "invalid"),
@@ -138,7 +148,7 @@ def texts(spark):
         {"n": -(2**63), "f": 1.0, "big": 2**63, "mix": 1, "s": {"t": False}},
         {"twins": {"key": 1, "KEY": 2}},
     ]
-    return frame(spark, "message_id BIGINT, document_text STRING", enumerate(map(json.dumps, rows)))
+    return as_texts(spark, *map(json.dumps, rows))
 
 
 def test_leaves_are_typed_by_how_their_scalars_are_written(texts):
@@ -155,16 +165,44 @@ def test_leaves_are_typed_by_how_their_scalars_are_written(texts):
     ]
 
 
-def test_the_inferred_schema_loses_no_value_whatever_its_size_limit(texts):
-    def parsed(max_columns):
-        schema = free_form.infer_schema(free_form.profile_leaves(texts), max_columns)
-        return [row.document for row in free_form.parse_with_schema(texts, schema).collect()]
+def parsed(texts, **options):
+    schema = free_form.infer_schema(materialize(free_form.profile_leaves(texts)), **options)
+    return [row.document for row in free_form.parse_with_schema(texts, schema).collect()]
 
-    first, second, third = parsed(100)
+
+def as_texts(spark, *texts):
+    return frame(spark, "message_id BIGINT, document_text STRING", enumerate(texts))
+
+
+def test_the_inferred_schema_loses_no_value(texts):
+    first, second, third = parsed(texts)
     assert (first.o.l, first.s, second.s) == ([[1], [2, None]], "1", '{"t":false}')
     assert third.twins == {"key": "1", "KEY": "2"}
-    assert json.loads(parsed(7)[0].o) == {"l": [[1], [2, None]], "e": {}}
-    assert json.loads(parsed(2)[2]) == {"twins": {"key": 1, "KEY": 2}}
+    assert parsed(texts, free_form=["o"])[0].o == {"l": "[[1],[2,null]]", "e": "{}"}
+
+
+def test_many_keys_and_deep_nesting_leave_the_rest_fully_typed(spark):
+    many, deep = {f"key{n}": n for n in range(5_000)}, 7
+    for _ in range(30):
+        deep = {"d": deep}
+    mapping = document("m", [expression_step(1, a="b")], customAttributes=many, ids=many, d=deep)
+    (typed,) = parsed(as_texts(spark, json.dumps(mapping)))
+    (step,) = typed.map.content.transformations
+    assert (step.ID, step.fields[0].platformType.SID) == (1, "types/string")
+    assert typed.customAttributes == typed.ids == {key: str(n) for key, n in many.items()}
+    assert typed.d.asDict(recursive=True) == deep
+
+
+def test_lists_keep_their_numbers_and_strings_and_no_python_runs(spark):
+    entries = '[12345678901234567890.123456789,1e400,-0.0,"1","\'x\\"2\\\\",{"3":true}]'
+    texts = as_texts(spark, f'{{"a.b": 1, "a": {{"b": {entries}}}, "s": "{{\\"k\\": 1}}"}}')
+    found = free_form.attributes(texts)
+    assert tuples(found, "attribute", "text_value", "list_json") == [
+        ("a.b", None, entries),
+        ("s", '{"k": 1}', None),
+    ]
+    for plan in map(physical_plan, (found, free_form.profile_leaves(texts))):
+        assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_attributes_descend_through_objects_only(texts):
@@ -172,7 +210,7 @@ def test_attributes_descend_through_objects_only(texts):
         ("f", "number", None, 1.0, None, None),
         ("mix", "boolean", "true", None, None, None),
         ("n", "number", None, 1.0, None, None),
-        ("o.l", "list", None, None, 2, "[[1], [2, null]]"),
+        ("o.l", "list", None, None, 2, "[[1],[2,null]]"),
         ("s", "string", "1", None, None, None),
         ("z", "null", None, None, None, None),
     ]
