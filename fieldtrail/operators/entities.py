@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fieldtrail.functions.identity import connection_key
-from fieldtrail.functions.lists import distinct_entries, find_entry
+from fieldtrail.functions.lists import distinct_entries, find_entries
+from fieldtrail.functions.syntax import let
 from fieldtrail.operators.relational import derive
 
 _TRANSFORMATION_KEY = (
@@ -134,19 +135,25 @@ def manual_mappings(documents: DataFrame) -> DataFrame:
     """Hand-made assignments, each resolved as far as possible to a port and a physical field."""
     owners = _each_transformation(documents).selectExpr(
         *_TRANSFORMATION_KEY,
-        "transformation.manualMappings.mappingList AS assignments",
+        f"{distinct_entries('transformation.manualMappings.mappingList')} AS entries",
         "transformation.fields AS ports",
         "transformation.dataAdapter.object.fields AS fields",
     )
-    entries = _each(owners, "assignments", "entry").where("entry.toField.ID IS NOT NULL")
-    return derive(entries, port=find_entry("ports", "entry.toField.ID")).selectExpr(
-        "* EXCEPT (ports, fields, entry, port)",
+    assigned_ports = find_entries("ports", "entries.toField.ID")
+    fields = find_entries("fields", "found.adapterField.ID")
+    resolved = let("found", assigned_ports, f"arrays_zip(entries, found, {fields})")
+    entries = owners.selectExpr(
+        "* EXCEPT (entries, ports, fields)",
+        f"inline(IF(size(entries) > 0, {resolved}, NULL)) AS (entry, port, field)",
+    )
+    return entries.where("entry.toField.ID IS NOT NULL").selectExpr(
+        "* EXCEPT (entry, port, field)",
         "entry.ID AS entry_id",
         "entry.fromFieldName AS from_field",
         "entry.toField.ID AS port_id",
         "port.name AS port_name",
         "port.adapterField.ID AS field_id",
-        f"{find_entry('fields', 'port.adapterField.ID')}.nativeName AS native_name",
+        "field.nativeName AS native_name",
     )
 
 

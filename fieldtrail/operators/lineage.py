@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fieldtrail.functions import identity
 from fieldtrail.functions.identity import KeyStyle
-from fieldtrail.functions.lists import find_entry, group_entries
+from fieldtrail.functions.lists import find_entries, group_entries, sorted_distinct
 from fieldtrail.functions.syntax import aliased, struct_of
 from fieldtrail.operators import wiring
 from fieldtrail.operators.relational import derive
@@ -96,14 +96,17 @@ def _inside_expression() -> str:
 
 def _manual() -> str:
     """A hand-made assignment feeds a field from the named column of the expression before it."""
-    field_id = f"{find_entry('dst_ports', 'entry.toField.ID')}.adapterField.ID"
-    resolved = f"""array_distinct(transform(dst_assignments, entry ->
-        struct(entry.fromFieldName AS name, {find_entry("dst_fields", field_id)} AS field)))"""
+    ports = find_entries("dst_ports", "dst_assignments.toField.ID")
+    fields = find_entries("dst_fields", f"{ports}.adapterField.ID")
+    resolved = sorted_distinct(
+        f"zip_with(dst_assignments.fromFieldName, {fields}, (name, field) -> struct(name, field))"
+    )
     is_usable = "entry.name IS NOT NULL AND entry.field.nativeName IS NOT NULL"
     usable = f"filter({resolved}, entry -> {is_usable})"
     target = _field("entry.field")
     flow = _flow("manual", {**target, "column": "entry.name"}, target)
-    return f"IF(is_linked AND src_is_expression, transform({usable}, entry -> {flow}), array())"
+    applies = "is_linked AND src_is_expression AND size(dst_assignments) > 0"
+    return f"IF({applies}, transform({usable}, entry -> {flow}), array())"
 
 
 _RULE_FLOWS = {
