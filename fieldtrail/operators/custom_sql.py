@@ -1,7 +1,8 @@
 """The real tables and columns behind sources that are defined by a SQL query.
 
-This matches patterns and does not parse SQL. It follows plain and renamed columns and ``*`` through
-one SELECT over joined tables, and says so where it cannot.
+A field is followed by name through the outline of its statement: through aliases, formulas, ``*``,
+UNION branches, subqueries and common table expressions, to any depth. Where the text alone cannot
+tell, the result says so.
 """
 
 from __future__ import annotations
@@ -9,121 +10,110 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fieldtrail.functions.identity import guid, join_key, physical_key
-from fieldtrail.functions.syntax import quote, struct_of
+from fieldtrail.functions.syntax import let
 from fieldtrail.operators import wiring
-from fieldtrail.operators.relational import derive, derive_once
+from fieldtrail.operators.relational import derive, derive_once, summarize, union_all
+from fieldtrail.operators.skew import salted_lookup
+from fieldtrail.operators.sql_outline import is_reserved, outline, tokens_of
+from fieldtrail.runtime.scratch import materialize, materialize_counting
 
-_QUOTED_NAME = r'"[^"]*+"|\[[^\]]*+\]|`[^`]*+`'
-_NAME = rf"(?:{_QUOTED_NAME}|[\p{{L}}\p{{M}}0-9_$]++)"
-_TEXT_OR_COMMENT = rf"(?s)({_QUOTED_NAME})|(')[^']*+'?|--[^\n]*+|/\*.*?\*/"
-_BRACKETED = rf"({_QUOTED_NAME})|(\()(?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+(\))"
-
-# The patterns below see the statement without comments and with nothing left inside brackets.
-_SEVERAL_SELECTS = r"(?is)\b(?:UNION|INTERSECT|EXCEPT)\b|\A\s*+\S.*\bSELECT\b"
-_SELECT_FROM = (
-    r"(?is)\A\s*+SELECT\s++(?:(?:DISTINCT|ALL|TOP\s++\d++)\s++)*(.*?)\sFROM\s(.*?)"
-    r"(?:\s(?:WHERE|GROUP|HAVING|ORDER|LIMIT)\b|;|\z)"
-)
-_ITEM = rf"(?:{_QUOTED_NAME}|[^,])++"
-_LAST_NAME = rf"({_NAME}|\*)\s*+\z"
-_PLAIN_COLUMN = (
-    rf"(?i)\A\s*+(?:({_NAME})\.)*(?![0-9$]|(?:NULL|TRUE|FALSE)\b)({_NAME}|\*)"
-    rf"(?:\s++(?:AS\s++)?{_NAME})?\s*+\z"
-)
-_JOIN_WORDS = "INNER|LEFT|RIGHT|FULL|OUTER|CROSS|NATURAL|JOIN|ON|USING|WITH"
-_TABLE_AND_ALIAS = (
-    rf"(?i)(?:\A|,|\bJOIN\b)\s*+({_NAME}(?:\.{_NAME})*+|\(\))"
-    rf"(?:\s++(?:AS\s++)?(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
-)
+_FIELD = ["statement", "column_name"]
+_SOUGHT = [*_FIELD, "query", "name", "status"]
 
 
 def custom_sql_lineage(current: DataFrame) -> DataFrame:
-    """One row per named field of each source that has custom SQL. ``status`` is
+    """One row per named field of each source that has custom SQL, and per column that feeds it.
+
+    ``status`` is
 
-    * ``traced``: ``source_table``, ``source_column`` and ``source_guid`` are known;
-    * ``ambiguous``: the column is known, but it could come from several tables or a subquery;
-    * ``computed``: the field is a formula or a constant;
-    * ``unresolved``: no item gives the field, or the statement is not a single SELECT.
+    * ``traced``: the field is a copy of ``source_column`` in ``source_table``;
+    * ``computed``: it is a formula over that column or, if there is none, a constant;
+    * ``ambiguous``: the column could lie in several tables, or is only presumed from a ``*``;
+    * ``unresolved``: nothing in the statement gives the field.
     """
-    fields = _with_clauses(wiring.steps(current).where("trim(sql) <> ''")).selectExpr(
-        "*", f"explode({wiring.named_fields('fields')}) AS field"
+    steps = wiring.steps(current).where("trim(sql) <> ''")
+    steps = steps.drop("ports", "assignments")
+    steps = materialize(derive(steps, statement="sha2(sql, 256)"))
+    fields = derive(steps.drop("sql"), field=f"explode({wiring.named_fields('fields')})")
+    fields = derive(fields.drop("fields"), column_name="field.nativeName")
+    branches = materialize(outline(steps.select("statement", "sql").distinct()))
+    traces = summarize(
+        _trace(fields.select(_FIELD).distinct(), branches),
+        _FIELD,
+        origins="collect_set(struct(status, source.database, source.schema, source.name, column))",
     )
-    # Some tools write names with spaces, dots or commas into the list without quoting them.
-    bare_name = "array_join(transform(split(field.nativeName, ','), part -> trim(part)), ',')"
-    is_listed_bare = f"""NOT field.nativeName RLIKE '[+*/|(]'
-        AND contains(',' || array_join(items.text, ',') || ',', ',' || {bare_name} || ',')"""
-    matched = derive(
-        fields,
-        named_item="get(filter(items, item -> lower(item.name) = lower(field.nativeName)), 0)",
-        stars="filter(items, item -> item.column = '*')",
-        item="coalesce(named_item, get(stars, 0))",
-        source_column=f"""CASE
-            WHEN named_item IS NOT NULL THEN named_item.column
-            WHEN item IS NOT NULL OR {is_listed_bare} THEN field.nativeName END""",
-        owners="""filter(tables, source -> item.qualifier IS NULL
-            OR (named_item IS NULL AND array_size(stars) > 1)
-            OR lower(item.qualifier) = lower(coalesce(source.alias, source.name)))""",
-        source="IF(source_column IS NOT NULL AND array_size(owners) = 1, get(owners, 0), NULL)",
+    traced = derive(
+        salted_lookup(fields, traces, _FIELD, ["map_id"]), origin="explode_outer(origins)"
     )
-    address = ["server", "coalesce(source.database, database)", "coalesce(source.schema, schema)"]
-    source_guid = guid(join_key([*address, "source.name", "source_column"]))
-    return matched.selectExpr(
+    address = ["server", "coalesce(origin.database, database)", "coalesce(origin.schema, schema)"]
+    source_guid = guid(join_key([*address, "origin.name", "origin.column"]))
+    return traced.selectExpr(
         "map_id",
         "id AS transformation_id",
         "field.ID AS field_id",
-        "field.nativeName AS column_name",
-        f"{guid(physical_key('field.nativeName'))} AS guid",
-        """CASE WHEN source_column IS NULL THEN IF(item IS NULL, 'unresolved', 'computed')
-                WHEN source.name IS NULL THEN 'ambiguous' ELSE 'traced' END AS status""",
-        "source.name AS source_table",
-        "source_column",
-        f"IF(source.name IS NULL, NULL, {source_guid}) AS source_guid",
+        "column_name",
+        f"{guid(physical_key('column_name'))} AS guid",
+        "coalesce(origin.status, 'unresolved') AS status",
+        "origin.name AS source_table",
+        "origin.column AS source_column",
+        f"IF(origin.name IS NULL, NULL, {source_guid}) AS source_guid",
     )
 
 
-def _with_clauses(steps: DataFrame) -> DataFrame:
-    """Add the outer SELECT's ``items`` and ``tables``; both are empty for any other statement."""
-    code = f"regexp_replace(sql, {quote(_TEXT_OR_COMMENT)}, '$1$2$2')"
-    outer = derive(steps, outer_sql=f"regexp_replace({code}, {quote(_BRACKETED)}, '$1$2$3')")
-    single = derive(outer, single=f"IF(outer_sql RLIKE {quote(_SEVERAL_SELECTS)}, '', outer_sql)")
-    return derive_once(
-        single,
-        items=_select_items(_group("single", _SELECT_FROM, 1)),
-        tables=_from_tables(_group("single", _SELECT_FROM, 2)),
-    )
-
-
-def _select_items(clause: str) -> str:
-    """The items of a select list: text, output name and, for a plain column, where it is from."""
-    item = {
-        "text": r"trim(BOTH ' \t\r\n' FROM text)",
-        "name": _unquoted(_group("text", _LAST_NAME, 1)),
-        "qualifier": _unquoted(_group("text", _PLAIN_COLUMN, 1)),
-        "column": _unquoted(_group("text", _PLAIN_COLUMN, 2)),
-    }
-    return f"transform({_groups(clause, _ITEM, 0)}, text -> {struct_of(item)})"
-
-
-def _from_tables(clause: str) -> str:
-    """The tables of a FROM clause with their aliases. A subquery has an alias but no name."""
-    parts = _groups("dotted", _NAME, 0)
-    table = {
-        "database": _unquoted(f"try_element_at({parts}, -3)"),
-        "schema": _unquoted(f"try_element_at({parts}, -2)"),
-        "name": _unquoted(f"try_element_at({parts}, -1)"),
-        "alias": _unquoted("alias"),
-    }
-    names, aliases = (_groups(clause, _TABLE_AND_ALIAS, group) for group in (1, 2))
-    return f"zip_with({names}, {aliases}, (dotted, alias) -> {struct_of(table)})"
+def _trace(fields: DataFrame, branches: DataFrame) -> DataFrame:
+    """Follow each field from query to query. What was sought before is not sought again."""
+    sought = [derive(fields, query="0", name="column_name", status="'traced'")]
+    ends = []
+    while True:
+        found, inner = materialize_counting(_seek(sought[-1], branches), "query IS NOT NULL")
+        ends.append(found.where("query IS NULL"))
+        if inner == 0:
+            return union_all(ends)
+        further = derive(found.where("query IS NOT NULL"), name="coalesce(column, '')")
+        sought.append(
+            materialize(further.select(_SOUGHT).subtract(union_all(sought).select(_SOUGHT)))
+        )
 
 
-def _group(text: str, pattern: str, group: int) -> str:
-    return f"regexp_extract({text}, {quote(pattern)}, {group})"
+def _seek(sought: DataFrame, branches: DataFrame) -> DataFrame:
+    """What each branch of a query reads for an output ``name``; the empty name is its first."""
 
+    def place_of(names: str) -> str:
+        return f"nullif(array_position({names}, lower(name)), 0)"
 
-def _groups(text: str, pattern: str, group: int) -> str:
-    return f"regexp_extract_all({text}, {quote(pattern)}, {group})"
-
-
-def _unquoted(name: str) -> str:
-    return f"""nullif(trim(BOTH '"[]`' FROM {name}), '')"""
+    firm_names = "transform(heading, entry -> IF(entry.is_loosely_named, NULL, entry.name))"
+    # Some tools write names with spaces, dots or commas into the list without quoting them.
+    is_listed_bare = let(
+        "words",
+        tokens_of("name"),
+        f"""NOT name RLIKE "[+*/|(']|^[0-9.]*$" AND NOT {is_reserved("upper(get(words, 0))")}
+            AND contains(' , ' || array_join(items.text, ' , ') || ' , ',
+                         ' , ' || array_join(words, ' ') || ' , ')""",
+    )
+    by_name = """array(struct(
+        IF(size(stars) = 1, stars[0].star_of, NULL) AS qualifier, name AS column, NULL AS query))"""
+    matched = derive(
+        sought.join(branches, ["statement", "query"]),
+        place=f"IF(name = '', 1, coalesce({place_of(firm_names)}, {place_of('heading.name')}))",
+        stars="filter(items, entry -> entry.is_star)",
+        # Later branches match the first by position, which a star in either one hides.
+        is_aligned="branch = query OR NOT array_contains(concat(heading, items).is_star, true)",
+        item="IF(is_aligned, get(items, int(place) - 1), NULL)",
+    )
+    followed = derive_once(
+        matched,
+        reads=f"""CASE WHEN item IS NOT NULL THEN item.reads
+                       WHEN size(stars) > 0 OR {is_listed_bare} THEN {by_name} END""",
+        certainty="""CASE WHEN status = 'ambiguous' OR NOT is_aligned THEN 'ambiguous'
+                          WHEN NOT item.is_plain THEN 'computed' ELSE status END""",
+    )
+    reads = derive(
+        derive(followed, is_lost="reads IS NULL", read="explode_outer(reads)"),
+        owners="filter(sources, s -> read.qualifier IS NULL OR s.known_as = lower(read.qualifier))",
+        source="IF(read.column IS NOT NULL AND size(owners) = 1, owners[0], NULL)",
+        query="coalesce(read.query, source.query)",
+        status="""CASE WHEN is_lost THEN 'unresolved'
+                       WHEN read IS NOT NULL AND query IS NULL AND source.name IS NULL
+                       THEN 'ambiguous' ELSE certainty END""",
+    )
+    return reads.select(*_FIELD, "status", "query", "source", "read.column")
