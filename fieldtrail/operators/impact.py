@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fieldtrail.functions.syntax import quote
+from fieldtrail.functions.syntax import quote, struct_of
 from fieldtrail.functions.text import ascii_lower
 from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import Graph, build_graph, merge_graph, type_changes
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.paths import MAX_HOPS
-from fieldtrail.operators.relational import summarize
-from fieldtrail.operators.traversal import propagate, shortest_hops
+from fieldtrail.operators.relational import derive, summarize
+from fieldtrail.operators.skew import look_up, plan_lookup, salted_lookup
+from fieldtrail.operators.traversal import count_hops, propagate, shortest_hops
 from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.runtime.scratch import materialize
 
 _COLUMN = ("guid", "table_name", "column_name")
 
+_SHARED_WALK = ["junction", "lead"]
+# A port belongs to a map and a column to a table, so one grouping counts the owners of both.
+_OWNER = """struct(is_map, IF(is_map, array(map_path),
+    array(server_name, database_name, schema_name, table_name)) AS name)"""
+_IMPACT = {
+    "downstream_columns": "sum(IF(owner.is_map, 0, vertices))",
+    "downstream_tables": "sum(IF(owner.is_map, 0, owners))",
+    "downstream_maps": "sum(IF(owner.is_map AND owner.name[0] IS NOT NULL, owners, 0))",
+}
+
 
 def column_origins(graph: Graph) -> DataFrame:
     """For every physical column, the origins that feed it at any distance, and how far they are.
@@ -35,36 +46,52 @@ def column_origins(graph: Graph) -> DataFrame:
         "column_name AS origin_column",
         "NOT is_map AS origin_is_physical",
     )
-    rows = reached.join(graph.physical_vertices().select(*_COLUMN), "guid")
-    return rows.join(described, "origin_guid").selectExpr("guid", "* EXCEPT (guid)")
+    hubs = plan_lookup(reached, "guid", "origin_guid")
+    rows = hubs.join(reached, graph.physical_vertices().select(*_COLUMN))
+    return hubs.on("origin_guid").join(rows, described).selectExpr("guid", "* EXCEPT (guid)")
 
 
 def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
-    """For every physical column, how many columns, tables and maps lie downstream of it."""
-    columns = graph.physical_vertices().select(*_COLUMN)
-    origins = columns.selectExpr("guid AS origin")
-    reached = shortest_hops(origins, _downstream(graph), max_hops).where("hops > 0")
-    # A port belongs to a map and a column to a table, so one grouping counts the owners of both.
-    owners = graph.vertices.selectExpr(
-        "guid AS vertex",
-        "is_map",
-        """IF(is_map, array(map_path),
-              array(server_name, database_name, schema_name, table_name)) AS owner""",
+    """For every physical column, how many columns, tables and maps lie downstream of it.
+
+    Each column follows its *chain* of single successors for ``lead`` hops to a ``junction``. All
+    columns with the same two share one walk from there and its totals, which each then corrects
+    for its own chain. So a hub costs its edges in plus its edges out, not their product.
+    """
+    columns, walker = graph.physical_vertices().select(*_COLUMN), _downstream(graph)
+    owners = graph.vertices.selectExpr("guid AS vertex", f"{_OWNER} AS owner")
+    exits = summarize(walker.edges, ["src"], dst="min(dst)", exits="count(*)")
+    single = Walker(exits.where("exits = 1").drop("exits"))
+    chains = shortest_hops(columns.selectExpr("guid AS origin"), single, max_hops)
+    chains = materialize(
+        derive(
+            look_up(chains, owners, "vertex"),
+            junction="max_by(vertex, hops) OVER (PARTITION BY origin)",
+            lead="max(hops) OVER (PARTITION BY origin)",
+        )
     )
-    per_owner = summarize(
-        reached.join(owners, "vertex"),
-        ["origin", "is_map", "owner"],
-        vertices="count(*)",
-        hops="max(hops)",
+    seeds = derive(chains.select(_SHARED_WALK).distinct(), vertex="junction", value="lead")
+    beyond = propagate(seeds, walker, count_hops(max_hops), per=_SHARED_WALK)
+    per_owner = materialize(
+        summarize(look_up(beyond, owners, "vertex"), [*_SHARED_WALK, "owner"], shared="count(*)")
     )
-    totals = {
-        "downstream_columns": "sum(IF(is_map, 0, vertices))",
-        "downstream_tables": "count_if(NOT is_map)",
-        "downstream_maps": "count_if(is_map AND owner[0] IS NOT NULL)",
-        "max_hops": "max(hops)",
-    }
-    impact = summarize(per_owner, ["origin"], **totals).withColumnRenamed("origin", "guid")
-    return columns.join(impact, "guid", "left").fillna(0, list(totals))
+    totals = summarize(
+        derive(per_owner, vertices="shared", owners="1"), _SHARED_WALK, shared=struct_of(_IMPACT)
+    )
+    levels = summarize(beyond, [*_SHARED_WALK, "value"], vertices="count(*)")
+    levels = summarize(levels, _SHARED_WALK, levels="collect_list(struct(value, vertices))")
+
+    own = materialize(_chain_corrections(chains, beyond, per_owner))
+    # A distance counts unless every vertex at it was reached earlier, on the chain.
+    on_chain = "size(filter(revisits, hops -> hops = level.value))"
+    distances = f"filter(levels, level -> level.vertices > {on_chain}).value"
+    impact = salted_lookup(own, totals.join(levels, _SHARED_WALK), _SHARED_WALK, ["origin"])
+    impact = impact.selectExpr(
+        "origin AS guid",
+        *(f"shared.{name} + own.{name} AS {name}" for name in _IMPACT),
+        f"greatest(lead, array_max({distances})) AS max_hops",
+    )
+    return columns.join(impact, "guid")
 
 
 def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -74,8 +101,10 @@ def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_
     retyped = changes.where("NOT is_map AND NOT old_type <=> new_type")
     retyped = materialize(retyped.selectExpr("guid AS origin", "old_type", "new_type"))
     reached = shortest_hops(retyped, _downstream(merged), max_hops).where("hops > 0")
-    rows = reached.withColumnRenamed("vertex", "guid").join(retyped, "origin")
-    return rows.join(merged.physical_vertices(), "guid").selectExpr(
+    reached = reached.withColumnRenamed("vertex", "guid")
+    hubs = plan_lookup(reached, "origin", "guid")
+    rows = hubs.on("guid").join(hubs.join(reached, retyped), merged.physical_vertices())
+    return rows.selectExpr(
         "origin AS changed_guid",
         "guid",
         "hops",
@@ -122,6 +151,29 @@ def approx_downstream_reach(graph: Graph, sketch_bits: int = 11) -> DataFrame:
     return graph.vertices.select("guid", "is_map").join(reach, "guid")
 
 
+def _chain_corrections(chains: DataFrame, beyond: DataFrame, per_owner: DataFrame) -> DataFrame:
+    """What each origin's chain adds to its shared totals, and takes off for the origin itself.
+
+    ``revisits`` holds the distances at which the shared walk comes back to the chain.
+    """
+    changes = summarize(
+        salted_lookup(chains, beyond, [*_SHARED_WALK, "vertex"], ["origin"]),
+        ["origin", *_SHARED_WALK, "owner"],
+        vertices="count_if(hops > 0) - count(value)",
+        revisits="collect_list(value)",
+    )
+    compared = derive(
+        salted_lookup(materialize(changes), per_owner, [*_SHARED_WALK, "owner"], ["origin"]),
+        owners="int(coalesce(shared, 0) + vertices > 0) - int(shared IS NOT NULL)",
+    )
+    return summarize(
+        compared,
+        ["origin", *_SHARED_WALK],
+        own=struct_of(_IMPACT),
+        revisits="flatten(collect_list(revisits))",
+    )
+
+
 def _merged(stored: Graph, incoming: Graph) -> Graph:
     merged = merge_graph(stored, incoming)
     vertices = merged.vertices.select(*_COLUMN, "is_map", "data_type")

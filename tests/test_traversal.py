@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -111,3 +112,33 @@ def test_reach_is_estimated_beyond_the_size_of_a_sketch(spark):
 )
 def test_an_empty_graph_gives_no_rows(spark, operator):
     assert operator(graph(spark, {}, [])).count() == 0
+
+
+@pytest.mark.parametrize("seed, max_hops", [(1, 4), (2, 15)])
+def test_shared_walks_give_each_column_its_own_tables_and_maps(spark, seed, max_hops):
+    edges, pick = random_edges(seed, vertices=90, edges=125), random.Random(seed).choice
+    edges += [*chain(4, "loop"), ("loop04", "loop01")]
+    owners = [None, *"abcdefgh"]
+    vertices = {
+        guid: {"is_map": pick([True, False]), "table_name": pick(owners), "map_path": pick(owners)}
+        for guid in vertices_of(edges)
+    }
+    expected = []
+    for guid in (guid for guid in vertices if not vertices[guid]["is_map"]):
+        reach = {v: hops for v, hops in distances(guid, edges).items() if 0 < hops <= max_hops}
+        tables = [vertices[v]["table_name"] for v in reach if not vertices[v]["is_map"]]
+        maps = {vertices[v]["map_path"] for v in reach if vertices[v]["is_map"]} - {None}
+        farthest = max(reach.values(), default=0)
+        expected.append((guid, len(tables), len(set(tables)), len(maps), farthest))
+    found = impact.column_impact(graph(spark, vertices, edges), max_hops)
+    assert tuples(found.drop("table_name", "column_name")) == expected
+
+
+def test_a_hub_costs_its_edges_and_not_their_product(spark):
+    edges = [edge for n in range(20_000) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
+    found = impact.column_impact(bare_graph(spark, edges).materialized())
+    assert tuples(found.groupBy("downstream_columns", "max_hops").count()) == [
+        (0, 0, 20_001),
+        (20_000, 1, 1),
+        (20_001, 2, 20_000),
+    ]
