@@ -11,7 +11,7 @@ from fieldtrail.functions.syntax import struct_of
 from fieldtrail.operators import traversal, wiring
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.relational import derive, summarize
-from fieldtrail.operators.skew import balanced_join, salted_lookup
+from fieldtrail.operators.skew import balanced_join, look_up, plan_lookup, salted_lookup
 from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.operators.wiring import ENDS, both_ends
 from fieldtrail.runtime.scratch import materialize
@@ -76,14 +76,15 @@ def map_load_order(current: DataFrame) -> DataFrame:
     """The wave in which each map can be loaded. Maps that feed each other form one group."""
     edges = materialize(_dependency_graph(materialize(column_uses(current))))
     loops = materialize(traversal.strong_components(edges))
+    hubs = plan_lookup(edges, *ENDS)
 
     def with_group(rows: DataFrame, vertex: str) -> DataFrame:
-        labelled = rows.join(loops.withColumnRenamed("vertex", vertex), vertex, "left")
+        labelled = hubs.on(vertex).join(rows, loops.withColumnRenamed("vertex", vertex), "left")
         return derive(labelled, **{f"{vertex}_group": f"coalesce(label, {vertex})"}).drop("label")
 
     # Leaving a group of maps starts a new wave. Leaving a column that lies in no loop does not.
     in_loop = loops.selectExpr("vertex AS src", "true AS is_in_loop")
-    between = with_group(with_group(edges, "src"), "dst").join(in_loop, "src", "left")
+    between = hubs.join(with_group(with_group(edges, "src"), "dst"), in_loop, "left")
     between = between.where("src_group <> dst_group").selectExpr(
         "src_group AS src", "dst_group AS dst", "IF(src.is_map OR is_in_loop, 1, 0) AS delay"
     )
@@ -122,6 +123,6 @@ def _dependency_graph(uses: DataFrame) -> DataFrame:
         "guid",
         f"IF(writers = 1, {_map_vertex('writer_id')}, struct(false AS is_map, guid AS id)) AS via",
     )
-    joined = derive(uses.join(materialize(junctions), "guid"), map=_map_vertex("map_id"))
+    joined = derive(look_up(uses, materialize(junctions), "guid"), map=_map_vertex("map_id"))
     edges = joined.selectExpr("IF(is_write, map, via) AS src", "IF(is_write, via, map) AS dst")
     return edges.where("src <> dst").distinct()

@@ -13,6 +13,20 @@ _TOKEN_CHARACTER = r"[\p{L}\p{M}0-9_$]"
 _TOKEN_AND_BRACKET = rf"(?<!{_TOKEN_CHARACTER})(?![0-9]){_TOKEN_CHARACTER}++\(?"
 
 
+def formula_tokens(formula: str) -> str:
+    """SQL for each distinct ``token`` outside literals, its ``uses`` and what it looks like."""
+    code = f"regexp_replace({formula}, {quote(_LITERAL)}, ' ')"
+    occurrences = f"""transform(regexp_extract_all({code}, {quote(_TOKEN_AND_BRACKET)}, 0),
+        found -> struct(trim(TRAILING '(' FROM found) AS key, endswith(found, '(') AS is_call))"""
+    token = {
+        "token": "same[0].key",
+        "uses": "array_size(same)",
+        "is_parameter": "startswith(same[0].key, '$$')",
+        "is_function": "array_contains(same.is_call, true)",
+    }
+    return f"transform({group_entries(occurrences)}, same -> {struct_of(token)})"
+
+
 def expression_references(current: DataFrame) -> DataFrame:
     """Each distinct token of each expression formula, with its uses and what it refers to."""
     feeders = "filter(wires, wire -> wire.dst = i AND wire.src IS NOT NULL)"
@@ -28,21 +42,18 @@ def expression_references(current: DataFrame) -> DataFrame:
     expressions = wiring.wire_up(current).selectExpr(
         "map_id", f"inline(array_compact({each_step}))"
     )
-    code = f"regexp_replace(port.expression, {quote(_LITERAL)}, ' ')"
-    occurrences = f"""transform(regexp_extract_all({code}, {quote(_TOKEN_AND_BRACKET)}, 0),
-        found -> struct(trim(TRAILING '(' FROM found) AS key, endswith(found, '(') AS is_call))"""
     token = struct_of(
         {
             "port_id": "port.ID",
-            "token": "same[0].key",
-            "uses": "array_size(same)",
-            "kind": """CASE WHEN startswith(same[0].key, '$$') THEN 'parameter'
-                            WHEN array_contains(same.is_call, true) THEN 'function'
-                            WHEN array_contains(column_names, same[0].key) THEN 'column'
-                            WHEN array_contains(port_names, same[0].key) THEN 'port'
+            "token": "entry.token",
+            "uses": "entry.uses",
+            "kind": """CASE WHEN entry.is_parameter THEN 'parameter'
+                            WHEN entry.is_function THEN 'function'
+                            WHEN array_contains(column_names, entry.token) THEN 'column'
+                            WHEN array_contains(port_names, entry.token) THEN 'port'
                             ELSE 'unknown' END""",
         }
     )
-    of_port = f"transform({group_entries(occurrences)}, same -> {token})"
+    of_port = f"transform({formula_tokens('port.expression')}, entry -> {token})"
     tokens = f"transform(formulas, port -> {of_port})"
     return expressions.selectExpr("map_id", "transformation_id", f"inline(flatten({tokens}))")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fieldtrail.operators import wiring
 from fieldtrail.operators.relational import derive, summarize, union_all
-from fieldtrail.operators.skew import balanced_join, salted_lookup
+from fieldtrail.operators.skew import balanced_join, plan_lookup, salted_lookup
 from fieldtrail.runtime.scratch import materialize
 
 _SLACK = "1e-9"
@@ -20,12 +20,7 @@ def similar_mappings(current: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and at most at 1")
-    footprints = wiring.with_declared_columns(current).selectExpr(
-        "map_id", "array_distinct(declared.guid) AS columns"
-    )
-    # Declared columns are sorted by GUID, so equal sets have equal digests.
-    digests = derive(footprints, footprint="sha2(concat_ws('', columns), 256)")
-    maps = materialize(digests.where("array_size(columns) > 0"))
+    maps = materialize(_footprints(current).where("array_size(columns) > 0"))
     distinct = materialize(
         summarize(maps, ["footprint"], columns="first(columns)", maps="count(*)")
     )
@@ -43,13 +38,40 @@ def similar_mappings(current: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def duplicate_mapping_groups(current: DataFrame) -> DataFrame:
+    """Each map with the least id and the size of its group: the maps with just the same columns.
+
+    A map without physical columns is a group of its own. Unlike a list of pairs, this stays linear
+    however many copies there are.
+    """
+    maps = materialize(
+        _footprints(current).selectExpr(
+            "map_id",
+            "bigint(array_size(columns)) AS footprint_columns",
+            "struct(footprint, IF(footprint_columns = 0, map_id, '') AS alone) AS likeness",
+        )
+    )
+    groups = summarize(maps, ["likeness"], group_id="min(map_id)", group_size="count(*)")
+    grouped = salted_lookup(maps, groups, ["likeness"], ["map_id"])
+    return grouped.select("map_id", "group_id", "group_size", "footprint_columns")
+
+
+def _footprints(current: DataFrame) -> DataFrame:
+    """Each map's distinct physical ``columns``, and a digest of them as its ``footprint``."""
+    footprints = wiring.with_declared_columns(current).selectExpr(
+        "map_id", "array_distinct(declared.guid) AS columns"
+    )
+    # Declared columns are sorted by GUID, so equal sets have equal digests.
+    return derive(footprints, footprint="sha2(concat_ws('', columns), 256)")
+
+
 def _similar_footprints(footprints: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs of footprints, as ``a``, ``b``, ``shared`` and ``similarity``."""
-    pairs = _candidates(footprints, threshold)
+    pairs = materialize(_candidates(footprints, threshold))
+    hubs = plan_lookup(pairs, "a", "b")
     for side in "ab":
-        pairs = pairs.join(
-            footprints.selectExpr(f"footprint AS {side}", f"columns AS of_{side}"), side
-        )
+        columns = footprints.selectExpr(f"footprint AS {side}", f"columns AS of_{side}")
+        pairs = hubs.on(side).join(pairs, columns)
     scored = derive(
         pairs,
         shared="array_size(array_intersect(of_a, of_b))",

@@ -25,6 +25,11 @@ def similar_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_mappings(DataFolder(spark, data_dir).current_documents())
 
 
+def duplicate_mapping_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every map with its group of copies, which touch exactly the same physical columns."""
+    return similarity.duplicate_mapping_groups(DataFolder(spark, data_dir).current_documents())
+
+
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All physical columns that maps mention, flagged where the maps disagree on the type."""
     messages_path = DataFolder(spark, data_dir).messages_path

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrail.operators import custom_sql, dependencies, formulas, lineage
+from fieldtrail.operators import custom_sql, dependencies, derivations, formulas, lineage
 from fieldtrail.plans.lineage import export_lineage, write_lineage
 from fieldtrail.queries.data_folder import DataFolder, workspace
+from fieldtrail.runtime.scratch import materialize
 
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,14 @@ def expression_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return formulas.expression_references(DataFolder(spark, data_dir).current_documents())
 
 
+def column_derivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source columns that each target column is copied or computed from, through any steps."""
+    current = materialize(DataFolder(spark, data_dir).current_documents())
+    return derivations.column_derivations(current)
+
+
 def custom_sql_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real table and column behind each field of a source that is defined by SQL."""
+    """The real tables and columns behind each field of a source that is defined by SQL."""
     return custom_sql.custom_sql_lineage(DataFolder(spark, data_dir).current_documents())
 
 

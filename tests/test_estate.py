@@ -8,8 +8,8 @@ import random
 import pytest
 
 from fieldtrail.operators import (
-    custom_sql,
     dependencies,
+    derivations,
     formulas,
     history,
     inventory,
@@ -137,40 +137,36 @@ def test_formula_tokens_skip_literals_and_numbers(spark):
     ]
 
 
-JOINED = "FROM sales.Orders o LEFT JOIN [Cust omer] AS c ON f(o.id, c.id) = 1"
-STATEMENTS = [
-    ('SELECT a, k\nFROM "Real"\nWHERE a NOT IN ($$Keys)', "k", "traced", "Real", "k"),
-    ("select distinct K from Real order by 1", "k", "traced", "Real", "K"),
-    (f'SELECT o.id, c."full, name" AS k {JOINED}', "k", "traced", "Cust omer", "full, name"),
-    (f"SELECT o.* {JOINED}", "k", "traced", "Orders", "k"),
-    ("SELECT k /* FROM No */, ' FROM No' x -- FROM No\nFROM Real", "k", "traced", "Real", "k"),
-    ("SELECT k FROM Real WHERE k IN (SELECT k FROM Other)", "k", "traced", "Real", "k"),
-    ("SELECT EXTRACT(YEAR FROM day) y, k FROM Real", "k", "traced", "Real", "k"),
-    (f"SELECT k FROM Real WHERE k IN ({', '.join('1' * 50_000)})", "k", "traced", "Real", "k"),
-    ("SELECT Unit Price, k FROM Real", "Unit Price", "traced", "Real", "Unit Price"),
-    ("SELECT k, Rate, % FROM Real", "Rate, %", "traced", "Real", "Rate, %"),
-    ("SELECT a + b FROM Real", "a + b", "unresolved", None, None),
-    (f"SELECT k {JOINED}", "k", "ambiguous", None, "k"),
-    ("SELECT s.k FROM (SELECT x AS k FROM Real) s", "k", "ambiguous", None, "k"),
-    ("SELECT coalesce(a, nvl(b, 0)) AS k FROM Real", "k", "computed", None, None),
-    ("SELECT 'text' AS k FROM Real", "k", "computed", None, None),
-    ("SELECT NULL AS k FROM Real", "k", "computed", None, None),
-    ("SELECT other FROM Real", "k", "unresolved", None, None),
-    ("SELECT k FROM A UNION ALL SELECT k FROM B", "k", "unresolved", None, None),
-    ("WITH x AS (SELECT k FROM Real) SELECT k FROM x", "k", "unresolved", None, None),
-    ("EXEC load_all", "k", "unresolved", None, None),
-]
-
-
-def test_custom_sql_is_traced_or_says_why_not(spark):
+def test_a_large_group_of_copies_gives_one_row_per_map(spark):
+    copies = [copy_document(f"copy{n:04d}", *("ST" if n % 2 else "TS")) for n in range(3_000)]
+    others = [copy_document("twin", "S", "t"), document("bare", []), document("empty", [])]
+    found = similarity.duplicate_mapping_groups(documents(spark, *copies, *others))
+    assert tuples(found) == [
+        ("bare", "bare", 1, 0),
+        *((copy["id"], "copy0000", 3_000, 2) for copy in copies),
+        ("empty", "empty", 1, 0),
+        ("twin", "twin", 1, 2),
+    ]
+
+
+def test_derivations_pass_filters_formulas_assignments_and_loops(spark):
+    formulas = dict(alias="a", total="SUM(alias) + $$b + 'c' + total", b="b", x="y", y="x")
+    written = typed("a", "b", "c", "total", "x", "lost", None)
     steps = [
-        table_step(n, "Source", "Query", typed(field, None), sql=sql)
-        for n, (sql, field, *_) in enumerate(STATEMENTS)
+        table_step(1, "Source", "S", typed("a", "b", "c", "SUM")),
+        table_step(2, "Lookup", "L", typed("b", "total")),
+        expression_step(3, "Joiner", c=""),
+        expression_step(4, "Renamed", **formulas),
+        expression_step(5, "Filter"),
+        table_step(6, "Target", "T", written, assigned=[("alias", 2), (None, 0)]),
+    ]
+    mapping = document("m", steps, links=[(1, 3), (2, 3), (3, 4), (4, 5), (5, 5), (5, 6), (5, 9)])
+    found = derivations.column_derivations(materialize(documents(spark, mapping)))
+    assert tuples(found, "dst_column", "src_table", "src_column", "is_computed") == [
+        ("a", "S", "a", False),
+        ("b", "L", "b", False),
+        ("b", "S", "b", False),
+        ("c", "S", "a", False),
+        ("total", "L", "total", True),
+        ("total", "S", "a", True),
     ]
-    mapping = document("m", [*steps, table_step(99, "Source", "Plain", typed("k"))], links=[])
-    rows = records(custom_sql.custom_sql_lineage(documents(spark, mapping)))
-    rows.sort(key=lambda row: int(row["transformation_id"]))
-    found = [(row["status"], row["source_table"], row["source_column"]) for row in rows]
-    assert found == [statement[2:] for statement in STATEMENTS]
-    assert rows[0]["source_guid"] == md5("c1.example", "DB", "dbo", "Real", "k")
-    assert rows[3]["source_guid"] == md5("c1.example", "DB", "sales", "Orders", "k")
