@@ -19,16 +19,9 @@ from fieldtrail.functions import identity
 from fieldtrail.functions.syntax import aliased, quote, struct_of
 from fieldtrail.functions.text import descending_text, sortable_number
 from fieldtrail.operators.lineage import RULES
-from fieldtrail.operators.relational import (
-    derive,
-    ensure_columns,
-    matching,
-    summarize,
-    union_all,
-    unseen,
-)
+from fieldtrail.operators.relational import derive, ensure_columns, summarize, union_all, unseen
 from fieldtrail.operators.skew import plan_lookup
-from fieldtrail.operators.wiring import ENDS
+from fieldtrail.operators.wiring import ENDS, both_ends
 from fieldtrail.runtime.concurrency import side_by_side
 from fieldtrail.runtime.scratch import materialize
 from fieldtrail.schemas import VERTICES
@@ -57,6 +50,7 @@ _END_PROPERTIES = {
     "object_type": "role",
 }
 _MAP_PROPERTIES = ("project_name", "map_path", "map_name")
+_KEYS = ("port_key", "data_key")
 
 
 @dataclass(frozen=True)
@@ -125,7 +119,7 @@ def build_vertices(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> DataFr
 
     The properties come from the vertex's first end: the earliest document, source ends before
     target ends, then the lowest rule. ``latest`` holds the type columns and ``message_id`` from the
-    first end of the *last* document.
+    first end of the *last* document. A plain key with a null part gives no vertex.
     """
     has_text_ids = isinstance(lineage.schema["message_id"].dataType, StringType)
 
@@ -170,6 +164,13 @@ def build_edges(lineage: DataFrame) -> DataFrame:
     )
 
 
+def store_lineage(lineage: DataFrame) -> DataFrame:
+    """What `build_graph` needs of the lineage, in a scratch table, so that it is derived once."""
+    per_end = [*_END_PROPERTIES.values(), "is_physical", *_KEYS, "port_guid", "data_guid"]
+    document = ["message_id", "update_time", "map_id", *_MAP_PROPERTIES]
+    return materialize(lineage.select(*document, "rule", *both_ends(*per_end)))
+
+
 def build_graph(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> Graph:
     """The graph of some documents' lineage, ready to be merged into a stored one."""
     return Graph(build_vertices(lineage, stamp), build_edges(lineage).select(*EDGE_KEY))
@@ -191,18 +192,25 @@ def merge_graph(stored: Graph, incoming: Graph) -> Graph:
     A vertex keeps the properties of the earliest document that gave it and takes the type of the
     last one, whenever they arrive. Merging the same documents again changes nothing.
     """
-    vertices = _merge_vertices(stored.vertices, incoming.vertices, "full").drop("is_changed")
-    return Graph(vertices, union_all([stored.edges.select(*EDGE_KEY), incoming.edges]).distinct())
+    edges = union_all([stored.edges.select(*EDGE_KEY), incoming.edges]).distinct()
+    return Graph(merge_vertices(stored.vertices, incoming.vertices), edges)
 
 
-def graph_changes(stored: Graph, incoming: Graph) -> Graph:
-    """Only the vertex rows that `merge_graph` would change and the edges that it would add.
-
-    The stored tables are scanned but not shuffled, as long as the incoming ones are small.
-    """
-    known = matching(stored.vertices, incoming.vertices, ["guid"])
-    changed = _merge_vertices(known, incoming.vertices, "left").where("is_changed")
-    return Graph(changed.drop("is_changed"), new_edges(stored, incoming.edges))
+def merge_vertices(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The vertices of `merge_graph`."""
+    stored = ensure_columns(stored, PROVENANCE)
+    properties = [name for name in stored.columns if name != "guid"]
+    old = stored.withColumnsRenamed({name: f"old_{name}" for name in properties})
+    pairs = derive(
+        incoming.join(old, "guid", "full"),
+        is_earlier="old_is_map IS NULL OR coalesce(first_document < old_first_document, false)",
+        is_later="coalesce(last_document > old_last_document, last_document IS NOT NULL)",
+    )
+    merged = {name: f"IF(is_earlier, {name}, old_{name})" for name in properties}
+    merged.update({name: f"IF(is_later, latest.{name}, old_{name})" for name in TYPE_COLUMNS})
+    merged["last_document"] = "IF(is_later, last_document, old_last_document)"
+    merged["updated_at"] = "coalesce(old_updated_at, updated_at)"
+    return pairs.selectExpr("guid", *aliased(merged))
 
 
 def merge_report(stored: Graph, merged: Graph) -> DataFrame:
@@ -258,7 +266,7 @@ def apply_type_changes(vertices: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _ends(lineage: DataFrame) -> DataFrame:
     """Both ends of every lineage row under the same names; ``side`` is 0 for the source."""
-    attributes = {**_END_PROPERTIES, **{n: n for n in ("is_physical", "port_key", "data_key")}}
+    attributes = {**_END_PROPERTIES, **{n: n for n in ("is_physical", *_KEYS)}}
     ends = [
         struct_of({"side": str(side), **{name: f"{end}_{own}" for name, own in attributes.items()}})
         for side, end in enumerate(ENDS)
@@ -287,24 +295,8 @@ def _first_and_latest_ends(lineage: DataFrame, has_text_ids: bool) -> DataFrame:
     first = [*document, *within, *properties]
     latest = ["newest_first", *within, "layer_name", *TYPE_COLUMNS, *document]
     return summarize(
-        candidates,
+        candidates.where("object_key IS NOT NULL"),
         ["guid"],
         first=f"min(struct({', '.join(first)}))",
         latest=f"min(struct({', '.join(latest)}))",
     )
-
-
-def _merge_vertices(stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
-    stored = ensure_columns(stored, PROVENANCE)
-    properties = [name for name in stored.columns if name != "guid"]
-    old = stored.withColumnsRenamed({name: f"old_{name}" for name in properties})
-    pairs = derive(
-        incoming.join(old, "guid", how),
-        is_earlier="old_is_map IS NULL OR coalesce(first_document < old_first_document, false)",
-        is_later="coalesce(last_document > old_last_document, last_document IS NOT NULL)",
-    )
-    merged = {name: f"IF(is_earlier, {name}, old_{name})" for name in properties}
-    merged.update({name: f"IF(is_later, latest.{name}, old_{name})" for name in TYPE_COLUMNS})
-    merged["last_document"] = "IF(is_later, last_document, old_last_document)"
-    merged["updated_at"] = "coalesce(old_updated_at, updated_at)"
-    return pairs.selectExpr("guid", *aliased(merged), "is_earlier OR is_later AS is_changed")

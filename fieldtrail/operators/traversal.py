@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -74,14 +74,17 @@ def shortest_hops(origins: DataFrame, walker: Walker, max_hops: float = math.inf
     return reached.withColumnRenamed("value", "hops")
 
 
-def edges_within(starts: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
-    """The edges that leave any vertex at most ``max_hops`` from a start ``vertex``.
+def edges_within(
+    starts: DataFrame, exits_of: Callable[[DataFrame], DataFrame], max_hops: int
+) -> DataFrame:
+    """The edges that leave any vertex at most ``max_hops`` from a start.
 
-    It is meant for a few starts in a huge stored graph, which is then scanned but never shuffled.
+    Vertices are given as ``src``, and ``exits_of`` looks up the edges that leave them. It is meant
+    for a few starts in a huge stored graph.
     """
-    frontiers, found = [materialize(starts.selectExpr("vertex AS src"))], []
+    frontiers, found = [materialize(starts.select("src").distinct())], []
     for _ in range(max_hops + 1):
-        found.append(materialize(edges.join(frontiers[-1], "src", "left_semi")))
+        found.append(materialize(exits_of(frontiers[-1])))
         entered = found[-1].selectExpr("dst AS src").distinct()
         frontier, count = materialize_counting(entered.join(union_all(frontiers), "src", "anti"))
         if count == 0:

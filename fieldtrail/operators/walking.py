@@ -6,7 +6,6 @@ sent on along that vertex's edges.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,10 +25,6 @@ _CROWDED_WALKS_PER_EDGE = 2
 _FEW_WALKS = 200_000
 
 
-class TooManyWalks(Exception):
-    """A hop would give more rows than the caller allowed."""
-
-
 @dataclass(frozen=True)
 class Move:
     """What crossing an edge does to a walk, in SQL over its columns and the struct ``edge``."""
@@ -80,14 +75,16 @@ class Walker:
         """New walks with ``is_open`` and, on a small graph, where they get within one stage."""
         return self._run_on(derive(walks, is_open=move.goes_on), move)
 
-    def advance(
-        self, walks: DataFrame, count: int, move: Move, limit: float = math.inf
-    ) -> DataFrame:
-        """Where ``count`` stored walks get in one hop, or in several on a small graph.
+    def would_multiply(self, walks: DataFrame, count: int) -> bool:
+        """Whether one hop of ``count`` stored walks would give more walks than there are edges."""
+        degrees, max_degree = self._stored_degrees
+        if count * max_degree <= self.edge_count:
+            return False
+        visits = summarize(walks, ["vertex"], walks="count(*)").join(degrees, "vertex")
+        return (visits.selectExpr("sum(double(walks) * degree)").first()[0] or 0) > self.edge_count
 
-        Raises:
-            TooManyWalks: If one hop would give more than ``limit`` rows; it is not run then.
-        """
+    def advance(self, walks: DataFrame, count: int, move: Move) -> DataFrame:
+        """Where ``count`` stored walks get in one hop, or in several on a small graph."""
         degrees, max_degree = self._stored_degrees
         exits = self.edges.selectExpr("src AS vertex", f"{self._edge} AS edge")
         if count <= _FEW_WALKS and not self.is_small:
@@ -97,14 +94,12 @@ class Walker:
         per_task = PAIRS_PER_TASK.get(walks.sparkSession)
         crowded = _CROWDED_WALKS_PER_EDGE * self.edge_count
         slicing, most_rows = Slicing("vertex"), count * max_degree
-        if most_rows > min(limit, crowded, per_task):
+        if most_rows > min(crowded, per_task):
             # A hub counts as visited even if it is not, because its edges are shuffled anyway.
             hubs = degrees.where(f"degree > {per_task}")
             visits = union_all([walks.select("vertex"), hubs.select("vertex")])
             sizes = summarize(visits, ["vertex"], lefts="count(*)").join(degrees, "vertex")
             slicing, most_rows = plan_join(sizes.withColumnRenamed("degree", "rights"), "vertex")
-        if most_rows > limit:
-            raise TooManyWalks(f"The next hop would give {most_rows} rows")
 
         crossings = slicing.join(walks, exits).where(move.may_cross)
         columns = {name: name for name in walks.columns if name != "is_open"}

@@ -26,8 +26,5 @@ PAIRS_PER_TASK = Setting("spark.fieldtrail.join.pairsPerTask", 100_000)
 BROADCAST_GRAPH_BYTES = Setting("spark.fieldtrail.graph.broadcastBytes", 64 * 2**20)
 """Edges up to this uncompressed size are broadcast, so that walks take many hops per stage."""
 
-PATHS_PER_EDGE = Setting("spark.fieldtrail.graph.pathsPerEdge", 20)
-"""If one hop gives more paths per edge than this, the type check counts instead of listing."""
-
-NARROW_ABOVE_VERTICES = Setting("spark.fieldtrail.graph.narrowAboveVertices", 2_000_000)
-"""In a larger graph, a type check of a few maps first cuts out the part that they can reach."""
+ROWS_PER_BUCKET = Setting("spark.fieldtrail.graph.rowsPerBucket", 100_000)
+"""A stored graph's table doubles its buckets when they hold more rows than this on average."""

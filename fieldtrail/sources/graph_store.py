@@ -1,27 +1,31 @@
-"""The stored lineage graph: a vertex table and an edge table that stay consistent."""
+"""The stored lineage graph: vertex and edge tables that stay consistent, and an index by map."""
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
 from fieldtrail.operators.graph import (
-    EDGE_KEY,
     PROVENANCE,
     Graph,
     LoadStamp,
     build_graph,
-    graph_changes,
     merge_graph,
+    merge_vertices,
 )
-from fieldtrail.operators.relational import ensure_columns, no_rows
+from fieldtrail.operators.relational import ensure_columns, no_rows, union_all
+from fieldtrail.operators.traversal import edges_within
 from fieldtrail.runtime.concurrency import side_by_side
 from fieldtrail.runtime.folders import Folder
-from fieldtrail.runtime.scratch import scratch_scope
+from fieldtrail.runtime.scratch import materialize, scratch_scope
+from fieldtrail.sources.buckets import BucketedTable
 from fieldtrail.sources.inputs import read_table
-from fieldtrail.sources.tables import SnapshotTable
+
+_UNWRITTEN = "initial"
 
 
 def read_graph(spark: SparkSession, vertices_path: str, edges_path: str) -> Graph:
@@ -32,11 +36,20 @@ def read_graph(spark: SparkSession, vertices_path: str, edges_path: str) -> Grap
     )
 
 
+class _Tables(NamedTuple):
+    """In the order of publishing, so that no reader sees an edge before its vertices."""
+
+    members: BucketedTable
+    """Each ``guid`` under every ``map_name`` that it has had."""
+    vertices: BucketedTable
+    edges: BucketedTable
+
+
 class GraphStore:
     """A graph under one folder, which starts as a copy of ``initial`` or else empty.
 
-    Merges add to the tables of the newest *generation*, vertices first. Replacing the graph writes
-    a new generation and publishes both of its tables at once.
+    Merges update the tables of the newest *generation*, and read and rewrite only the buckets that
+    they touch. Replacing the graph writes a new generation and publishes all its tables at once.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: Graph | None = None) -> None:
@@ -51,46 +64,82 @@ class GraphStore:
 
     def read(self) -> Graph:
         """The graph as it is now, with each edge once."""
-        generations = self._generations()
-        if not generations:
-            return Graph(self._initial.vertices, self._initial.edges.distinct())
-        vertex_table, edge_table = self._tables(generations[-1])
         # Edges are pinned first. A merge that lands in between then adds only vertices to the view.
-        edges = edge_table.read()
-        return Graph(vertex_table.read(), edges)
+        version = self.version()
+        if version == _UNWRITTEN:
+            return Graph(self._initial.vertices, self.edges_at(version))
+        vertices = self._tables(version.partition(".")[0]).vertices
+        return Graph(vertices.read(), self.edges_at(version))
+
+    def version(self) -> str:
+        """A name under which `edges_at` finds the present edges, whatever is merged later."""
+        if not (generations := self._generations()):
+            return _UNWRITTEN
+        return f"{generations[-1]}.{self._tables(generations[-1]).edges.version()}"
+
+    def edges_at(self, version: str) -> DataFrame:
+        if version == _UNWRITTEN:
+            return self._initial.edges.distinct()
+        generation, _, number = version.partition(".")
+        return self._tables(generation).edges.read(version=int(number))
+
+    def downstream_of(self, map_names: DataFrame, max_hops: int) -> Graph:
+        """A part of the graph with every edge that leaves a vertex so near to one of the maps.
+
+        Only the buckets on the way are read. If the maps themselves lie in all, nothing is spared
+        by cutting, and the part is the whole.
+        """
+        if not (generations := self._generations()):
+            return self.read()
+        members, vertices, edges = self._tables(generations[-1])
+        starts = members.matching(map_names).selectExpr("guid AS src")
+        if len(edges.buckets_of(starts)) == edges.bucket_count():
+            return self.read()
+        reached = edges_within(starts, edges.matching, max_hops)
+        ends = materialize(reached.selectExpr("explode(array(src, dst)) AS guid").distinct())
+        return Graph(materialize(vertices.matching(ends)), reached)
 
     def merge(self, lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> None:
-        """Take in column lineage by writing the rows that it changes. It is safe to repeat."""
+        """Take in column lineage, which is read twice. It is safe to repeat."""
         incoming = build_graph(lineage, stamp)
-        generations = self._generations()
-        if not generations:
+        if not (generations := self._generations()):
             self.replace(merge_graph(self._initial, incoming))
             return
-        vertex_table, edge_table = self._tables(generations[-1])
+        tables = self._tables(generations[-1])
+
+        def add(table: BucketedTable, rows: DataFrame) -> Folder:
+            return table.stage_update(rows, lambda stored: union_all([stored, rows]).distinct())
+
         with scratch_scope():
-            changes = graph_changes(self.read(), incoming.materialized())
-            vertex_table.upsert(changes.vertices)
-            edge_table.upsert(changes.edges)
+            incoming = incoming.materialized()
+            refresh = partial(merge_vertices, incoming=incoming.vertices)
+            staged = side_by_side(
+                self._spark,
+                partial(add, tables.members, incoming.vertices.select("map_name", "guid")),
+                partial(tables.vertices.stage_update, incoming.vertices, refresh),
+                partial(add, tables.edges, incoming.edges),
+            )
+        for table, version in zip(tables, staged):
+            table.publish(version)
 
     def replace(self, graph: Graph) -> None:
         """Store ``graph``, whose edges are distinct. Until that is done, the old one is read."""
         generations = self._generations()
         number = int(generations[-1].removeprefix("generation-")) + 1 if generations else 1
         staging = f"_staging-{uuid4().hex}"
-        vertex_table, edge_table = self._tables(staging)
-        side_by_side(
-            self._spark,
-            lambda: vertex_table.replace(ensure_columns(graph.vertices, PROVENANCE)),
-            lambda: edge_table.replace(graph.edges),
-        )
+        members, vertices, edges = self._tables(staging)
+
+        def write_vertices() -> None:
+            vertices.replace(ensure_columns(graph.vertices, PROVENANCE))
+            members.replace(vertices.read().select("map_name", "guid"), vertices.bucket_count())
+
+        side_by_side(self._spark, write_vertices, partial(edges.replace, graph.edges))
         (self._folder / staging).rename_to(self._folder / f"generation-{number:06d}")
 
     def _generations(self) -> list[str]:
         return self._folder.names("generation-*")
 
-    def _tables(self, generation: str) -> tuple[SnapshotTable, SnapshotTable]:
+    def _tables(self, generation: str) -> _Tables:
+        keys = {"members": "map_name", "vertices": "guid", "edges": "src"}
         path = f"{self._folder.path}/{generation}"
-        return (
-            SnapshotTable(self._spark, f"{path}/vertices", ["guid"]),
-            SnapshotTable(self._spark, f"{path}/edges", EDGE_KEY),
-        )
+        return _Tables(*(BucketedTable(self._spark, f"{path}/{n}", key) for n, key in keys.items()))

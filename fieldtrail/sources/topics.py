@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +17,7 @@ from fieldtrail.sources.inputs import read_table
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
-_MAX_FILES_PER_CORE = 8
+_BEYOND_ANY_FILE = str(2**44)
 
 
 @dataclass(frozen=True)
@@ -78,17 +80,28 @@ Topic = FolderTopic | KafkaTopic
 
 @dataclass(frozen=True)
 class RotatedLogs:
-    """Text log files that land, complete, as ``<path>/<host>/<file>``."""
+    """Text log files that land, complete, as ``<path>/<host>/<file>``.
+
+    A file is read line by line, so it may have any size, but by one task, which numbers its lines.
+    """
 
     path: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        files = spark.readStream.text(self.path, wholetext=True, recursiveFileLookup=True)
-        texts = r"split(regexp_replace(value, '\\n\\z', ''), '\n')"
-        lines = files.selectExpr(
+        def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            last_file, lines_read = None, 0
+            for lines in batches:
+                position = lines.groupby("file_path").cumcount()
+                position += lines_read * (lines["file_path"] == last_file)
+                last_file, lines_read = lines["file_path"].iloc[-1], position.iloc[-1] + 1
+                yield lines.assign(position=position)
+
+        reader = _with_unsplit_files(spark).readStream
+        texts = reader.text(self.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-            f"posexplode({texts}) AS (position, line_text)",
+            "make_valid_utf8(value) AS line_text",
         )
+        lines = texts.mapInPandas(number_lines, "file_path STRING, line_text STRING, position INT")
         return lines.selectExpr(
             "xxhash64(file_path, position) AS line_id",
             "split_part(file_path, '/', -2) AS host_name",
@@ -110,6 +123,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 1) -> Fol
     """A saved table as a topic that delivers all of its rows in at least ``batches`` batches.
 
     A table of many files is streamed where it lies; one of few is first spread over scratch files.
+    The number of batches does not grow with the table.
     """
     rows = read_table(spark, path, schema)
     files = len(rows.inputFiles())
@@ -119,7 +133,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 1) -> Fol
         parts = max(batches * cores, rows.rdd.getNumPartitions())
         rows.repartition(parts).write.mode("append").parquet(path)
         files = len(read_table(spark, path, schema).inputFiles())
-    return FolderTopic(path, schema, max(1, min(files // batches, _MAX_FILES_PER_CORE * cores)))
+    return FolderTopic(path, schema, max(1, files // batches))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -144,3 +158,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
         "binary(payload) AS value",
         f"array({', '.join(headers)}) AS headers",
     )
+
+
+def _with_unsplit_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which every file is one task."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for key in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{key}", _BEYOND_ANY_FILE)
+    return session

@@ -26,7 +26,7 @@ def start_document_publisher(
 ) -> StreamingQuery:
     """Publish each document that extraction lands, keyed by its asset."""
     documents = BatchTable(spark, documents_path).read_stream()
-    return start(sink.writer(document_messages(documents)), checkpoint, interval)
+    return start(document_messages(documents), sink.writer, checkpoint, interval)
 
 
 def start_log_shipper(
@@ -37,7 +37,7 @@ def start_log_shipper(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish every line of newly landed log files, be it a record, junk or empty."""
-    return start(sink.writer(line_messages(source.read_stream(spark))), checkpoint, interval)
+    return start(line_messages(source.read_stream(spark)), sink.writer, checkpoint, interval)
 
 
 def start_replay_filter(
@@ -59,4 +59,4 @@ def start_replay_filter(
     )
     distinct = documents.dropDuplicates(["document_md5", "lane"]).dropDuplicates(["document_md5"])
     messages = derive(distinct, message_key="map_id", payload=encode_json_string("document_text"))
-    return start(sink.writer(messages.drop("lane", "document_text")), checkpoint, interval)
+    return start(messages.drop("lane", "document_text"), sink.writer, checkpoint, interval)

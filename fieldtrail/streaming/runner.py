@@ -17,11 +17,34 @@ from fieldtrail.sources.tables import SnapshotTable
 BatchHandler = Callable[[DataFrame, str], object]
 """Takes a micro-batch and a name for it that is the same whenever that batch is run again."""
 
+# Stream state never expires, so it has to live off the heap and be saved incrementally.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start a configured writer from its checkpoint."""
+
+def start(
+    stream: DataFrame,
+    to_sink: Callable[[DataFrame], DataStreamWriter],
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start a stream from its checkpoint, with state in RocksDB unless the session says where."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = to_sink(stream).option("checkpointLocation", checkpoint).trigger(**trigger)
+    conf = stream.sparkSession.conf
+    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _STATE_SETTINGS[key])
+    try:
+        # A stream copies its session's settings as it starts.
+        return writer.start()
+    finally:
+        for key in unset:
+            conf.unset(key)
 
 
 def start_batches(
@@ -39,7 +62,10 @@ def start_batches(
         with scratch_scope():
             handle(rows, f"{number:010d}-{query_id}")
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, interval)
+    def to_handler(rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode(output_mode).foreachBatch(run)
+
+    return start(stream, to_handler, checkpoint, interval)
 
 
 def start_upserts(

@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 from fieldtrail import schemas
 from fieldtrail.functions.text import descending_text, sortable_number
 from fieldtrail.operators import graph_audit, history
-from fieldtrail.operators.graph import LoadStamp, build_edges, build_vertices
+from fieldtrail.operators.graph import LoadStamp, build_edges, build_vertices, store_lineage
 from fieldtrail.operators.lineage import column_lineage
+from fieldtrail.operators.mismatches import mismatch_alerts
 from fieldtrail.queries.data_folder import DataFolder
+from fieldtrail.runtime.settings import ROWS_PER_BUCKET
+from fieldtrail.sources.buckets import BucketedTable
 from fieldtrail.sources.graph_store import GraphStore
-from fieldtrail.sources.tables import SnapshotTable
 from tests.builders import START, at, copy_document, documents, frame, graph, staging_example
 from tests.comparison import assert_same_table, tuples
 
@@ -62,15 +64,15 @@ def test_a_merge_that_stops_before_its_edges_leaves_none_dangling(spark, tmp_pat
     store = GraphStore(spark, str(tmp_path))
     store.merge(column_lineage(documents(spark, copy_document("a", "S", "T"))), STAMP)
     lineage = column_lineage(documents(spark, copy_document("b", "T", "U", hour=1)))
-    upsert = SnapshotTable.upsert
+    publish = BucketedTable.publish
 
-    def fail_on_edges(table, rows):
-        if "src" in rows.columns:
+    def fail_on_edges(table, staged):
+        if table.key == "src":
             raise OSError("storage is unreachable")
-        upsert(table, rows)
+        publish(table, staged)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(SnapshotTable, "upsert", fail_on_edges)
+        patch.setattr(BucketedTable, "publish", fail_on_edges)
         store.merge(lineage, LoadStamp(at(days=1)))
     assert tuples(graph_audit.resolve_endpoints(store.read()), "status") == [("sound",)] * 3
 
@@ -82,6 +84,31 @@ def test_a_merge_that_stops_before_its_edges_leaves_none_dangling(spark, tmp_pat
     ]
 
 
+def test_one_document_reads_and_rewrites_a_small_part_of_a_large_graph(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure(ROWS_PER_BUCKET.key, 100)
+    store = GraphStore(spark, str(tmp_path))
+    others = [copy_document(f"other{n}", f"S{n}", f"T{n}", ("int", "date")) for n in range(2_500)]
+    store.merge(store_lineage(column_lineage(documents(spark, *others))), STAMP)
+    before, read, opened = set(tmp_path.rglob("*.parquet")), BucketedTable.read, set()
+
+    def note_files(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        opened.update(rows.inputFiles())
+        return rows
+
+    arrived = documents(spark, copy_document("new", "A", "S7"))
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketedTable, "read", note_files)
+        store.merge(column_lineage(arrived), STAMP)
+        alerts = tuples(mismatch_alerts(store.downstream_of(arrived, 15), arrived))
+    assert 0 < len(set(tmp_path.rglob("*.parquet")) - before) <= 4 + 3 + 1
+    assert len(opened) < len(before) / 20
+    assert alerts == tuples(mismatch_alerts(store.read(), arrived))
+    assert [alert[:2] for alert in alerts] == [("new", 5)]
+
+
 def test_rebuilding_prunes_old_versions_once_and_keeps_the_old_graph_readable(spark, tmp_path):
     versions = documents(
         spark, copy_document("m", "Old", "T"), copy_document("m", "New", "T", hour=1)

@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import random
 from collections import defaultdict
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fieldtrail.operators import mismatches, paths
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
+from fieldtrail.operators.walking import Walker
 from fieldtrail.plans.graph import raise_alerts
-from fieldtrail.runtime.settings import NARROW_ABOVE_VERTICES, PAIRS_PER_TASK, PATHS_PER_EDGE
+from fieldtrail.runtime.settings import PAIRS_PER_TASK
 from tests import brute_force
 from tests.brute_force import chain, random_edges, vertices_of
 from tests.builders import documents, graph, staging_example
@@ -31,6 +34,12 @@ def typed_vertices(edges):
     }
 
 
+def dense_layers(width, layers):
+    names = [[f"{layer:x}-{n:02d}" for n in range(width)] for layer in range(layers)]
+    edges = [(a, b) for upper, lower in zip(names, names[1:]) for a in upper for b in lower]
+    return names, edges + [(guid, "sink") for guid in names[-1]]
+
+
 def longest_by_search(vertices, edges, max_hops, end_out_degree=1):
     per_map = defaultdict(list)
     for path in brute_force.simple_paths(edges, max_hops):
@@ -75,28 +84,39 @@ def test_longest_mismatches_equal_a_plain_search(spark, end_out_degree):
     assert tuples(found) == longest_by_search(vertices, TANGLE, 15, end_out_degree) != []
 
 
-def test_counting_paths_gives_what_listing_them_gives_in_a_graph_with_loops(
-    spark, configure, monkeypatch
-):
-    monkeypatch.setattr(paths, "_BRANCHING", 0)
-    configure(PATHS_PER_EDGE.key, 0)
-    counting = Mock(wraps=mismatches._counted_mismatches)
-    monkeypatch.setattr(mismatches, "_counted_mismatches", counting)
+def test_merging_walks_changes_nothing_in_a_graph_with_loops(spark, any_graph_size, monkeypatch):
+    monkeypatch.setattr(mismatches, "Walker", partial(Walker, branching=2))
+    monkeypatch.setattr(Walker, "would_multiply", merging := Mock(return_value=True))
     vertices = typed_vertices(TANGLE)
     found = mismatches.longest_mismatches(graph(spark, vertices, TANGLE + DANGLING), max_hops=7)
     assert tuples(found) == longest_by_search(vertices, TANGLE, 7)
-    assert counting.called
+    assert merging.called
+
+
+def test_a_region_of_one_type_adds_no_walks(spark, any_graph_size):
+    """The region has 20 ** 12 paths, so walking it would never end."""
+    names, edges = dense_layers(width=20, layers=12)
+    edges += [(names[0][0], "odd"), ("odd", "end")]
+    vertices = {guid: {"data_type": "int"} for guid in vertices_of(edges)} | {"odd": {}}
+    found = mismatches.type_mismatch_paths(graph(spark, vertices, edges))
+    assert tuples(found, "path") == [(f"{names[0][0]}>odd",)]
 
 
 def test_paths_too_many_to_list_are_counted(spark):
-    width, layers = 20, 9
-    names = [[f"{layer}-{n:02d}" for n in range(width)] for layer in range(layers)]
-    edges = [(a, b) for upper, lower in zip(names, names[1:]) for a in upper for b in lower]
-    edges += [(guid, "sink") for guid in names[-1]]
+    names, edges = dense_layers(width=20, layers=9)
     vertices = {guid: {"data_type": "date" if guid < "1" else "int"} for guid in vertices_of(edges)}
     (row,) = records(mismatches.longest_mismatches(graph(spark, vertices, edges)))
     assert row["path"] == ">".join(layer[0] for layer in names)
-    assert row["mismatch_paths"] == width**layers
+    assert row["mismatch_paths"] == 20**9
+
+
+def test_a_count_beyond_a_bigint_raises_but_the_path_is_still_found(spark):
+    _, edges = dense_layers(width=16, layers=16)
+    vertices = {guid: {"data_type": "date" if guid < "1" else "int"} for guid in vertices_of(edges)}
+    found = mismatches.longest_mismatches(graph(spark, vertices, edges))
+    assert tuples(found, "hops") == [(15,)]
+    with pytest.raises(PySparkException, match="more mismatch paths"):
+        found.collect()
 
 
 def test_the_alert_spells_out_the_path_across_both_maps(spark):
@@ -117,8 +137,7 @@ def test_the_alert_spells_out_the_path_across_both_maps(spark):
     ]
 
 
-def test_checking_a_few_maps_gives_their_alerts_of_the_whole_graph(spark, configure, tmp_path):
-    configure(NARROW_ABOVE_VERTICES.key, 100)
+def test_checking_a_few_maps_gives_their_alerts_of_the_whole_graph(spark, tmp_path):
     line = chain(18)
     vertices = {guid: {"data_type": "int", "map_name": "rest"} for guid in vertices_of(line)}
     vertices |= {f"idle{n}": {"map_name": "idle"} for n in range(200)}

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from fieldtrail import schemas
-from fieldtrail.plans.graph import recover_edges
+from fieldtrail.functions.identity import KeyStyle
+from fieldtrail.plans.graph import recover_edges, write_graph
 from fieldtrail.sources.archive import Archive
 from fieldtrail.sources.graph_store import GraphStore
 from fieldtrail.sources.tables import BatchTable
@@ -51,7 +52,8 @@ def stage(tmp_path):
 def test_the_archive_keeps_texts_unaltered_and_replays_the_past(spark, stage, tmp_path):
     odd_text = '{ "z": 1,\n "$$mapName" : " a/b ", "$$ID": "é" }'
     old, new = copy_document("m", "S", "T"), copy_document("m", "S", "U", hour=1, links=[])
-    stage.send(json.dumps(odd_text), old, new, '{"mapName": 5}', None)
+    nameless = [None, '{"mapName": "m"}],"x":[1', '{"mapName": 5}']
+    stage.send(json.dumps(odd_text), old, new, *nameless)
     for _ in range(2):
         finish(consumers.start_archiver(spark, *stage.locations))
         lose_last_commit(stage.checkpoint)
@@ -60,7 +62,7 @@ def test_the_archive_keeps_texts_unaltered_and_replays_the_past(spark, stage, tm
     assert tuples(archive.fetch(START.date(), " a/b "), "archive_name", "document") == [
         (" a/b /2025-03-09/ a/b _01-00-00.json", odd_text)
     ]
-    assert tuples(archive.quarantine.read(), "payload") == [(None,), ('{"mapName": 5}',)]
+    assert tuples(archive.quarantine.read(), "payload") == list(zip(nameless))
     recovered = str(tmp_path / "recovered")
     counts = [recover_edges(spark, stage.output, at(hours=h), recovered).count() for h in (3, 4)]
     assert counts == [3, 0]
@@ -100,6 +102,42 @@ def test_the_graph_ignores_repeated_batches_and_the_types_of_late_versions(spark
     ]
 
 
+def test_the_lineage_consumer_repeats_nothing_when_restarted_between_batches(spark, stage):
+    locations = (stage.topic, stage.output, f"{stage.output}/graph", stage.checkpoint)
+    stage.send(copy_document("b", "T", "U", ("int", "date")), copy_document("c", "X", "Y"), "junk")
+    finish(consumers.start_lineage_consumer(spark, *locations))
+    lose_last_commit(stage.checkpoint)
+    stage.send(copy_document("a", "S", "T", hour=1))
+    finish(consumers.start_lineage_consumer(spark, *locations))
+    finish(consumers.start_lineage_consumer(spark, *locations))
+
+    output = consumers.LineageOutput(spark, stage.output)
+    assert tuples(output.export.read(), "mapId") == [("a",), ("b",), ("c",)]
+    assert tuples(output.alerts.read(), "map_name", "hops") == [("a", 5), ("b", 2)]
+    assert (output.receipts.read().count(), output.quarantine.read().count()) == (3, 1)
+    assert GraphStore(spark, f"{stage.output}/graph").read().edges.count() == 9
+
+
+def test_an_inherited_graph_goes_on_with_plain_guids_and_a_folder_per_map(spark, stage):
+    graph_path, plain = f"{stage.output}/graph", KeyStyle.PLAIN
+    stage.send(copy_document("a", "S", "T"))
+    write_graph(spark, stage.topic.path, graph_path, key_style=plain)
+    inherited = GraphStore(spark, graph_path).read()
+    stage.send(copy_document("b/c", "T", "U", hour=1, path=None))
+    locations = (stage.topic, stage.output, graph_path, stage.checkpoint)
+    finish(consumers.start_lineage_consumer(spark, *locations, key_style=plain, split_by_map=True))
+
+    output = consumers.LineageOutput(spark, stage.output, split_by_map=True)
+    report = consumers.summarize_vertices(output, inherited, GraphStore(spark, graph_path).read())
+    assert tuples(report, "status", "map_name", "in_edges", "out_edges", "export_rows") == [
+        ("inserted", "b/c", 0, 0, 1),
+        ("kept", "a", 0, 1, 1),
+        ("kept", "a", 1, 0, 2),
+        *[("kept", "a", 1, 1, 1)] * 2,
+    ]
+    assert len(list(Path(stage.output).glob("export/*/ingest_date=*/map_name=*"))) == 2
+
+
 def test_a_late_old_version_never_becomes_current(spark, stage):
     stage.send(copy_document("a", "S", "T", hour=2), copy_document("b", "S", "T", updatedBy="kim"))
     finish(monitors.start_current_mappings(spark, *stage.locations))
@@ -122,6 +160,7 @@ def test_replays_are_dropped_across_restarts_and_encodings(spark, stage):
         finish(publishers.start_replay_filter(spark, stage.topic, sink, stage.checkpoint))
     forwarded = tuples(sink.read(spark), "message_id", "payload")
     assert [json.loads(json.loads(payload)) for _, payload in forwarded] == [first, twin]
+    assert list(Path(stage.checkpoint).rglob("*.changelog")), "the state is not in RocksDB"
 
 
 def test_drift_appears_with_the_second_variant_and_follows_the_latest(spark, stage):
@@ -156,8 +195,11 @@ def test_a_version_is_matched_whichever_side_comes_first(spark, stage, tmp_path)
     assert run() == [("a", 1, 10_800.0, True), ("b", 1, -3_600.0, True)]
 
 
-def test_log_files_reach_the_index_line_by_line(spark, tmp_path):
+def test_log_files_reach_the_index_line_by_line(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 8)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     lines = ['{"source": "loader", "data": 503}', "", "  plain \\ text\r", '{"data": "cut', "", "é"]
+    lines.append('{"a":1}],"b":[2')
     host = tmp_path / "files" / "web 1"
     host.mkdir(parents=True)
     topic = FolderTopic(str(tmp_path / "topic"), schemas.SHIPPED_LINES)
@@ -167,7 +209,7 @@ def test_log_files_reach_the_index_line_by_line(spark, tmp_path):
         finish(publishers.start_log_shipper(spark, source, topic, str(tmp_path / "shipping")))
     assert tuples(topic.read(spark), "log_file", "line_no") == [
         *(("a+1.log", n) for n in (1, 2)),
-        *(("b.log", n) for n in (1, 2, 3, 4)),
+        *(("b.log", n) for n in (1, 2, 3, 4, 5)),
     ]
 
     finish(
