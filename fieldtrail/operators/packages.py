@@ -44,6 +44,8 @@ _INNER_ZIPS = {
 }
 _ENTRY_FIELDS = ("entry_name", "kind", "status", "line")
 _FIRST_LINE = re.compile(rb"[^\r\n]*")
+_SCREEN_SIZE = 2**23
+"""The number of short hashes, which bounds what is broadcast."""
 
 
 def name_packages(packages: DataFrame) -> DataFrame:
@@ -126,12 +128,15 @@ def assemble_documents(changed: DataFrame, packages: DataFrame) -> DataFrame:
     """One row per changed asset and package of it, with the JSON ``document`` if one was extracted.
 
     ``status`` is ``extracted``, ``no_definition`` or ``no_package``. ``problems`` lists what went
-    wrong as (``entry_name``, ``reason``), skipped connections included. Only the packages of
-    changed assets are unzipped.
+    wrong as (``entry_name``, ``reason``), skipped connections included. Packages are screened by
+    a short hash of the changed ids and unzipped where they are read, so no zip is ever shuffled.
     """
     files = name_packages(packages.select("file_name", "content")).drop("asset_type")
+    short_hash = f"pmod(hash(asset_id), {_SCREEN_SIZE})"
+    screen = F.broadcast(changed.selectExpr(f"{short_hash} AS short_hash").distinct())
+    screened = files.join(screen, F.expr(f"{short_hash} = short_hash"), "left_semi")
     unzipped = derive(
-        unzip_packages(files.join(changed, "asset_id")),
+        unzip_packages(screened).join(changed, "asset_id"),
         definition="array_max(filter(definitions, entry -> entry.status = 'ok'))",
         connection_lines="filter(connections, entry -> entry.status = 'ok').line",
     )
@@ -244,7 +249,11 @@ def _unzip(content: bytes) -> list[tuple[str, str, str, str | None]] | None:
 
 def _first_line(package: zipfile.ZipFile, name: str, member: str) -> tuple[str, str | None]:
     try:
-        content = zipfile.ZipFile(io.BytesIO(package.read(name))).read(member)
+        with zipfile.ZipFile(io.BytesIO(package.read(name))).open(member) as file:
+            content = file.readline()
+            # The rest passes by in pieces, only so that the checksum is verified.
+            while file.read(2**20):
+                pass
     except KeyError:
         return "no_entry", None
     except Exception:

@@ -13,6 +13,7 @@ from fieldtrail.operators.packages import document_messages
 from fieldtrail.operators.relational import matching, summarize
 from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.plans.extraction import documents_folder, land_documents
+from fieldtrail.runtime.folders import Folder
 from fieldtrail.runtime.scratch import materialize
 from fieldtrail.sources.cursor import load_cursor, save_cursor
 from fieldtrail.sources.graph_store import GraphStore
@@ -21,6 +22,8 @@ from fieldtrail.streaming.consumers import LineageOutput, start_archiver, start_
 from fieldtrail.streaming.publishers import start_document_publisher
 from fieldtrail.streaming.runner import finish
 
+_FINISHED = "finished"
+
 
 def extract_to_alerts(
     spark: SparkSession,
@@ -42,7 +45,8 @@ def extract_to_alerts(
     extraction = land_documents(
         spark, listings_path, packages_path, output_path, cursor, package_files
     )
-    graph_before = GraphStore(spark, graph_path, initial_graph).read()
+    store = GraphStore(spark, graph_path, initial_graph)
+    run = _open_run(Folder(spark, f"{output_path}/runs"), store.version())
 
     topic = FolderTopic(f"{output_path}/topic", schemas.PUBLISHED_DOCUMENTS)
     progress = f"{output_path}/checkpoints"
@@ -56,18 +60,32 @@ def extract_to_alerts(
         ),
     )
     save_cursor(spark, cursor_path, extraction.next_cursor)
+    (run / _FINISHED).create()
 
     of_this_run = document_messages(extraction.results.where("status = 'extracted'"))
     messages = matching(topic.read(spark), of_this_run, ["message_id"])
-    return _summarize_documents(messages, graph_before, LineageOutput(spark, output_path))
+    edges_before = store.edges_at(run.path.rpartition("@")[2])
+    return _summarize_documents(messages, edges_before, LineageOutput(spark, output_path))
+
 
+def _open_run(runs: Folder, graph_version: str) -> Folder:
+    """The unfinished run, or else a new one. Its name ends in the graph version it started from."""
+    names = runs.names("[0-9]*")
+    if names and not (runs / names[-1] / _FINISHED).exists():
+        return runs / names[-1]
+    run = runs / f"{len(names) + 1:010d}@{graph_version}"
+    run.create()
+    return run
 
-def _summarize_documents(messages: DataFrame, before: Graph, output: LineageOutput) -> DataFrame:
+
+def _summarize_documents(
+    messages: DataFrame, edges_before: DataFrame, output: LineageOutput
+) -> DataFrame:
     """Per valid message: its lineage rows, the edges that were new, and the alert of its batch."""
     documents = materialize(valid_documents(messages))
     edges = edge_rows(column_lineage(documents), ["message_id"])
     edges = materialize(summarize(edges, ["message_id", *EDGE_KEY], flows="count_if(kind = 'map')"))
-    known = before.edges.selectExpr(*EDGE_KEY, "true AS is_known").distinct()
+    known = edges_before.selectExpr(*EDGE_KEY, "true AS is_known")
     counts = summarize(
         salted_lookup(edges, known, EDGE_KEY, ["message_id"]),
         ["message_id"],

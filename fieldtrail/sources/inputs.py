@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail import schemas
 from fieldtrail.operators.documents import valid_documents
-from fieldtrail.operators.relational import derive, spread
+from fieldtrail.operators.relational import derive, spread, union_all
 from fieldtrail.sources.tables import SnapshotTable
 
 
@@ -36,17 +39,19 @@ def read_log_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_packages(spark: SparkSession, path: str, from_files: bool = False) -> DataFrame:
-    """Export packages with ``size_bytes``, from a table of files or from the download folder.
-
-    Spark's file reader skips files of no bytes, so in a folder they look not yet downloaded.
-    """
+    """Export packages with ``size_bytes``, from a table of files or from the download folder."""
     if not from_files:
         table = read_table(spark, path, schemas.EXPORT_PACKAGES)
         return derive(table, size_bytes="bigint(length(content))")
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr(
+    folder = spark.read.format("binaryFile").load(path)
+    files = folder.selectExpr(
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS modified_at",
         "content",
         "length AS size_bytes",
     )
+    # Spark lists files of no bytes but gives no row for them. Their time stays unknown.
+    names = [unquote(url.rpartition("/")[2]) for url in folder.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    empty = listed.join(files.select("file_name"), "file_name", "left_anti")
+    return union_all([files, derive(empty, content="X''", size_bytes="0L")])

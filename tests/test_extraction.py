@@ -19,7 +19,7 @@ from fieldtrail.sources.tables import BatchTable
 from fieldtrail.streaming import consumers
 from tests.brute_force import inner_files
 from tests.builders import START, at, copy_document, frame, land, listing_row, package_row, zipped
-from tests.comparison import assert_same_rows, records, tuples
+from tests.comparison import assert_same_rows, physical_plan, records, tuples
 
 CONNECTION_KEYS = ("federatedId", "name", "host", "database", "schema", "type")
 
@@ -132,6 +132,8 @@ def test_each_broken_entry_gets_its_status_and_spares_the_others(spark):
         "Explore/P/junk.zip": zipped({"bin/@3.bin": "{} junk"}),
         "Explore/P/latin.zip": zipped({"bin/@3.bin": b'{"a": "\xe9"}'}),
         "Explore/P/list.zip": zipped({"bin/@3.bin": "[{}]"}),
+        "Explore/P/more.zip": zipped({"bin/@3.bin": '{"a":1}],"b":[2'}),
+        "SYS/more.Connection.zip": zipped({"connection.json": '{"a":1}],"b":[2'}),
         "Explore/P/too/deep.zip": b"",
         "explore/P/case.zip": b"",
     }
@@ -152,18 +154,44 @@ def test_each_broken_entry_gets_its_status_and_spares_the_others(spark):
         ("Explore/P/junk.zip", "bad_json", None),
         ("Explore/P/latin.zip", "bad_json", None),
         ("Explore/P/list.zip", "bad_json", None),
+        ("Explore/P/more.zip", "bad_json", None),
     ]
+    assert tuples(packages.connection_rows(unzipped), "status") == [("bad_json",)]
 
 
 def test_packages_are_read_from_a_download_folder(spark, tmp_path):
     for name in ("a^für 100%^DTEMPLATE.zip", "b^b^DTEMPLATE.zip", "a^a^DTEMPLATE.zip.part"):
         (tmp_path / name).write_bytes(b"zip")
+    (tmp_path / "a^no bytes+50%^T.zip").touch()
     changed = frame(spark, "asset_id STRING", [("a",)])
     found = packages.scan_packages(read_packages(spark, str(tmp_path), from_files=True), changed)
     assert tuples(found, "asset_name", "status", "size_bytes") == [
         (None, "bad_name", 3),
         ("b", "unwanted", 3),
         ("für 100%", "wanted", 3),
+        ("no bytes+50%", "wanted", 0),
+    ]
+
+
+def test_packages_are_unzipped_before_any_shuffle(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    files = land(tmp_path, schemas.EXPORT_PACKAGES, [package_row(copy_document("a", "S", "T"))])
+    changed = frame(spark, schemas.ASSET_LISTINGS, [listing_row(1, "a", 1)])
+    plan = physical_plan(packages.assemble_documents(changed, read_packages(spark, files)))
+    (below_unzipping,) = plan.split("ArrowEvalPython")[1:]
+    assert "Exchange" not in below_unzipping.partition("FileScan")[0]
+
+
+def test_the_manifest_needs_a_path_and_a_file_with_content(spark):
+    paths = {"a": "x/y/ z", "b": "bare", "c": None}
+    listed = [listing_row(1, asset, 1, asset_path=path) for asset, path in paths.items()]
+    sizes = [("a^ z^DTEMPLATE.zip", 1), ("b^bare^DTEMPLATE.zip", 0)]
+    files = frame(spark, "file_name STRING, size_bytes BIGINT", sizes)
+    changed = frame(spark, schemas.ASSET_LISTINGS, listed)
+    assert tuples(listings.export_manifest(changed, files, START)) == [
+        ("a", " z", "a^ z^DTEMPLATE.zip", "a_ z_DTEMPLATE_09/03/2025 00:00:00", True),
+        ("b", "bare", "b^bare^DTEMPLATE.zip", "b_bare_DTEMPLATE_09/03/2025 00:00:00", False),
+        ("c", None, None, None, False),
     ]
 
 
@@ -238,7 +266,7 @@ def test_the_chain_saves_its_cursor_last_and_a_rerun_repeats_nothing(spark, tmp_
     assert load_cursor(spark, cursor) == listings.FIRST_CURSOR
 
     (row,) = records(end_to_end.extract_to_alerts(spark, *paths))
-    assert (row["map_id"], row["lineage_rows"]) == ("a", 1)
+    assert (row["map_id"], row["lineage_rows"], row["new_edges"]) == ("a", 1, 3)
     assert row["message"].endswith("layer:Target.column:k.datatype:date")
     assert load_cursor(spark, cursor) == at(hours=2)
     written = consumers.LineageOutput(spark, output)
