@@ -1,6 +1,7 @@
 """The templates behind free-text log lines, learned by counting words per position.
 
-1. A line's *shape* is its words, with every word that holds a digit masked.
+1. A line's *shape* is its words, with every word that holds a digit masked and every phrase that
+   repeats at once, as in a list, said once. All records that are cut or malformed have one shape.
 2. Shapes with the same source, first word and length form a family. Where a family has many
    different words at one position, or mostly masked ones, the uncommon words there are masked too.
 3. A template that only has a longer value in the one gap of a common template becomes that one.
@@ -20,6 +21,7 @@ from fieldtrail.operators.skew import salted_lookup
 from fieldtrail.runtime.scratch import materialize
 
 WILDCARD = "<*>"
+BROKEN_RECORD = "<broken record>"
 
 MAX_CHOICES = 5
 """Up to this many different words at a position are alternatives of fixed text, not values."""
@@ -28,15 +30,17 @@ NEW_WITHIN_DAYS = 1
 RARE_BELOW_SHARE = 0.001
 
 _SLOT = ["family", "position"]
+_REPEATED_PHRASE = r"(?<!\S)((?:\S++ ){1,8}?)\1++"
 
 
 def line_shapes(lines: DataFrame) -> DataFrame:
     """Each line's ``shape`` and a ``shape_id`` that also covers its source."""
     words = r"regexp_extract_all(coalesce(IF(is_record, data_text, log_text), ''), '\\S+', 0)"
     masked = f"transform({words}, word -> IF(word RLIKE '[0-9]', '{WILDCARD}', word))"
-    shapes = lines.selectExpr(
-        "message_id", "received_at", "source_name", f"array_join({masked}, ' ') AS shape"
-    )
+    collapsed = f"regexp_replace(array_join({masked}, ' ') || ' ', {quote(_REPEATED_PHRASE)}, '$1')"
+    is_broken = "NOT is_record AND startswith(log_text, '{')"
+    shape = f"IF({is_broken}, '{BROKEN_RECORD}', rtrim({collapsed}))"
+    shapes = lines.selectExpr("message_id", "received_at", "source_name", f"{shape} AS shape")
     return derive(shapes, shape_id=guid(join_key(["source_name", "shape"])))
 
 

@@ -196,3 +196,14 @@ def test_odd_and_long_values_join_their_template_but_new_text_does_not(spark):
     shapes = log_templates.line_shapes(logs.log_index(frame(spark, schemas.LOG_MESSAGES, rows)))
     learned = log_templates.learn_templates(shapes).select("template", "template_lines").distinct()
     assert tuples(learned) == [("stored <*> safely", 22), ("stored nothing at all safely", 1)]
+
+
+def test_lists_of_any_length_and_broken_records_each_have_one_template(spark):
+    replies = [f"reply [ {'row 7 ok, ' * length}]" for length in range(1, 40)]
+    rows = [log_row(number, 0, text) for number, text in enumerate(replies)]
+    # Records that are cut on purpose, made up for this test.
+    cut = [row["payload"][:-9] + '"' for row in rows]
+    rows += [{**log_row(100 + n, 0, None), "payload": payload} for n, payload in enumerate(cut)]
+    shapes = log_templates.line_shapes(logs.log_index(frame(spark, schemas.LOG_MESSAGES, rows)))
+    learned = log_templates.learn_templates(shapes).select("template", "template_lines")
+    assert tuples(learned) == [("<broken record>", 39), ("reply [ row <*> ok, ]", 39)]
