@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from fieldtrail.functions.syntax import identifier
 from fieldtrail.llm.texts import Texts
+from fieldtrail.runtime.settings import SHUFFLE_PARTITIONS
 
 TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 """A document's text as every operator reads it."""
@@ -74,6 +75,13 @@ def select_once(docs: DataFrame, chosen: DataFrame, key: str = ROW_KEY) -> DataF
     return ranked.where(F.col(rank) == 1).join(chosen, name).drop(name, rank)
 
 
+def per_bucket(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``compute`` to the rows of each ``bucket``. Buckets are dealt to the tasks in turn."""
+    tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    dealt = assign(rows, bucket="int(bucket)").repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(lambda table: compute(table), schema)
+
+
 def assign(docs: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the present ones."""
     return docs.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrail.llm.arrays import list_entries, list_per_owner, offsets_of
-from fieldtrail.llm.frames import ROW_HASH, SORT_ID, TEXT, Results, annotate, attach, to_numpy
+from fieldtrail.llm.frames import (
+    ROW_HASH,
+    SORT_ID,
+    TEXT,
+    Results,
+    annotate,
+    attach,
+    per_bucket,
+    to_numpy,
+)
 from fieldtrail.llm.suffix_anchors import Anchoring, shared_segments
 from fieldtrail.llm.suffix_runs import REPEATS_SCHEMA, RUNS_SCHEMA, SuffixSort, merge_repeats
 from fieldtrail.llm.texts import Texts
@@ -31,7 +40,6 @@ from fieldtrail.runtime.settings import SHUFFLE_PARTITIONS, Setting
 SUFFIXES_PER_BUCKET = Setting("spark.fieldtrail.suffixes.perBucket", 100_000)
 """How many suffixes are merged in one piece, on average. There are as many buckets as needed."""
 
-_BUCKETS_PER_PARTITION = 4
 _COUNTED_PER_MERGED = 10
 """Counting an anchor takes a tenth of the memory that merging its suffix does."""
 
@@ -53,11 +61,10 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     if not 2 <= window <= 4096:
         raise ValueError("A window must have between 2 and 4096 bytes.")
     spark = docs.sparkSession
-    per_bucket = SUFFIXES_PER_BUCKET.get(spark)
-    least_buckets = _BUCKETS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark)
+    bucket_size, tasks = SUFFIXES_PER_BUCKET.get(spark), SHUFFLE_PARTITIONS.get(spark)
 
     def buckets_for(suffixes: float) -> int:
-        return max(least_buckets, math.ceil(suffixes / per_bucket))
+        return tasks * max(math.ceil(suffixes / (tasks * bucket_size)), 1)
 
     texts = docs.selectExpr(f"{ROW_HASH} AS row_hash", f"{TEXT} AS text")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
@@ -66,7 +73,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
 
     # Fewer anchors than buckets can be crowded, so this list is far smaller than the corpus.
     buckets = buckets_for(count)
-    fair_share = max(2 * count // buckets, per_bucket // 100, 1)
+    fair_share = max(2 * count // buckets, bucket_size // 100, 1)
     [crowded] = to_numpy(segments.where(f"uses > {fair_share}").select("anchor"))
     sort = SuffixSort(anchoring, buckets, crowded)
 
@@ -76,9 +83,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
         f"{SORT_ID} AS id", f"{ROW_HASH} AS row_hash", f"{TEXT} AS text", "segments"
     )
     runs = marked.where("segments IS NOT NULL").mapInArrow(sort.write_runs, RUNS_SCHEMA)
-    repeats = runs.groupBy("bucket").applyInArrow(
-        lambda bucket: sort.find_repeats(bucket), REPEATS_SCHEMA
-    )
+    repeats = per_bucket(runs, sort.find_repeats, REPEATS_SCHEMA)
     ranges = summarize(repeats, ["row_hash"], removed="collect_list(struct(id, start, end))")
     own_ranges = F.expr(f"filter(removed, range -> range.id = {SORT_ID})")
     return annotate(_attach_by_hash(docs, ranges), _cut, _RESULT_SCHEMA, own_ranges)

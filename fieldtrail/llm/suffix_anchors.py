@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fieldtrail.llm.arrays import groups_of, hash_spans, scramble, starts_group
+from fieldtrail.llm.frames import per_bucket
 from fieldtrail.llm.texts import Texts
 
 _WINDOWS_AT_ONCE = 2**15
@@ -113,9 +114,8 @@ def shared_segments(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     packed = texts.select("row_hash", "text").mapInArrow(
         sight, "bucket long, count long, packed binary"
     )
-    return packed.groupBy("bucket").applyInArrow(
-        _keep_shared, "row_hash long, position int, lead short, size short, anchor long, uses long"
-    )
+    schema = "row_hash long, position int, lead short, size short, anchor long, uses long"
+    return per_bucket(packed, _keep_shared, schema)
 
 
 def _sightings(batch: pa.RecordBatch, anchoring: Anchoring) -> tuple[np.ndarray, np.ndarray]:
