@@ -24,8 +24,8 @@ from fieldtrail.runtime.scratch import materialize, materialize_measuring
 _WORD = quote(r"[^\x20\x09-\x0D]+")
 _ROW_KEY = f"struct({SORT_ID} AS id, xxhash64(doc_id, text, text IS NULL, source) AS hash)"
 
-_MAX_BLOCKS = 2**20
-"""Per source and epoch. It bounds the only scan over a whole source, which is one of blocks."""
+_MAX_BLOCKS = 2**24
+"""Per source and epoch. A source with more words than so many blocks hold gets larger blocks."""
 
 _MAX_BROADCAST_SOURCES = 100_000
 
@@ -180,23 +180,32 @@ def _uses(sized: DataFrame, seed: int) -> DataFrame:
         "size",
         "source_no",
         "epoch",
-        "quota - epoch * source_size AS still_wanted",
+        "quota - epoch * source_size AS wanted",
         "quota <= (epoch + 1) * source_size AS is_last_epoch",
         f"{uniform(seed, 'row_key', 'copy', 'epoch')} AS turn",
         "epoch * epoch_blocks + least(floor(turn * epoch_blocks), epoch_blocks - 1) AS block",
+        "block DIV ceil(sqrt(epoch_blocks)) AS stretch",
     )
 
 
 def _block_quotas(uses: DataFrame) -> DataFrame:
-    """How many ``blocks`` each source gives, and how many words of the last one are wanted."""
-    blocks = summarize(
-        uses.where("is_last_epoch"), ["source_no", "still_wanted", "block"], words="sum(size)"
-    )
-    before = "sum(words) OVER (PARTITION BY source_no ORDER BY block) - words"
-    return (
-        derive(blocks, last_words=f"still_wanted - ({before})")
-        .where("last_words BETWEEN 1 AND words")
-        .selectExpr("source_no", "block + 1 AS blocks", "last_words")
+    """How many ``blocks`` each source gives, and how many words of the last one are wanted.
+
+    The end is found among stretches of blocks and then within one, so that no task scans more than
+    the square root of a source's blocks.
+    """
+
+    def last_wanted(parts: DataFrame, unit: str) -> DataFrame:
+        sizes = summarize(parts, ["source_no", "wanted", unit], words="sum(words)")
+        before = f"sum(words) OVER (PARTITION BY source_no ORDER BY {unit}) - words"
+        rest = assign(sizes, wanted=f"wanted - ({before})")
+        return rest.where("wanted BETWEEN 1 AND words").drop("words")
+
+    keys = ["source_no", "wanted", "stretch", "block"]
+    blocks = materialize(summarize(uses.where("is_last_epoch"), keys, words="sum(size)"))
+    near_end = blocks.drop("wanted").join(last_wanted(blocks, "stretch"), ["source_no", "stretch"])
+    return last_wanted(near_end, "block").selectExpr(
+        "source_no", "block + 1 AS blocks", "wanted AS last_words"
     )
 
 
