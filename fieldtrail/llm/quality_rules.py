@@ -28,7 +28,8 @@ def fit_log_ratios(
 
     ``smoothing`` is a pseudo-count per target bucket. The raw counts get one of the same relative
     weight, so a bucket with little evidence scores near 0, however small the target is. If either
-    table has no token, every ratio is 0.
+    table has no token, every ratio is 0. A text that fills a large share of the raw corpus with its
+    copies, and is missing from the target, counts as unlike the target.
     """
     observed, raw_counts = count_ngrams(target, buckets), count_ngrams(raw, buckets)
     if not raw_counts.any():
@@ -58,7 +59,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
 def apply_quality_rules(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    min_log_ratio: float = -0.2,
+    min_log_ratio: float = -0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:

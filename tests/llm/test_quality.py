@@ -51,6 +51,12 @@ def test_documents_unlike_the_target_are_rejected(corpus):
     assert physical_plan(judged.select("doc_id")).count("ArrowEvalPython") == 1
 
 
+def test_clean_copies_that_the_target_lacks_are_kept(spark, corpus):
+    copies = documents(spark, [(1000 + n, prose("copied", 200)) for n in range(20)])
+    ratios = fit_log_ratios(corpus.where("doc_id % 5 = 1"), corpus.union(copies))
+    assert all(row.kept for row in apply_quality_rules(copies, ratios).collect())
+
+
 def test_without_a_target_or_a_corpus_only_the_base_rules_apply(spark, corpus):
     nothing = documents(spark, [])
     assert not fit_log_ratios(nothing, corpus).any()
