@@ -24,7 +24,7 @@ from fieldtrail.llm.arrays import groups_of, list_per_owner
 from fieldtrail.llm.frames import ROW_KEY, TEXT, Results, annotate, assign, attach
 from fieldtrail.llm.texts import Texts
 from fieldtrail.operators.relational import derive, no_rows, summarize, union_all
-from fieldtrail.operators.skew import plan_lookup
+from fieldtrail.operators.skew import look_up
 from fieldtrail.runtime.scratch import materialize, materialize_counting
 from fieldtrail.runtime.settings import Setting
 
@@ -119,7 +119,7 @@ class LineIndex:
         lines = self._lines(docs.selectExpr(f"{ROW_KEY} AS row_key", "doc_id", "text"))
         suspects = materialize(self._passing_filters(lines))
         frequent = self.counts.where(f"n_docs >= {self.min_docs}")
-        confirmed = plan_lookup(suspects, "digest").join(suspects, frequent)
+        confirmed = look_up(suspects, frequent, "digest")
         dropped = summarize(
             confirmed.where("NOT doc_id <=> keeper"),
             ["row_key"],
@@ -185,7 +185,7 @@ class LineIndex:
             passed = visits.sortWithinPartitions("shard", F.isnull("tags")).mapInArrow(
                 _probe_in_shards, "digest binary"
             )
-            return plan_lookup(lines, "digest").join(lines, passed)
+            return look_up(lines, passed, "digest")
 
         tables = spark.sparkContext.broadcast(dict(self.filters.collect()))
 

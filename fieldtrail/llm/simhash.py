@@ -21,7 +21,7 @@ from fieldtrail.llm.bit_planes import bits_of, close_pairs
 from fieldtrail.llm.frames import ROW_KEY, Results, annotate, select_once
 from fieldtrail.llm.texts import Texts
 from fieldtrail.operators.relational import derive, summarize, union_all
-from fieldtrail.operators.skew import plan_lookup
+from fieldtrail.operators.skew import look_up
 from fieldtrail.operators.traversal import connected_components
 from fieldtrail.runtime.scratch import materialize, materialize_counting
 from fieldtrail.runtime.settings import Setting
@@ -69,18 +69,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     labels = connected_components(links).withColumnRenamed("vertex", "fingerprint")
     linked = materialize(distinct.join(labels, "fingerprint"))
     firsts = summarize(linked, ["label"], first="min(first)")
-    relabelled = plan_lookup(linked, "label").join(linked.drop("first"), firsts).drop("label")
+    relabelled = look_up(linked.drop("first"), firsts, "label").drop("label")
     groups = summarize(union_all([distinct, relabelled]), ["fingerprint"], first="min(first)")
-    return (
-        plan_lookup(rows, "fingerprint")
-        .join(rows, materialize(groups))
-        .selectExpr(
-            "row_key",
-            "doc_id",
-            "fingerprint",
-            "first.doc_id AS component_id",
-            "row_key = first.row_key AS is_first",
-        )
+    return look_up(rows, materialize(groups), "fingerprint").selectExpr(
+        "row_key",
+        "doc_id",
+        "fingerprint",
+        "first.doc_id AS component_id",
+        "row_key = first.row_key AS is_first",
     )
 
 
