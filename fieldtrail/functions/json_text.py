@@ -33,16 +33,17 @@ def parse_json(text: str, data_type: str) -> str:
     Parsing the text as the first of exactly two members of an object exposes both cases. Their keys
     hold the text's hash, so the text cannot close that object and open a look-alike.
     """
-    first, last = (f"concat('{side}', xxhash64(json_text))" for side in "<>")
-    framed = f"""concat('{{"members":{{"', {first}, '":', json_text, ',"', {last}, '":null}}}}')"""
+    if not text.isidentifier():
+        return let("json_text", text, parse_json("json_text", data_type))
+    first, last = (f"concat('{side}', xxhash64({text}))" for side in "<>")
+    framed = f"""concat('{{"members":{{"', {first}, '":', {text}, ',"', {last}, '":null}}}}')"""
     schema = f"members MAP<STRING, {data_type}>, misfit STRING"
-    value = let(
+    return let(
         "frame",
         from_json(framed, schema, columnNameOfCorruptRecord="misfit"),
         f"""IF(frame.misfit IS NULL AND map_keys(frame.members) = array({first}, {last}),
                map_values(frame.members)[0], NULL)""",
     )
-    return let("json_text", text, value)
 
 
 def has_structure_for_text(text: str, parsed: str, fields: StructType) -> str:

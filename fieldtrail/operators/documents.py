@@ -56,7 +56,8 @@ def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     # A generator keeps Spark from parsing in-memory messages while it plans, where two threads that
     # plan on the same DataFrame would share the variables of its lambdas.
     decoded = derive_once(messages, document_text=decode_payload("payload"))
-    parsed = derive(decoded, document=parse_json(strip_sigils("document_text"), DOCUMENT))
+    plain = derive(decoded, plain_text=strip_sigils("document_text"))
+    parsed = derive(plain, document=parse_json("plain_text", DOCUMENT))
     timed = derive(parsed, update_time=parse_instant("document.updateTime"))
     return derive_once(timed, reason=_reason()).selectExpr(
         "message_id",
@@ -109,10 +110,9 @@ def document_summaries(documents: DataFrame) -> DataFrame:
 def _reason() -> str:
     """SQL for why a message is not valid; null if it is."""
     typed = [field for field in StructType.fromDDL(DOCUMENT) if field.name not in FREE_FORM_KEYS]
-    text = strip_sigils("document_text")
     return f"""CASE
         WHEN document IS NULL THEN IF({is_json_object("document_text")}, '{_MISFIT}', '{_NOT_JSON}')
-        WHEN {has_structure_for_text(text, "document", StructType(typed))} THEN '{_MISFIT}'
+        WHEN {has_structure_for_text("plain_text", "document", StructType(typed))} THEN '{_MISFIT}'
         WHEN document.id IS NULL THEN 'id is missing'
         WHEN document.mapName IS NULL THEN 'mapName is missing'
         WHEN document.updateTime IS NULL THEN 'updateTime is missing'

@@ -144,11 +144,13 @@ def _leaves(opens_lists: bool) -> str:
     root = f"""struct(CAST(array() AS ARRAY<STRING>) AS path,
                       {mark_scalars(strip_sigils("document_text"))} AS value)"""
     level_type = "STRUCT<is_open BOOLEAN, nodes ARRAY<STRUCT<path ARRAY<STRING>, value STRING>>>"
-    # No text is nested deeper than it has opening brackets.
-    brackets = """octet_length(document_text)
-        - octet_length(replace(replace(document_text, '{'), '['))"""
-    return f"""aggregate(sequence(1, {brackets}), CAST(struct(true, array({root})) AS {level_type}),
-        (level, depth) -> IF(level.is_open, {deeper}, level), level -> level.nodes)"""
+    # Spark copies the state in every step, even an idle one, so levels come in runs of 10, 100 and
+    # so on. No text is nested deeper than it is long.
+    run = f"""aggregate(sequence(1, bigint(pow(10, digits))), reached,
+        (level, depth) -> IF(level.is_open, {deeper}, level))"""
+    return f"""aggregate(sequence(1, length(string(octet_length(document_text)))),
+        CAST(struct(true, array({root})) AS {level_type}),
+        (reached, digits) -> IF(reached.is_open, {run}, reached), reached -> reached.nodes)"""
 
 
 def _type_of(leaves: Sequence[tuple[Sequence[str | None], str]]) -> T.DataType:
