@@ -75,6 +75,14 @@ def select_once(docs: DataFrame, chosen: DataFrame, key: str = ROW_KEY) -> DataF
     return ranked.where(F.col(rank) == 1).join(chosen, name).drop(name, rank)
 
 
+def in_stable_order(rows: DataFrame) -> DataFrame:
+    """Each partition in order of ``row_hash``, for a step whose output depends on its batches.
+
+    A task that is run again after an executor is lost then sends every reader the same rows.
+    """
+    return rows.sortWithinPartitions("row_hash")
+
+
 def per_bucket(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``compute`` to the rows of each ``bucket``. Buckets are dealt to the tasks in turn."""
     tasks = SHUFFLE_PARTITIONS.get(rows.sparkSession)

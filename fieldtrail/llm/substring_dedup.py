@@ -27,6 +27,7 @@ from fieldtrail.llm.frames import (
     Results,
     annotate,
     attach,
+    in_stable_order,
     per_bucket,
     to_numpy,
 )
@@ -78,11 +79,13 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     sort = SuffixSort(anchoring, buckets, crowded)
 
     # Both joins shuffle the documents alike, so Spark can do it once.
-    wanted = summarize(segments, ["row_hash"], segments="collect_set(struct(position, lead, size))")
+    listed = "sort_array(collect_set(struct(position, lead, size)))"
+    wanted = summarize(segments, ["row_hash"], segments=listed)
     marked = _attach_by_hash(docs.select("doc_id", "text"), wanted).selectExpr(
         f"{SORT_ID} AS id", f"{ROW_HASH} AS row_hash", f"{TEXT} AS text", "segments"
     )
-    runs = marked.where("segments IS NOT NULL").mapInArrow(sort.write_runs, RUNS_SCHEMA)
+    marked = in_stable_order(marked.where("segments IS NOT NULL"))
+    runs = marked.mapInArrow(sort.write_runs, RUNS_SCHEMA)
     repeats = per_bucket(runs, sort.find_repeats, REPEATS_SCHEMA)
     ranges = summarize(repeats, ["row_hash"], removed="collect_list(struct(id, start, end))")
     own_ranges = F.expr(f"filter(removed, range -> range.id = {SORT_ID})")

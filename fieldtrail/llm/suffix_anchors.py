@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fieldtrail.llm.arrays import groups_of, hash_spans, scramble, starts_group
-from fieldtrail.llm.frames import per_bucket
+from fieldtrail.llm.frames import in_stable_order, per_bucket
 from fieldtrail.llm.texts import Texts
 
 _WINDOWS_AT_ONCE = 2**15
@@ -111,7 +111,7 @@ def shared_segments(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
                 }
             )
 
-    packed = texts.select("row_hash", "text").mapInArrow(
+    packed = in_stable_order(texts.select("row_hash", "text")).mapInArrow(
         sight, "bucket long, count long, packed binary"
     )
     schema = "row_hash long, position int, lead short, size short, anchor long, uses long"
