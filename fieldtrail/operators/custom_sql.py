@@ -106,7 +106,7 @@ def _seek(sought: DataFrame, branches: DataFrame) -> DataFrame:
                        WHEN size(stars) > 0 OR {is_listed_bare} THEN {by_name} END""",
         certainty="""CASE WHEN status = 'ambiguous' OR NOT is_aligned THEN 'ambiguous'
                           WHEN NOT item.is_plain THEN 'computed' ELSE status END""",
-    )
+    ).select(*_FIELD, "sources", "reads", "certainty")
     reads = derive(
         derive(followed, is_lost="reads IS NULL", read="explode_outer(reads)"),
         owners="filter(sources, s -> read.qualifier IS NULL OR s.known_as = lower(read.qualifier))",
