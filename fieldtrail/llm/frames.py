@@ -69,7 +69,9 @@ def select_once(docs: DataFrame, chosen: DataFrame, key: str = ROW_KEY) -> DataF
     chosen = chosen.withColumnRenamed("row_key", name)
     docs = docs.drop(*chosen.columns)
     others = F.struct(*map(identifier, docs.drop("text").columns)).cast("string")
-    ranked = docs.withColumn(name, F.expr(key)).withColumn(
+    # With exactly the type of the other side's key, the join reuses the shuffle of the window.
+    keyed = docs.withColumn(name, F.expr(key).cast(chosen.schema[name].dataType))
+    ranked = keyed.withColumn(
         rank, F.row_number().over(Window.partitionBy(name).orderBy(others))
     )
     return ranked.where(F.col(rank) == 1).join(chosen, name).drop(name, rank)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from fieldtrail.llm.bit_planes import close_pairs
+from fieldtrail.llm.frames import ROW_KEY, select_once
 from fieldtrail.llm.simhash import (
     BUCKET_SIZE,
     drop_near_duplicates,
@@ -17,6 +18,8 @@ from fieldtrail.llm.simhash import (
     near_duplicate_groups,
 )
 from fieldtrail.operators.traversal import connected_components
+from fieldtrail.runtime.scratch import materialize
+from tests.comparison import physical_plan
 from tests.llm.brute_force import hamming_groups, near_duplicates
 from tests.llm.corpora import awkward_rows, documents, in_order, prose, table, with_clashes
 
@@ -84,3 +87,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     expected = [(2, text, "clash"), (4, "", "clash"), (None, "alone", "clash")]
     assert in_order(kept.select("doc_id", "text", "row_key").collect()) == expected
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_choosing_rows_shuffles_each_side_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = materialize(documents(spark, [(1, "text")]))
+    chosen = select_once(docs, materialize(docs.selectExpr(f"{ROW_KEY} AS row_key")))
+    assert physical_plan(chosen).count("Exchange") == 2
