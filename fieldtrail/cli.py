@@ -45,6 +45,8 @@ JOBS: dict[str, Callable] = {
     "recover-edges": graph.recover_edges,
     "dangling-edges": graph.report_dangling_edges,
     "alerts": graph.raise_alerts,
+    "mismatch-causes": graph.report_mismatch_causes,
+    "stale-reads": graph.report_stale_reads,
     "version-history": reports.write_version_history,
     "column-catalog": reports.write_column_catalog,
     "findings": reports.write_findings,

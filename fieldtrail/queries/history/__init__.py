@@ -34,6 +34,12 @@ def rebuild_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild_graph(spark, data.messages_path, workspace(spark), data.graph())
 
 
+def stale_column_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maps that silently load stale data, from a column which no map writes any more."""
+    data = DataFolder(spark, data_dir)
+    return jobs.report_stale_reads(spark, data.messages_path, data.graph(), workspace(spark))
+
+
 def graph_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
     """The edges as they were known at a past moment, recovered from the raw archive."""
     source, output = DataFolder(spark, data_dir).topic("mapping_messages"), workspace(spark)

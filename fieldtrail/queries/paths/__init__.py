@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrail.operators import mismatches, paths
-from fieldtrail.plans.graph import raise_alerts
+from fieldtrail.plans.graph import raise_alerts, report_mismatch_causes
 from fieldtrail.queries.data_folder import DataFolder, workspace
 
 
@@ -37,3 +37,9 @@ def longest_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One chat alert per map that spells out its longest type mismatch."""
     return raise_alerts(spark, DataFolder(spark, data_dir).graph(), workspace(spark))
+
+
+def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges where a type changes, their alerts, and which the documents introduce or mend."""
+    data = DataFolder(spark, data_dir)
+    return report_mismatch_causes(spark, data.messages_path, data.graph(), workspace(spark))
