@@ -30,6 +30,7 @@ def propagate(
     move: Move = Move({}),
     combine: str = "min(value)",
     per: Sequence[str] = (),
+    seed_count: int | None = None,
 ) -> DataFrame:
     """Send values along edges until they settle, and return ``per``, ``vertex`` and ``value``.
 
@@ -40,6 +41,7 @@ def propagate(
         combine: The SQL aggregate that merges the values at a vertex. Merging a value twice must
             change nothing, as with a minimum or a set union.
         per: Columns that keep separate walks apart.
+        seed_count: The number of seeds, if it is known. Few seeds get further within one stage.
     """
     keys = [*per, "vertex"]
     is_unsent = f"NOT {combine} <=> {combine} FILTER (WHERE NOT is_open)"
@@ -48,7 +50,7 @@ def propagate(
         merged = summarize(union_all(walks), keys, value=combine, is_open=is_unsent)
         return materialize_counting(merged, "is_open")
 
-    state, count = settle(walker.start(seeds.select(*keys, "value"), move))
+    state, count = settle(walker.start(seeds.select(*keys, "value"), move, seed_count))
     while count:
         tables = [state]
         moved = walker.advance(state.where("is_open"), count, move)

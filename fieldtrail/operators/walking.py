@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from fieldtrail.functions.syntax import aliased
 from fieldtrail.operators.relational import derive, summarize, union_all
-from fieldtrail.operators.skew import Slicing, plan_join
+from fieldtrail.operators.skew import Slicing, look_up, plan_join
 from fieldtrail.runtime.scratch import materialize_measuring
 from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 
 _CROWDED_WALKS_PER_EDGE = 2
 
+# A walk splits within one task, so it gets no more than this many times the usual allowance.
+_LARGEST_SHARE = 16
+
 # The vertex ids of up to this many walks are broadcast, so that only their edges are shuffled.
 _FEW_WALKS = 200_000
 
@@ -71,9 +74,19 @@ class Walker:
         """``vertex`` and ``degree`` for every vertex that an edge leaves."""
         return F.broadcast(self._count_exits()) if self.is_small else self._stored_degrees[0]
 
-    def start(self, walks: DataFrame, move: Move) -> DataFrame:
-        """New walks with ``is_open`` and, on a small graph, where they get within one stage."""
-        return self._run_on(derive(walks, is_open=move.goes_on), move)
+    def look_up(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+        """Join a narrow table with one row per vertex at most, which is small if the graph is."""
+        if self.is_small:
+            return rows.join(F.broadcast(table), key, how)
+        return look_up(rows, table, key, how)
+
+    def start(self, walks: DataFrame, move: Move, count: int | None = None) -> DataFrame:
+        """New walks with ``is_open`` and, on a small graph, where they get within one stage.
+
+        If their ``count`` is known, they share the splitting that one walk per edge is allowed.
+        """
+        share = min(max(self.edge_count / count, 1), _LARGEST_SHARE) if count else 1
+        return self._run_on(derive(walks, is_open=move.goes_on), move, share)
 
     def would_multiply(self, walks: DataFrame, count: int) -> bool:
         """Whether one hop of ``count`` stored walks would give more walks than there are edges."""
@@ -108,7 +121,7 @@ class Walker:
         # Walks that outnumber the edges are multiplying, so each further hop is measured first.
         return moved if most_rows > crowded else self._run_on(moved, move)
 
-    def _run_on(self, walks: DataFrame, move: Move) -> DataFrame:
+    def _run_on(self, walks: DataFrame, move: Move, share: float = 1) -> DataFrame:
         """Add where the open walks get by broadcast joins, and close those that were sent on."""
         if not self.is_small or self._extra_hops == 0:
             return walks
@@ -127,7 +140,7 @@ class Walker:
         is_exit = F.expr(f"vertex = exit_vertex AND is_open AND ({move.goes_on})")
         each_edge = "explode_outer(IF(degree <= budget, exits, NULL))"
 
-        walks = derive(walks, budget=f"{float(self._branching)}D")
+        walks = derive(walks, budget=f"{float(share * self._branching)}D")
         for _ in range(self._extra_hops):
             walks = derive(walks.join(exits, is_exit, "left"), edge=each_edge)
             walks = walks.where(f"edge IS NULL OR ({move.may_cross})").selectExpr(*aliased(columns))
