@@ -7,7 +7,7 @@ true size. Scratch folders are the only thing that this library ever removes.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -65,11 +65,14 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table."""
-    folder = ScratchFolder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder.path)
-    saved = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    _folders[saved] = folder
-    return saved
+    return _save(rows, ScratchFolder(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``step``, and free the scratch tables that it made on the way."""
+    folder = ScratchFolder(spark)
+    with scratch_scope():
+        return _save(step(), folder)
 
 
 def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -89,3 +92,10 @@ def discard(*tables: DataFrame) -> None:
     for table in tables:
         if (folder := _folders.pop(table, None)) is not None:
             folder.remove()
+
+
+def _save(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folders[saved] = folder
+    return saved
