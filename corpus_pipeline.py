@@ -11,6 +11,7 @@ Run it as ``spark-submit corpus_pipeline.py <corpus folder> <output folder>``.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from fieldtrail.llm.frames import assign
 from fieldtrail.llm.line_dedup import dedup_lines
 from fieldtrail.llm.recipes import DOCUMENT_COLUMNS, read_documents, read_table
 from fieldtrail.llm.simhash import drop_near_duplicates
-from fieldtrail.runtime.scratch import discard, materialize
+from fieldtrail.runtime.scratch import discard, materialize_step
 from fieldtrail.session import build_session
 
 
@@ -65,10 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the mix."""
+    """Apply all stages to the folder's documents, and return the mix.
+
+    Once a stage is written, its working tables and the result of the stage before it are freed.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         discard(previous)
     return docs
 
