@@ -14,43 +14,54 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fieldtrail.llm.crowds import NO_CROWDS, Crowds, find_crowds
 from fieldtrail.llm.frames import TEXT, Results, annotate, assign, to_numpy
 from fieldtrail.llm.text_counts import COUNTS_SCHEMA, count_text
-from fieldtrail.llm.texts import NOT_WHITESPACE, Texts, byte_classes
+from fieldtrail.llm.texts import NOT_WHITESPACE, Texts, Tokens, byte_classes
 
 _WORD_OR_PUNCTUATION = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, buckets: int = 2**16, smoothing: float = 5.0
+    target: DataFrame,
+    raw: DataFrame,
+    buckets: int = 2**16,
+    smoothing: float = 5.0,
+    max_copy_share: float = 1e-4,
 ) -> np.ndarray:
     """The log of target over raw probability for each bucket, counted over all rows of both.
 
     ``smoothing`` is a pseudo-count per target bucket. The raw counts get one of the same relative
     weight, so a bucket with little evidence scores near 0, however small the target is. If either
-    table has no token, every ratio is 0. A text that fills a large share of the raw corpus with its
-    copies, and is missing from the target, counts as unlike the target.
+    table has no token, every ratio is 0.
+
+    The exact and near copies of a raw text together weigh about ``max_copy_share`` of the raw rows
+    at most, and weigh the same in the target. So a text is not rejected merely for being copied
+    often. With a share of 1, every row weighs the same.
     """
-    observed, raw_counts = count_ngrams(target, buckets), count_ngrams(raw, buckets)
+    crowds = find_crowds(raw, _WORD_OR_PUNCTUATION, max_copy_share)
+    observed, raw_counts = (count_ngrams(docs, buckets, crowds) for docs in (target, raw))
     if not raw_counts.any():
         return np.zeros(buckets)
     expected = raw_counts * (observed.sum() / raw_counts.sum())
     return np.log((observed + smoothing) / (expected + smoothing))
 
 
-def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How many n-grams fall in each bucket. A task shuffles one row per bucket at most."""
+def count_ngrams(docs: DataFrame, buckets: int, crowds: Crowds = NO_CROWDS) -> np.ndarray:
+    """The weighted n-grams of all texts by bucket. A task shuffles one row per bucket at most."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(buckets)
         for batch in batches:
             for _, texts in Texts.blocks(batch["text"]):
-                counts += np.bincount(_ngrams(texts, buckets)[1], minlength=buckets)
+                tokens = texts.tokens(_WORD_OR_PUNCTUATION)
+                owners, found = _ngrams(tokens, buckets)
+                counts += np.bincount(found, crowds.weigh(tokens)[owners], buckets)
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": filled, "ngrams": counts[filled]})
 
     partial = docs.selectExpr(f"{TEXT} AS text").mapInArrow(
-        count_partition, "bucket long, ngrams long"
+        count_partition, "bucket long, ngrams double"
     )
     filled, totals = to_numpy(partial.groupBy("bucket").sum("ngrams"))
     return np.bincount(filled, totals, buckets)
@@ -76,7 +87,7 @@ def apply_quality_rules(
     """
 
     def measure(texts: Texts) -> Results:
-        owners, buckets = _ngrams(texts, len(log_ratios))
+        owners, buckets = _ngrams(texts.tokens(_WORD_OR_PUNCTUATION), len(log_ratios))
         totals = np.bincount(owners, log_ratios[buckets], len(texts))
         ngrams = np.bincount(owners, minlength=len(texts))
         counts = count_text(texts.tokens(NOT_WHITESPACE))
@@ -89,9 +100,8 @@ def apply_quality_rules(
     )
 
 
-def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(tokens: Tokens, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every unigram and bigram of words and punctuation."""
-    tokens = texts.tokens(_WORD_OR_PUNCTUATION)
     firsts, bigrams = tokens.shingles(2)
     high_halves = np.concatenate((tokens.hashes, bigrams)) >> np.uint64(32)
     owners = np.concatenate((tokens.owners, tokens.owners[firsts]))

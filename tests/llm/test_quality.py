@@ -57,6 +57,35 @@ def test_clean_copies_that_the_target_lacks_are_kept(spark, corpus):
     assert all(row.kept for row in apply_quality_rules(copies, ratios).collect())
 
 
+@pytest.mark.parametrize("changed_words", [0, 4])
+def test_copies_that_fill_a_third_of_the_corpus_change_no_verdict(spark, corpus, changed_words):
+    def copy(number: int) -> str:
+        words = prose("copied", 200).split()
+        for place in random.Random(number).sample(range(200), changed_words):
+            words[place] = prose((number, place), 1)
+        return " ".join(words)
+
+    clean = [(doc_id, copy(doc_id)) for doc_id in range(1000, 1350)]
+    junk = [(doc_id, text_of(5)) for doc_id in range(2000, 2100)]
+    target, raw = corpus.where("doc_id % 5 = 1"), corpus.union(documents(spark, clean + junk))
+
+    def kept(**settings: float) -> set[int]:
+        judged = apply_quality_rules(raw, fit_log_ratios(target, raw, **settings))
+        return {row.doc_id for row in judged.where("kept").select("doc_id").collect()}
+
+    assert kept() == {i for i in range(600) if i % 5} | dict(clean).keys()
+    assert kept(max_copy_share=1).isdisjoint(dict(clean))
+
+
+def test_ratios_of_awkward_rows_do_not_depend_on_order_or_partitions(spark, corpus):
+    rows = awkward_rows() * 3
+    first, second = (
+        fit_log_ratios(corpus, with_clashes(documents(spark, order, partitions), "marks"))
+        for order, partitions in ((rows, 1), (rows[::-1], 7))
+    )
+    assert first.any() and np.array_equal(first, second)
+
+
 def test_without_a_target_or_a_corpus_only_the_base_rules_apply(spark, corpus):
     nothing = documents(spark, [])
     assert not fit_log_ratios(nothing, corpus).any()
