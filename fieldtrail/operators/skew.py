@@ -12,13 +12,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtrail.functions.clock import DAY, MINUTE, period_number
 from fieldtrail.functions.syntax import identifier
 from fieldtrail.operators.relational import derive, join_null_safe, summarize, union_all
-from fieldtrail.runtime.scratch import materialize
+from fieldtrail.runtime.scratch import cache_partitions, materialize, materialize_counting
 from fieldtrail.runtime.settings import PAIRS_PER_TASK, SHUFFLE_PARTITIONS
 
 MAX_TASKS_PER_PARTITION = 16
@@ -78,6 +78,34 @@ class Slicing:
         )
 
 
+class PartitionedTable:
+    """A stored table that is joined on ``key`` many times, but shuffled only once.
+
+    ``sizes`` holds each key with its number of ``rights``, and ``count`` is their sum. Keys that
+    are too large for one partition are left out, and are cut up afresh in each join.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, sizes: DataFrame, count: int) -> None:
+        spark = rows.sparkSession
+        tasks = _tasks_for(spark, count)
+        # At most one key per cell can be this large, which bounds what is broadcast.
+        per_cell = max(math.ceil(count / (_CELLS_PER_TASK * tasks)), PAIRS_PER_TASK.get(spark))
+        large, found = materialize_counting(sizes.where(f"rights > {per_cell}").select(key))
+        others = rows.join(F.broadcast(large), key, "left_anti") if found else rows
+        self._rows, self._key, self._large_keys = rows, key, large if found else None
+        self._others = cache_partitions(others.repartition(tasks, key).sortWithinPartitions(key))
+
+    def join(self, left: DataFrame, slicing: Slicing) -> DataFrame:
+        """The inner join of ``slicing``. Of the table, only large and hot keys are shuffled."""
+        key = self._key
+        apart = [keys for keys in (self._large_keys, slicing.hot_keys) if keys is not None]
+        if not apart:
+            return left.join(self._others, key)
+        hot = F.broadcast(union_all(keys.select(key) for keys in apart))
+        sliced = slicing.join(*(side.join(hot, key, "left_semi") for side in (left, self._rows)))
+        return union_all([left.join(hot, key, "left_anti").join(self._others, key), sliced])
+
+
 def plan_join(sizes: DataFrame, key: str) -> tuple[Slicing, int]:
     """How to cut up a join, and its number of rows, from each key's ``lefts`` and ``rights``."""
     per_task = PAIRS_PER_TASK.get(sizes.sparkSession)
@@ -85,9 +113,7 @@ def plan_join(sizes: DataFrame, key: str) -> tuple[Slicing, int]:
     total, largest = sizes.selectExpr("coalesce(sum(pairs), 0)", "max(pairs)").first()
     if total <= per_task:
         return Slicing(key), int(total)
-    least_tasks = SHUFFLE_PARTITIONS.get(sizes.sparkSession)
-    most_tasks = MAX_TASKS_PER_PARTITION * least_tasks
-    tasks = max(least_tasks, min(math.ceil(total / per_task), most_tasks))
+    tasks = _tasks_for(sizes.sparkSession, total)
     # Fewer than total / per_cell keys can be hot, so the table that is broadcast has a fixed bound.
     per_cell = total / (_CELLS_PER_TASK * tasks)
     if largest <= per_cell:
@@ -177,6 +203,12 @@ def running_totals(
     return inside.join(outside, [*keys, period]).withColumns(merged).drop(period, *others)
 
 
+def _tasks_for(spark: SparkSession, rows: float) -> int:
+    least = SHUFFLE_PARTITIONS.get(spark)
+    wanted = math.ceil(rows / PAIRS_PER_TASK.get(spark))
+    return max(least, min(wanted, MAX_TASKS_PER_PARTITION * least))
+
+
 def _windows(keys: Sequence[str], time: str, totals: Mapping[str, Running]) -> dict[str, str]:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     return {

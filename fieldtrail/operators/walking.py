@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail.functions.syntax import aliased
 from fieldtrail.operators.relational import derive, summarize, union_all
-from fieldtrail.operators.skew import Slicing, look_up, plan_join
+from fieldtrail.operators.skew import PartitionedTable, Slicing, look_up, plan_join
 from fieldtrail.runtime.scratch import materialize_measuring
 from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 
@@ -43,7 +43,8 @@ class Walker:
     """Stores ``(src, dst)`` edges and moves walks along them.
 
     On a graph of any size, a hop is a join that is cut up around hubs. If the edges measure small
-    enough to broadcast, walks then run on for more hops within the same stage.
+    enough to broadcast, walks then run on for more hops within the same stage. Larger graphs are
+    partitioned by ``src`` once, when many walks first meet them, and from then on only walks move.
 
     Args:
         edges: The graph.
@@ -99,7 +100,7 @@ class Walker:
     def advance(self, walks: DataFrame, count: int, move: Move) -> DataFrame:
         """Where ``count`` stored walks get in one hop, or in several on a small graph."""
         degrees, max_degree = self._stored_degrees
-        exits = self.edges.selectExpr("src AS vertex", f"{self._edge} AS edge")
+        exits = self._exits()
         if count <= _FEW_WALKS and not self.is_small:
             visited = F.broadcast(walks.select("vertex"))
             degrees, exits = (rows.join(visited, "vertex", "semi") for rows in (degrees, exits))
@@ -114,7 +115,11 @@ class Walker:
             sizes = summarize(visits, ["vertex"], lefts="count(*)").join(degrees, "vertex")
             slicing, most_rows = plan_join(sizes.withColumnRenamed("degree", "rights"), "vertex")
 
-        crossings = slicing.join(walks, exits).where(move.may_cross)
+        if self.is_small or count <= _FEW_WALKS:
+            crossings = slicing.join(walks, exits)
+        else:
+            crossings = self._partitioned_exits.join(walks, slicing)
+        crossings = crossings.where(move.may_cross)
         columns = {name: name for name in walks.columns if name != "is_open"}
         moved = crossings.selectExpr(*aliased({**columns, **move.updates, "vertex": "edge.dst"}))
         moved = derive(moved, is_open=move.goes_on)
@@ -150,5 +155,13 @@ class Walker:
     def _stored_degrees(self) -> tuple[DataFrame, int]:
         return materialize_measuring(self._count_exits(), "coalesce(max(degree), 0)")
 
+    @cached_property
+    def _partitioned_exits(self) -> PartitionedTable:
+        sizes = self._stored_degrees[0].withColumnRenamed("degree", "rights")
+        return PartitionedTable(self._exits(), "vertex", sizes, self.edge_count)
+
+    def _exits(self) -> DataFrame:
+        return self.edges.selectExpr("src AS vertex", f"{self._edge} AS edge")
+
     def _count_exits(self) -> DataFrame:
         return summarize(self.edges.selectExpr("src AS vertex"), ["vertex"], degree="count(*)")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldtrail.runtime.folders import Folder
 
-_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
@@ -30,8 +30,7 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{shared_root(spark)}/fieldtrail-{purpose}-{uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._hadoop_path)
-        if (scope := _scope.get()) is not None:
-            scope.append(self)
+        _at_end_of_scope(self.remove)
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
@@ -52,15 +51,13 @@ def shared_root(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in the block at its end, as a long-running job must."""
-    made: list[ScratchFolder] = []
-    token = _scope.set(made)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
+    """Free the scratch folders and caches of the block at its end, as a long-running job must."""
+    with ExitStack() as scope:
+        token = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -87,6 +84,18 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return materialize_measuring(rows, f"count_if({condition})")
 
 
+def cache_partitions(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors, partitioned as they are, until the scope ends.
+
+    Unlike a scratch table, this spares later joins their shuffle. It cuts no lineage: a lost
+    partition is computed again, so ``rows`` should come from a stored table.
+    """
+    _at_end_of_scope(rows.unpersist)
+    # The planner learns how a cached result is partitioned only once it has been computed.
+    rows.persist().count()
+    return rows
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the scratch tables behind results of `materialize`; other DataFrames are left alone."""
     for table in tables:
@@ -94,6 +103,11 @@ def discard(*tables: DataFrame) -> None:
             folder.remove()
 
 
+def _at_end_of_scope(free: Callable[[], object]) -> None:
+    if (scope := _scope.get()) is not None:
+        scope.callback(free)
+
+
 def _save(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -11,16 +11,17 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from fieldtrail.operators import mismatches, paths
+from fieldtrail.operators import mismatches, paths, walking
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
-from fieldtrail.operators.walking import Walker
+from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.plans.graph import raise_alerts
-from fieldtrail.runtime.settings import PAIRS_PER_TASK
+from fieldtrail.runtime.scratch import materialize, scratch_scope
+from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 from tests import brute_force
 from tests.brute_force import chain, random_edges, vertices_of
 from tests.builders import documents, graph, staging_example
-from tests.comparison import records, tuples
+from tests.comparison import physical_plan, records, tuples
 
 TANGLE = [*random_edges(seed=3, vertices=14, edges=26), ("v03", "sink")]
 DANGLING = [("v01", "-1"), ("-1", "v02"), ("v03", "gone")]
@@ -75,6 +76,37 @@ def test_paths_through_a_hub_are_all_listed_when_its_join_is_sliced(spark, confi
     )
 
 
+@pytest.fixture
+def large_frontier(configure, monkeypatch):
+    """Walk as if neither the edges nor the walks could be broadcast."""
+    configure(BROADCAST_GRAPH_BYTES.key, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(walking, "_FEW_WALKS", 0)
+
+
+def test_a_large_frontier_finds_all_paths_through_and_beside_hubs(spark, configure, large_frontier):
+    configure(PAIRS_PER_TASK.key, 50)
+    edges = [*TANGLE, ("v01", "fan"), ("funnel", "v02"), ("funnel", "out0"), ("out1", "v03")]
+    edges += [edge for n in range(80) for edge in (("fan", f"out{n}"), (f"in{n}", "funnel"))]
+    with scratch_scope():
+        found = paths.downstream_paths(graph(spark, typed_vertices(edges), edges), max_hops=3)
+        expected = sorted((">".join(p),) for p in brute_force.simple_paths(edges, 3))
+        assert tuples(found, "path") == expected
+
+
+def test_a_large_frontier_is_shuffled_to_edges_that_stay_in_place(spark, large_frontier):
+    line = chain(6)
+    with scratch_scope():
+        walker = Walker(graph(spark, typed_vertices(line), line).edges)
+        walks = materialize(walker.edges.selectExpr("src AS vertex"))
+        moved = walker.advance(walks, len(line), Move({}))
+        this_hop, is_cached, _ = physical_plan(moved).partition("InMemoryRelation")
+        assert is_cached and this_hop.count("Exchange") == 1
+        assert tuples(moved, "vertex") == sorted((dst,) for _, dst in line)
+        spark.catalog.clearCache()
+        assert tuples(moved, "vertex") == sorted((dst,) for _, dst in line)
+
+
 @pytest.mark.parametrize("end_out_degree", [0, 1])
 def test_longest_mismatches_equal_a_plain_search(spark, end_out_degree):
     vertices = typed_vertices(TANGLE)
