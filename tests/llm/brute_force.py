@@ -30,7 +30,7 @@ def ascii_lower(text: str | None) -> str:
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in _SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
