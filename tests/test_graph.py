@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from unittest.mock import patch as mocked
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtrail import schemas
@@ -12,7 +16,7 @@ from fieldtrail.operators.graph import LoadStamp, build_edges, build_vertices, s
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.mismatches import mismatch_alerts
 from fieldtrail.queries.data_folder import DataFolder
-from fieldtrail.runtime.settings import ROWS_PER_BUCKET
+from fieldtrail.runtime.settings import PAIRS_PER_TASK, ROWS_PER_BUCKET
 from fieldtrail.sources.buckets import BucketedTable
 from fieldtrail.sources.graph_store import GraphStore
 from tests.builders import START, at, copy_document, documents, frame, graph, staging_example
@@ -150,3 +154,39 @@ def test_sort_keys_order_texts_downwards_and_numbers_upwards(spark):
     numbers = [-(2**63), -10, -9, 0, 9, 10, 2**63 - 1]
     rows = frame(spark, "n BIGINT", zip(numbers)).selectExpr(sortable_number("n"), "n")
     assert [number for _, number in tuples(rows)] == numbers
+
+
+def test_a_large_graph_is_written_once_with_one_file_per_bucket(spark, tmp_path, configure):
+    configure(ROWS_PER_BUCKET.key, 20)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    stored = graph(spark, {f"v{n}": {} for n in range(400)}, [("v0", "v1")])
+    store = GraphStore(spark, str(tmp_path), stored)
+    store.merge(store_lineage(column_lineage(documents(spark, copy_document("a", "S", "T")))))
+    (version,) = tmp_path.glob("generation-*/vertices/0*")
+    assert len(list(version.rglob("*.parquet"))) == len(list(version.glob("bucket=*"))) == 32
+    assert store.read().vertices.count() == 404
+
+
+def test_a_table_whose_manifest_names_no_hash_is_still_found_and_updated(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id", joined_on_key=True)
+    with mocked("fieldtrail.sources.buckets._SHUFFLE_HASH", "xxhash64"):
+        table.replace(spark.range(50))
+    (manifest,) = tmp_path.glob("*/_manifest.json")
+    fields = json.loads(manifest.read_text())
+    del fields["hash_function"]
+    manifest.write_text(json.dumps(fields))
+    manifest.with_name("._manifest.json.crc").unlink()
+    more = spark.range(49, 52)
+    table.publish(table.stage_update(more, lambda stored: stored.union(more).distinct()))
+    assert tuples(table.read()) == tuples(spark.range(52))
+    assert tuples(table.matching(more)) == tuples(more)
+
+
+def test_versions_stay_together_and_a_map_with_many_is_split(spark, configure):
+    configure(PAIRS_PER_TASK.key, 20)
+    names = [*(f"m{n}" for _ in range(3) for n in range(20)), *["busy"] * 60]
+    versions = [copy_document(name, "S", "T", hour=n % 24) for n, name in enumerate(names)]
+    lineage = store_lineage(column_lineage(documents(spark, *versions)).repartition(6))
+    placed = [name for name, _ in set(tuples(lineage.select("map_name", F.spark_partition_id())))]
+    assert placed.count("busy") >= 3
+    assert len(placed) <= len(set(names)) + 5

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from fieldtrail.functions.clock import DAY, MINUTE
 from fieldtrail.operators.graph import Graph
-from fieldtrail.operators.skew import Running, balanced_join, running_totals, salted_lookup
+from fieldtrail.operators.skew import (
+    JoinLoad,
+    Running,
+    balanced_join,
+    running_totals,
+    salted_lookup,
+)
 from fieldtrail.runtime.scratch import materialize
 from fieldtrail.runtime.settings import PAIRS_PER_TASK
 from tests.builders import at, frame
@@ -85,3 +91,11 @@ def test_running_totals_by_periods_equal_one_long_window(spark):
     whole = running_totals(rows, ["key"], "time", totals, periods=())
     split = running_totals(rows, ["key"], "time", totals, periods=(MINUTE, DAY))
     assert_same_table(split.select(*whole.columns), whole)
+
+
+def test_buckets_give_the_exact_size_of_a_join_and_only_its_hot_keys(spark, configure):
+    configure(PAIRS_PER_TASK.key, 1_000)
+    lefts = keyed(spark, 6_000, "id").selectExpr("key", "IF(key = 5999, 2001, 1) AS rights")
+    load = JoinLoad(lefts, "key")
+    assert load.pairs == 8_000
+    assert tuples(load.slicing().hot_keys, "key") == [(0,), (5_999,)]
