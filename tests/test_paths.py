@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from fieldtrail.operators import mismatches, paths, walking
+from fieldtrail.operators import mismatches, paths, traversal, walking
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.walking import Move, Walker
@@ -107,6 +107,22 @@ def test_a_large_frontier_is_shuffled_to_edges_that_stay_in_place(spark, large_f
         assert tuples(moved, "vertex") == sorted((dst,) for _, dst in line)
 
 
+def test_a_hop_is_measured_once_and_only_if_walks_can_share_a_vertex(
+    spark, large_frontier, monkeypatch
+):
+    monkeypatch.setattr(walking, "JoinLoad", measured := Mock(wraps=walking.JoinLoad))
+    edges = [("hub", f"out{n}") for n in range(5)]
+    with scratch_scope():
+        walker = Walker(graph(spark, typed_vertices(edges), edges).edges)
+        seeds = walker.edges.selectExpr("explode(array(src, dst)) AS vertex").distinct()
+        least = traversal.propagate(seeds.selectExpr("vertex", "vertex AS value"), walker)
+        assert tuples(least, "value") == [("hub",)] * 6 and not measured.called
+        walks = materialize(walker.edges.selectExpr("src AS vertex"))
+        assert walker.would_multiply(walks, 5)
+        assert walker.advance(walks, 5, Move({})).count() == 25
+        assert measured.call_count == 1
+
+
 @pytest.mark.parametrize("end_out_degree", [0, 1])
 def test_longest_mismatches_equal_a_plain_search(spark, end_out_degree):
     vertices = typed_vertices(TANGLE)
