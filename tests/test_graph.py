@@ -20,7 +20,7 @@ from fieldtrail.runtime.settings import PAIRS_PER_TASK, ROWS_PER_BUCKET
 from fieldtrail.sources.buckets import BucketedTable
 from fieldtrail.sources.graph_store import GraphStore
 from tests.builders import START, at, copy_document, documents, frame, graph, staging_example
-from tests.comparison import assert_same_table, tuples
+from tests.comparison import assert_same_table, physical_plan, tuples
 
 STAMP = LoadStamp(START)
 
@@ -190,3 +190,11 @@ def test_versions_stay_together_and_a_map_with_many_is_split(spark, configure):
     placed = [name for name, _ in set(tuples(lineage.select("map_name", F.spark_partition_id())))]
     assert placed.count("busy") >= 3
     assert len(placed) <= len(set(names)) + 5
+
+
+def test_long_texts_are_not_shuffled_for_vertices_unless_they_are_read(spark, configure):
+    configure("spark.sql.debug.maxToStringFields", 200)
+    lineage = store_lineage(column_lineage(documents(spark, copy_document("a", "S", "T"))))
+    plan = physical_plan(build_vertices(lineage).select("guid", "is_map", "data_type"))
+    (sent,) = [line for line in plan.splitlines() if "partial_min" in line]
+    assert "map_path" not in sent and "object_key" not in sent
