@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fieldtrail.operators.relational import derive, summarize, union_all
-from fieldtrail.operators.skew import Slicing, plan_lookup
-from fieldtrail.operators.walking import Move, Walker
+from fieldtrail.operators.skew import Slicing, plan_lookup, tasks_for
+from fieldtrail.operators.walking import EXTRA_HOPS, Move, Walker
 from fieldtrail.runtime.scratch import discard, materialize, materialize_counting
 from fieldtrail.runtime.settings import PAIRS_PER_TASK
 
@@ -162,7 +162,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         links, remaining = _trim(links)
         if remaining == 0:
             return union_all(found)
-        colours = _with_ends(links, remaining, _least_relatives(links, seed), "colour")
+        relatives = _least_relatives(links, remaining, seed)
+        colours = _with_ends(links, remaining, relatives, "colour")
         kept, undecided = materialize_counting(
             colours.where("src_colour = dst_colour").select("src", "dst", "src_colour.*"),
             "ancestor <> descendant",
@@ -182,23 +183,30 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
         for end, other in (("src", "dst"), ("dst", "src")):
             continued = links.selectExpr(f"{other} AS {end}").distinct()
             inner = hubs.on(end).join(inner, continued, "left_semi")
-        previous, (links, remaining) = links, materialize_counting(inner)
+        previous, (links, remaining) = links, materialize_counting(inner, compact=True)
         discard(previous)
         if remaining == 0 or remaining > _WORTHWHILE_TRIM * before:
             return links, remaining
         before = remaining
 
 
-def _least_relatives(links: DataFrame, seed: int) -> DataFrame:
-    """Each vertex's ``colour``: its least ancestor and least descendant, found in one walk."""
+def _least_relatives(links: DataFrame, count: int, seed: int) -> DataFrame:
+    """Each vertex's ``colour``: its least ancestor and least descendant, found in one walk.
+
+    Every vertex starts a walk, so each hop within a stage holds all ``count`` links once more. The
+    more there are, the fewer hops a stage takes before its walks are merged.
+    """
+    spark = links.sparkSession
+    extra_hops = min(EXTRA_HOPS, EXTRA_HOPS * PAIRS_PER_TASK.get(spark) // (2 * count))
     ways = derive(links, is_forward="explode(array(true, false))")
     both_ways = ways.selectExpr(
         "struct(is_forward, IF(is_forward, src, dst) AS id) AS src",
         "struct(is_forward, IF(is_forward, dst, src) AS id) AS dst",
     )
     vertices = both_ways.selectExpr("explode(array(src, dst)) AS vertex").distinct()
+    vertices = vertices.repartition(tasks_for(spark, 2 * count * (1 + extra_hops)), "vertex")
     seeds = derive(vertices, value=f"struct(xxhash64(vertex.id, {seed}) AS rank, vertex.id AS id)")
-    least = propagate(seeds, Walker(both_ways)).selectExpr(
+    least = propagate(seeds, Walker(both_ways, extra_hops=extra_hops)).selectExpr(
         "vertex.id AS vertex", "vertex.is_forward", "value.id AS relative"
     )
     colour = """struct(min(relative) FILTER (WHERE is_forward) AS ancestor,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from fieldtrail import schemas
 from fieldtrail.operators import flows, impact, structure, traversal
 from fieldtrail.operators.walking import Walker
+from fieldtrail.runtime.settings import PAIRS_PER_TASK
 from tests.brute_force import chain, distances, random_edges, vertices_of
 from tests.builders import frame, graph
 from tests.comparison import tuples
@@ -142,3 +144,13 @@ def test_a_hub_costs_its_edges_and_not_their_product(spark):
         (20_000, 1, 1),
         (20_001, 2, 20_000),
     ]
+
+
+def test_many_loops_take_fewer_hops_within_a_stage(spark, configure, monkeypatch):
+    configure(PAIRS_PER_TASK.key, 30)
+    monkeypatch.setattr(traversal, "Walker", made := Mock(wraps=Walker))
+    rings = [[f"ring{ring}-{n}" for n in range(3)] for ring in range(40)]
+    edges = [(ring[n - 1], ring[n]) for ring in rings for n in range(3)]
+    found = traversal.strong_components(frame(spark, schemas.EDGES, edges))
+    assert groups(found) == set(map(frozenset, rings))
+    assert made.call_args.kwargs == {"extra_hops": 2}
