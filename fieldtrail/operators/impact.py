@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from fieldtrail.functions.syntax import quote, struct_of
 from fieldtrail.functions.text import ascii_lower
 from fieldtrail.operators.documents import current_documents
-from fieldtrail.operators.graph import Graph, build_graph, merge_graph, type_changes
+from fieldtrail.operators.graph import (
+    PROVENANCE,
+    TYPE_COLUMNS,
+    Graph,
+    build_graph,
+    merge_graph,
+    store_lineage,
+    type_changes,
+)
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.paths import MAX_HOPS
 from fieldtrail.operators.relational import derive, summarize
@@ -17,6 +25,7 @@ from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.runtime.scratch import materialize
 
 _COLUMN = ("guid", "table_name", "column_name")
+_DESCRIBED = ("table_name", "column_name", "is_map", "updated_at", *TYPE_COLUMNS)
 
 _SHARED_WALK = ["junction", "lead"]
 # A port belongs to a map and a column to a table, so one grouping counts the owners of both.
@@ -96,7 +105,8 @@ def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
 
 def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """For each column that the documents retype, those downstream and whether they still agree."""
-    incoming = build_graph(column_lineage(documents)).materialized()
+    incoming = build_graph(store_lineage(column_lineage(documents)))
+    incoming = incoming.with_properties(*_DESCRIBED, *PROVENANCE, "latest").materialized()
     merged, changes = _merged(stored, incoming), type_changes(stored.vertices, incoming.vertices)
     retyped = changes.where("NOT is_map AND NOT old_type <=> new_type")
     retyped = materialize(retyped.selectExpr("guid AS origin", "old_type", "new_type"))
@@ -121,7 +131,7 @@ def sensitive_column_spread(stored: Graph, documents: DataFrame, tag: str) -> Da
     """The columns that maps with the tag, in any ASCII case, now read, and all downstream."""
     has_tag = f"exists(tags, tag -> {ascii_lower('tag')} = {ascii_lower(quote(tag))})"
     read = column_lineage(current_documents(documents).where(has_tag)).where("src_is_physical")
-    merged = _merged(stored, build_graph(column_lineage(documents)))
+    merged = _merged(stored, build_graph(store_lineage(column_lineage(documents))))
     return nearest_marked_columns(merged, read.selectExpr("src_data_guid AS guid").distinct())
 
 
@@ -175,7 +185,8 @@ def _chain_corrections(chains: DataFrame, beyond: DataFrame, per_owner: DataFram
 
 
 def _merged(stored: Graph, incoming: Graph) -> Graph:
-    merged = merge_graph(stored, incoming)
+    provenance = [name for name in PROVENANCE if name in stored.vertices.columns]
+    merged = merge_graph(stored.with_properties(*_DESCRIBED, *provenance), incoming)
     vertices = merged.vertices.select(*_COLUMN, "is_map", "data_type")
     return Graph(vertices, merged.edges).materialized()
 
