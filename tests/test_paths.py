@@ -196,3 +196,23 @@ def test_checking_a_few_maps_gives_their_alerts_of_the_whole_graph(spark, tmp_pa
     assert tuples(chosen, "map_name", "hops") == [("chosen", 15)]
     assert tuples(chosen) == tuples(everything.where("map_name = 'chosen'"))
     assert everything.count() == 3
+
+
+@pytest.mark.parametrize("end_out_degree", [0, 1])
+def test_only_checked_paths_are_built(spark, monkeypatch, end_out_degree):
+    built, list_paths = [], paths.list_paths
+
+    def note_paths(*arguments):
+        built.append(list_paths(*arguments))
+        return built[-1]
+
+    monkeypatch.setattr(paths, "list_paths", note_paths)
+    vertices = typed_vertices(TANGLE)
+    found = paths.path_attributes(graph(spark, vertices, TANGLE + DANGLING), 4, end_out_degree)
+    expected = [
+        (">".join(path), vertices[path[0]]["map_name"], len(path) - 1, ">".join(path))
+        for path in brute_force.simple_paths(TANGLE, 4)
+        if len({dst for src, dst in TANGLE if src == path[-1]}) == end_out_degree
+    ]
+    assert tuples(found, "path", "map_name", "hops", "column_names") == sorted(expected)
+    assert built[0].count() == len(expected) > 0
