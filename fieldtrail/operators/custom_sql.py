@@ -13,9 +13,9 @@ from fieldtrail.functions.identity import guid, join_key, physical_key
 from fieldtrail.functions.syntax import let
 from fieldtrail.operators import wiring
 from fieldtrail.operators.relational import derive, derive_once, summarize, union_all
-from fieldtrail.operators.skew import salted_lookup
+from fieldtrail.operators.skew import salted_lookup, tasks_for
 from fieldtrail.operators.sql_outline import is_reserved, outline, tokens_of
-from fieldtrail.runtime.scratch import materialize, materialize_counting
+from fieldtrail.runtime.scratch import materialize, materialize_counting, materialize_measuring
 
 _FIELD = ["statement", "column_name"]
 _SOUGHT = [*_FIELD, "query", "name", "status"]
@@ -36,7 +36,7 @@ def custom_sql_lineage(current: DataFrame) -> DataFrame:
     steps = materialize(derive(steps, statement="sha2(sql, 256)"))
     fields = derive(steps.drop("sql"), field=f"explode({wiring.named_fields('fields')})")
     fields = derive(fields.drop("fields"), column_name="field.nativeName")
-    branches = materialize(outline(steps.select("statement", "sql").distinct()))
+    branches = materialize(outline(_dealt_statements(steps)))
     traces = summarize(
         _trace(fields.select(_FIELD).distinct(), branches),
         _FIELD,
@@ -60,6 +60,18 @@ def custom_sql_lineage(current: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_statements(steps: DataFrame) -> DataFrame:
+    """The distinct statements, over as many tasks as their length calls for.
+
+    A statement's tokens then stay in its task. Shuffled, they compress so well that Spark would
+    give one task millions of them to sort.
+    """
+    statements, characters = materialize_measuring(
+        steps.select("statement", "sql").distinct(), "coalesce(sum(length(sql)), 0)"
+    )
+    return statements.repartition(tasks_for(steps.sparkSession, characters), "statement")
+
+
 def _trace(fields: DataFrame, branches: DataFrame) -> DataFrame:
     """Follow each field from query to query. What was sought before is not sought again."""
     sought = [derive(fields, query="0", name="column_name", status="'traced'")]
@@ -93,7 +105,8 @@ def _seek(sought: DataFrame, branches: DataFrame) -> DataFrame:
     by_name = """array(struct(
         IF(size(stars) = 1, stars[0].star_of, NULL) AS qualifier, name AS column, NULL AS query))"""
     matched = derive(
-        sought.join(branches, ["statement", "query"]),
+        # Outlines are far larger in memory than in their files, so they are never broadcast.
+        sought.join(branches.hint("merge"), ["statement", "query"]),
         place=f"IF(name = '', 1, coalesce({place_of(firm_names)}, {place_of('heading.name')}))",
         stars="filter(items, entry -> entry.is_star)",
         # Later branches match the first by position, which a star in either one hides.

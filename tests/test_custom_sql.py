@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from fieldtrail.operators.custom_sql import custom_sql_lineage
+from fieldtrail.operators.sql_outline import outline
+from fieldtrail.runtime.settings import PAIRS_PER_TASK
 from tests.builders import document, documents, md5, table_step
-from tests.comparison import records
+from tests.comparison import physical_plan, records, tuples
 
 JOINED = "FROM sales.Orders o LEFT JOIN [Cust omer] AS c ON f(o.id, c.id) = 1"
 TEN_DEEP = "f(" * 10 + "x" + ")" * 10
@@ -95,3 +98,17 @@ def test_guids_take_from_the_connection_what_the_statement_leaves_out(traces):
         md5("c1.example", "Other", "dbo", "Real", "k"),
     ]
     assert len(traces) == len(STATEMENTS)
+
+
+def test_statements_are_dealt_out_by_length_and_tokens_never_move(spark, configure, monkeypatch):
+    configure(PAIRS_PER_TASK.key, 32)
+    monkeypatch.setattr("fieldtrail.operators.custom_sql.outline", outlined := Mock(wraps=outline))
+    steps = [
+        table_step(n, "Source", "S", [("k", "int")], sql=f"SELECT k FROM t{n}") for n in range(8)
+    ]
+    traced = custom_sql_lineage(documents(spark, document("m", steps)))
+    assert tuples(traced, "source_table") == [(f"t{n}",) for n in range(8)]
+    (statements,) = outlined.call_args.args
+    plan = physical_plan(outline(statements))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") > 0
+    assert statements.rdd.getNumPartitions() == 4
