@@ -77,12 +77,14 @@ def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
             look_up(chains, owners, "vertex"),
             junction="max_by(vertex, hops) OVER (PARTITION BY origin)",
             lead="max(hops) OVER (PARTITION BY origin)",
-        )
+        ),
+        compact=True,
     )
     seeds = derive(chains.select(_SHARED_WALK).distinct(), vertex="junction", value="lead")
     beyond = propagate(seeds, walker, count_hops(max_hops), per=_SHARED_WALK)
     per_owner = materialize(
-        summarize(look_up(beyond, owners, "vertex"), [*_SHARED_WALK, "owner"], shared="count(*)")
+        summarize(look_up(beyond, owners, "vertex"), [*_SHARED_WALK, "owner"], shared="count(*)"),
+        compact=True,
     )
     totals = summarize(
         derive(per_owner, vertices="shared", owners="1"), _SHARED_WALK, shared=struct_of(_IMPACT)
@@ -90,7 +92,7 @@ def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     levels = summarize(beyond, [*_SHARED_WALK, "value"], vertices="count(*)")
     levels = summarize(levels, _SHARED_WALK, levels="collect_list(struct(value, vertices))")
 
-    own = materialize(_chain_corrections(chains, beyond, per_owner))
+    own = materialize(_chain_corrections(chains, beyond, per_owner), compact=True)
     # A distance counts unless every vertex at it was reached earlier, on the chain.
     on_chain = "size(filter(revisits, hops -> hops = level.value))"
     distances = f"filter(levels, level -> level.vertices > {on_chain}).value"
@@ -172,8 +174,9 @@ def _chain_corrections(chains: DataFrame, beyond: DataFrame, per_owner: DataFram
         vertices="count_if(hops > 0) - count(value)",
         revisits="collect_list(value)",
     )
+    changes = materialize(changes, compact=True)
     compared = derive(
-        salted_lookup(materialize(changes), per_owner, [*_SHARED_WALK, "owner"], ["origin"]),
+        salted_lookup(changes, per_owner, [*_SHARED_WALK, "owner"], ["origin"]),
         owners="int(coalesce(shared, 0) + vertices > 0) - int(shared IS NOT NULL)",
     )
     return summarize(
