@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fieldtrail.functions.clock import utc_date, utc_time
 from fieldtrail.functions.json_text import decode_payload, parse_json, strip_sigils
 from fieldtrail.functions.syntax import let
-from fieldtrail.operators.relational import cached, derive, derive_once
+from fieldtrail.operators.relational import derive, derive_once
+from fieldtrail.runtime.scratch import materialize, scratch_scope
 from fieldtrail.sources.tables import BatchTable, Layout
 
 # A folder per map would give millions of tiny files. Sorting by name lets readers skip as much.
@@ -37,7 +38,9 @@ class Archive:
             "map_name",
             "IF(map_name IS NULL, payload, document) AS text",
         )
-        with cached(sorted_out):
+        with scratch_scope():
+            # A cache would hold the texts uncompressed, in blocks many times a split's size.
+            sorted_out = materialize(sorted_out, compact=True)
             self.documents.append(_archive_rows(sorted_out.where("map_name IS NOT NULL")), batch)
             nameless = sorted_out.where("map_name IS NULL").selectExpr(
                 "message_id",

@@ -12,10 +12,11 @@ from pyspark.errors import PySparkException
 from fieldtrail import schemas
 from fieldtrail.runtime import scratch
 from fieldtrail.sources import topics
+from fieldtrail.sources.archive import Archive
 from fieldtrail.sources.tables import BatchTable, Layout, SnapshotTable
 from fieldtrail.streaming.runner import finish, start_batches
-from tests.builders import START, frame, land, message_rows
-from tests.comparison import tuples
+from tests.builders import START, frame, land, message_rows, messages
+from tests.comparison import physical_plan, tuples
 
 ROWS = "key STRING, n INT"
 
@@ -106,3 +107,19 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
         (5 * 2**16 + 2, None, "h", START, '"é"')
     ]
     assert topics.open_topic("kafka://a:1,b:2/maps") == topics.KafkaTopic("a:1,b:2", "maps")
+
+
+def test_the_archive_writes_from_split_files_and_not_from_a_cache(spark, tmp_path, monkeypatch):
+    plans, append = [], BatchTable.append
+
+    def note_plan(table, rows, batch):
+        plans.append(physical_plan(rows))
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(BatchTable, "append", note_plan)
+    archive = Archive(spark, str(tmp_path))
+    archive.add(messages(spark, ['{"mapName": "m"}', "junk"]))
+    assert len(plans) == 2
+    assert all("FileScan parquet" in plan and "InMemoryTableScan" not in plan for plan in plans)
+    assert tuples(archive.documents.read(), "document") == [('{"mapName": "m"}',)]
+    assert tuples(archive.quarantine.read(), "payload") == [("junk",)]
