@@ -56,7 +56,14 @@ def extract_to_alerts(
     finish(
         start_archiver(spark, topic, f"{output_path}/archive", f"{progress}/archive"),
         start_lineage_consumer(
-            spark, topic, output_path, graph_path, f"{progress}/lineage", initial_graph, tool_name
+            spark,
+            topic,
+            output_path,
+            graph_path,
+            f"{progress}/lineage",
+            initial_graph,
+            tool_name,
+            record_edges=True,
         ),
     )
     save_cursor(spark, cursor_path, extraction.next_cursor)
@@ -78,12 +85,18 @@ def _open_run(runs: Folder, graph_version: str) -> Folder:
     return run
 
 
+def _edges_of(messages: DataFrame, output: LineageOutput) -> DataFrame:
+    """The messages' edge rows. They are parsed again only if a batch has none on record."""
+    if output.receipts.batches() <= output.edges.batches():
+        return output.edges.read().join(messages.select("message_id"), "message_id", "left_semi")
+    return edge_rows(column_lineage(valid_documents(messages)), ["message_id"])
+
+
 def _summarize_documents(
     messages: DataFrame, edges_before: DataFrame, output: LineageOutput
 ) -> DataFrame:
     """Per valid message: its lineage rows, the edges that were new, and the alert of its batch."""
-    documents = materialize(valid_documents(messages))
-    edges = edge_rows(column_lineage(documents), ["message_id"])
+    documents, edges = output.receipts.read(), _edges_of(messages, output)
     edges = materialize(summarize(edges, ["message_id", *EDGE_KEY], flows="count_if(kind = 'map')"))
     known = edges_before.selectExpr(*EDGE_KEY, "true AS is_known")
     counts = summarize(

@@ -272,3 +272,23 @@ def test_the_chain_saves_its_cursor_last_and_a_rerun_repeats_nothing(spark, tmp_
     written = consumers.LineageOutput(spark, output)
     archived = Archive(spark, f"{output}/archive").documents
     assert [t.read().count() for t in (archived, written.export, written.alerts)] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("is_recorded", [True, False])
+def test_the_report_parses_documents_again_only_without_recorded_edges(
+    spark, tmp_path, monkeypatch, is_recorded
+):
+    parses, parse = [], end_to_end.valid_documents
+    monkeypatch.setattr(end_to_end, "valid_documents", lambda rows: parses.append(1) or parse(rows))
+    if not is_recorded:
+        start = consumers.start_lineage_consumer
+        monkeypatch.setattr(end_to_end, "start_lineage_consumer", lambda *given, **_: start(*given))
+    files = [package_row(copy_document("a", "S", "T"))]
+    report = end_to_end.extract_to_alerts(
+        spark,
+        land(tmp_path / "listed", schemas.ASSET_LISTINGS, [listing_row(1, "a", 1)]),
+        land(tmp_path / "files", schemas.EXPORT_PACKAGES, files),
+        *(str(tmp_path / name) for name in ("out", "cursor", "graph")),
+    )
+    assert tuples(report, "map_id", "lineage_rows", "new_edges", "message") == [("a", 1, 3, None)]
+    assert len(parses) == (0 if is_recorded else 1)
