@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from unittest.mock import patch as mocked
 
 import pytest
@@ -12,7 +13,15 @@ from pyspark.sql.types import StructType
 from fieldtrail import schemas
 from fieldtrail.functions.text import descending_text, sortable_number
 from fieldtrail.operators import graph_audit, history
-from fieldtrail.operators.graph import LoadStamp, build_edges, build_vertices, store_lineage
+from fieldtrail.operators.graph import (
+    Graph,
+    LoadStamp,
+    build_edges,
+    build_vertices,
+    merge_graph,
+    merge_report,
+    store_lineage,
+)
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.mismatches import mismatch_alerts
 from fieldtrail.queries.data_folder import DataFolder
@@ -198,3 +207,21 @@ def test_long_texts_are_not_shuffled_for_vertices_unless_they_are_read(spark, co
     plan = physical_plan(build_vertices(lineage).select("guid", "is_map", "data_type"))
     (sent,) = [line for line in plan.splitlines() if "partial_min" in line]
     assert "map_path" not in sent and "object_key" not in sent
+
+
+def test_edges_are_shuffled_once_in_a_merge_and_any_id_survives_packing(spark, tmp_path):
+    ids = ["ab" * 16, "AB" * 16, "ab" * 16 + "\n", "ab" * 8, "é" * 8, "-1", " ", ""]
+    pairs = list(zip(ids, ids[1:]))
+    stored = graph(spark, dict.fromkeys(ids, {}), [*pairs[:4], (None, "-1")] * 2)
+    lineage = store_lineage(column_lineage(documents(spark, copy_document("a", "S", "T"))))
+    incoming = Graph(build_vertices(lineage), frame(spark, schemas.EDGES, pairs[2:]).distinct())
+    merged = merge_graph(stored, incoming)
+    assert physical_plan(merged.edges).count("Exchange") == 2
+    assert "Union" not in physical_plan(merged.edges)
+
+    store = GraphStore(spark, str(tmp_path))
+    store.replace(merged)
+    written = store.read()
+    assert Counter(map(tuple, written.edges.collect())) == Counter([*pairs, (None, "-1")])
+    kept = merge_report(stored, written).where("status = 'kept'")
+    assert dict(tuples(kept, "guid", "in_edges")) == dict.fromkeys(ids, 1) | {ids[0]: 0, "-1": 2}
