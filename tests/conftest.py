@@ -6,8 +6,9 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fieldtrail.runtime import scratch
 from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES
 from fieldtrail.session import build_session
 from tests.comparison import Tables
@@ -63,6 +64,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_tables(monkeypatch: pytest.MonkeyPatch) -> list[list[dict]]:
+    """The rows of every scratch table that is written during one test."""
+    tables, save = [], scratch._save
+
+    def note_rows(*arguments: object) -> DataFrame:
+        saved = save(*arguments)
+        tables.append([row.asDict(recursive=True) for row in saved.collect()])
+        return saved
+
+    monkeypatch.setattr(scratch, "_save", note_rows)
+    return tables
+
+
 @pytest.fixture(params=["broadcast edges", "shuffled edges"])
 def any_graph_size(request: pytest.FixtureRequest, configure: Callable) -> None:
     """Run a test the way a small graph is walked, and again the way a large one is."""

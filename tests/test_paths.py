@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from fieldtrail.operators import mismatches, paths, traversal, walking
+from fieldtrail.operators import codes, mismatches, paths, traversal, walking
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.walking import Move, Walker
@@ -216,3 +216,28 @@ def test_only_checked_paths_are_built(spark, monkeypatch, end_out_degree):
     ]
     assert tuples(found, "path", "map_name", "hops", "column_names") == sorted(expected)
     assert built[0].count() == len(expected) > 0
+
+
+def retyped_line(spark):
+    line = chain(4, "guid")
+    vertices = {guid: {"data_type": "int", "column_name": "k"} for guid in vertices_of(line)}
+    return graph(spark, vertices | {"guid00": {"data_type": "date", "column_name": "k"}}, line)
+
+
+def test_alerts_are_found_without_storing_a_guid(spark, scratch_tables):
+    (alert,) = records(mismatches.mismatch_alerts(retyped_line(spark)))
+    assert alert["hops"] == alert["message"].count("datatype:int") == 3
+    assert scratch_tables and "guid0" not in str(scratch_tables)
+
+
+@pytest.mark.parametrize("twin", ["guid02", "gone"])
+def test_guids_that_share_a_hash_are_told_apart(spark, monkeypatch, twin):
+    def weak_hash(guid, seed):
+        return f"xxhash64(IF({seed} = 0 AND {guid} = '{twin}', 'guid00', {guid}))"
+
+    monkeypatch.setattr(codes, "_hash", weak_hash)
+    line = chain(3, "guid")
+    found = mismatches.longest_mismatches(
+        graph(spark, {v: {"data_type": v} for v in vertices_of(line)}, [*line, ("guid03", "gone")])
+    )
+    assert tuples(found, "path", "mismatch_paths") == [("guid00>guid01>guid02", 3)]
