@@ -241,3 +241,9 @@ def test_guids_that_share_a_hash_are_told_apart(spark, monkeypatch, twin):
         graph(spark, {v: {"data_type": v} for v in vertices_of(line)}, [*line, ("guid03", "gone")])
     )
     assert tuples(found, "path", "mismatch_paths") == [("guid00>guid01>guid02", 3)]
+
+
+def test_only_the_longest_mismatches_are_spelled_out(spark, scratch_tables):
+    found = mismatches.longest_mismatches(retyped_line(spark))
+    assert tuples(found, "path", "mismatch_paths") == [("guid00>guid01>guid02>guid03", 3)]
+    assert [len(row["codes"]) for rows in scratch_tables for row in rows if "bundle" in row] == [4]
