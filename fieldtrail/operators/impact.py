@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fieldtrail.functions.syntax import quote, struct_of
 from fieldtrail.functions.text import ascii_lower
+from fieldtrail.operators.codes import CodedGraph
 from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import (
     PROVENANCE,
@@ -155,12 +156,15 @@ def approx_downstream_reach(graph: Graph, sketch_bits: int = 11) -> DataFrame:
     exact up to ``2 ** sketch_bits`` vertices and never grows beyond that; at the default its
     standard error is 2.2%.
     """
-    vertices = graph.vertices.selectExpr("guid AS vertex")
-    seeds = summarize(vertices, ["vertex"], value=f"theta_sketch_agg(vertex, {sketch_bits:d})")
-    upstream = Walker(graph.sound_edges().where("src <> dst").toDF("dst", "src"))
-    sketches = propagate(seeds, upstream, combine=f"theta_union_agg(value, {sketch_bits:d})")
-    reach = sketches.selectExpr("vertex AS guid", "theta_sketch_estimate(value) AS reach")
-    return graph.vertices.select("guid", "is_map").join(reach, "guid")
+    coded = CodedGraph(graph)
+    vertices = derive(graph.vertices.select("guid", "is_map"), vertex=coded.code("guid"))
+    vertices = vertices.where("guid IS NOT NULL")
+    seeds = summarize(vertices, ["vertex"], value=f"theta_sketch_agg(guid, {sketch_bits:d})")
+    upstream = Walker(coded.sound_edges().where("src <> dst").toDF("dst", "src"))
+    union = f"theta_union_agg(value, {sketch_bits:d})"
+    sketches = propagate(seeds, upstream, combine=union, accumulates=True)
+    reach = sketches.selectExpr("vertex", "theta_sketch_estimate(value) AS reach")
+    return vertices.join(reach, "vertex").drop("vertex")
 
 
 def _chain_corrections(chains: DataFrame, beyond: DataFrame, per_owner: DataFrame) -> DataFrame:

@@ -9,20 +9,38 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fieldtrail.operators.relational import derive, summarize, union_all
+from fieldtrail.operators.relational import derive, join_null_safe, summarize, union_all
 from fieldtrail.operators.skew import Slicing, plan_lookup, tasks_for
 from fieldtrail.operators.walking import EXTRA_HOPS, Move, Walker
-from fieldtrail.runtime.scratch import discard, materialize, materialize_counting
+from fieldtrail.runtime.scratch import (
+    discard,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+)
 from fieldtrail.runtime.settings import PAIRS_PER_TASK
 
 HOPS_PER_MERGE = 6
-"""On a large graph, changed values travel this far before the full state is rewritten."""
+"""On a large graph, changed values travel this far before they are merged into the state."""
 
 _WORTHWHILE_TRIM = 0.7
 
+# The keys of up to this many changed values are broadcast, so that the others stay where they are.
+_FEW_CHANGES = 200_000
+
+
+class _Values(NamedTuple):
+    """Stored values, one per key: how many there are, and how many have yet to be sent on."""
+
+    rows: DataFrame
+    size: int
+    unsent: int
+
 
 def propagate(
     seeds: DataFrame,
@@ -31,6 +49,7 @@ def propagate(
     combine: str = "min(value)",
     per: Sequence[str] = (),
     seed_count: int | None = None,
+    accumulates: bool = False,
 ) -> DataFrame:
     """Send values along edges until they settle, and return ``per``, ``vertex`` and ``value``.
 
@@ -42,26 +61,53 @@ def propagate(
             change nothing, as with a minimum or a set union.
         per: Columns that keep separate walks apart.
         seed_count: The number of seeds, if it is known. Few seeds get further within one stage.
+        accumulates: Whether values grow as they merge, as sets do. A vertex then sends on only
+            what has just arrived, and not all that it holds.
     """
     keys = [*per, "vertex"]
     is_unsent = f"NOT {combine} <=> {combine} FILTER (WHERE NOT is_open)"
-
-    def settle(*walks: DataFrame) -> tuple[DataFrame, int]:
-        merged = summarize(union_all(walks), keys, value=combine, is_open=is_unsent)
-        return materialize_counting(merged, "is_open", compact=True)
-
-    state, count = settle(walker.start(seeds.select(*keys, "value"), move, seed_count))
-    while count:
-        tables = [state]
-        moved = walker.advance(state.where("is_open"), count, move, one_per_vertex=not per)
-        while count and len(tables) < HOPS_PER_MERGE and not walker.is_small:
-            wave, count = settle(moved)
-            tables.append(wave)
-            moved = walker.advance(wave.where("is_open"), count, move, one_per_vertex=not per)
-        sent = [table.selectExpr(*keys, "value", "false AS is_open") for table in tables]
-        state, count = settle(*sent, moved)
-        discard(*tables)
-    return state.drop("is_open")
+    arrived = f"IF({is_unsent}, {combine} FILTER (WHERE is_open), NULL)"
+    news = {"news": arrived} if accumulates else {}
+
+    def settle(*walks: DataFrame, **extra: str) -> _Values:
+        merged = summarize(union_all(walks), keys, value=combine, is_open=is_unsent, **extra)
+        counts = "struct(count(*), count_if(is_open))"
+        rows, measured = materialize_measuring(merged, counts, compact=True)
+        return _Values(rows, *measured)
+
+    def send(table: _Values, value: str = "value") -> DataFrame:
+        walks = table.rows.where("is_open").selectExpr(*keys, f"{value} AS value")
+        return walker.advance(walks, table.unsent, move, one_per_vertex=not per)
+
+    def close(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*keys, "value", "false AS is_open")
+
+    # While few values change, ``state`` holds only those and overrides ``whole``.
+    whole = state = settle(walker.start(seeds.select(*keys, "value"), move, seed_count), **news)
+    while state.unsent:
+        waves, last = [], state
+        moved = send(state, "news" if accumulates else "value")
+        while last.unsent and len(waves) < HOPS_PER_MERGE - 1 and not walker.is_small:
+            waves.append(last := settle(moved))
+            moved = send(last)
+        used = waves if state is whole else [state, *waves]
+        sent = [close(table.rows) for table in used]
+        room = min(_FEW_CHANGES, whole.size // 4) - sum(table.size for table in used)
+        if (is_partial := room > 0 and not walker.is_small) and last.unsent:
+            used.append(last := settle(moved))
+            moved, is_partial = last.rows, last.size <= room
+        changes, known = union_all([*sent, moved]), close(whole.rows)
+        if is_partial:
+            known = join_null_safe(known, F.broadcast(changes.select(keys)), keys, "left_semi")
+        state = settle(known, changes, **news)
+        discard(*(table.rows for table in used))
+        if not is_partial:
+            discard(whole.rows)
+            whole = state
+    if state is whole:
+        return whole.rows.select(*keys, "value")
+    rest = join_null_safe(whole.rows, F.broadcast(state.rows.select(keys)), keys, "left_anti")
+    return union_all([rest, state.rows]).select(*keys, "value")
 
 
 def count_hops(max_hops: float = math.inf) -> Move:

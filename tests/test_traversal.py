@@ -11,7 +11,7 @@ import pytest
 from fieldtrail import schemas
 from fieldtrail.operators import flows, impact, structure, traversal
 from fieldtrail.operators.walking import Walker
-from fieldtrail.runtime.settings import PAIRS_PER_TASK
+from fieldtrail.runtime.settings import BROADCAST_GRAPH_BYTES, PAIRS_PER_TASK
 from tests.brute_force import chain, distances, random_edges, vertices_of
 from tests.builders import frame, graph
 from tests.comparison import tuples
@@ -154,3 +154,15 @@ def test_many_loops_take_fewer_hops_within_a_stage(spark, configure, monkeypatch
     found = traversal.strong_components(frame(spark, schemas.EDGES, edges))
     assert groups(found) == set(map(frozenset, rings))
     assert made.call_args.kwargs == {"extra_hops": 2}
+
+
+def test_a_few_long_routes_do_not_rewrite_the_reach_of_all_vertices(
+    spark, configure, monkeypatch, scratch_tables
+):
+    configure(BROADCAST_GRAPH_BYTES.key, -1)
+    monkeypatch.setattr(traversal, "HOPS_PER_MERGE", 2)
+    edges = [*chain(6), ("c06", "c04")]
+    vertices = [*vertices_of(edges), *(f"idle{n}" for n in range(200))]
+    found = impact.approx_downstream_reach(graph(spark, dict.fromkeys(vertices, {}), edges))
+    assert tuples(found, "guid", "reach") == sorted((v, len(distances(v, edges))) for v in vertices)
+    assert [len(rows) for rows in scratch_tables].count(len(vertices)) == 1
