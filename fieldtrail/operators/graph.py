@@ -120,12 +120,15 @@ def distinct_endpoints(lineage: DataFrame) -> DataFrame:
     return _ends(lineage).selectExpr(*described, *aliased(guids)).distinct()
 
 
-def build_vertices(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> DataFrame:
+def build_vertices(
+    lineage: DataFrame, stamp: LoadStamp = LoadStamp(), with_ports: bool = True
+) -> DataFrame:
     """One row per vertex that the lineage gives, with all stored properties and `PROVENANCE`.
 
     The properties come from the vertex's first end: the earliest document, source ends before
     target ends, then the lowest rule. ``latest`` holds the type columns and ``message_id`` from the
-    first end of the *last* document. A plain key with a null part gives no vertex.
+    first end of the *last* document. A plain key with a null part gives no vertex. Without
+    ``with_ports``, only the physical vertices are built.
     """
     has_text_ids = isinstance(lineage.schema["message_id"].dataType, StringType)
 
@@ -146,7 +149,7 @@ def build_vertices(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> DataFr
         "last_document": document_order("latest"),
         "latest": struct_of({name: f"latest.{name}" for name in (*TYPE_COLUMNS, "message_id")}),
     }
-    return _first_and_latest_ends(lineage, has_text_ids).selectExpr(*aliased(columns))
+    return _first_and_latest_ends(lineage, has_text_ids, with_ports).selectExpr(*aliased(columns))
 
 
 def edge_rows(lineage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -198,9 +201,14 @@ def gather_versions(lineage: DataFrame, count: int) -> DataFrame:
     return lineage.repartitionByRange(shares, "map_id", "message_id")
 
 
-def build_graph(lineage: DataFrame, stamp: LoadStamp = LoadStamp()) -> Graph:
-    """The graph of some documents' lineage, ready to be merged into a stored one."""
-    return Graph(build_vertices(lineage, stamp), build_edges(lineage).select(*EDGE_KEY))
+def build_graph(
+    lineage: DataFrame, stamp: LoadStamp = LoadStamp(), with_ports: bool = True
+) -> Graph:
+    """The graph of some documents' lineage, ready to be merged into a stored one.
+
+    Without ``with_ports``, ports appear only as the ends of edges.
+    """
+    return Graph(build_vertices(lineage, stamp, with_ports), build_edges(lineage).select(*EDGE_KEY))
 
 
 def new_vertices(stored: Graph, incoming: DataFrame) -> DataFrame:
@@ -309,7 +317,7 @@ def _ends(lineage: DataFrame) -> DataFrame:
     return lineage.selectExpr(*context, f"inline(array({', '.join(ends)}))")
 
 
-def _first_and_latest_ends(lineage: DataFrame, has_text_ids: bool) -> DataFrame:
+def _first_and_latest_ends(lineage: DataFrame, has_text_ids: bool, with_ports: bool) -> DataFrame:
     """Each vertex's two deciding ends, found in one shuffle that is aggregated on the map side.
 
     The long texts follow from the document or the GUID and break no tie. They are aggregates of
@@ -325,6 +333,7 @@ def _first_and_latest_ends(lineage: DataFrame, has_text_ids: bool) -> DataFrame:
     kinds = derive(
         _ends(ranked), is_map="explode(IF(is_physical, array(true, false), array(true)))"
     )
+    kinds = kinds if with_ports else kinds.where("NOT is_map")
     candidates = derive(
         kinds, object_key="IF(is_map, port_key, data_key)", guid=identity.guid("object_key")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from fieldtrail.functions.syntax import quote, struct_of
 from fieldtrail.functions.text import ascii_lower
-from fieldtrail.operators.codes import CodedGraph
+from fieldtrail.operators.codes import CodedGraph, distinct_guids
 from fieldtrail.operators.documents import current_documents
 from fieldtrail.operators.graph import (
+    EDGE_KEY,
     PROVENANCE,
     TYPE_COLUMNS,
     Graph,
@@ -19,7 +20,7 @@ from fieldtrail.operators.graph import (
 )
 from fieldtrail.operators.lineage import column_lineage
 from fieldtrail.operators.paths import MAX_HOPS
-from fieldtrail.operators.relational import derive, summarize
+from fieldtrail.operators.relational import convert, derive, summarize, union_all
 from fieldtrail.operators.skew import look_up, plan_lookup, salted_lookup
 from fieldtrail.operators.traversal import count_hops, propagate, shortest_hops
 from fieldtrail.operators.walking import Move, Walker
@@ -107,18 +108,29 @@ def column_impact(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
 
 
 def type_change_impact(stored: Graph, documents: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """For each column that the documents retype, those downstream and whether they still agree."""
-    incoming = build_graph(store_lineage(column_lineage(documents)))
+    """For each column that the documents retype, those downstream and whether they still agree.
+
+    Walks only pass through ports, so properties are merged for the physical columns alone.
+    """
+    incoming = build_graph(store_lineage(column_lineage(documents)), with_ports=False)
     incoming = incoming.with_properties(*_DESCRIBED, *PROVENANCE, "latest").materialized()
-    merged, changes = _merged(stored, incoming), type_changes(stored.vertices, incoming.vertices)
-    retyped = changes.where("NOT is_map AND NOT old_type <=> new_type")
-    retyped = materialize(retyped.selectExpr("guid AS origin", "old_type", "new_type"))
-    reached = shortest_hops(retyped, _downstream(merged), max_hops).where("hops > 0")
-    reached = reached.withColumnRenamed("vertex", "guid")
-    hubs = plan_lookup(reached, "origin", "guid")
-    rows = hubs.on("guid").join(hubs.join(reached, retyped), merged.physical_vertices())
+    coded = CodedGraph(Graph(stored.vertices, union_all([stored.edges, incoming.edges])))
+    # The vertices that documents give are the ends of the edges that they give.
+    present = distinct_guids(coded.vertices, convert(incoming.edges, coded.code, *EDGE_KEY))
+    walker = _downstream(Graph(materialize(present), coded.edges))
+
+    changes = type_changes(stored.vertices, incoming.vertices)
+    retyped = changes.where("NOT is_map AND NOT old_type <=> new_type").selectExpr(
+        f"{coded.code('guid')} AS origin", "guid AS changed_guid", "old_type", "new_type"
+    )
+    retyped = materialize(retyped)
+    reached = shortest_hops(retyped, walker, max_hops).where("hops > 0")
+    merged = _merge(Graph(stored.vertices.where("is_map IS NOT TRUE"), stored.edges), incoming)
+    columns = derive(merged.physical_vertices(), vertex=coded.code("guid"))
+    hubs = plan_lookup(reached, "origin", "vertex")
+    rows = hubs.on("vertex").join(hubs.join(reached, retyped), columns)
     return rows.selectExpr(
-        "origin AS changed_guid",
+        "changed_guid",
         "guid",
         "hops",
         "old_type",
@@ -134,7 +146,7 @@ def sensitive_column_spread(stored: Graph, documents: DataFrame, tag: str) -> Da
     """The columns that maps with the tag, in any ASCII case, now read, and all downstream."""
     has_tag = f"exists(tags, tag -> {ascii_lower('tag')} = {ascii_lower(quote(tag))})"
     read = column_lineage(current_documents(documents).where(has_tag)).where("src_is_physical")
-    merged = _merged(stored, build_graph(store_lineage(column_lineage(documents))))
+    merged = _merge(stored, build_graph(store_lineage(column_lineage(documents)))).materialized()
     return nearest_marked_columns(merged, read.selectExpr("src_data_guid AS guid").distinct())
 
 
@@ -191,11 +203,11 @@ def _chain_corrections(chains: DataFrame, beyond: DataFrame, per_owner: DataFram
     )
 
 
-def _merged(stored: Graph, incoming: Graph) -> Graph:
+def _merge(stored: Graph, incoming: Graph) -> Graph:
     provenance = [name for name in PROVENANCE if name in stored.vertices.columns]
     merged = merge_graph(stored.with_properties(*_DESCRIBED, *provenance), incoming)
     vertices = merged.vertices.select(*_COLUMN, "is_map", "data_type")
-    return Graph(vertices, merged.edges).materialized()
+    return Graph(vertices, merged.edges)
 
 
 def _downstream(graph: Graph) -> Walker:

@@ -37,7 +37,7 @@ def column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns downstream of those that the documents retype, and whether they still agree."""
     data = DataFolder(spark, data_dir)
-    return impact.type_change_impact(data.graph(), materialize(data.documents()))
+    return impact.type_change_impact(data.graph(), data.documents())
 
 
 def sensitive_column_spread(spark: SparkSession, data_dir: str, tag: str = "pii") -> DataFrame:

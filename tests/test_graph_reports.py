@@ -159,3 +159,8 @@ def test_a_type_change_reaches_old_and_new_columns(chain_of_maps, incoming):
         ("U", 6, "int", False),
         ("V", 3, None, True),
     ]
+
+
+def test_the_impact_of_a_type_change_describes_no_ports(chain_of_maps, incoming, scratch_tables):
+    assert impact.type_change_impact(chain_of_maps, incoming).count() == 3
+    assert {row["is_map"] for rows in scratch_tables for row in rows if "is_map" in row} == {False}
