@@ -247,3 +247,11 @@ def test_only_the_longest_mismatches_are_spelled_out(spark, scratch_tables):
     found = mismatches.longest_mismatches(retyped_line(spark))
     assert tuples(found, "path", "mismatch_paths") == [("guid00>guid01>guid02>guid03", 3)]
     assert [len(row["codes"]) for rows in scratch_tables for row in rows if "bundle" in row] == [4]
+
+
+def test_attributes_are_looked_up_after_the_walk(spark, configure, scratch_tables):
+    configure(PAIRS_PER_TASK.key, 20)
+    edges = [*((f"guid{n}", "hub") for n in range(100)), ("hub", "end")]
+    found = paths.path_attributes(graph(spark, typed_vertices(edges), edges), max_hops=2)
+    assert tuples(found, "column_names") == sorted((f"guid{n}>hub",) for n in range(100))
+    assert scratch_tables and "guid0" not in str(scratch_tables)
