@@ -255,3 +255,12 @@ def test_attributes_are_looked_up_after_the_walk(spark, configure, scratch_table
     found = paths.path_attributes(graph(spark, typed_vertices(edges), edges), max_hops=2)
     assert tuples(found, "column_names") == sorted((f"guid{n}>hub",) for n in range(100))
     assert scratch_tables and "guid0" not in str(scratch_tables)
+
+
+def test_mismatch_paths_get_their_text_after_the_walk(spark, scratch_tables):
+    found = mismatches.type_mismatch_paths(retyped_line(spark), max_hops=2)
+    assert tuples(found, "path", "type_count", "data_types") == [
+        ("guid00>guid01", 2, "date>int"),
+        ("guid00>guid01>guid02", 2, "date>int>int"),
+    ]
+    assert scratch_tables and "guid0" not in str(scratch_tables)
