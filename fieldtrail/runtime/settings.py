@@ -28,3 +28,6 @@ BROADCAST_GRAPH_BYTES = Setting("spark.fieldtrail.graph.broadcastBytes", 64 * 2*
 
 ROWS_PER_BUCKET = Setting("spark.fieldtrail.graph.rowsPerBucket", 100_000)
 """A stored graph's table doubles its buckets when they hold more rows than this on average."""
+
+REPLAY_BYTES_PER_FILE = Setting("spark.fieldtrail.replay.bytesPerFile", 8 * 2**20)
+"""A table that is spread over scratch files for a replay gets one per this many stored bytes."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from fieldtrail.functions.syntax import quote
 from fieldtrail.operators.relational import derive
 from fieldtrail.runtime.folders import Folder
 from fieldtrail.runtime.scratch import ScratchFolder
+from fieldtrail.runtime.settings import REPLAY_BYTES_PER_FILE
 from fieldtrail.sources.inputs import read_table
 
 _KAFKA_SCHEME = "kafka://"
@@ -123,14 +126,15 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 1) -> Fol
     """A saved table as a topic that delivers all of its rows in at least ``batches`` batches.
 
     A table of many files is streamed where it lies; one of few is first spread over scratch files.
-    The number of batches does not grow with the table.
+    Neither the size of those files nor the number of batches grows with the table.
     """
     rows = read_table(spark, path, schema)
     files = len(rows.inputFiles())
     cores = spark.sparkContext.defaultParallelism
     if files < batches * cores:
         path = ScratchFolder(spark, "topic").path
-        parts = max(batches * cores, rows.rdd.getNumPartitions())
+        size = sum(Folder(spark, unquote(url)).size_bytes() for url in rows.inputFiles())
+        parts = batches * max(cores, math.ceil(size / batches / REPLAY_BYTES_PER_FILE.get(spark)))
         rows.repartition(parts).write.mode("append").parquet(path)
         files = len(read_table(spark, path, schema).inputFiles())
     return FolderTopic(path, schema, max(1, files // batches))

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from fieldtrail import schemas
 from fieldtrail.runtime import scratch
+from fieldtrail.runtime.settings import REPLAY_BYTES_PER_FILE
 from fieldtrail.sources import topics
 from fieldtrail.sources.archive import Archive
 from fieldtrail.sources.tables import BatchTable, Layout, SnapshotTable
@@ -123,3 +124,12 @@ def test_the_archive_writes_from_split_files_and_not_from_a_cache(spark, tmp_pat
     assert all("FileScan parquet" in plan and "InMemoryTableScan" not in plan for plan in plans)
     assert tuples(archive.documents.read(), "document") == [('{"mapName": "m"}',)]
     assert tuples(archive.quarantine.read(), "payload") == [("junk",)]
+
+
+def test_a_large_file_is_replayed_in_bounded_parts_and_no_more_batches(spark, tmp_path, configure):
+    spark.range(3_000, numPartitions=1).write.parquet(path := str(tmp_path / "saved topic"))
+    (file,) = Path(path).glob("*.parquet")
+    configure(REPLAY_BYTES_PER_FILE.key, file.stat().st_size // 10 + 1)
+    topic = topics.replay(spark, path, "id BIGINT", batches=2)
+    assert (len(topic.read(spark).inputFiles()), topic.files_per_batch) == (10, 5)
+    assert tuples(topic.read(spark)) == tuples(spark.range(3_000))
