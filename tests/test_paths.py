@@ -264,3 +264,20 @@ def test_mismatch_paths_get_their_text_after_the_walk(spark, scratch_tables):
         ("guid00>guid01>guid02", 2, "date>int>int"),
     ]
     assert scratch_tables and "guid0" not in str(scratch_tables)
+
+
+def test_edges_and_walks_of_a_mismatch_search_hold_no_text(spark, any_graph_size, scratch_tables):
+    found = mismatches.longest_mismatches(retyped_line(spark), max_hops=2)
+    assert tuples(found, "data_types", "mismatch_paths") == [("date>int>int", 2)]
+    moved = [row for rows in scratch_tables for row in rows if "src" in row or "is_mixed" in row]
+    assert moved and not any(isinstance(value, str) for row in moved for value in row.values())
+
+
+def test_a_vertex_filter_keeps_all_wanted_vertices_even_when_it_is_full(spark, monkeypatch):
+    line = chain(99)
+    coded = codes.CodedGraph(graph(spark, typed_vertices(line), line))
+    wanted = coded.vertices.where("column_name < 'c60'").selectExpr("guid AS code")
+    expected = [(guid,) for guid in sorted(vertices_of(line)) if guid < "c60"]
+    assert tuples(coded.vertices_among(wanted, {"guid": "guid"}), "step.guid") == expected
+    monkeypatch.setattr(codes, "_FILTER_WORDS", 1)
+    assert set(tuples(coded.vertices_among(wanted, {"guid": "guid"}), "step.guid")) > set(expected)
