@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from fieldtrail.operators import codes, mismatches, paths, traversal, walking
 from fieldtrail.operators.graph import build_graph
 from fieldtrail.operators.lineage import column_lineage
+from fieldtrail.operators.skew import Slicing
 from fieldtrail.operators.walking import Move, Walker
 from fieldtrail.plans.graph import raise_alerts
 from fieldtrail.runtime.scratch import materialize, scratch_scope
@@ -281,3 +282,20 @@ def test_a_vertex_filter_keeps_all_wanted_vertices_even_when_it_is_full(spark, m
     assert tuples(coded.vertices_among(wanted, {"guid": "guid"}), "step.guid") == expected
     monkeypatch.setattr(codes, "_FILTER_WORDS", 1)
     assert set(tuples(coded.vertices_among(wanted, {"guid": "guid"}), "step.guid")) > set(expected)
+
+
+def test_vertices_on_no_mismatch_path_are_not_joined_for_their_text(spark, monkeypatch):
+    joined, join = [], Slicing.join
+
+    def note_vertices(slicing, left, right, *how):
+        if "step" in right.columns:
+            joined.extend(tuples(right, "step.guid"))
+        return join(slicing, left, right, *how)
+
+    monkeypatch.setattr(Slicing, "join", note_vertices)
+    edges = [("first", "second"), ("second", "end"), *chain(30)]
+    vertices = {guid: {"data_type": "int", "map_name": "rest"} for guid in vertices_of(edges)}
+    vertices["first"] = {"data_type": "date", "map_name": "retyping"}
+    found = mismatches.type_mismatch_paths(graph(spark, vertices, edges), max_hops=2)
+    assert tuples(found) == [("first>second", "retyping", 1, 2, "date>int")]
+    assert joined == [("first",), ("second",)]
